@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from microtome.functions.batches import to_matrix
@@ -163,9 +163,10 @@ def _search_cells(probes: DataFrame, candidates: DataFrame, k: int, n_tasks: int
     # One row per centroid.
     layout = F.broadcast(parts(probes, "n_lanes").join(parts(candidates, "n_shards"), "cell"))
 
-    def grouped(rows: DataFrame, own: str, other: str):
+    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
+        # Both sides stem from one table; the aliases let Spark tell their columns apart.
         split = rows.join(layout, "cell").select(
-            *rows.columns,
+            *[F.col(name).alias(name) for name in rows.columns],
             F.pmod(F.xxhash64("vector_id"), f"n_{own}s").cast("int").alias(own),
             each_index(f"n_{other}s").alias(other),
         )
