@@ -2,7 +2,7 @@
 
 import itertools
 import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -10,11 +10,20 @@ import pyarrow as pa
 
 Record = dict[str, Any]
 
+_MAX_REMEMBERED_KEYS = 1 << 20
 
-def records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
-    """The rows of a partition, one batch in memory at a time."""
+
+def chunks(batches: Iterable[pa.RecordBatch], size: int = 128) -> Iterator[pa.RecordBatch]:
+    """A partition in slices, whose working arrays stay in the processor's cache."""
     for batch in batches:
-        yield from batch.to_pylist()
+        for start in range(0, len(batch), size):
+            yield batch.slice(start, size)
+
+
+def records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
+    """The rows of a partition, a few in memory at a time."""
+    for chunk in chunks(batches):
+        yield from chunk.to_pylist()
 
 
 def runs(
@@ -24,6 +33,25 @@ def runs(
     return itertools.groupby(records(batches), operator.itemgetter(*keys))
 
 
+def first_sightings() -> Callable[[Sequence[pa.Array]], np.ndarray]:
+    """A function that takes key columns, batch after batch, and flags the keys that are new to it.
+
+    Its memory is bounded, so in a huge partition a key may be flagged more than once.
+    """
+    seen = set()
+
+    def flag(columns: Sequence[pa.Array]) -> np.ndarray:
+        if len(seen) > _MAX_REMEMBERED_KEYS:
+            seen.clear()
+        flags = []
+        for key in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns)):
+            flags.append(key not in seen)
+            seen.add(key)
+        return np.array(flags, bool)
+
+    return flag
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix of doubles."""
     if isinstance(lists, pa.ChunkedArray):
@@ -45,8 +73,11 @@ def to_images(blobs: pa.Array, shape: tuple[int, ...]) -> np.ndarray:
     return data.reshape(len(fixed), *shape)
 
 
-def to_blobs(images: np.ndarray) -> pa.Array:
-    """One binary value for each entry along the first axis of an array of bytes."""
-    kind = pa.binary(int(np.prod(images.shape[1:])))
-    data = pa.py_buffer(np.ascontiguousarray(images, np.uint8).reshape(-1))
-    return pa.Array.from_buffers(kind, len(images), [None, data]).cast(pa.binary())
+def to_blobs(images: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
+    """One binary value for each image, or for the images between consecutive ``offsets``."""
+    if offsets is None:
+        offsets = np.arange(len(images) + 1)
+    ends = (offsets * np.prod(images.shape[1:])).astype(np.int32)
+    data = np.ascontiguousarray(images, np.uint8).reshape(-1)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -4,8 +4,10 @@ from collections.abc import Callable
 
 import numpy as np
 
+from microtome.functions.batches import Record
 from microtome.functions.geometry import TILE
 
+Tiles = dict[tuple[int, int], np.ndarray]
 TileLookup = Callable[[tuple[int, int]], np.ndarray | None]
 
 
@@ -23,6 +25,22 @@ def tile_image(data: bytes) -> np.ndarray:
     return pixels if pixels.shape[2] == 3 else drop_alpha(pixels)
 
 
+def add_piece(tiles: Tiles, piece: Record) -> None:
+    """Put a row's ``pixels`` into the tile (tx, ty): all of it, or only the chips in ``slots``.
+
+    A tile of zoom level L has 2^L x 2^L slots, one for each level-0 tile under it.
+    """
+    position, side = (piece["tx"], piece["ty"]), 1 << piece["zoom_level"]
+    if side == 1 or "slots" not in piece:
+        tiles[position] = tile_image(piece["pixels"])
+        return
+    if position not in tiles:
+        tiles[position] = np.zeros((TILE, TILE, 3), np.uint8)
+    rows, columns = np.divmod(piece["slots"], side)
+    chips = np.frombuffer(piece["pixels"], np.uint8).reshape(len(rows), TILE // side, -1)
+    tiles[position].reshape(side, TILE // side, side, -1)[rows, :, columns] = chips
+
+
 def stitch(
     tile_at: TileLookup,
     left: int,

@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this length a dot product is written out term by term, which Spark compiles; a
-# higher-order function is interpreted, but its plan does not grow with the length.
-_MAX_UNROLLED = 64
-
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities. Spark orders NaN above every number."""
@@ -30,9 +26,6 @@ def double_array(values: Sequence[float]) -> Column:
 
 def dot(array: str, weights: Sequence[float]) -> Column:
     """The dot product with constant weights, summed left to right in double precision."""
-    if len(weights) <= _MAX_UNROLLED:
-        terms = [f"get(`{array}`, {k}) * {float(w)!r}D" for k, w in enumerate(weights) if w]
-        return F.expr(" + ".join(["0D", *terms]))
     products = F.zip_with(array, double_array(weights), lambda value, weight: value * weight)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 

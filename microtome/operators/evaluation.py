@@ -17,7 +17,6 @@ _SKETCH_ACCURACY = 10_000
 
 def margins_by_model(labelled: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """Every row once per model, with ``model_name`` and ``margin`` in place of its features."""
-    # The margins get a projection of their own, because Spark does not split a generator's code.
     margins = F.array(*[model.margin() for model in models.values()]).cast("array<double>")
     names = F.array(*map(F.lit, models)).cast("array<string>")
     scored = labelled.withColumn("_margins", margins).drop("features")

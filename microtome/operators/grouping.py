@@ -7,8 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from microtome.functions.batches import first_sightings
+
+# About 1500 patches, or half a gigabyte of tiles.
+PIXELS_PER_TASK = 128 << 20
 _MAX_TASKS = 1 << 16
-_MAX_REMEMBERED_KEYS = 1 << 20
 
 
 def latest(
@@ -39,15 +42,7 @@ def drop_local_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def first_in_partition(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        seen = set()
-        for columns in batches:
-            if len(seen) > _MAX_REMEMBERED_KEYS:
-                seen.clear()
-            flags = []
-            for key in zip(*(column.to_pylist() for column in columns)):
-                flags.append(key not in seen)
-                seen.add(key)
-            yield pa.array(flags, pa.bool_())
+        return map(pa.array, map(first_sightings(), batches))
 
     return rows.where(first_in_partition.asNondeterministic()(*keys))
 

@@ -132,10 +132,11 @@ def smooth(current: DataFrame, passes: int, block: int = 128) -> DataFrame:
         n_neighbours = around(1.0)
         for _ in range(passes):
             z = np.where(n_neighbours > 0, (p + around(z) / n_neighbours.clip(min=1)) / 2, p)
-        own = (i // block == bi) & (j // block == bj)
+        own = ((i + passes) // block == bi) & ((j + passes) // block == bj)
         return table.drop_columns(["bi", "bj"]).append_column("z", pa.array(z)).filter(own)
 
-    reach = Box.square(F.col("i") - passes, F.col("j") - passes, 2 * passes + 1)
+    # The blocks start ``passes`` cells before the grid, so a small heatmap needs only one.
+    reach = Box.square(F.col("i"), F.col("j"), 2 * passes + 1)
     return (
         explode_squares(current.select(*CELL, "p"), reach, block, ("bi", "bj"))
         .groupBy("segment_id", "bi", "bj")

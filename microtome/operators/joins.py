@@ -1,8 +1,8 @@
-"""Lookup joins: a broadcast when the lookup was measured to be small, a salted shuffle if not."""
+"""Joins that broadcast only what has a measured or built-in size bound, and that split hot keys."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -14,10 +14,10 @@ HOT_KEY_SETTING = "spark.microtome.hotKeyRows"
 _BROADCAST_BYTES = 64 << 20
 _HOT_KEY_ROWS = 1_000_000
 # A key that is not among this many largest holds too small a share of the rows to matter.
-_MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 10_000
 
 
-def total_bytes(rows: DataFrame) -> Column:
+def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate: the size in memory of rows made of plain columns."""
     size = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
@@ -28,15 +28,14 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether this many bytes may be sent to every executor."""
-    return n_bytes < int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-
-
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a much smaller lookup table; ``how`` is inner, left, semi or anti."""
+    """Join rows to a much smaller lookup table; ``how`` is inner, left, semi or anti.
+
+    The lookup is measured first. It is broadcast if it is small, and else shuffled with salt.
+    """
     on = list(on)
-    if fits_broadcast(rows.sparkSession, lookup.agg(total_bytes(lookup)).first()[0]):
+    (n_bytes,) = lookup.agg(_total_bytes(lookup)).first()
+    if n_bytes < int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
         joined = rows.join(F.broadcast(lookup), on, how)
     else:
         joined = salted_join(rows, lookup, on, how)
@@ -51,17 +50,43 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     """
     task_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
     salts = rows.groupBy(*on).agg(ceil_div(F.count("*"), task_rows).alias("_salts"))
-    hot = checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))
+    hot = checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
 
     left = salted(rows, (F.spark_partition_id() % n_salts).cast("int"))
-    right = salted(lookup, each_index(n_salts))
+    right = salted(lookup.distinct() if how in ("semi", "anti") else lookup, each_index(n_salts))
     return left.join(shuffled(right), [*on, "_salt"], how).drop("_salt")
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the data, so that no size estimate gets it broadcast."""
     return rows.hint("merge")
+
+
+class KeyFilter:
+    """A Bloom filter of some keys, to keep heavy rows without a partner out of a shuffle.
+
+    It is a table of at most 2^20 words of 64 bits, so it can be broadcast however many keys there
+    are. It never misses a key. Beyond ``CAPACITY`` keys it accepts more and more others too, which
+    costs time but changes no result. Keys are hashed, so both sides must have the same types.
+    """
+
+    CAPACITY = 4 << 20
+    _WORD = "shiftrightunsigned(_hash, 44) AS _word"
+    _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * k}) & 63))" for k in range(4))
+
+    def __init__(self, rows: DataFrame, keys: Sequence[Column | str]):
+        words = self._address(rows, keys).groupBy("_word")
+        self._words = F.broadcast(words.agg(F.bit_or("_bits").alias("_set")))
+
+    def mark(self, rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
+        """Add a flag that is false where the row's key is surely not among the filter's."""
+        joined = self._address(rows, keys).join(self._words, "_word", "left")
+        return joined.select(*rows.columns, F.expr("(_set & _bits) <=> _bits").alias(name))
+
+    def _address(self, rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+        return hashed.selectExpr("*", self._WORD, f"{self._BITS} AS _bits")

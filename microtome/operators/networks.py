@@ -33,21 +33,29 @@ class FilterBank:
         layer = filters.orderBy("filter_no").limit(self.MAX_FILTERS + 1).toArrow()
         if not 0 < len(layer) <= self.MAX_FILTERS:
             raise ValueError(f"a filter bank has 1 to {self.MAX_FILTERS} filters")
-        weights = to_matrix(layer["weights"]).reshape(len(layer), side * side * 3)
+        weights = to_matrix(layer["weights"]).reshape(len(layer), side, side * 3)
         # Scaling bytes to -1 .. 1 is linear, so it is folded into the weights once.
-        folded = weights.T / 127.5, layer["bias"].to_numpy() - weights.sum(axis=1)
+        folded = weights / 127.5, layer["bias"].to_numpy() - weights.sum(axis=(1, 2))
         self._weights = filters.sparkSession.sparkContext.broadcast(folded)
-        self._side, self._stride = side, stride
+        self._stride = stride
 
     def load(self) -> Forward:
         weights, bias = self._weights.value
+        by_row = weights.transpose(1, 2, 0)[:, None]
 
-        def convolve(patch: np.ndarray) -> np.ndarray:
-            views = sliding_window_view(patch.reshape(len(patch), -1), (self._side, self._side * 3))
-            fields = views[:: self._stride, :: self._stride * 3].astype(np.float64, order="C")
-            return fields.reshape(-1, len(weights)) @ weights
+        def forward(patches: np.ndarray) -> np.ndarray:
+            # The filters' fields overlap. Taken row by row they are matrices that BLAS can
+            # multiply where they lie, which is several times faster than copying them out.
+            values = np.empty(patches.shape[1:])
+            fields = sliding_window_view(values.reshape(len(values), -1), weights.shape[1:])
+            field_rows = fields[:: self._stride, :: self._stride * 3].transpose(2, 1, 0, 3)
+            sums = []
+            for patch in patches:
+                values[:] = patch
+                sums.append((field_rows @ by_row).sum(axis=0).swapaxes(0, 1))
+            return np.logaddexp(0, np.stack(sums) + bias)
 
-        return lambda patches: np.logaddexp(0, np.stack([convolve(p) for p in patches]) + bias)
+        return forward
 
 
 class OnnxNetwork:

@@ -8,21 +8,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from microtome.functions.batches import to_blobs, to_images, to_lists
-from microtome.functions.geometry import (
-    MAX_LEVEL,
-    TILE,
-    Box,
-    explode_squares,
-    floor_div,
-    level_scale,
-    tile_box,
-)
-from microtome.functions.pixels import drop_alpha
-from microtome.operators.joins import attach
+from microtome.functions.batches import chunks, first_sightings, runs, to_blobs, to_images, to_lists
+from microtome.functions.geometry import MAX_LEVEL, TILE, explode_squares, floor_div, tile_box
+from microtome.functions.pixels import add_piece, drop_alpha
+from microtome.operators.steps import DIGEST, RGB, Cut, run_step, together
 from microtome.operators.tiles import TILE_KEY, is_sound, sound_tiles
 
 PYRAMID_KEY = ("pid", "zoom_level", "tx", "ty")
@@ -30,100 +23,79 @@ THUMBNAIL_FACTOR = 50
 
 _KEY_SCHEMA = "pid string, zoom_level int, tx int, ty int"
 _RGBA_SHAPE = (TILE, TILE, 4)
-# Tiles are reduced this many at a time, which keeps the working arrays in the processor's cache.
-_CHUNK = 128
 
 
 def pyramid(tiles: DataFrame, levels: Iterable[int]) -> DataFrame:
     """The 64 x 64 pixel tiles of the given zoom levels, wherever a sound tile lies under them.
 
-    Each has its bytes in ``rgb``, their ``byte_sum``, and the number of level-0 tiles in
-    ``n_sources``.
+    Each has its bytes in ``rgb``, their digest, and the number of level-0 tiles in ``n_sources``.
+    All levels come from one scan and one shuffle.
     """
     levels = set(levels)
     if not levels <= set(range(MAX_LEVEL + 1)):
         raise ValueError(f"zoom levels run from 0 to {MAX_LEVEL}")
-    return _build(tiles.withColumn("levels", F.lit(sum(1 << level for level in levels))))
-
-
-def pyramid_near(windows: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Like ``pyramid``, but only the levels and the areas that the windows look at."""
-    at_level_0 = Box(*(side * level_scale() for side in Box.from_columns()))
-    wanted = (
-        explode_squares(windows, at_level_0, TILE << MAX_LEVEL, ("ax", "ay"))
-        .groupBy("pid", "ax", "ay")
-        .agg(F.bit_or(level_scale()).alias("levels"))
-    )
-    located = tiles.withColumns(
-        {"ax": floor_div("tx", 1 << MAX_LEVEL), "ay": floor_div("ty", 1 << MAX_LEVEL)}
+    pieces = pyramid_pieces(tiles, F.lit(sum(1 << level for level in levels)))
+    return run_step(
+        pieces.repartition(*PYRAMID_KEY).sortWithinPartitions(*PYRAMID_KEY),
+        _assemble,
+        StructType.fromDDL(f"{_KEY_SCHEMA}, n_sources int"),
+        together(DIGEST, RGB),
     )
-    return _build(attach(located, wanted, ["pid", "ax", "ay"]))
 
 
-def _build(tiles: DataFrame) -> DataFrame:
-    """``levels`` is a bit set. A tile shrinks to a chip, and chips fill the slots of a new tile."""
-    chips = (
-        tiles.where(is_sound())
-        .select(*TILE_KEY, "rgba", "levels")
-        .mapInArrow(_shrink, f"{_KEY_SCHEMA}, slot int, chip binary")
-    )
-    # The set drops copies before the shuffle and cannot outgrow one tile.
-    return (
-        chips.groupBy(*PYRAMID_KEY)
-        .agg(F.collect_set(F.struct("slot", "chip")).alias("chips"))
-        .mapInArrow(_assemble, f"{_KEY_SCHEMA}, n_sources int, byte_sum bigint, rgb binary")
-    )
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
+    for _, pieces in runs(batches, PYRAMID_KEY):
+        tiles, slots = {}, set()
+        for piece in pieces:
+            add_piece(tiles, piece)
+            slots.update(piece["slots"])
+        yield piece | {"n_sources": len(slots)}, tiles[piece["tx"], piece["ty"]]
+
 
+def pyramid_pieces(tiles: DataFrame, levels: Column) -> DataFrame:
+    """Shrink each sound tile to a chip for every zoom level in the bit set ``levels``.
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _CHUNK):
-            yield batch.slice(start, _CHUNK)
+    Chips that were read together and belong to the same tile of their level share a row, which
+    ``add_piece`` understands. Copies of a tile are shrunk once per partition.
+    """
+    wanted = tiles.where(is_sound()).select(*TILE_KEY, "rgba", levels.alias("levels"))
+    schema = f"{_KEY_SCHEMA}, slots array<int>, pixels binary"
+    return wanted.where("levels > 0").mapInArrow(_shrink, schema)
 
 
 def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _chunks(batches):
-        tx, ty, levels = (batch[name].to_numpy() for name in ("tx", "ty", "levels"))
-        sums = drop_alpha(to_images(batch["rgba"], _RGBA_SHAPE))
+    is_first = first_sightings()
+    for chunk in chunks(batches):
+        keys = chunk.select(TILE_KEY)
+        levels = chunk["levels"].to_numpy() * is_first(keys.columns)
+        sums = to_images(chunk["rgba"], _RGBA_SHAPE)
         for level in range(int(levels.max()).bit_length()):
             if level:
-                rows = np.add(sums[:, ::2], sums[:, 1::2], dtype=np.uint32)
+                rows = np.add(sums[:, ::2], sums[:, 1::2], dtype=np.min_scalar_type(255 * 4**level))
                 sums = np.stack([rows[..., ::2, c] + rows[..., 1::2, c] for c in range(3)], -1)
             chosen = np.flatnonzero(levels >> level & 1)
-            side = 1 << level
-            yield pa.record_batch(
-                {
-                    "pid": batch["pid"].take(chosen),
-                    "zoom_level": np.full(len(chosen), level, np.int32),
-                    "tx": tx[chosen] // side,
-                    "ty": ty[chosen] // side,
-                    "slot": ty[chosen] % side * side + tx[chosen] % side,
-                    "chip": to_blobs(sums[chosen] >> 2 * level),
-                }
-            )
-
-
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _chunks(batches):
-        counts = batch["chips"].value_lengths().to_numpy()
-        slots, chips = batch["chips"].flatten().flatten()
-        owners = np.repeat(np.arange(len(batch)), counts)
-        levels = batch["zoom_level"].to_numpy()[owners]
-        images = np.zeros((len(batch), TILE, TILE, 3), np.uint8)
-        for level in np.unique(levels).tolist():
-            chosen = np.flatnonzero(levels == level)
-            side, size = 1 << level, TILE >> level
-            row, column = np.divmod(slots.to_numpy()[chosen], side)
-            by_slot = images.reshape(-1, side, size, side, size, 3)
-            by_slot[owners[chosen], row, :, column] = to_images(chips.take(chosen), (size, size, 3))
-        yield pa.record_batch(
-            {
-                **{name: batch[name] for name in PYRAMID_KEY},
-                "n_sources": counts,
-                "byte_sum": images.sum(axis=(1, 2, 3), dtype=np.int64),
-                "rgb": to_blobs(images),
-            }
-        )
+            if len(chosen):
+                chips = sums[chosen] >> 2 * level if level else drop_alpha(sums[chosen])
+                yield _pack(keys.take(chosen), chips, level)
+
+
+def _pack(keys: pa.RecordBatch, chips: np.ndarray, level: int) -> pa.RecordBatch:
+    side = 1 << level
+    (tx, column), (ty, row) = (np.divmod(keys[name].to_numpy(), side) for name in ("tx", "ty"))
+    parents = np.stack([tx, ty, keys["pid"].dictionary_encode().indices.to_numpy()])
+    order = np.lexsort(parents)
+    offsets = np.flatnonzero(np.r_[True, np.diff(parents[:, order]).any(axis=0), True])
+    first = order[offsets[:-1]]
+    return pa.record_batch(
+        {
+            "pid": keys["pid"].take(first),
+            "zoom_level": np.full(len(first), level, np.int32),
+            "tx": tx[first],
+            "ty": ty[first],
+            "slots": pa.ListArray.from_arrays(offsets, (row * side + column)[order]),
+            "pixels": to_blobs(chips[order], offsets),
+        }
+    )
 
 
 def thumbnails(tiles: DataFrame, factor: int = THUMBNAIL_FACTOR) -> DataFrame:
@@ -131,7 +103,7 @@ def thumbnails(tiles: DataFrame, factor: int = THUMBNAIL_FACTOR) -> DataFrame:
     reach = (TILE - 2) // factor + 2
 
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _chunks(batches):
+        for batch in chunks(batches):
             across, down = (_membership(batch[t].to_numpy(), factor, reach) for t in ("tx", "ty"))
             pixels = to_images(batch["rgba"], (TILE, TILE * 4)).astype(np.float32)
             # Sums within one tile stay below 2^24, so single precision is exact.

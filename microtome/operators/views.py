@@ -1,31 +1,30 @@
-"""Views: large regions of slides at any zoom level, kept as panels so that no row is huge.
+"""Views: large regions of slides at any zoom level, kept as small panels so that no row is huge.
 
 A view has ``pid``, ``zoom_level``, and ``left``, ``top``, ``width`` and ``height`` in the pixels of
 that level. Most of a slide is empty, so only the parts of a view that are not black exist.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from microtome.functions.batches import Record, runs
-from microtome.functions.geometry import (
-    MAX_LEVEL,
-    TILE,
-    Box,
-    each_index,
-    explode_squares,
-    floor_div,
-    level_scale,
-)
+from microtome.functions.geometry import TILE, Box, explode_squares, floor_div, level_scale
+from microtome.functions.pixels import Tiles, stitch
+from microtome.operators.grouping import PIXELS_PER_TASK, task_count
 from microtome.operators.joins import shuffled
-from microtome.operators.steps import Cut, Step, per_image, run_step
-from microtome.operators.windows import BLOCK, map_windows
+from microtome.operators.steps import RGB, Cut, Step, per_image, run_step, together
+from microtome.operators.windows import BLOCK, bundle, unbundle
 
-PANEL_BYTES = BLOCK * BLOCK * 3
+_PANEL_TILES = 4
+_PLACE = "`column` int, row int, width int, height int"
+
+PANEL_BYTES = (_PANEL_TILES * TILE) ** 2 * 3
 STATISTICS = ("n_lit", "sum_r", "sum_g", "sum_b", "x_moment", "y_moment")
 
 
@@ -37,48 +36,56 @@ def view_box(x: str, y: str, width: Column, height: Column) -> dict[str, Column]
 def read_panels(
     views: DataFrame, key: Sequence[str], tiles: DataFrame, pyramid: DataFrame | None = None
 ) -> DataFrame:
-    """The lit parts of the views.
+    """The parts of the views that are not black.
 
     A panel has its view's ``key``, its ``column`` and ``row`` within the view, ``width``,
     ``height``, ``rgb``, and its share of the view's ``STATISTICS``.
     """
-    view = Box.from_columns()
-    left = F.greatest(view.left, F.col("bx") * BLOCK)
-    top = F.greatest(view.top, F.col("by") * BLOCK)
-    right = F.least(view.left + view.width, (F.col("bx") + 1) * BLOCK)
-    bottom = F.least(view.top + view.height, (F.col("by") + 1) * BLOCK)
-    panel = Box(left, top, (right - left).cast("int"), (bottom - top).cast("int"))
-    blocks = explode_squares(views, view, BLOCK, ("bx", "by"))
-    scanned = _scanned_blocks(tiles)
-    windows = blocks.join(shuffled(scanned), scanned.columns, "semi").select(
+    windows = explode_squares(views, Box.from_columns(), BLOCK, ("bx", "by")).selectExpr(
         *dict.fromkeys([*key, "pid", "zoom_level"]),
-        *[side.alias(name) for name, side in panel.as_columns().items()],
-        (left - view.left).cast("int").alias("column"),
-        (top - view.top).cast("int").alias("row"),
+        "`left` AS view_left",
+        "top AS view_top",
+        f"greatest(`left`, bx * {BLOCK}) AS `left`",
+        f"greatest(top, by * {BLOCK}) AS top",
+        f"least(`left` + width, (bx + 1) * {BLOCK}) - greatest(`left`, bx * {BLOCK}) AS width",
+        f"least(top + height, (by + 1) * {BLOCK}) - greatest(top, by * {BLOCK}) AS height",
+    )
+    panels = run_step(
+        bundle(windows, tiles, pyramid, mostly_empty=True),
+        _cut_panels,
+        StructType([*views.select(*key).schema, *StructType.fromDDL(_PLACE)]),
+        together(RGB, _MEASURES),
     )
-    lit = map_windows(windows, tiles, _LIT_PART, pyramid).where("n_lit > 0")
-    return lit.selectExpr(
-        *key,
-        "`column` + lit_column AS `column`",
-        "row + lit_row AS row",
-        "lit_width AS width",
-        "lit_height AS height",
-        "rgb",
-        *STATISTICS[:4],
-        "x_moment + (`column` + lit_column) * (sum_r + sum_g + sum_b) AS x_moment",
-        "y_moment + (row + lit_row) * (sum_r + sum_g + sum_b) AS y_moment",
+    brightness = F.expr("sum_r + sum_g + sum_b")
+    return panels.where("n_lit > 0").withColumns(
+        {
+            "x_moment": F.col("x_moment") + F.col("column") * brightness,
+            "y_moment": F.col("y_moment") + F.col("row") * brightness,
+        }
     )
 
 
-def _scanned_blocks(tiles: DataFrame) -> DataFrame:
-    """The blocks of every level that have a tile under them. Only the tiles' keys are read."""
-    bx, by = (floor_div(index, BLOCK // TILE) for index in ("tx", "ty"))
-    finest = tiles.select("pid", bx.alias("bx"), by.alias("by")).distinct()
-    return (
-        finest.withColumn("zoom_level", each_index(F.lit(MAX_LEVEL + 1)))
-        .withColumns({index: floor_div(index, level_scale()) for index in ("bx", "by")})
-        .distinct()
-    )
+def _cut_panels(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
+    for tiles, windows in unbundle(batches):
+        boxes = _scanned_boxes(tiles)
+        for window in windows:
+            for left, top, right, bottom in boxes:
+                left, top = max(left, window["left"]), max(top, window["top"])
+                width = min(right, window["left"] + window["width"]) - left
+                height = min(bottom, window["top"] + window["height"]) - top
+                if width > 0 and height > 0:
+                    place = {"column": left - window["view_left"], "row": top - window["view_top"]}
+                    panel = window | place | {"width": width, "height": height}
+                    yield panel, stitch(tiles.get, left, top, width, height)
+
+
+def _scanned_boxes(tiles: Tiles) -> list[tuple[int, ...]]:
+    """Left, top, right and bottom of the tiles within each square of a panel's size."""
+    squares = defaultdict(list)
+    for tx, ty in tiles:
+        squares[tx // _PANEL_TILES, ty // _PANEL_TILES].append((tx * TILE, ty * TILE))
+    corners = (zip(*members) for members in squares.values())
+    return [(min(xs), min(ys), max(xs) + TILE, max(ys) + TILE) for xs, ys in corners]
 
 
 def summarize(views: DataFrame, key: Sequence[str], panels: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def summarize(views: DataFrame, key: Sequence[str], panels: DataFrame) -> DataFr
 
 
 def map_views(views: DataFrame, key: Sequence[str], panels: DataFrame, step: Step) -> DataFrame:
-    """Put each view together from its panels and run the step on it; views must fit in memory."""
+    """Put each view together from its panels and run the step on it; a view must fit in memory."""
     frames = views.select(*key, "width", "height")
     pieces = panels.select(*key, "column", "row", "width", "height", "rgb")
 
@@ -102,42 +109,24 @@ def map_views(views: DataFrame, key: Sequence[str], panels: DataFrame, step: Ste
                 place[:] = np.frombuffer(piece["rgb"], np.uint8).reshape(place.shape)
             yield frame, image
 
+    (n_pixels,) = frames.selectExpr("coalesce(sum(bigint(width) * height), 0)").first()
     frame_first = (
         frames.unionByName(pieces, allowMissingColumns=True)
-        .repartition(*key)
+        .repartition(task_count(views.sparkSession, n_pixels, PIXELS_PER_TASK), *key)
         .sortWithinPartitions(*key, F.col("rgb").isNotNull())
     )
     return run_step(frame_first, paste, views.select(*key).schema, step)
 
 
-def _lit_part(image: np.ndarray) -> Record:
-    """The smallest rectangle that holds all pixels that are not black, and their statistics."""
-    flat = image.reshape(len(image), -1)
-    rows = _lit_range(flat.max(axis=1))
-    columns = _lit_range(flat[rows].max(axis=0, initial=0).reshape(-1, 3).max(axis=1))
-    part = image[rows, columns]
-    by_column = part.sum(axis=0, dtype=np.uint32).astype(np.int64)
-    by_row = part.sum(axis=(1, 2), dtype=np.uint32).astype(np.int64)
+def _measure(image: np.ndarray) -> Record:
+    by_column = image.sum(axis=0, dtype=np.uint32).astype(np.int64)
+    by_row = image.sum(axis=(1, 2), dtype=np.uint32).astype(np.int64)
     return {
-        "lit_column": columns.start,
-        "lit_row": rows.start,
-        "lit_width": len(by_column),
-        "lit_height": len(by_row),
-        "rgb": part.tobytes(),
-        "n_lit": np.count_nonzero(part[..., 0] | part[..., 1] | part[..., 2]),
+        "n_lit": np.count_nonzero(image[..., 0] | image[..., 1] | image[..., 2]),
         **dict(zip(("sum_r", "sum_g", "sum_b"), by_column.sum(axis=0))),
         "x_moment": by_column.sum(axis=1) @ np.arange(len(by_column)),
         "y_moment": by_row @ np.arange(len(by_row)),
     }
 
 
-def _lit_range(brightest: np.ndarray) -> slice:
-    lit = np.flatnonzero(brightest)
-    return slice(int(lit[0]), int(lit[-1]) + 1) if len(lit) else slice(0, 0)
-
-
-_LIT_PART = per_image(
-    "lit_column int, lit_row int, lit_width int, lit_height int, rgb binary, "
-    + ", ".join(f"{name} bigint" for name in STATISTICS),
-    _lit_part,
-)
+_MEASURES = per_image(", ".join(f"{name} bigint" for name in STATISTICS), _measure)

@@ -1,20 +1,28 @@
-"""Cuts windows of pixels out of a tile table.
+"""Cuts windows of pixels out of a tile table, with one shuffle of the tiles that are needed.
 
 Joining every window to its tiles would ship a tile once per window that touches it, about thirty
-tiles for each patch. Instead, windows that start in the same block of a slide form a bundle; each
-tile under a bundle is sent there once, and one task cuts all the bundle's windows. A crowded
-bundle is split into lanes, so that neither a large slide nor a popular spot holds up the job.
+tiles for each patch. Instead:
+
+1. Windows that start in the same block of a slide form a *bundle*.
+2. A tile's position tells which bundles can reach it. A filter of bounded size, built from the
+   windows, tells which of them do, so tiles that nobody needs end at the scan.
+3. Tiles and windows are shuffled by bundle, and one task cuts all of a bundle's windows.
+4. A crowded bundle is split into *lanes* that each get its tiles and a part of its windows, so
+   neither a large slide nor a popular spot holds up the job.
 """
 
+import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from microtome.functions.batches import runs
+from microtome.functions.batches import Record, runs
 from microtome.functions.geometry import (
+    MAX_LEVEL,
     TILE,
     Box,
     ceil_div,
@@ -23,25 +31,42 @@ from microtome.functions.geometry import (
     floor_div,
     tile_box,
 )
-from microtome.functions.pixels import stitch, tile_image
-from microtome.operators.grouping import drop_local_copies, task_count
-from microtome.operators.joins import fits_broadcast, salted_join, total_bytes
-from microtome.operators.pyramid import PYRAMID_KEY, pyramid_near
+from microtome.functions.pixels import Tiles, add_piece, stitch, tile_image
+from microtome.operators.grouping import PIXELS_PER_TASK, drop_local_copies, task_count
+from microtome.operators.joins import MAX_HOT_KEYS, KeyFilter
+from microtome.operators.pyramid import PYRAMID_KEY, pyramid_pieces
 from microtome.operators.steps import Cut, Step, run_step
 from microtome.operators.tiles import TILE_KEY, sound_tiles
 from microtome.workspace import checkpoint_measuring
 
-BLOCK = 1024
+BLOCK = 2048
 
 _BUNDLE = ["pid", "zoom_level", "_bx", "_by"]
 _LANE = [*_BUNDLE, "_lane"]
-_SOURCE = ["pid", "zoom_level", "_sx", "_sy"]
-# No window is larger than a block, so a bundle draws on 2 x 2 blocks at most.
-_SOURCES_PER_BUNDLE = 4
-_LANE_PIXELS = 4 << 20
-_TASK_PIXELS = 64 << 20
+_SQUARE = ("_sx", "_sy")
+_LANE_PIXELS = 12 << 20
 _MAX_NAMED_SLIDES = 100
-_CELLS_PER_BLOCK = 4
+_CELLS_PER_BLOCK = 6
+
+
+class _Demand(NamedTuple):
+    """What a set of windows asks for. ``overhang`` is how far one reaches beyond its block."""
+
+    n_windows: int
+    n_pixels: int
+    side: int
+    overhang: int
+    levels: list[int]
+    n_slides: int
+    first_slide: str | None
+    last_slide: str | None
+
+    def grain(self, finest: int) -> int:
+        """The side of the smallest squares in which a key filter can record the demand."""
+        grain = finest
+        while grain < BLOCK and self.n_windows * (self.side / grain + 1) ** 2 > KeyFilter.CAPACITY:
+            grain *= 2
+        return grain
 
 
 def map_windows(
@@ -53,112 +78,149 @@ def map_windows(
     pixels of that level, with sides of at most ``BLOCK``. Levels above 0 come from a stored
     ``pyramid``, or else are computed from the level-0 ``tiles`` for the areas in use.
     """
-    windows, asked = checkpoint_measuring(
-        windows,
-        top_level=F.max("zoom_level"),
-        side=F.max(F.greatest("width", "height")),
-        n_slides=F.approx_count_distinct("pid"),
-        first=F.min("pid"),
-        last=F.max("pid"),
-    )
-    if (asked["side"] or 0) > BLOCK:
-        raise ValueError(f"windows are at most {BLOCK} pixels a side; read larger ones as views")
-    located = windows.withColumns({"_bx": floor_div("left", BLOCK), "_by": floor_div("top", BLOCK)})
-    bundles = _bundle(located)
-    bundles, load = checkpoint_measuring(
-        bundles, n_bytes=total_bytes(bundles), n_pixels=F.sum("_pixels")
-    )
-    small = fits_broadcast(windows.sparkSession, load["n_bytes"] * _SOURCES_PER_BUNDLE)
+    return run_step(bundle(windows, tiles, pyramid), _cut_windows, windows.schema, step)
 
-    in_use = _slide_filter(windows, asked)
-    levels = _level_tiles(windows, tiles.where(in_use), pyramid, bool(asked["top_level"]))
-    traffic = _route_tiles(levels.where(in_use), bundles, small).unionByName(
-        _route_windows(located, bundles, small), allowMissingColumns=True
-    )
-    n_tasks = task_count(windows.sparkSession, load["n_pixels"] or 0, _TASK_PIXELS)
-    tiles_first = traffic.repartition(n_tasks, *_LANE).sortWithinPartitions(
-        *_LANE, F.col("window").isNotNull()
+
+def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
+    for tiles, windows in unbundle(batches):
+        for window in windows:
+            yield window, stitch(tiles.get, *(window[side] for side in Box._fields))
+
+
+def bundle(
+    windows: DataFrame, tiles: DataFrame, pyramid: DataFrame | None, mostly_empty: bool = False
+) -> DataFrame:
+    """Bring the windows and their tiles together, in the order that ``unbundle`` reads.
+
+    The tasks are sized by the pixels that the windows ask for. For large windows that are
+    ``mostly_empty`` this says little, and Spark sizes them by the tiles that were found.
+    """
+    windows, demand = _measure(windows)
+    located = windows.select(
+        "pid",
+        F.col("zoom_level").cast("int"),
+        floor_div("left", BLOCK).alias("_bx"),
+        floor_div("top", BLOCK).alias("_by"),
+        *Box._fields,
+        F.struct("*").alias("window"),
     )
-    return run_step(tiles_first, _cut_windows, windows.schema, step)
-
-
-def _bundle(located: DataFrame) -> DataFrame:
-    """Each bundle's bounding box, the pixels its windows ask for, and its number of lanes."""
-    return located.groupBy(*_BUNDLE).agg(
-        F.min("left").alias("left"),
-        F.min("top").alias("top"),
-        F.expr("max(`left` + width) - min(`left`) AS width"),
-        F.expr("max(top + height) - min(top) AS height"),
-        F.expr("sum(width * height) AS _pixels"),
-        ceil_div(F.expr("sum(width * height)"), _LANE_PIXELS).alias("_lanes"),
+    grain = demand.grain(BLOCK // 4 if mostly_empty else TILE)
+    squares = explode_squares(located, Box.from_columns(), grain, _SQUARE)
+    in_use = _slide_filter(windows, demand)
+    if any(demand.levels) and pyramid is None:
+        needed = _computed_tiles(tiles.where(in_use), squares, grain, demand)
+    else:
+        stored = _all_levels(tiles, pyramid).where(in_use & F.col("zoom_level").isin(demand.levels))
+        needed = _stored_tiles(stored, squares, grain, demand)
+
+    traffic = _in_lanes(needed, located)
+    if mostly_empty:
+        traffic = traffic.repartition(*_LANE)
+    else:
+        n_tasks = task_count(windows.sparkSession, demand.n_pixels, PIXELS_PER_TASK)
+        traffic = traffic.repartition(n_tasks, *_LANE)
+    return traffic.sortWithinPartitions(*_LANE, F.col("window").isNotNull())
+
+
+def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tiles, Iterator[Record]]]:
+    """In a task: each lane's tiles, which cover four blocks at most, and its stream of windows."""
+    for _, lane in runs(batches, _LANE):
+        tiles = {}
+        for are_pieces, rows in itertools.groupby(lane, lambda row: row["window"] is None):
+            if are_pieces:
+                for piece in rows:
+                    add_piece(tiles, piece)
+            else:
+                yield tiles, (row["window"] for row in rows)
+
+
+def _measure(windows: DataFrame) -> tuple[DataFrame, _Demand]:
+    ends = f"pmod(`left`, {BLOCK}) + width, pmod(top, {BLOCK}) + height"
+    windows, figures = checkpoint_measuring(
+        windows,
+        n_windows=F.count("*"),
+        n_pixels=F.expr("coalesce(sum(bigint(width) * height), 0)"),
+        side=F.expr("greatest(max(width), max(height), 0)"),
+        overhang=F.expr(f"greatest(max(greatest({ends})) - {BLOCK}, 0)"),
+        levels=F.collect_set("zoom_level"),
+        n_slides=F.approx_count_distinct("pid", 0.2),
+        first_slide=F.min("pid"),
+        last_slide=F.max("pid"),
     )
+    demand = _Demand(**figures)
+    if demand.side > BLOCK:
+        raise ValueError(f"windows are at most {BLOCK} pixels a side; read larger ones as views")
+    if not all(0 <= level <= MAX_LEVEL for level in demand.levels):
+        raise ValueError(f"zoom levels run from 0 to {MAX_LEVEL}")
+    return windows, demand
 
 
-def _slide_filter(windows: DataFrame, asked: dict) -> Column:
+def _slide_filter(windows: DataFrame, demand: _Demand) -> Column:
     """A test against constants that the scan can use to skip the files of other slides."""
-    if asked["n_slides"] <= _MAX_NAMED_SLIDES:
+    if demand.n_slides <= _MAX_NAMED_SLIDES:
         slides = windows.select("pid").distinct().take(_MAX_NAMED_SLIDES + 1)
         if len(slides) <= _MAX_NAMED_SLIDES:
             return F.col("pid").isin([slide.pid for slide in slides])
-    return F.col("pid").between(asked["first"], asked["last"])
+    return F.col("pid").between(demand.first_slide, demand.last_slide)
 
 
-def _level_tiles(
-    windows: DataFrame, tiles: DataFrame, pyramid: DataFrame | None, zoomed: bool
-) -> DataFrame:
-    if zoomed and pyramid is None:
-        return pyramid_near(windows, tiles).selectExpr(*PYRAMID_KEY, "rgb AS pixels")
+def _all_levels(tiles: DataFrame, pyramid: DataFrame | None) -> DataFrame:
     base = sound_tiles(tiles).selectExpr("pid", "0 AS zoom_level", "tx", "ty", "rgba AS pixels")
-    return base.union(pyramid.select(*PYRAMID_KEY, "rgb")) if zoomed else base
-
-
-def _route_tiles(tiles: DataFrame, bundles: DataFrame, small: bool) -> DataFrame:
-    """One copy of a tile for each lane of each bundle whose box it meets."""
-    box, tile = Box.from_columns(), tile_box()
-    routes = explode_squares(bundles, box, BLOCK, ("_sx", "_sy"))
-    tiles = tiles.withColumns(
-        {"_sx": floor_div(tile.left, BLOCK), "_sy": floor_div(tile.top, BLOCK)}
-    )
-    meets = tile.left.between(box.left - TILE + 1, box.left + box.width - 1) & tile.top.between(
-        box.top - TILE + 1, box.top + box.height - 1
+    return base if pyramid is None else base.union(pyramid.select(*PYRAMID_KEY, "rgb"))
+
+
+def _stored_tiles(tiles: DataFrame, squares: DataFrame, grain: int, demand: _Demand) -> DataFrame:
+    """One copy of a tile for each bundle that needs it."""
+    wanted = KeyFilter(squares, [*_BUNDLE, *_SQUARE])
+    square = [floor_div(index, grain // TILE) for index in ("tx", "ty")]
+    offered = wanted.mark(_for_nearby_bundles(tiles, demand), [*_BUNDLE, *square], "_wanted")
+    return drop_local_copies(offered.where("_wanted").drop("_wanted"), [*_BUNDLE, "tx", "ty"])
+
+
+def _computed_tiles(tiles: DataFrame, squares: DataFrame, grain: int, demand: _Demand) -> DataFrame:
+    """Level-0 tiles, shrunk at the scan to the levels at which some window looks at them."""
+    wanted = KeyFilter(squares, ["pid", "zoom_level", *_SQUARE])
+    levels = F.lit(0)
+    for level in demand.levels:
+        square = [floor_div(index, grain // TILE << level) for index in ("tx", "ty")]
+        tiles = wanted.mark(tiles, ["pid", F.lit(level), *square], f"_at_{level}")
+        levels += F.expr(f"IF(_at_{level}, {1 << level}, 0)")
+    return _for_nearby_bundles(pyramid_pieces(tiles, levels), demand)
+
+
+def _for_nearby_bundles(tiles: DataFrame, demand: _Demand) -> DataFrame:
+    """Repeat a tile for its own block, and for those to its left and above that overhang it."""
+    tile, reach = tile_box(), demand.overhang
+    starts = Box.square(tile.left - reach, tile.top - reach, reach + 1)
+    return explode_squares(tiles, starts, BLOCK, ("_bx", "_by"))
+
+
+def _in_lanes(tiles: DataFrame, located: DataFrame) -> DataFrame:
+    """Every window in one lane of its bundle, and every tile in all of them."""
+    key = F.xxhash64(*_BUNDLE)
+    crowded = F.broadcast(
+        located.groupBy(key.alias("_key"))
+        .agg(ceil_div(F.expr("sum(width * height)"), _LANE_PIXELS).alias("_lanes"))
+        .where("_lanes > 1")
+        .orderBy(F.desc("_lanes"), "_key")
+        .limit(MAX_HOT_KEYS)
     )
-    if small:
-        # Tiles that no window needs end at the scan.
-        needed = tiles.join(F.broadcast(routes), _SOURCE).where(meets)
-        needed = drop_local_copies(needed, [*_BUNDLE, "tx", "ty"])
-    else:
-        tiles = drop_local_copies(tiles, PYRAMID_KEY)
-        needed = tiles.join(routes.hint("shuffle_hash"), _SOURCE).where(meets)
-    return needed.select(*_BUNDLE, each_index("_lanes").alias("_lane"), "tx", "ty", "pixels")
+    n_lanes = F.coalesce("_lanes", F.lit(1))
 
+    def assign(rows: DataFrame, lane: Column) -> DataFrame:
+        joined = rows.withColumn("_key", key).join(crowded, "_key", "left")
+        return joined.select(*rows.columns, lane.alias("_lane"))
 
-def _route_windows(located: DataFrame, bundles: DataFrame, small: bool) -> DataFrame:
-    packed = located.select(*_BUNDLE, F.struct(*located.drop("_bx", "_by").columns).alias("window"))
-    crowded = bundles.where("_lanes > 1").select(*_BUNDLE, "_lanes")
-    if small:
-        packed = packed.join(F.broadcast(crowded), _BUNDLE, "left")
-    else:
-        packed = salted_join(packed, crowded, _BUNDLE, "left")
-    lane = F.pmod(F.xxhash64("window"), F.coalesce("_lanes", F.lit(1))).cast("int")
-    return packed.select(*_BUNDLE, lane.alias("_lane"), "window")
-
-
-def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
-    for _, rows in runs(batches, _LANE):
-        tiles = {}
-        for row in rows:
-            window = row["window"]
-            if window is None:
-                tiles[row["tx"], row["ty"]] = tile_image(row["pixels"])
-            else:
-                yield window, stitch(tiles.get, *(window[side] for side in Box._fields))
+    # The windows are checkpointed, so a retried task deals them out in the same way.
+    one_lane = F.pmod(F.xxhash64("window", F.spark_partition_id()), n_lanes).cast("int")
+    windows = assign(located.drop(*Box._fields), one_lane)
+    return assign(tiles, each_index(n_lanes)).unionByName(windows, allowMissingColumns=True)
 
 
 def map_scanned_cells(tiles: DataFrame, side: int, step: Step) -> DataFrame:
     """Run the step on every cell (pid, i, j) of a lattice that shares a pixel with a sound tile.
 
-    Here every tile is needed and its destination follows from its position, so there is no join:
-    one scan of the pixels and one shuffle.
+    Here every tile is needed and no spot is crowded, so there is neither a filter nor a lane.
     """
     block = ["pid", "bx", "by"]
 
@@ -174,7 +236,7 @@ def map_scanned_cells(tiles: DataFrame, side: int, step: Step) -> DataFrame:
                 image = stitch(found.get, i * side, j * side, side, side)
                 yield {"pid": pid, "i": i, "j": j}, image
 
-    n_tasks = task_count(tiles.sparkSession, tiles.count() * TILE**2, _TASK_PIXELS // 4)
+    n_tasks = task_count(tiles.sparkSession, tiles.count() * TILE**2, PIXELS_PER_TASK // 2)
     thinned = drop_local_copies(sound_tiles(tiles), TILE_KEY)
     routed = explode_squares(thinned, tile_box(), side * _CELLS_PER_BLOCK, ("bx", "by"))
     ordered = routed.repartition(n_tasks, *block).sortWithinPartitions(*block)

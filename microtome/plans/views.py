@@ -28,8 +28,8 @@ def slide_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None
     folder = output_folder(spark, "slide_pyramid", out_dir)
     levels = pyramid(read_input(spark, data_dir, "slide_tiles"), range(1, MAX_LEVEL + 1))
     table = Table(spark, f"{folder}/pyramid", partition_by="zoom_level", row_bytes=TILE_BYTES)
-    digest = F.sha2("rgb", 256).alias("rgb_sha256")
-    return table.overwrite(levels).read().select(*PYRAMID_KEY, "n_sources", digest, "byte_sum")
+    stored = table.overwrite(levels).read()
+    return stored.select(*PYRAMID_KEY, "n_sources", "rgb_sha256", "byte_sum")
 
 
 def slide_zoom_series(
