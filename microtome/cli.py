@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from microtome.operators.networks import OnnxNetwork
+from microtome.operators.slide_sets import SlideFiles
 from microtome.session import build_session
 
 JOB_MODULES = (
@@ -27,6 +29,12 @@ JOB_MODULES = (
     "streams",
 )
 
+# Job parameters that are objects: the option that gives their location, and what opens it.
+_OPENED = {
+    "slides": ("--slides-dir", SlideFiles.in_folder),
+    "network": ("--onnx-file", OnnxNetwork),
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
@@ -40,30 +48,32 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def parser() -> argparse.ArgumentParser:
-    """One sub-command per job, with the job's plain parameters as its arguments."""
+    """One sub-command per job, with the job's parameters as its arguments."""
     main_parser = argparse.ArgumentParser(prog="microtome", description="Run one job.")
     commands = main_parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
-        command.add_argument("--result", help="a new folder for the result; else a preview is shown")
-        for parameter in inspect.signature(job).parameters.values():
+        command.add_argument("--result", help="a new folder for the result; else it is previewed")
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
     return main_parser
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    option = "--" + parameter.name.replace("_", "-")
-    if kind not in (str, int, float, bool):
-        return
-    if parameter.default is parameter.empty:
+    option, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
+    if parameter.name in _OPENED:
+        option, _ = _OPENED[parameter.name]
+        command.add_argument(option, dest=parameter.name, required=required, metavar="PATH")
+    elif required:
         command.add_argument(parameter.name, type=kind)
     elif kind is bool:
         command.add_argument(option, action="store_true")
     else:
-        command.add_argument(option, type=kind, default=parameter.default, help="%(default)s")
+        shown = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, type=kind, default=parameter.default, help=shown)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -71,7 +81,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("microtome").setLevel(logging.INFO)
     job, destination = jobs()[options.pop("job")], options.pop("result")
-    result = job(build_session(options.pop("master")), **options)
+    spark = build_session(options.pop("master"))
+    for name, (_, opener) in _OPENED.items():
+        if options.get(name):
+            options[name] = opener(spark, options[name])
+    result = job(spark, **options)
     if destination:
         result.write.parquet(destination)
     else:

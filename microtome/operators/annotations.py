@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from microtome.functions.names import coordinate_fault, coordinate_fields, is_coordinate_line
 from microtome.operators.grouping import latest, top
+from microtome.operators.upserts import upsert
 from microtome.sources.table import Table
 from microtome.workspace import run_together
 
@@ -70,7 +71,7 @@ def merge_labels(table: Table, points: DataFrame, load: str) -> Table:
         F.lit(1).cast("long").alias("n_lines"),
         F.lit(False).alias("conflicting"),
     )
-    return table.merge(rows, _newest_labels, load)
+    return upsert(table, rows, CENTER, _newest_labels, load)
 
 
 def _newest_labels(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtome.functions.vectors import dot, sigmoid
-from microtome.operators.networks import Network, load_featurizer
+from microtome.operators.networks import Network, feature_count, load_featurizer
 from microtome.operators.steps import Columns, Images, Step
 from microtome.sources.documents import Document, Folder
 
@@ -86,6 +86,8 @@ def classifier_named(models: DataFrame, name: str) -> Classifier:
 def margin_step(network: Network, classifier: Classifier) -> Step:
     """Adds ``margin``. The features never leave the task."""
     intercept, coefficients = classifier.intercept, np.array(classifier.coefficients)
+    if len(coefficients) != feature_count(network):
+        raise ValueError("the classifier was trained on the features of another network")
 
     def start() -> Callable[[Images], Columns]:
         featurize = load_featurizer(network)

@@ -1,40 +1,35 @@
 """Rewrites a table's many small files as few large ones."""
 
+import itertools
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from microtome.functions.geometry import ceil_div
 from microtome.operators.joins import attach
-from microtome.sources.table import Table, part_name
-from microtome.workspace import checkpoint_measuring, run_together
+from microtome.sources.rows import small_frame
+from microtome.sources.table import Table, source_file
+from microtome.workspace import run_together
 
-TARGET_FILE_BYTES = 256 << 20
-# With more partitions than planned files, few files share a task and come out twice as large.
-_PARTITIONS_PER_FILE = 4
+TARGET_FILE_BYTES = 64 << 20
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
-    """Rewrite the partitions that have more files than their size calls for.
+    """Merge each partition's files of less than half the target size; larger ones are not read.
 
     The new files replace the old only after their rows were found to be the same.
     """
-    wanted = F.greatest(ceil_div(F.sum("size_bytes"), target_bytes), F.lit(1)).alias("_wanted")
-    sizes = table.files().groupBy(F.col("part").alias("_part")).agg(wanted, F.count("*").alias("n"))
-    crowded, plan = checkpoint_measuring(
-        sizes.where("n > _wanted").drop("n"), n_files=F.sum("_wanted")
-    )
-    if plan["n_files"] is None:
+    groups = _files_to_merge(table, target_bytes)
+    if not groups:
         return table
-
-    stored = table.read()
+    files = [file for group in groups for file in group]
+    before = table.read_files(files)
     if table.partition_by is None:
-        before, packed = stored, stored.coalesce(plan["n_files"])
+        packed = before.coalesce(len(groups))
     else:
-        named = stored.withColumn("_part", part_name(F.col(table.partition_by)))
-        chosen = attach(named, crowded, ["_part"])
-        file_no = F.pmod(F.xxhash64(*stored.columns), "_wanted")
-        before = chosen.select(*stored.columns)
-        packed = chosen.repartition(plan["n_files"] * _PARTITIONS_PER_FILE, "_part", file_no)
+        places = [{"_file": file, "_group": k} for k, group in enumerate(groups) for file in group]
+        lookup = small_frame(table.spark, places, "_file string, _group int")
+        grouped = attach(before.withColumn("_file", source_file()), lookup, ["_file"])
+        packed = grouped.repartitionById(len(groups), "_group").select(*before.columns)
 
     def verify(after: DataFrame) -> None:
         old, new = run_together(
@@ -43,7 +38,26 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Table:
         if old != new:
             raise RuntimeError(f"compaction would change the rows of {table.path}")
 
-    return table.replace_partitions(packed.select(*stored.columns), check=verify)
+    return table.replace_files(files, packed, check=verify)
+
+
+def _files_to_merge(table: Table, target_bytes: int) -> list[list[str]]:
+    """Groups of small files of one partition that together stay within the target size.
+
+    Only file names are collected, which planning any scan of the table does as well.
+    """
+    small = table.files().where(F.col("size_bytes") * 2 < target_bytes)
+    listed = sorted(small.select("part", "file", "size_bytes").collect())
+    groups = []
+    for _, entries in itertools.groupby(listed, lambda entry: entry.part):
+        room = -1
+        for entry in entries:
+            if entry.size_bytes > room:
+                groups.append([])
+                room = target_bytes
+            groups[-1].append(entry.file)
+            room -= entry.size_bytes
+    return [group for group in groups if len(group) > 1]
 
 
 def fingerprint(rows: DataFrame) -> Row:

@@ -1,5 +1,9 @@
 """Feature tables: checking, describing and merging them."""
 
+import functools
+import operator
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +14,12 @@ from microtome.operators.annotations import CENTER
 from microtome.operators.compaction import compact
 from microtome.operators.grouping import latest
 from microtome.operators.joins import shuffled
-from microtome.operators.networks import Network, feature_step
-from microtome.operators.patches import map_patches
+from microtome.operators.networks import Network, feature_count, feature_step
+from microtome.operators.slide_sets import Slides
+from microtome.operators.upserts import upsert
+from microtome.sources.loads import Load
 from microtome.sources.table import Table
+from microtome.workspace import run_together, stage
 
 # The number of features in the stored vectors of earlier experiments.
 ARCHIVE_WIDTH = 64
@@ -60,9 +67,14 @@ def as_arrays(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", vector_to_array("features", "float32"))
 
 
-def store_features(points: DataFrame, tiles: DataFrame, network: Network, table: Table) -> Table:
+def feature_table(spark: SparkSession, path: str, network: Network) -> Table:
+    """A table whose row groups suit the length of the network's features."""
+    return Table(spark, path, row_bytes=8 * feature_count(network))
+
+
+def store_features(points: DataFrame, slides: Slides, network: Network, table: Table) -> Table:
     """Overwrite the table with the points and their features, as vectors in few files."""
-    return compact(table.overwrite(as_vectors(map_patches(points, tiles, feature_step(network)))))
+    return compact(table.overwrite(as_vectors(slides.map_patches(points, feature_step(network)))))
 
 
 def with_checksums(rows: DataFrame) -> DataFrame:
@@ -109,18 +121,31 @@ def profile_features(labelled: DataFrame) -> DataFrame:
     )
 
 
-def merge_experiments(table: Table, labelled: DataFrame, load: str) -> Table:
-    """Merge whole experiments into a table with the newest example of each patch.
+class MergedExperiments:
+    """The newest example of each patch in ``patches``, with the number of its experiments.
 
-    An experiment must come in one load, which lets ``n_experiments`` be a sum instead of a set.
+    Which experiments stored a patch is kept in the table ``members``, so that no row holds a list
+    that can grow.
     """
-    newest = ["stored_at", "vector_id"]
-    one_per_experiment = latest(labelled, [*CENTER, "experiment"], newest)
-    return table.merge(
-        one_per_experiment.withColumn("n_experiments", F.lit(1)),
-        lambda rows: latest(rows, CENTER, newest, n_experiments=F.sum("n_experiments").cast("int")),
-        load,
-    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.patches = Table(spark, f"{folder}/patches")
+        self.members = Table(spark, f"{folder}/members")
+
+    def merge(self, labelled: DataFrame, load: str) -> None:
+        """Merge examples of any experiments. ``members`` is written last, so a stop is harmless."""
+        member, order = [*CENTER, "experiment"], ["stored_at", "vector_id"]
+        newcomers = self.members.absent(labelled.select(*member).distinct(), member)
+        # A newcomer only adds to the count: it has no time, so it is never the newest row.
+        counted = labelled.unionByName(
+            newcomers.withColumn("n_experiments", F.lit(1)), allowMissingColumns=True
+        )
+
+        def newest(rows: DataFrame) -> DataFrame:
+            return latest(rows, CENTER, order, n_experiments=F.sum("n_experiments").cast("int"))
+
+        upsert(self.patches, counted, CENTER, newest, load)
+        self.members.append(newcomers, load)
 
 
 class FeatureStore:
@@ -130,23 +155,41 @@ class FeatureStore:
     Relabelling a patch therefore rewrites no feature array.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.features = Table(spark, f"{folder}/features")
+    def __init__(self, spark: SparkSession, folder: str, network: Network):
+        self.network = network
+        self.features = feature_table(spark, f"{folder}/features", network)
         self.labels = Table(spark, f"{folder}/labels")
 
-    def upsert(self, points: DataFrame, tiles: DataFrame, network: Network, load: str) -> None:
-        """Cut the patches that are not stored yet, then merge the labels of all the points."""
-        dated = points.withColumn("label_week", utc_week("delivered_at"))
-        if load not in self.features.loads():
-            patches = dated.groupBy(*CENTER).agg(F.min("label_week").alias("cut_week"))
-            new = self.features.absent(patches, CENTER)
-            self.features.append(map_patches(new, tiles, feature_step(network)), load)
-        self.labels.merge(
-            dated.select(*CENTER, "label", "label_week", "delivered_at", "line_id"),
-            lambda rows: latest(rows, CENTER, ["delivered_at", "line_id"]),
-            load,
+    def catch_up(self, points: DataFrame, loads: Sequence[Load], slides: Slides) -> None:
+        """Apply the unfinished loads in order. Their conditions are on ``delivered_at``.
+
+        The patches that are not stored yet are cut together, so that several loads do not cost
+        several passes over the slides. Each joins the table with the load that first names it.
+        """
+        tables = self.features, self.labels
+        todo = [load for load in loads if not all(table.contains(load.name) for table in tables)]
+        if not todo:
+            return
+        arriving = points.where(functools.reduce(operator.or_, [load.condition for load in todo]))
+        named = arriving.groupBy(*CENTER).agg(F.min("delivered_at").alias("delivered_at"))
+        new = self.features.absent(named, CENTER).withColumn("cut_week", utc_week("delivered_at"))
+        cut = stage(slides.map_patches(new, feature_step(self.network)), self.features.row_bytes)
+        for name, condition in todo:
+            self._apply(cut.where(condition), points.where(condition), name)
+
+    def _apply(self, cut: DataFrame, points: DataFrame, load: str) -> None:
+        labels = points.select(*CENTER, "label", "delivered_at", "line_id")
+        newest = functools.partial(latest, keys=CENTER, order=["delivered_at", "line_id"])
+        run_together(
+            points.sparkSession,
+            [
+                lambda: self.features.append(cut.drop("delivered_at"), load),
+                lambda: upsert(self.labels, labels, CENTER, newest, load),
+            ],
         )
 
     def read(self) -> DataFrame:
+        """One row per patch: its label, the weeks of its first and last load, and its features."""
         joined = self.labels.read().join(shuffled(self.features.read()), list(CENTER))
-        return joined.select(*CENTER, "label", "cut_week", "label_week", "features")
+        label_week = utc_week("delivered_at").alias("label_week")
+        return joined.select(*CENTER, "label", "cut_week", label_week, "features")

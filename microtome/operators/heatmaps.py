@@ -14,11 +14,15 @@ from microtome.functions.geometry import (
     explode_squares,
     floor_div,
 )
+from microtome.functions.vectors import sigmoid
 from microtome.operators.components import SIDES_AND_CORNERS, label_components
 from microtome.operators.grids import CELL, grid_cells, trimmed
 from microtome.operators.joins import attach, shuffled
 from microtome.operators.pyramid import THUMBNAIL_FACTOR
 from microtome.operators.scores import inside_grids, is_positive
+from microtome.operators.slide_sets import Slides
+from microtome.operators.steps import Step
+from microtome.workspace import checkpoint
 
 
 def dense(shaped: DataFrame, current: DataFrame) -> DataFrame:
@@ -69,8 +73,10 @@ def axis_ticks(bounds: DataFrame) -> DataFrame:
     )
 
 
-def drawable(cells: DataFrame) -> DataFrame:
-    """Cells with ``z`` as rectangles to draw, each with its heatmap's symmetric colour range."""
+def scored_heatmaps(shaped: DataFrame, slides: Slides, scorer: Step) -> DataFrame:
+    """Score the trimmed grids: rectangles to draw, with ``z`` and its symmetric colour range."""
+    scored = slides.map_patches(grid_cells(trimmed(shaped)), scorer)
+    cells = checkpoint(scored.withColumn("z", sigmoid("margin")))
     peaks = cells.groupBy("segment_id").agg(F.max(F.abs("z")).alias("z_max"))
     return attach(cells, peaks, ["segment_id"]).selectExpr(
         *CELL,

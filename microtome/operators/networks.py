@@ -8,6 +8,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
 from microtome.functions.batches import to_lists, to_matrix
+from microtome.functions.geometry import PATCH
 from microtome.functions.pixels import normalize
 from microtome.operators.steps import Columns, Images, Step
 from microtome.sources.files import open_file
@@ -95,6 +96,11 @@ def load_featurizer(network: Network) -> Callable[[Images], np.ndarray]:
     return lambda images: forward(np.stack(images)).reshape(len(images), -1).astype(np.float32)
 
 
+def feature_count(network: Network) -> int:
+    """How many features the network gives a patch."""
+    return load_featurizer(network)([np.zeros((PATCH, PATCH, 3), np.uint8)]).size
+
+
 def feature_step(network: Network) -> Step:
     """Adds ``features``."""
 

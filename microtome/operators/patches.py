@@ -1,5 +1,6 @@
 """Patches: the square windows around labelled points or grid centres."""
 
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -12,7 +13,6 @@ from microtome.functions.pixels import normalize
 from microtome.operators.running import running_totals
 from microtome.operators.steps import Step, per_image
 from microtome.operators.windows import map_windows
-from microtome.sources.loads import range_loads
 from microtome.sources.table import Table
 
 _WEIGHT_PERIOD = 1000
@@ -46,10 +46,11 @@ def append_in_waves(
     starts = []
     if todo.count() > rows_per_wave:
         slides = running_totals(todo.groupBy("pid").count(), [], ["pid"], {"end": F.col("count")})
-        wave = floor_div(F.col("end") - F.col("count"), rows_per_wave)
-        starts = sorted(first for _, first in slides.groupBy(wave).agg(F.min("pid")).collect())[1:]
-    for load in range_loads(todo, "pid", starts):
-        table.append(work(load.rows))
+        waves = slides.groupBy(floor_div(F.col("end") - F.col("count"), rows_per_wave))
+        starts = sorted(first for _, first in waves.agg(F.min("pid")).collect())[1:]
+    for low, high in itertools.pairwise([None, *starts, None]):
+        wave = todo if low is None else todo.where(F.col("pid") >= low)
+        table.append(work(wave if high is None else wave.where(F.col("pid") < high)))
     return table
 
 

@@ -6,7 +6,6 @@ row that names the part; pixels are read by the task that uses them.
 
 import contextlib
 from collections.abc import Callable, Iterator
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +25,10 @@ from microtome.functions.geometry import (
     floor_div,
 )
 from microtome.functions.names import slide_id
-from microtome.operators.grouping import latest, task_count
+from microtome.operators.grouping import PIXELS_PER_TASK, latest, task_count
 from microtome.operators.joins import shuffled
 from microtome.operators.steps import Cut, Step, run_step
+from microtome.sources.readers import SlideReader, open_slide
 from microtome.sources.tiff import TiffSlide, UnreadableSlide
 from microtome.workspace import checkpoint_measuring
 
@@ -36,18 +36,7 @@ _HEADER = (
     "width int, height int, tile_width int, tile_height int, n_levels int, header_fault string"
 )
 _AREA = 2048
-_AREAS_PER_TASK = 64
 _FILE_TILES_PER_CHECK = 1024
-_CHECKS_PER_TASK = 8
-_PATCHES_PER_TASK = 2048
-
-
-class SlideReader(Protocol):
-    """What patch cutting needs of an open slide, so that other formats can be plugged in."""
-
-    def read(self, left: int, top: int, width: int, height: int) -> np.ndarray: ...
-
-    def close(self) -> None: ...
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -75,13 +64,10 @@ def judge_files(files: DataFrame) -> DataFrame:
     """Add ``pid``, the header, and a ``verdict``: wrong_name, bad_header, bad_tile or readable."""
     n_file_tiles = ceil_div("width", F.col("tile_width")) * ceil_div("height", F.col("tile_height"))
     n_checks = ceil_div(n_file_tiles, _FILE_TILES_PER_CHECK)
-    headers, load = checkpoint_measuring(
-        read_headers(files).withColumn("pid", slide_id("file_name")), n_checks=F.sum(n_checks)
-    )
+    headers, n_tasks = _sized(read_headers(files).withColumn("pid", slide_id("file_name")))
     checks = headers.where("pid IS NOT NULL AND header_fault IS NULL").select(
         "file_path", each_index(n_checks).alias("check_no")
     )
-    n_tasks = task_count(files.sparkSession, load["n_checks"] or 0, _CHECKS_PER_TASK)
     damaged = (
         checks.repartition(n_tasks, "file_path", "check_no")
         .sortWithinPartitions("file_path", "check_no")
@@ -98,6 +84,12 @@ def judge_files(files: DataFrame) -> DataFrame:
     return judged.select(*headers.columns, verdict.alias("verdict"))
 
 
+def _sized(images: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, checkpointed, and the number of tasks that their images' pixels call for."""
+    images, load = checkpoint_measuring(images, n=F.expr("sum(double(width) * height)"))
+    return images, task_count(images.sparkSession, int(load["n"] or 0), PIXELS_PER_TASK)
+
+
 def _find_damage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slide, check in _with_open_slide(batches, TiffSlide):
         file_tiles = range(len(slide.levels[0].offsets))
@@ -116,12 +108,8 @@ def current_scans(judged: DataFrame) -> DataFrame:
 
 def _areas(scans: DataFrame, side: int) -> DataFrame:
     """The square areas (ax, ay) of every image; neighbouring ones share a partition."""
-    n_areas = ceil_div("width", side) * ceil_div("height", side)
-    scans, load = checkpoint_measuring(
-        scans.select("pid", "upload_id", "file_path", "width", "height"), n_areas=F.sum(n_areas)
-    )
+    scans, n_tasks = _sized(scans.select("pid", "upload_id", "file_path", "width", "height"))
     image = Box(F.lit(0), F.lit(0), F.col("width"), F.col("height"))
-    n_tasks = task_count(scans.sparkSession, load["n_areas"] or 0, _AREAS_PER_TASK)
     return (
         explode_squares(scans, image, side, ("ax", "ay"))
         .repartitionByRange(n_tasks, "file_path", "ay", "ax")
@@ -180,28 +168,32 @@ def map_file_patches(
     points: DataFrame,
     step: Step,
     side: int = PATCH,
-    open_slide: Callable[[str], SlideReader] = TiffSlide,
+    opener: Callable[[str], SlideReader] = open_slide,
 ) -> DataFrame:
-    """Like ``map_patches``, but reads each patch from the slide at the row's ``file_path``."""
+    """Like ``map_patches``, but reads each patch from the slide at the row's ``file_path``.
+
+    If the rows have a ``zoom_level``, it names one of the levels that are stored in the file.
+    """
     points, load = checkpoint_measuring(points, n_patches=F.count("*"))
-    n_tasks = task_count(points.sparkSession, load["n_patches"], _PATCHES_PER_TASK)
+    n_tasks = task_count(points.sparkSession, load["n_patches"] * side**2, PIXELS_PER_TASK)
     # Nearby patches follow each other and reuse decoded tiles; the hash can split a crowded area.
     nearby = [F.col("file_path"), floor_div("y_center", _AREA), floor_div("x_center", _AREA)]
     ordered = points.repartitionByRange(n_tasks, *nearby, F.xxhash64(*points.columns))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
-        for slide, point in _with_open_slide(batches, open_slide):
-            left, top = point["x_center"] - side // 2, point["y_center"] - side // 2
-            yield point, slide.read(left, top, side, side)
+        for slide, point in _with_open_slide(batches, opener):
+            level = point.get("zoom_level", 0)
+            left, top = (point[f"{a}_center"] // slide.scale(level) - side // 2 for a in "xy")
+            yield point, slide.read(left, top, side, side, level)
 
     return run_step(ordered.sortWithinPartitions(*nearby), cut, points.schema, step)
 
 
 def _with_open_slide[S: SlideReader](
-    batches: Iterator[pa.RecordBatch], open_slide: Callable[[str], S]
+    batches: Iterator[pa.RecordBatch], opener: Callable[[str], S]
 ) -> Iterator[tuple[S, Record]]:
     """The rows of a partition that is sorted by file, with each file opened once."""
     for path, rows in runs(batches, ["file_path"]):
-        with contextlib.closing(open_slide(path)) as slide:
+        with contextlib.closing(opener(path)) as slide:
             for row in rows:
                 yield slide, row

@@ -3,8 +3,11 @@
 Inputs have the patch's centre, a 0/1 ``label`` and ``features`` as vectors.
 """
 
+import contextlib
 import functools
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +29,7 @@ from microtome.workspace import cached, checkpoint, run_together
 TRAIN_SHARE = 0.7
 SPLIT_SEED = 42
 
+_VALUES_PER_TASK = 2 << 20
 _LOG_SCHEMA = (
     "trial_no int, max_iter int, log_reg double, log_elastic_net double, reg_param double,"
     " elastic_net_param double, trial_status string, n_fit bigint, loss double, intercept double,"
@@ -38,9 +42,31 @@ def split_side(train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> Colu
     return F.when(uniform(seed, *CENTER) < train_share, "train").otherwise("test")
 
 
-def class_sizes(labelled: DataFrame) -> tuple[int, int]:
-    """How many rows are normal, and how many tumour."""
-    return tuple(labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+class TrainingSet(NamedTuple):
+    """Examples that are ready to be read many times, and how many there are."""
+
+    rows: DataFrame
+    n_examples: int
+    n_tumor: int
+
+    @property
+    def has_both_classes(self) -> bool:
+        return 0 < self.n_tumor < self.n_examples
+
+
+@contextlib.contextmanager
+def training_set(labelled: DataFrame) -> Iterator[TrainingSet]:
+    """Cache and count the examples.
+
+    Every iteration of every fit runs one task per partition, so small partitions are merged.
+    """
+    with cached(labelled):
+        n_examples, n_tumor, n_values = labelled.agg(
+            F.count("*"),
+            F.count_if(F.col("label") == 1),
+            F.coalesce(F.sum(F.size(vector_to_array("features"))), F.lit(0)),
+        ).first()
+        yield TrainingSet(labelled.coalesce(1 + n_values // _VALUES_PER_TASK), n_examples, n_tumor)
 
 
 def with_margin(labelled: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -69,6 +95,7 @@ def search(
     """Try parameters on a hold-out split and return the best, the earliest among equals.
 
     Every trial is appended to the log when it ends, and a trial in the log is not run again.
+    Spark ML keeps its own copy of the examples for each of the trials that run ``at_once``.
     """
     spark = labelled.sparkSession
     train, test = (labelled.where(split_side() == side) for side in ("train", "test"))
@@ -84,8 +111,8 @@ def search(
         log.append(small_frame(spark, [entry], _LOG_SCHEMA), f"trial-{trial.trial_no}")
 
     slots = spark.range(1, n_trials + 1, numPartitions=1).selectExpr("int(id) AS trial_no")
-    logged = log.loads()
-    todo = [t for t in draw_trials(slots, seed).collect() if f"trial-{t.trial_no}" not in logged]
+    drawn = draw_trials(slots, seed).collect()
+    todo = [trial for trial in drawn if not log.contains(f"trial-{trial.trial_no}")]
     run_together(spark, [functools.partial(run, trial) for trial in todo], at_once)
     ranking = log.read().orderBy(F.asc_nulls_last("loss"), "trial_no")
     return _parameters(ranking.select(*Parameters._fields).first())
@@ -109,16 +136,16 @@ def cross_validate(
 
     The margin is null where the other folds lack a class.
     """
-    folded = attach(labelled, checkpoint(slide_folds(labelled, n_folds)), ["pid"])
 
-    def score_fold(fold: int, present: list[Row]) -> DataFrame:
+    def score_fold(folded: DataFrame, fold: int, present: list[Row]) -> DataFrame:
         held_out = folded.where(F.col("fold") == fold)
         if {row.label for row in present if row.fold != fold} != {0, 1}:
             return held_out.drop("features").withColumn("margin", F.lit(None).cast("double"))
         return with_margin(held_out, fit(folded.where(F.col("fold") != fold), parameters))
 
-    with cached(folded):
+    folds = checkpoint(slide_folds(labelled, n_folds))
+    with training_set(attach(labelled, folds, ["pid"])) as (folded, _, _):
         present = folded.select("fold", "label").distinct().collect()
-        fits = [functools.partial(score_fold, fold, present) for fold in range(n_folds)]
+        fits = [functools.partial(score_fold, folded, fold, present) for fold in range(n_folds)]
         scored = run_together(labelled.sparkSession, fits, at_once)
         return checkpoint(functools.reduce(DataFrame.unionByName, scored))

@@ -1,4 +1,8 @@
-"""Jobs on coordinate lists: loading and checking them, and matching their points to slides."""
+"""Jobs on coordinate lists: loading and checking them, and matching their points to slides.
+
+A line ``slide,x,y`` names the centre of a patch in level-0 pixels. It becomes a *point* with the
+lower-cased slide name as ``pid``, and its list's class as ``label``: 0 normal, 1 tumour.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ from microtome.operators.joins import attach
 from microtome.operators.manifest import manifest, mark_listed
 from microtome.sources.coord_lists import read_lists, write_lists
 from microtome.sources.lab import read_input
-from microtome.sources.loads import backfill, period_loads
+from microtome.sources.loads import numbered_loads
 from microtome.sources.table import Table
 from microtome.workspace import output_folder
 
@@ -29,7 +33,8 @@ def annotation_ingest(
     """Load the normal and tumour training lists into one table of labelled patch centres.
 
     The lists are the CSV files in ``lists_dir``; without it they are first exported from
-    ``coord_lines``. Repeated lines all stay, and malformed ones go to a quarantine.
+    ``coord_lines``. ``labels`` is overwritten with the points, repeated ones included, and
+    ``quarantine`` with the malformed lines.
     """
     folder = output_folder(spark, "annotation_ingest", out_dir)
     if lists_dir is None:
@@ -42,7 +47,11 @@ def annotation_ingest(
 
 
 def annotation_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine every coordinate line that gives no point, with the first reason that applies."""
+    """Put every coordinate line that gives no point into ``quarantine``, with the reason.
+
+    The reason is the first that applies of unknown_list, blank, field_count, no_slide and
+    bad_coordinate.
+    """
     folder = output_folder(spark, "annotation_rejects", out_dir)
     rejected = rejected_lines(read_input(spark, data_dir, "coord_lines")).drop("delivered_at")
     return Table(spark, f"{folder}/quarantine").overwrite(rejected).read()
@@ -51,27 +60,32 @@ def annotation_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
 def annotation_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 3
 ) -> DataFrame:
-    """Merge the deliveries, period by period, into one current label per training point.
+    """Merge successive deliveries into ``labels``, with one current label per training point.
 
     The last delivered line wins, and ``conflicting`` marks points that were labelled both ways.
+    The lines that are new since the last run are merged in ``n_loads`` commits.
     """
     folder = output_folder(spark, "annotation_upsert", out_dir)
-    labels = backfill(
-        Table(spark, f"{folder}/labels"),
-        period_loads(read_input(spark, data_dir, "coord_lines"), "delivered_at", n_loads),
-        lambda table, load: merge_labels(table, labelled_points(load.rows), load.name),
-    )
+    labels, lines = Table(spark, f"{folder}/labels"), read_input(spark, data_dir, "coord_lines")
+    for name, condition in numbered_loads(lines, "line_id", n_loads, folder):
+        merge_labels(labels, labelled_points(lines.where(condition)), name)
     return labels.read().drop("delivered_at")
 
 
 def coord_list_heads(spark: SparkSession, data_dir: str, n_bytes: int = 111) -> DataFrame:
-    """Show each delivered list's size and, in hexadecimal, its first bytes."""
+    """Check each delivered list at a glance: its lines, its size and its first bytes.
+
+    The bytes are given in hexadecimal, since the cut may fall inside a character.
+    """
     heads = list_heads(read_input(spark, data_dir, "coord_lines"), n_bytes)
     return heads.withColumn("head_hex", F.lower(F.hex("head"))).drop("head")
 
 
 def patch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each training point on a listed slide its file and its inclusive pixel window."""
+    """Give each training point on a listed slide its file and its pixel window.
+
+    Of several files for one slide the newest is taken. Bounds are inclusive and never clipped.
+    """
     points = labelled_points(read_input(spark, data_dir, "coord_lines"))
     files = manifest(read_input(spark, data_dir, "slide_files")).select("pid", "file_path")
     return attach(points, files, ["pid"]).selectExpr(
@@ -89,7 +103,10 @@ def patch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each list's patches that can be cut, and those lost because their slide is missing."""
+    """Count each list's patches that can be cut, and those lost because their slide is missing.
+
+    ``n_slides`` is the number of listed slides that the list draws on.
+    """
     points = labelled_points(read_input(spark, data_dir, "coord_lines"), ALL_LISTS)
     marked = mark_listed(points, read_input(spark, data_dir, "slide_files"))
     listed = F.col("listed")

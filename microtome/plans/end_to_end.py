@@ -7,52 +7,60 @@ from microtome.functions.vectors import sigmoid
 from microtome.operators.annotations import CENTER, store_labels
 from microtome.operators.classifier import Classifier, fit, margin_step
 from microtome.operators.compaction import compact
-from microtome.operators.features import store_features
+from microtome.operators.features import feature_table, store_features
 from microtome.operators.grids import CELL, grid_cells, trimmed
 from microtome.operators.manifest import on_listed_slides
 from microtome.operators.networks import Network
-from microtome.operators.patches import map_patches
 from microtome.operators.scores import inside_grids
-from microtome.operators.tuning import class_sizes, search
-from microtome.plans.inputs import lab_network, ready_segments
+from microtome.operators.slide_sets import Slides
+from microtome.operators.tuning import search, training_set
+from microtome.plans.inputs import lab_network, lab_slides, ready_segments
 from microtome.sources.documents import Document, report
 from microtome.sources.lab import read_input
 from microtome.sources.rows import small_frame
 from microtome.sources.table import Table
-from microtome.workspace import cached, output_folder
+from microtome.workspace import output_folder
 
 _RESULT = "segment_id bigint, i int, j int, x_center int, y_center int, n_patches bigint, z double"
 
 
-def slides_to_heatmaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train a classifier on the annotated slides and draw the heatmap of every requested segment.
+def slides_to_heatmaps(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    slides: Slides | None = None,
+    network: Network | None = None,
+) -> DataFrame:
+    """Train a classifier on the annotated slides and make the heatmap of every requested segment.
 
-    Each stage commits its result under ``out_dir``, and a restart skips the stages that have.
+    The stages commit ``labels`` and ``quarantine``, ``features``, ``trials`` and ``model``,
+    ``predictions`` and ``heatmaps``; a restart skips those that have. Returns one row per heatmap
+    cell with its tumour probability ``z``, and in ``n_patches`` the size of the training table.
     Without patches of both classes no model can be trained, and no rows are returned.
     """
     folder = output_folder(spark, "slides_to_heatmaps", out_dir)
     heatmaps = Table(spark, f"{folder}/heatmaps", cluster_by=CELL)
     if heatmaps.exists():
         return heatmaps.read()
+    slides = slides or lab_slides(spark, data_dir)
+    network = network or lab_network(spark, data_dir)
 
-    network = lab_network(spark, data_dir)
-    labelled = _features(spark, data_dir, folder, _labels(spark, data_dir, folder), network)
-    sizes = class_sizes(labelled)
-    report(spark, folder, "patches", n_patches=sum(sizes), n_tumor=sizes[1])
-    if not all(sizes):
+    labelled = _features(_labels(spark, data_dir, folder), slides, network, folder)
+    model_dir = _train(labelled, folder)
+    if model_dir is None:
         return small_frame(spark, [], _RESULT)
-    classifier = Classifier.load(spark, _train(spark, folder, labelled))
 
-    segments, predictions = ready_segments(spark, data_dir), Table(spark, f"{folder}/predictions")
+    segments = ready_segments(spark, data_dir, slides)
+    predictions = Table(spark, f"{folder}/predictions")
     if not predictions.exists():
-        tiles = read_input(spark, data_dir, "slide_tiles")
-        scored = map_patches(grid_cells(segments), tiles, margin_step(network, classifier))
+        scorer = margin_step(network, Classifier.load(spark, model_dir))
+        scored = slides.map_patches(grid_cells(segments), scorer)
         predictions.overwrite(scored.withColumn("p", sigmoid("margin")))
     drawn = inside_grids(predictions.read(), trimmed(segments)).select(
         *CELL,
         "x_center",
         "y_center",
-        F.lit(sum(sizes)).cast("long").alias("n_patches"),
+        F.lit(labelled.count()).cast("long").alias("n_patches"),
         F.col("p").alias("z"),
     )
     return heatmaps.overwrite(drawn).read()
@@ -65,20 +73,21 @@ def _labels(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return labels.read().select("line_id", *CENTER, "label")
 
 
-def _features(
-    spark: SparkSession, data_dir: str, folder: str, labels: DataFrame, network: Network
-) -> DataFrame:
-    table = Table(spark, f"{folder}/features")
+def _features(labels: DataFrame, slides: Slides, network: Network, folder: str) -> DataFrame:
+    table = feature_table(labels.sparkSession, f"{folder}/features", network)
     if table.exists():
         return compact(table).read()
-    points = on_listed_slides(labels, read_input(spark, data_dir, "slide_files"))
-    return store_features(points, read_input(spark, data_dir, "slide_tiles"), network, table).read()
+    return store_features(on_listed_slides(labels, slides.listing), slides, network, table).read()
 
 
-def _train(spark: SparkSession, folder: str, labelled: DataFrame) -> str:
-    location = f"{folder}/model"
-    if Document(spark, location).read() is None:
-        with cached(labelled):
-            model = fit(labelled, search(labelled, Table(spark, f"{folder}/trials")))
-        Classifier.from_model(model).save(spark, location)
-    return location
+def _train(labelled: DataFrame, folder: str) -> str | None:
+    """The folder of the saved model, or None if the patches lack a class."""
+    spark, location = labelled.sparkSession, f"{folder}/model"
+    if Document(spark, location).read() is not None:
+        return location
+    with training_set(labelled) as patches:
+        report(spark, folder, "patches", n_patches=patches.n_examples, n_tumor=patches.n_tumor)
+        if not patches.has_both_classes:
+            return None
+        best = search(patches.rows, Table(spark, f"{folder}/trials"))
+        return Classifier.from_model(fit(patches.rows, best)).save(spark, location)

@@ -1,4 +1,7 @@
-"""Jobs that judge saved classifiers."""
+"""Jobs that judge saved classifiers, on the stored examples or on the held-out lists.
+
+A classifier's *margin* for a patch is its linear score; above 0 it predicts tumour.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +18,9 @@ from microtome.operators.evaluation import (
     roc_curves,
 )
 from microtome.operators.features import ARCHIVE_WIDTH, examples
-from microtome.operators.patches import map_patches
-from microtome.plans.inputs import ARCHIVE_MODEL, listed_points, slide_scorer
+from microtome.operators.networks import Network
+from microtome.operators.slide_sets import Slides
+from microtome.plans.inputs import ARCHIVE_MODEL, lab_slides, listed_points, slide_scorer
 from microtome.sources.documents import report
 from microtome.sources.lab import read_input
 from microtome.sources.table import Table
@@ -24,26 +28,38 @@ from microtome.workspace import output_folder
 
 
 def auc_hard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the classifiers by confusion counts and the AUC of 0/1 predictions, as tuning does."""
+    """Compare the classifiers by their confusion counts and the AUC of their 0/1 predictions.
+
+    That AUC is the mean of the true positive and true negative rates, and is what tuning uses.
+    """
     models, scored = _scored_examples(spark, data_dir)
     counts = confusion(scored.withColumn("outcome", outcome()), ["model_name"])
     return _every_model(models, counts, "tp", "fp", "tn", "fn").withColumn("loss", 0 - F.col("auc"))
 
 
 def auc_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each classifier's exact area under the ROC curve."""
+    """Compute each classifier's exact area under the ROC curve.
+
+    It is the chance that a tumour example has a greater margin than a normal one, ties halved.
+    """
     models, scored = _scored_examples(spark, data_dir)
     return _every_model(models, exact_auc(scored, ["model_name"]), "n_positive", "n_negative")
 
 
 def auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each classifier's area under the ROC curve without sorting the examples."""
+    """Estimate each classifier's area under the ROC curve without sorting the examples.
+
+    The estimate is within 0.001, and costs one pass however large the table is.
+    """
     models, scored = _scored_examples(spark, data_dir)
     return _every_model(models, approximate_auc(scored, ["model_name"]), "n_examples")
 
 
 def roc_curve(spark: SparkSession, data_dir: str, model_name: str = ARCHIVE_MODEL) -> DataFrame:
-    """Give one classifier's full ROC and precision curve, to choose a decision threshold."""
+    """Give one classifier's full ROC and precision curve, to choose a decision threshold.
+
+    One row per distinct margin, from the greatest down, with the counts and rates at or above it.
+    """
     _, scored = _scored_examples(spark, data_dir, model_name)
     return roc_curves(scored, ["model_name"]).drop("model_name")
 
@@ -51,19 +67,32 @@ def roc_curve(spark: SparkSession, data_dir: str, model_name: str = ARCHIVE_MODE
 def slide_error_report(
     spark: SparkSession, data_dir: str, model_name: str = ARCHIVE_MODEL
 ) -> DataFrame:
-    """Show on which slides a classifier goes wrong, and the worst patch of each."""
+    """Show on which slides a classifier goes wrong, and the worst patch of each.
+
+    One row per slide with its missed tumours, its false alarms and its mean log loss.
+    """
     _, scored = _scored_examples(spark, data_dir, model_name)
     return errors_by_slide(scored)
 
 
 def validation_list_evaluation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    slides: Slides | None = None,
+    network: Network | None = None,
 ) -> DataFrame:
-    """Test the slide classifier on the held-out lists, from coordinates to a verdict per point."""
+    """Test the slide classifier on the held-out lists, from coordinates to a verdict per point.
+
+    Each point's ``p`` and ``outcome`` (tp, fp, tn or fn) go to ``verdicts``; the four counts and
+    the AUC of the 0/1 predictions go to the report ``validation``.
+    """
     folder = output_folder(spark, "validation_list_evaluation", out_dir)
-    points = listed_points(spark, data_dir, VALIDATION_LISTS).select("line_id", *CENTER, "label")
-    scorer = slide_scorer(spark, data_dir, folder, model_dir)
-    scored = map_patches(points, read_input(spark, data_dir, "slide_tiles"), scorer)
+    slides = slides or lab_slides(spark, data_dir)
+    held_out = listed_points(spark, data_dir, slides, VALIDATION_LISTS)
+    points = held_out.select("line_id", *CENTER, "label")
+    scored = slides.map_patches(points, slide_scorer(spark, data_dir, folder, model_dir, network))
     table = Table(spark, f"{folder}/verdicts")
     verdicts = table.overwrite(with_verdict(scored.withColumn("outcome", outcome()))).read()
     report(spark, folder, "validation", **confusion(verdicts).first().asDict())

@@ -19,7 +19,11 @@ from microtome.workspace import output_folder
 def patch_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 8
 ) -> DataFrame:
-    """Group the patches into tissue patterns; store each pattern's mean, size and tumour share."""
+    """Group the stored patches into ``k`` tissue patterns by k-means.
+
+    Returns each vector's cluster and its distance from the cluster's mean. The table ``clusters``
+    holds each mean, size and tumour share.
+    """
     folder = output_folder(spark, "patch_clusters", out_dir)
     clustered = assign_clusters(_vectors(spark, data_dir), k)
     described = Table(spark, f"{folder}/clusters").overwrite(describe_clusters(clustered)).read()
@@ -27,7 +31,10 @@ def patch_clusters(
 
 
 def patch_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Project the patches onto their two main directions of variation, and save the projection."""
+    """Project the stored patches onto their two main directions of variation, to plot them.
+
+    The mean, the axes and their shares of the variance are saved as ``projection``.
+    """
     folder = output_folder(spark, "patch_components", out_dir)
     vectors = _vectors(spark, data_dir)
     projection = principal_axes(vectors, ARCHIVE_WIDTH, 2)
@@ -36,7 +43,10 @@ def patch_components(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def similar_patches(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Find for every patch the most similar ones on other slides, for a pathologist to compare."""
+    """Find for every patch the ``k`` most similar ones on other slides, to compare them.
+
+    The search is approximate and aims at 97 percent of the true neighbours; distances are exact.
+    """
     return nearest_on_other_slides(_vectors(spark, data_dir), k)
 
 

@@ -1,4 +1,9 @@
-"""Jobs that build and look after feature tables."""
+"""Jobs that build and look after feature tables.
+
+An *example* is a row of ``patch_vectors`` with 64 finite features and the label 0 or 1.
+"""
+
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,93 +12,127 @@ from microtome.operators.annotations import CENTER, store_labels
 from microtome.operators.compaction import TARGET_FILE_BYTES, compact
 from microtome.operators.features import (
     FeatureStore,
+    MergedExperiments,
     as_arrays,
+    as_vectors,
     class_balance,
     examples,
-    merge_experiments,
+    feature_table,
     profile_features,
     store_features,
     validate,
     with_checksums,
 )
 from microtome.operators.manifest import on_listed_slides
-from microtome.operators.networks import Network, OnnxNetwork, feature_step
-from microtome.operators.patches import map_patches
-from microtome.plans.inputs import lab_network, listed_points
+from microtome.operators.networks import Network, feature_step
+from microtome.operators.slide_sets import Slides
+from microtome.plans.inputs import lab_network, lab_slides, listed_points
 from microtome.sources.documents import report
 from microtome.sources.lab import read_input
-from microtome.sources.loads import backfill, newest_last, period_loads, weekly_loads
+from microtome.sources.loads import numbered_loads, weekly_loads
 from microtome.sources.table import Table, part_name
-from microtome.workspace import output_folder
+from microtome.workspace import output_folder, run_together
 
 
 def patch_feature_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, network: Network | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    labels_dir: str | None = None,
+    slides: Slides | None = None,
+    network: Network | None = None,
 ) -> DataFrame:
-    """Build the training table: the features of every training point whose slide is listed."""
+    """Build the training table: the features of every training point whose slide is listed.
+
+    The points come from the label table at ``labels_dir``, or else from one that is first made of
+    ``coord_lines``. ``features`` is overwritten with vectors that are ready for training, then
+    compacted, and ``feature_files`` lists its files. Returns its rows with the features as arrays.
+    """
     folder = output_folder(spark, "patch_feature_build", out_dir)
-    labels, features = Table(spark, f"{folder}/labels"), Table(spark, f"{folder}/features")
-    lines = read_input(spark, data_dir, "coord_lines")
-    store_labels(lines, labels, Table(spark, f"{folder}/quarantine"))
-    stored = labels.read().select("line_id", *CENTER, "label")
-    points = on_listed_slides(stored, read_input(spark, data_dir, "slide_files"))
+    slides = slides or lab_slides(spark, data_dir)
+    network = network or lab_network(spark, data_dir)
+    labels = Table(spark, labels_dir or f"{folder}/labels")
+    if labels_dir is None:
+        lines = read_input(spark, data_dir, "coord_lines")
+        store_labels(lines, labels, Table(spark, f"{folder}/quarantine"))
+    points = on_listed_slides(labels.read().drop("list_name", "delivered_at"), slides.listing)
     report(spark, folder, "patches_to_process", n_patches=points.count())
-    tiles = read_input(spark, data_dir, "slide_tiles")
-    store_features(points, tiles, network or lab_network(spark, data_dir), features)
+    features = feature_table(spark, f"{folder}/features", network)
+    store_features(points, slides, network, features)
     Table(spark, f"{folder}/feature_files").overwrite(features.files())
     return as_arrays(features.read())
 
 
 def pretrained_network_features(
-    spark: SparkSession, data_dir: str, onnx_file: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    network: Network,
+    out_dir: str | None = None,
+    slides: Slides | None = None,
 ) -> DataFrame:
-    """Store the features that a large ONNX image network gives every training patch.
+    """Store the features that a large image network gives every training patch.
 
-    The arrays can be half a megabyte each, so the result only describes them.
+    A network without its top layer gives some hundred thousand numbers per patch. They go to the
+    table ``features`` as vectors, and the result only describes them: their number and extremes.
     """
     folder = output_folder(spark, "pretrained_network_features", out_dir)
-    points = listed_points(spark, data_dir).select("line_id", *CENTER, "label")
-    step = feature_step(OnnxNetwork(spark, onnx_file))
-    described = map_patches(points, read_input(spark, data_dir, "slide_tiles"), step).selectExpr(
+    slides = slides or lab_slides(spark, data_dir)
+    points = listed_points(spark, data_dir, slides).select("line_id", *CENTER, "label")
+    described = slides.map_patches(points, feature_step(network)).selectExpr(
         "*",
         "array_size(features) AS n_features",
         "array_min(features) AS feature_min",
         "array_max(features) AS feature_max",
     )
-    table = Table(spark, f"{folder}/features", row_bytes=4 << 20)
-    return table.overwrite(described).read().drop("features")
+    table = feature_table(spark, f"{folder}/features", network)
+    return table.overwrite(as_vectors(described)).read().drop("features")
 
 
 def patch_feature_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    slides: Slides | None = None,
+    network: Network | None = None,
 ) -> DataFrame:
-    """Keep features current week by week, cutting only new patches and relabelling known ones."""
-    store = FeatureStore(spark, output_folder(spark, "patch_feature_upsert", out_dir))
-    tiles, network = read_input(spark, data_dir, "slide_tiles"), lab_network(spark, data_dir)
-    for load in weekly_loads(listed_points(spark, data_dir), "delivered_at"):
-        store.upsert(load.rows, tiles, network, load.name)
+    """Keep features current week by week, cutting only new patches and relabelling known ones.
+
+    Returns one row per patch with its last delivered label, the Mondays of its first and last
+    week, and two checksums of its stored features. A later run applies only the weeks that are
+    new or have grown.
+    """
+    folder = output_folder(spark, "patch_feature_upsert", out_dir)
+    slides = slides or lab_slides(spark, data_dir)
+    store = FeatureStore(spark, folder, network or lab_network(spark, data_dir))
+    points = listed_points(spark, data_dir, slides)
+    store.catch_up(points, weekly_loads(points, "delivered_at"), slides)
     return with_checksums(store.read())
 
 
-def experiment_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def experiment_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 2
+) -> DataFrame:
     """Combine all experiments into one table with the newest features and label of each patch.
 
-    The most recent experiment is a load of its own, merged into the table of all earlier ones.
+    Only examples take part, and ``n_experiments`` counts the experiments that stored the patch.
+    The vectors that are new since the last run are merged in ``n_loads`` commits.
     """
     folder = output_folder(spark, "experiment_merge", out_dir)
-    merged = backfill(
-        Table(spark, f"{folder}/patches"),
-        newest_last(read_input(spark, data_dir, "patch_vectors"), "experiment", "stored_at"),
-        lambda table, load: merge_experiments(table, examples(load.rows), load.name),
-    )
+    merged, vectors = MergedExperiments(spark, folder), read_input(spark, data_dir, "patch_vectors")
+    for name, condition in numbered_loads(vectors, "vector_id", n_loads, folder):
+        merged.merge(examples(vectors.where(condition)), name)
     columns = "vector_id", "experiment", "label", "features", "n_experiments"
-    return merged.read().select(*CENTER, *columns)
+    return merged.patches.read().select(*CENTER, *columns)
 
 
 def feature_table_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Clean a working copy of the stored vectors in place, and give every row's verdict."""
+    """Clean a working copy of the stored vectors in place, and give every row's verdict.
+
+    The examples stay in ``vectors``; all other rows move to ``quarantine`` with the first thing
+    that is wrong with them: no_features, wrong_length, bad_value, no_label or bad_label.
+    """
     folder = output_folder(spark, "feature_table_validation", out_dir)
     table, quarantine = Table(spark, f"{folder}/vectors"), Table(spark, f"{folder}/quarantine")
     validate(table.overwrite(read_input(spark, data_dir, "patch_vectors"), "copy"), quarantine)
@@ -109,14 +148,19 @@ def feature_table_compact(
     n_loads: int = 8,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Append the stored vectors period by period to a table by experiment, then compact it.
+    """Append the new stored vectors to a table that is divided by experiment, then compact it.
 
-    The result describes each experiment's rows and files; the table ``files`` lists every file.
+    Returns each experiment's rows, values and ids, and its files before and after. The table
+    ``files`` lists every remaining file with its size.
     """
     folder = output_folder(spark, "feature_table_compact", out_dir)
     table = Table(spark, f"{folder}/vectors", partition_by="experiment")
-    loads = period_loads(read_input(spark, data_dir, "patch_vectors"), "stored_at", n_loads)
-    backfill(table, loads, lambda into, load: into.append(load.rows, load.name), at_once=n_loads)
+    vectors = read_input(spark, data_dir, "patch_vectors")
+    appends = [
+        functools.partial(table.append, vectors.where(condition), name)
+        for name, condition in numbered_loads(vectors, "vector_id", n_loads, folder)
+    ]
+    run_together(spark, appends)
     before = table.files().groupBy("part").agg(F.count("*").alias("files_before"))
     files = Table(spark, f"{folder}/files").overwrite(compact(table, target_bytes).files())
     after = files.read().groupBy("part")
@@ -132,10 +176,16 @@ def feature_table_compact(
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many patches there are to train on and which share is tumour."""
+    """Report how many patches there are to train on and which share is tumour.
+
+    One row per experiment and one with the scope ``all``; ``ratio`` is rounded to one decimal.
+    """
     return class_balance(read_input(spark, data_dir, "patch_vectors"))
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every stored feature by class, to see which ones separate tumour from normal."""
+    """Profile every stored feature by class, to see which ones separate tumour from normal.
+
+    One row per label and feature, with its zeros, mean, sample deviation and extremes.
+    """
     return profile_features(examples(read_input(spark, data_dir, "patch_vectors")))

@@ -1,4 +1,9 @@
-"""Jobs that turn logged scores into heatmaps and findings. Each uses a cell's current score."""
+"""Jobs that turn logged scores into heatmaps and findings.
+
+All use a cell's *current* score: the last one that holds a probability. A cell is *positive* if
+that is above 0.5. A *trimmed* heatmap lacks the last row and column of its grid, since it is drawn
+between the patch centres.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,61 +17,95 @@ from microtome.workspace import output_folder
 
 
 def heatmap_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place the scores on every valid segment's full grid, with zero where a cell has none."""
+    """Place the scores on every valid segment's full grid, with zero where a cell has none.
+
+    ``scored`` tells such a zero from a real one. Scores outside their grid are ignored.
+    """
     return dense(_grids(spark, data_dir), _scores(spark, data_dir))
 
 
 def heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble each scored segment's trimmed heatmap as a matrix, one array per matrix row."""
+    """Assemble each scored segment's trimmed heatmap as a matrix, one array per matrix row.
+
+    Row i holds the cells of one x position in the order of j, with zero where one has no score.
+    """
     return matrices(_grids(spark, data_dir), _scores(spark, data_dir))
 
 
 def heatmap_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each heatmap's coordinate bounds and its symmetric colour range."""
+    """Give each heatmap's coordinate bounds and its symmetric colour range.
+
+    The bounds cover all scored centres; the colour range only the trimmed heatmap.
+    """
     return _extents(spark, data_dir).drop("n_x", "n_y")
 
 
 def heatmap_axes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the evenly spaced axis positions on which each heatmap is drawn."""
+    """Compute the evenly spaced axis positions on which each heatmap is drawn.
+
+    An axis has one tick per grid centre, from the least to the greatest scored coordinate.
+    """
     return axis_ticks(_extents(spark, data_dir))
 
 
 def heatmap_figure_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Draw every scored segment's heatmap as an SVG file with axes and a colour bar."""
+    """Draw every scored segment's heatmap as an SVG file with axes and a colour bar.
+
+    The executors write the files to ``figures``, and the result lists them.
+    """
     folder = output_folder(spark, "heatmap_figure_export", out_dir)
     return export_figures(_grids(spark, data_dir), _scores(spark, data_dir), f"{folder}/figures")
 
 
 def heatmap_smoothing(spark: SparkSession, data_dir: str, passes: int = 5) -> DataFrame:
-    """Smooth each heatmap, so that lone false alarms fade and true sites stay."""
+    """Smooth each heatmap, so that lone false alarms fade and true sites stay.
+
+    In every pass a cell's ``z`` becomes the mean of its own ``p`` and of the average ``z`` of its
+    scored side neighbours. Missing cells do not count as zeros.
+    """
     return smooth(_scores(spark, data_dir), passes)
 
 
 def tumor_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the adjacent positive cells of each heatmap into sites, and measure them."""
+    """Join the positive cells of each heatmap into metastatic sites, and measure them.
+
+    Cells that touch by a side or a corner belong to one site, which is named by its first cell.
+    """
     return regions(_scores(spark, data_dir))
 
 
 def heatmap_hotspots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """List the most suspicious places of every slide, for a pathologist to look at."""
+    """List the ``k`` most suspicious places of every slide, for a pathologist to look at.
+
+    Places are ranked across all segments of the slide; ties go to the earlier segment and cell.
+    """
     places = hotspots(_scores(spark, data_dir, *CENTER), k)
     return places.select("pid", "place", *CELL, "x_center", "y_center", "p")
 
 
 def slide_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each slide's scores into its tumour burden, to triage slides."""
+    """Summarise each slide's scores into its tumour burden, to triage slides.
+
+    One row per slide with its share of positive cells, and the mean, exact median and peak score.
+    """
     return tumor_burden(_scores(spark, data_dir, "pid"))
 
 
 def slide_score_mosaic(spark: SparkSession, data_dir: str, n_levels: int = 4) -> DataFrame:
-    """Join all scored segments of a slide into one probability map, at several zoom levels."""
+    """Join all scored segments of a slide into one probability map, at several zoom levels.
+
+    A square is as large as a patch at level 0, and doubles its side with every level.
+    """
     return mosaic(_scores(spark, data_dir, *CENTER), n_levels)
 
 
 def heatmap_vs_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the heatmaps against the labelled points: how many of each class are flagged."""
+    """Check the heatmaps against the labelled points: how many of each class are flagged.
+
+    A point is covered if a score lies in its patch-sized square, and flagged if one is positive.
+    """
     points = labelled_points(read_input(spark, data_dir, "coord_lines"), ALL_LISTS)
     return agreement(points, _scores(spark, data_dir, *CENTER))
 

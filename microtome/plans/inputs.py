@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from microtome.operators.annotations import CENTER, TRAINING_LISTS, labelled_points
+from microtome.operators.annotations import TRAINING_LISTS, labelled_points
 from microtome.operators.classifier import Classifier, classifier_named, margin_step
 from microtome.operators.grids import valid_segments
 from microtome.operators.manifest import on_listed_slides
-from microtome.operators.networks import FilterBank
+from microtome.operators.networks import FilterBank, Network
+from microtome.operators.slide_sets import Slides, TiledSlides
 from microtome.operators.steps import Step
 from microtome.sources.lab import read_input
 
@@ -17,28 +18,29 @@ SLIDE_MODEL = "slide_lr"
 ARCHIVE_MODEL = "archive_lr"
 
 
-def listed_points(
-    spark: SparkSession, data_dir: str, lists: Mapping[str, int] = TRAINING_LISTS
-) -> DataFrame:
-    """The labelled points whose slide is in the folder."""
-    points = labelled_points(read_input(spark, data_dir, "coord_lines"), lists)
-    return on_listed_slides(points, read_input(spark, data_dir, "slide_files"))
+def lab_slides(spark: SparkSession, data_dir: str) -> TiledSlides:
+    """The slides in ``slide_files``, with their pixels in ``slide_tiles``."""
+    listing, tiles = (read_input(spark, data_dir, name) for name in ("slide_files", "slide_tiles"))
+    return TiledSlides(listing, tiles)
 
 
-def patch_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct centres of the training points whose slide is in the folder."""
-    return listed_points(spark, data_dir).select(*CENTER).distinct()
+def lab_network(spark: SparkSession, data_dir: str) -> FilterBank:
+    """The feature network in ``net_filters``."""
+    return FilterBank(read_input(spark, data_dir, "net_filters"))
 
 
-def ready_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid segments whose slide is in the folder, with their grid's shape."""
-    segments = valid_segments(read_input(spark, data_dir, "scoring_segments"))
-    return on_listed_slides(segments, read_input(spark, data_dir, "slide_files"))
+def listed_points(
+    spark: SparkSession, data_dir: str, slides: Slides, lists: Mapping[str, int] = TRAINING_LISTS
+) -> DataFrame:
+    """The labelled points that lie on one of the slides."""
+    points = labelled_points(read_input(spark, data_dir, "coord_lines"), lists)
+    return on_listed_slides(points, slides.listing)
 
 
-def lab_network(spark: SparkSession, data_dir: str) -> FilterBank:
-    """The feature network in ``net_filters``."""
-    return FilterBank(read_input(spark, data_dir, "net_filters"))
+def ready_segments(spark: SparkSession, data_dir: str, slides: Slides) -> DataFrame:
+    """The valid segments that lie on one of the slides, with their grid's shape."""
+    segments = valid_segments(read_input(spark, data_dir, "scoring_segments"))
+    return on_listed_slides(segments, slides.listing)
 
 
 def export_model(spark: SparkSession, data_dir: str, name: str, folder: str) -> str:
@@ -47,7 +49,9 @@ def export_model(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     return classifier.save(spark, f"{folder}/model")
 
 
-def slide_scorer(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> Step:
+def slide_scorer(
+    spark: SparkSession, data_dir: str, folder: str, model_dir: str | None, network: Network | None
+) -> Step:
     """Patches to margins, by the model saved at ``model_dir`` or else the stored slide model."""
     location = model_dir or export_model(spark, data_dir, SLIDE_MODEL, folder)
-    return margin_step(lab_network(spark, data_dir), Classifier.load(spark, location))
+    return margin_step(network or lab_network(spark, data_dir), Classifier.load(spark, location))

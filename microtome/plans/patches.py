@@ -1,15 +1,18 @@
-"""Jobs that cut the patches around labelled points."""
+"""Jobs that cut the patches around the distinct training points on listed slides.
+
+A patch is 299 x 299 RGB pixels with the point in its middle, and black where nothing was scanned.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtome.functions.geometry import PATCH
 from microtome.operators.annotations import CENTER
-from microtome.operators.patches import INPUT_PROFILE, append_in_waves, map_patches
+from microtome.operators.patches import INPUT_PROFILE, append_in_waves
+from microtome.operators.slide_sets import Slides
 from microtome.operators.steps import DIGEST, NORMALIZED, RGB, together
 from microtome.operators.tiles import coverage
-from microtome.plans.inputs import patch_centers
-from microtome.sources.lab import read_input
+from microtome.plans.inputs import lab_slides, listed_points
 from microtome.sources.table import Table
 from microtome.workspace import output_folder
 
@@ -18,38 +21,61 @@ def patch_extract(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    slides: Slides | None = None,
     patches_per_wave: int = 5_000_000,
 ) -> DataFrame:
-    """Store the RGB patch around every training point. A restart cuts only what is missing."""
+    """Store the RGB patch around every training point, and return each patch's digest.
+
+    The table ``patches`` is committed in waves of whole slides, and a restart cuts only what is
+    missing from it.
+    """
     folder = output_folder(spark, "patch_extract", out_dir)
+    slides = slides or lab_slides(spark, data_dir)
     table = Table(spark, f"{folder}/patches", row_bytes=PATCH * PATCH * 3)
-    tiles = read_input(spark, data_dir, "slide_tiles")
     append_in_waves(
         table,
-        table.absent(patch_centers(spark, data_dir), CENTER),
-        lambda centers: map_patches(centers, tiles, together(DIGEST, RGB)),
+        table.absent(_centers(spark, data_dir, slides), CENTER),
+        lambda centers: slides.map_patches(centers, together(DIGEST, RGB)),
         patches_per_wave,
     )
     return table.read().select(*CENTER, "n_bytes", "rgb_sha256")
 
 
-def patch_normalize(spark: SparkSession, data_dir: str, keep_values: bool = False) -> DataFrame:
-    """Scale each training patch to the floats that a network takes, and describe the array.
+def patch_normalize(
+    spark: SparkSession, data_dir: str, slides: Slides | None = None, keep_values: bool = False
+) -> DataFrame:
+    """Scale each training patch to the floats from -1 to 1 that a network takes.
 
-    With ``keep_values`` the whole array comes along in ``values``, for a following step.
+    Returns figures by which the array can be checked: its length, extremes, centre pixel and two
+    mean squares. With ``keep_values`` the whole array comes along in ``values``.
     """
+    slides = slides or lab_slides(spark, data_dir)
     step = together(INPUT_PROFILE, NORMALIZED) if keep_values else INPUT_PROFILE
-    tiles = read_input(spark, data_dir, "slide_tiles")
-    return map_patches(patch_centers(spark, data_dir), tiles, step)
+    return slides.map_patches(_centers(spark, data_dir, slides), step)
+
 
+def patch_zoom_levels(
+    spark: SparkSession, data_dir: str, slides: Slides | None = None, top_level: int = 2
+) -> DataFrame:
+    """Cut each training patch at zoom levels 1 and up, to show more of the surrounding tissue.
 
-def patch_zoom_levels(spark: SparkSession, data_dir: str, top_level: int = 2) -> DataFrame:
-    """Cut each training patch at zoom levels 1 and up, to show more of the surrounding tissue."""
+    The point stays in the middle at every level. Returns each picture's digest and byte sum.
+    """
+    slides = slides or lab_slides(spark, data_dir)
     levels = F.explode(F.sequence(F.lit(1), F.lit(top_level)))
-    centers = patch_centers(spark, data_dir).withColumn("zoom_level", levels)
-    return map_patches(centers, read_input(spark, data_dir, "slide_tiles"), DIGEST).drop("n_bytes")
+    centers = _centers(spark, data_dir, slides).withColumn("zoom_level", levels)
+    return slides.map_patches(centers, DIGEST).drop("n_bytes")
 
 
 def patch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the training patches that reach beyond the scanned area and get filled with black."""
-    return coverage(patch_centers(spark, data_dir), read_input(spark, data_dir, "slide_tiles"))
+    """Find the training patches that reach beyond the scanned area and get filled with black.
+
+    Returns the tiles and the scanned pixels under each patch, and ``full``, ``partial`` or
+    ``none``.
+    """
+    slides = lab_slides(spark, data_dir)
+    return coverage(_centers(spark, data_dir, slides), slides.tiles)
+
+
+def _centers(spark: SparkSession, data_dir: str, slides: Slides) -> DataFrame:
+    return listed_points(spark, data_dir, slides).select(*CENTER).distinct()

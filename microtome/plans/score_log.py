@@ -1,10 +1,15 @@
-"""Jobs that keep and monitor the log of scoring runs."""
+"""Jobs that keep and monitor the log of scoring runs.
+
+A logged score is *usable* if it holds a probability and a well-formed grid index. The last usable
+one of a cell is its *current* score.
+"""
 
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microtome.operators.grids import CELL
 from microtome.operators.scores import (
     approximate_percentiles,
     audit,
@@ -15,8 +20,9 @@ from microtome.operators.scores import (
     unusable_scores,
     usable_scores,
 )
+from microtome.operators.upserts import upsert
 from microtome.sources.lab import read_input
-from microtome.sources.loads import Load, backfill, period_loads
+from microtome.sources.loads import numbered_loads
 from microtome.sources.table import Table
 from microtome.workspace import output_folder
 
@@ -24,32 +30,43 @@ from microtome.workspace import output_folder
 def score_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 3
 ) -> DataFrame:
-    """Merge the log, period by period, into one current score per cell; quarantine the unusable."""
-    folder = output_folder(spark, "score_upsert", out_dir)
-    quarantine = Table(spark, f"{folder}/quarantine")
-
-    def apply(table: Table, load: Load) -> None:
-        quarantine.append(unusable_scores(load.rows), load.name)
-        table.merge(usable_scores(load.rows), newest_per_cell, load.name)
+    """Merge the log with its retries and repeats into ``scores``, with one current score per cell.
 
-    loads = period_loads(read_input(spark, data_dir, "cell_scores"), "scored_at", n_loads)
-    return backfill(Table(spark, f"{folder}/scores"), loads, apply).read().drop("scored_at")
+    Unusable rows go to ``quarantine``. The rows that are new since the last run are merged in
+    ``n_loads`` commits.
+    """
+    folder = output_folder(spark, "score_upsert", out_dir)
+    scores, quarantine = Table(spark, f"{folder}/scores"), Table(spark, f"{folder}/quarantine")
+    log = read_input(spark, data_dir, "cell_scores")
+    for name, condition in numbered_loads(log, "score_id", n_loads, folder):
+        quarantine.append(unusable_scores(log.where(condition)), name)
+        upsert(scores, usable_scores(log.where(condition)), CELL, newest_per_cell, name)
+    return scores.read().drop("scored_at")
 
 
 def scoring_resume_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the grid cells that still lack a score, so that a run does only what is left."""
+    """List the grid cells that still lack a score, so that a run does only what is left.
+
+    ``attempted`` marks the cells for which the log holds a failed score.
+    """
     segments = read_input(spark, data_dir, "scoring_segments")
     return unscored_cells(segments, read_input(spark, data_dir, "cell_scores"))
 
 
 def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each run against its grid: repeated, unusable, superseded, stray and missing scores."""
+    """Audit each run against its grid: repeated, unusable, superseded, stray and missing scores.
+
+    One row per requested or logged segment, as unknown, invalid, complete or incomplete.
+    """
     segments = read_input(spark, data_dir, "scoring_segments")
     return audit(segments, read_input(spark, data_dir, "cell_scores"))
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of each slide's logged probabilities, to watch for drift."""
+    """Estimate the distribution of each slide's logged probabilities, to watch for drift.
+
+    Five percentiles per slide, each a logged value whose rank is off by 0.1 percent at most.
+    """
     return approximate_percentiles(read_input(spark, data_dir, "cell_scores"), (5, 25, 50, 75, 95))
 
 

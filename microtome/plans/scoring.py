@@ -1,50 +1,76 @@
 """Jobs that apply a saved classifier: to segments, whole slides, new files and stored vectors.
 
-``model_dir`` is the folder of a saved model; without it the one in ``stored_models`` is used.
+A segment is *valid* if it names a slide and has an area. Its grid has a patch centre every 299
+pixels from (x_min, y_min), with i along x and j along y.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from microtome.functions.geometry import HALF_PATCH, PATCH
 from microtome.functions.names import format_grid_index
-from microtome.functions.vectors import sigmoid
 from microtome.operators.annotations import CENTER
 from microtome.operators.classifier import Classifier, with_verdict
 from microtome.operators.features import usable_vectors
-from microtome.operators.grids import CELL, grid_cells, trimmed, valid_segments, with_status
-from microtome.operators.heatmaps import drawable, overlay
+from microtome.operators.grids import CELL, grid_cells, valid_segments, with_status
+from microtome.operators.heatmaps import overlay, scored_heatmaps
 from microtome.operators.joins import attach
-from microtome.operators.patches import append_in_waves, map_patches
+from microtome.operators.networks import Network
+from microtome.operators.patches import append_in_waves
 from microtome.operators.pyramid import thumbnails
 from microtome.operators.scans import current_scans, image_cells, judge_files, map_file_patches
+from microtome.operators.slide_sets import Slides
 from microtome.operators.windows import map_scanned_cells
-from microtome.plans.inputs import ARCHIVE_MODEL, export_model, ready_segments, slide_scorer
+from microtome.plans.inputs import (
+    ARCHIVE_MODEL,
+    export_model,
+    lab_slides,
+    ready_segments,
+    slide_scorer,
+)
 from microtome.sources.lab import read_input
 from microtome.sources.table import Table
 from microtome.sources.uploads import land_uploads
 from microtome.workspace import checkpoint, output_folder, run_together
 
 
-def scoring_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate the grid of patch centres of every valid segment."""
-    cells = grid_cells(valid_segments(read_input(spark, data_dir, "scoring_segments")))
+def scoring_grid(spark: SparkSession, data_dir: str, from_corner: bool = False) -> DataFrame:
+    """Generate the grid of patch centres of every valid segment, one row per cell.
+
+    With ``from_corner`` the first patch starts at the segment's corner instead of surrounding it.
+    """
+    segments = valid_segments(read_input(spark, data_dir, "scoring_segments"))
+    cells = grid_cells(segments, from_corner=from_corner)
     return cells.withColumn("i_j", format_grid_index("i", "j"))
 
 
 def grid_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate scoring requests and size their grids before any pixel is read."""
-    return _requests(spark, data_dir).select("segment_id", "status", "n_x", "n_y", "n_cells")
+    """Validate scoring requests and size their grids before any pixel is read.
+
+    A request's ``status`` is incomplete, empty, no_slide or ready.
+    """
+    segments = read_input(spark, data_dir, "scoring_segments")
+    requests = with_status(segments, read_input(spark, data_dir, "slide_files"))
+    return requests.select("segment_id", "status", "n_x", "n_y", "n_cells")
 
 
 def segment_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    slides: Slides | None = None,
+    network: Network | None = None,
 ) -> DataFrame:
-    """Score every grid cell of the requested segments; other requests go to ``set_aside``."""
+    """Score every grid cell of the requested segments with a saved classifier.
+
+    Each cell's tumour probability ``p`` and 0/1 ``prediction`` go to ``predictions``. Requests
+    that are invalid or name an unlisted slide go to ``set_aside`` with the reason.
+    """
     folder = output_folder(spark, "segment_scoring", out_dir)
-    requests = _requests(spark, data_dir)
-    cells = grid_cells(requests.where("status = 'ready'"))
-    scorer = slide_scorer(spark, data_dir, folder, model_dir)
-    scored = map_patches(cells, read_input(spark, data_dir, "slide_tiles"), scorer)
+    slides = slides or lab_slides(spark, data_dir)
+    scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
+    requests = with_status(read_input(spark, data_dir, "scoring_segments"), slides.listing)
+    scored = slides.map_patches(grid_cells(requests.where("status = 'ready'")), scorer)
     refused = requests.where("status != 'ready'").withColumnRenamed("status", "reason")
     predictions, _ = run_together(
         spark,
@@ -57,23 +83,38 @@ def segment_scoring(
 
 
 def segment_heatmap(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    slides: Slides | None = None,
+    network: Network | None = None,
 ) -> DataFrame:
-    """Turn the requested segments into heatmaps: drawable cells with their colour range."""
+    """Turn the requested segments into tumour probability heatmaps that are ready to draw.
+
+    One row per rectangle between neighbouring grid centres, with its probability ``z`` and its
+    heatmap's symmetric colour range. The table ``heatmaps`` is clustered by segment.
+    """
     folder = output_folder(spark, "segment_heatmap", out_dir)
-    cells = grid_cells(trimmed(ready_segments(spark, data_dir)))
-    scorer = slide_scorer(spark, data_dir, folder, model_dir)
-    scored = map_patches(cells, read_input(spark, data_dir, "slide_tiles"), scorer)
-    heatmaps = drawable(checkpoint(scored.withColumn("z", sigmoid("margin"))))
+    slides = slides or lab_slides(spark, data_dir)
+    scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
+    heatmaps = scored_heatmaps(ready_segments(spark, data_dir, slides), slides, scorer)
     return Table(spark, f"{folder}/heatmaps", cluster_by=CELL).overwrite(heatmaps).read()
 
 
-def heatmap_overlay(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Lay each requested segment's probabilities over its slide's thumbnail."""
-    segments, tiles = ready_segments(spark, data_dir), read_input(spark, data_dir, "slide_tiles")
-    scorer = slide_scorer(spark, data_dir, output_folder(spark, "heatmap_overlay"), model_dir)
-    scored = with_verdict(map_patches(grid_cells(segments), tiles, scorer))
-    shown = attach(tiles, segments.select("pid").distinct(), ["pid"], "semi")
+def heatmap_overlay(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, network: Network | None = None
+) -> DataFrame:
+    """Lay each requested segment's probabilities over its slide's thumbnail.
+
+    One row per segment and thumbnail pixel, with the tissue's colour and the ``p`` of the patch
+    that holds the pixel's middle.
+    """
+    folder, slides = output_folder(spark, "heatmap_overlay"), lab_slides(spark, data_dir)
+    scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
+    segments = ready_segments(spark, data_dir, slides)
+    scored = with_verdict(slides.map_patches(grid_cells(segments), scorer))
+    shown = attach(slides.tiles, segments.select("pid"), ["pid"], "semi")
     return overlay(scored, thumbnails(shown))
 
 
@@ -82,12 +123,17 @@ def whole_slide_scoring(
     data_dir: str,
     out_dir: str | None = None,
     model_dir: str | None = None,
+    network: Network | None = None,
     tiles_per_wave: int = 200_000_000,
 ) -> DataFrame:
-    """Score the whole scanned area of every slide. A restart skips the finished slides."""
+    """Score the whole scanned area of every slide, in patches that start at its origin.
+
+    The table ``scores`` is clustered by slide and committed in waves of whole slides, and a
+    restart skips the slides that it holds.
+    """
     folder = output_folder(spark, "whole_slide_scoring", out_dir)
     scores = Table(spark, f"{folder}/scores", cluster_by=["pid", "i", "j"])
-    scorer = slide_scorer(spark, data_dir, folder, model_dir)
+    scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
     todo = read_input(spark, data_dir, "slide_tiles")
     if scores.exists():
         todo = attach(todo, scores.read().select("pid").distinct(), ["pid"], "anti")
@@ -106,14 +152,22 @@ def whole_slide_scoring(
 
 
 def new_slide_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    network: Network | None = None,
 ) -> DataFrame:
-    """Score each slide's newest readable upload straight from its file, without tiling it."""
+    """Score each slide's newest readable upload straight from its file, without tiling it.
+
+    The uploads are written to ``files``. Patches cover each image from its top left corner, and
+    their scores go to ``predictions``; unreadable or wrongly named files go to ``quarantine``.
+    """
     folder = output_folder(spark, "new_slide_scoring", out_dir)
+    scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
     files = land_uploads(read_input(spark, data_dir, "slide_uploads"), f"{folder}/files")
     judged = checkpoint(judge_files(files))
     Table(spark, f"{folder}/quarantine").overwrite(judged.where("verdict != 'readable'"))
-    scorer = slide_scorer(spark, data_dir, folder, model_dir)
     scored = with_verdict(map_file_patches(image_cells(current_scans(judged)), scorer))
     predictions = Table(spark, f"{folder}/predictions").overwrite(scored.drop("file_path"))
     return predictions.read().drop("prediction")
@@ -122,7 +176,10 @@ def new_slide_scoring(
 def stored_feature_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score all usable stored vectors, and store the predictions without the features."""
+    """Apply a saved classifier to all stored vectors that have its number of finite features.
+
+    The table ``predictions`` holds each vector's ``p`` and ``prediction``, but not its features.
+    """
     folder = output_folder(spark, "stored_feature_scoring", out_dir)
     location = model_dir or export_model(spark, data_dir, ARCHIVE_MODEL, folder)
     classifier = Classifier.load(spark, location)
@@ -131,8 +188,3 @@ def stored_feature_scoring(
         "vector_id", *CENTER, classifier.margin().alias("margin")
     )
     return Table(spark, f"{folder}/predictions").overwrite(with_verdict(scored)).read()
-
-
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    segments = read_input(spark, data_dir, "scoring_segments")
-    return with_status(segments, read_input(spark, data_dir, "slide_files"))

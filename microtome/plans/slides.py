@@ -1,13 +1,18 @@
-"""Jobs that keep track of slides: the folder's listing, uploaded files and the tile table."""
+"""Jobs that keep track of slides: the folder's listing, uploaded files and the tile table.
+
+A *slide file* is named ``<pid>.tif``, in any case. A tile is *sound* if it holds exactly 64 x 64
+RGBA pixels.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtome.functions.geometry import TILE_BYTES
 from microtome.operators.annotations import labelled_points
-from microtome.operators.joins import attach
+from microtome.operators.joins import attach, shuffled
 from microtome.operators.manifest import manifest, size_histogram, slide_files
 from microtome.operators.scans import read_headers
+from microtome.operators.slide_sets import Slides
 from microtome.operators.tile_store import TileStore
 from microtome.operators.tiles import TILE_KEY, distinct_tiles, integrity, is_sound, islands
 from microtome.sources.lab import read_input
@@ -16,22 +21,34 @@ from microtome.sources.uploads import land_uploads
 from microtome.workspace import output_folder
 
 
-def slide_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the slide folder's listing into a stored manifest with one file per slide."""
+def slide_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slides: Slides | None = None
+) -> DataFrame:
+    """Turn the slide folder's listing into the table ``manifest``, with one file per slide.
+
+    Of several files for one slide the newest is taken, and ``n_files`` counts them all.
+    """
     folder = output_folder(spark, "slide_manifest", out_dir)
-    slides = manifest(read_input(spark, data_dir, "slide_files"))
-    return Table(spark, f"{folder}/manifest").overwrite(slides).read()
+    listing = slides.listing if slides else read_input(spark, data_dir, "slide_files")
+    return Table(spark, f"{folder}/manifest").overwrite(manifest(listing)).read()
 
 
 def slide_size_distribution(
-    spark: SparkSession, data_dir: str, bin_bytes: int = 250_000_000
+    spark: SparkSession, data_dir: str, slides: Slides | None = None, bin_bytes: int = 250_000_000
 ) -> DataFrame:
-    """Show how the sizes of the slide files are distributed."""
-    return size_histogram(slide_files(read_input(spark, data_dir, "slide_files")), bin_bytes)
+    """Show how the sizes of the slide files are distributed.
+
+    One row per size bin that holds a file, with its share of all slide files.
+    """
+    listing = slides.listing if slides else read_input(spark, data_dir, "slide_files")
+    return size_histogram(slide_files(listing), bin_bytes)
 
 
 def slide_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the slides that lack a file, pixels or training points."""
+    """Compare annotations, the folder's listing and the tile table, slide by slide.
+
+    A slide's ``status`` names what it lacks first (no_file, no_pixels, no_points) or is ready.
+    """
     points = labelled_points(read_input(spark, data_dir, "coord_lines"))
     files = slide_files(read_input(spark, data_dir, "slide_files"))
     tile_kind = F.when(is_sound(), "tiles").otherwise("damaged").alias("kind")
@@ -53,7 +70,11 @@ def slide_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slide_header_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check the structure of every uploaded file and read its dimensions and zoom levels."""
+    """Check the structure of every uploaded file and read its dimensions and zoom levels.
+
+    The uploads are written to ``files``, and only their headers are read from there. Foreign or
+    cut-off content makes ``header_ok`` false.
+    """
     folder = output_folder(spark, "slide_header_scan", out_dir)
     files = land_uploads(read_input(spark, data_dir, "slide_uploads"), f"{folder}/files")
     return read_headers(files).select(
@@ -69,19 +90,29 @@ def slide_header_scan(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def slide_tiling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode each slide's newest readable upload into tiles, and return the tiles' digests."""
+    """Decode each slide's newest readable upload into tiles, and return the tiles' digests.
+
+    A rescan replaces all of its slide's partition of ``tiles``. Unreadable or wrongly named uploads
+    go to ``quarantine`` and replace nothing, and a later run decodes only the new ones.
+    """
     store = TileStore(spark, output_folder(spark, "slide_tiling", out_dir))
     tiles = store.ingest(read_input(spark, data_dir, "slide_uploads")).tiles.read()
     return tiles.select(*TILE_KEY, "upload_id", F.sha2("rgba", 256).alias("rgba_sha256"))
 
 
 def tile_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each slide's extent and its damaged, repeated and missing tiles."""
+    """Report each slide's extent and its damaged, repeated and missing tiles.
+
+    A hole is a position without a sound tile whose four side neighbours are all sound.
+    """
     return integrity(read_input(spark, data_dir, "slide_tiles"))
 
 
 def tissue_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each slide's separate scanned islands, whose bounds make segments to score."""
+    """Find each slide's separate scanned islands, whose bounds make segments to score.
+
+    Sound tiles that share a side belong to one island. Islands are numbered in reading order.
+    """
     return islands(read_input(spark, data_dir, "slide_tiles"))
 
 
@@ -97,6 +128,6 @@ def slide_subset_export(
     tiles = attach(read_input(spark, data_dir, "slide_tiles"), chosen, ["pid"], "semi")
     export = Table(spark, f"{folder}/tiles", partition_by="pid", row_bytes=TILE_BYTES)
     exported = export.overwrite(distinct_tiles(tiles)).read()
-    missing = chosen.join(exported.select("pid").distinct(), "pid", "anti")
+    missing = chosen.join(shuffled(exported.select("pid").distinct()), "pid", "anti")
     Table(spark, f"{folder}/without_tiles").overwrite(missing)
     return exported.select(*TILE_KEY, F.sha2("rgba", 256).alias("rgba_sha256"))

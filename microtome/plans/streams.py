@@ -1,11 +1,18 @@
-"""Jobs that run the streaming queries over the history in the input tables, to their end."""
+"""Jobs that run the streaming queries over all that has arrived in the input tables.
+
+Each returns the final state of its output. No row is dropped for being late, the result does not
+depend on how rows fall into batches, and a restart with the same ``out_dir`` loses and doubles
+nothing. To run a query without end, call it from ``microtome.streaming``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from microtome.operators.features import with_checksums
+from microtome.operators.features import feature_table, with_checksums
+from microtome.operators.networks import Network
+from microtome.operators.slide_sets import Slides
 from microtome.operators.tile_store import TileStore
 from microtome.operators.tiles import channel_sums
-from microtome.plans.inputs import lab_network, slide_scorer
+from microtome.plans.inputs import lab_network, lab_slides, slide_scorer
 from microtome.sources.lab import read_input
 from microtome.sources.table import Table
 from microtome.streaming.annotations import extract_features, ingest_lines, release_points
@@ -24,7 +31,10 @@ from microtome.workspace import output_folder
 def stream_annotation_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Ingest coordinate lines as they arrive, with running counts of points per slide and label."""
+    """Ingest coordinate lines as they arrive, with running counts of points per slide and label.
+
+    Training points are appended to ``labels`` and malformed lines to ``quarantine``.
+    """
     folder = output_folder(spark, "stream_annotation_ingest", out_dir)
     labels, quarantine, counts = _tables(spark, folder, "labels", "quarantine", "counts")
     lines = replay(spark, data_dir, "coord_lines", folder)
@@ -35,7 +45,11 @@ def stream_annotation_ingest(
 def stream_patch_readiness(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Release each training point for cutting once both its line and its slide have arrived."""
+    """Release each training point for cutting once both its line and its slide have arrived.
+
+    Each pair of a point and a file of its slide is appended to ``work``, with the time at which it
+    became ready and whether the point had to wait for the file.
+    """
     folder = output_folder(spark, "stream_patch_readiness", out_dir)
     work = Table(spark, f"{folder}/work")
     lines = replay(spark, data_dir, "coord_lines", folder)
@@ -44,44 +58,54 @@ def stream_patch_readiness(
 
 
 def stream_patch_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    slides: Slides | None = None,
+    network: Network | None = None,
 ) -> DataFrame:
-    """Cut patches and append their features to the training table as annotations arrive."""
+    """Cut patches and append their features to a training table as annotations arrive.
+
+    The whole arrays go to ``features``; the result has two checksums in their place.
+    """
     folder = output_folder(spark, "stream_patch_features", out_dir)
-    features = Table(spark, f"{folder}/features")
-    query = extract_features(
-        replay(spark, data_dir, "coord_lines", folder),
-        read_input(spark, data_dir, "slide_files"),
-        read_input(spark, data_dir, "slide_tiles"),
-        lab_network(spark, data_dir),
-        features,
-    )
-    finish(query)
+    slides = slides or lab_slides(spark, data_dir)
+    network = network or lab_network(spark, data_dir)
+    features = feature_table(spark, f"{folder}/features", network)
+    lines = replay(spark, data_dir, "coord_lines", folder)
+    finish(extract_features(lines, slides, network, features))
     return with_checksums(features.read())
 
 
 def stream_segment_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    slides: Slides | None = None,
+    network: Network | None = None,
 ) -> DataFrame:
-    """Score segment requests as they come in, and answer each with a short finding."""
+    """Score segment requests as they come in, and answer each with a short finding.
+
+    Every cell's score is appended to ``predictions``. A finding says whether the request was
+    accepted, and gives its number of cells and their least, mean and greatest probability.
+    """
     folder = output_folder(spark, "stream_segment_scoring", out_dir)
+    slides = slides or lab_slides(spark, data_dir)
+    scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
     predictions, findings = _tables(spark, folder, "predictions", "findings")
-    query = answer_requests(
-        replay(spark, data_dir, "scoring_segments", folder),
-        read_input(spark, data_dir, "slide_files"),
-        read_input(spark, data_dir, "slide_tiles"),
-        slide_scorer(spark, data_dir, folder, model_dir),
-        predictions,
-        findings,
-    )
-    finish(query)
+    requests = replay(spark, data_dir, "scoring_segments", folder)
+    finish(answer_requests(requests, slides, scorer, predictions, findings))
     return findings.read()
 
 
 def stream_slide_tiling(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the tile table current as scans and rescans are uploaded, and describe each slide."""
+    """Keep the tile table current as scans and rescans are uploaded.
+
+    Returns each stored slide's upload, its number of tiles and its channel sums.
+    """
     folder = output_folder(spark, "stream_slide_tiling", out_dir)
     store = TileStore(spark, folder)
     finish(tile_uploads(replay(spark, data_dir, "slide_uploads", folder), store))
@@ -91,7 +115,10 @@ def stream_slide_tiling(
 def stream_tile_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Divide each slide's tile exports into sessions, to see when one has gone quiet."""
+    """Divide each slide's tile exports into sessions, to see when one has gone quiet.
+
+    A pause of more than 30 minutes ends a session; a late tile can join two sessions again.
+    """
     folder = output_folder(spark, "stream_tile_sessions", out_dir)
     bursts = Table(spark, f"{folder}/bursts")
     finish(track_exports(replay(spark, data_dir, "slide_tiles", folder), bursts))
@@ -101,7 +128,10 @@ def stream_tile_sessions(
 def stream_heatmap_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Follow each heatmap while scores stream in: its progress, and when it became complete."""
+    """Follow each heatmap while scores stream in: its progress, and when it became complete.
+
+    The scored cells go to ``cells``, and each batch logs the segments it changed in ``progress``.
+    """
     folder = output_folder(spark, "stream_heatmap_progress", out_dir)
     cells, progress = _tables(spark, folder, "cells", "progress")
     segments = read_input(spark, data_dir, "scoring_segments")
@@ -113,7 +143,10 @@ def stream_heatmap_progress(
 def stream_scoring_throughput(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Monitor scoring by the hour: patches scored, failures and mean probability per slide."""
+    """Monitor scoring by the hour: patches scored, failures and mean probability per slide.
+
+    A repeated score counts once, however far apart its copies arrive.
+    """
     folder = output_folder(spark, "stream_scoring_throughput", out_dir)
     tallies = Table(spark, f"{folder}/tallies")
     finish(count_scores(replay(spark, data_dir, "cell_scores", folder), tallies))

@@ -1,4 +1,9 @@
-"""Jobs that split, tune and train, and that read the log of earlier searches."""
+"""Jobs that split, tune and train, and that read the log of earlier searches.
+
+The classifier is an elastic-net logistic regression. An *example* is a row of ``patch_vectors``
+with 64 finite features and the label 0 or 1. With ``features_dir`` a job trains instead on a table
+that ``patch_feature_build`` stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +14,20 @@ from microtome.operators.classifier import Classifier, Parameters, fit
 from microtome.operators.evaluation import exact_auc
 from microtome.operators.features import as_vectors, examples
 from microtome.operators.trials import N_TRIALS, best_trials, draw_trials, history, open_slots
-from microtome.operators.tuning import class_sizes, cross_validate, loss_on, search, split_side
+from microtome.operators.tuning import (
+    SPLIT_SEED,
+    TRAIN_SHARE,
+    cross_validate,
+    loss_on,
+    search,
+    split_side,
+    training_set,
+)
 from microtome.sources.documents import report
 from microtome.sources.lab import read_input
 from microtome.sources.rows import small_frame
 from microtome.sources.table import Table
-from microtome.workspace import cached, output_folder
+from microtome.workspace import output_folder
 
 _FITS = (
     "trial_no int, max_iter int, reg_param double, elastic_net_param double, n_examples bigint,"
@@ -24,32 +37,44 @@ _TERMS = "term int, weight double, n_examples bigint"
 _MIDDLE = Parameters()
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the stored examples 70/30, in a way that no reordering or compaction can change."""
+def train_test_split(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """Split the stored examples at random, in a way that no reordering or compaction can change.
+
+    An example's ``side`` is drawn from its slide and centre, so copies of a patch share a side.
+    """
     labelled = examples(read_input(spark, data_dir, "patch_vectors"))
-    return labelled.select("vector_id", *CENTER, "label", split_side().alias("side"))
+    side = split_side(train_share, seed).alias("side")
+    return labelled.select("vector_id", *CENTER, "label", side)
 
 
 def classifier_tune_and_train(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_trials: int = N_TRIALS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    features_dir: str | None = None,
+    n_trials: int = N_TRIALS,
+    trials_at_once: int = N_TRIALS,
+    ranked: bool = False,
 ) -> DataFrame:
-    """Tune a classifier on the stored examples, refit the best on all of them and save it.
+    """Tune a classifier on a 70/30 split, refit the best trial on all examples and save it.
 
-    Rows 1 and up are the trials, judged on the hold-out side. Row 0 is the saved model; no
-    hold-out is left for it, so its loss is measured on the examples that it was fitted on.
+    Rows 1 and up are the trials, judged on the hold-out side and logged in ``trials``, from which
+    a restart goes on. Row 0 is the saved ``model``; no hold-out is left for it, so its loss is
+    measured on the examples that it was fitted on. The loss is minus the AUC of the 0/1
+    predictions or, if ``ranked``, of the scores.
     """
     folder = output_folder(spark, "classifier_tune_and_train", out_dir)
     log = Table(spark, f"{folder}/trials")
-    n_rows = read_input(spark, data_dir, "patch_vectors").count()
-    with cached(_training_rows(spark, data_dir, *CENTER)) as labelled:
-        n_normal, n_tumor = class_sizes(labelled)
-        n = n_normal + n_tumor
-        ratio = n_tumor / n if n else None
-        report(spark, folder, "examples", n_examples=n, positive_ratio=ratio, n_left_out=n_rows - n)
+    stored, labelled = _training_rows(spark, data_dir, features_dir)
+    with training_set(labelled.select(*CENTER, "label", "features")) as (rows, n, n_tumor):
+        ratio, left_out = n_tumor / n if n else None, stored.count() - n
+        report(spark, folder, "examples", n_examples=n, positive_ratio=ratio, n_left_out=left_out)
         if not n:
             return small_frame(spark, [], _FITS)
-        model = fit(labelled, search(labelled, log, n_trials))
-        loss = loss_on(labelled, model)
+        model = fit(rows, search(rows, log, n_trials, ranked=ranked, at_once=trials_at_once))
+        loss = loss_on(rows, model, ranked)
     location = Classifier.from_model(model).save(spark, f"{folder}/model")
     report(spark, folder, "model", location=location, loss=loss)
     saved = Classifier.load(spark, location)
@@ -62,53 +87,79 @@ def classifier_fit(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    features_dir: str | None = None,
     max_iter: int = 100,
     reg_param: float = _MIDDLE.reg_param,
     elastic_net_param: float = _MIDDLE.elastic_net_param,
 ) -> DataFrame:
-    """Fit and save a classifier with given parameters; term -1 is its intercept.
+    """Fit a classifier with given parameters on all examples, and save it as ``model``.
 
-    Without examples of both classes there is nothing to learn, and no rows are returned.
+    Returns the saved model's weights, with the intercept as term -1. Without examples of both
+    classes there is nothing to learn, and no rows are returned.
     """
     folder = output_folder(spark, "classifier_fit", out_dir)
-    labelled = _training_rows(spark, data_dir)
-    sizes = class_sizes(labelled)
-    if not all(sizes):
-        return small_frame(spark, [], _TERMS)
-    model = fit(labelled, Parameters(max_iter, reg_param, elastic_net_param))
+    _, labelled = _training_rows(spark, data_dir, features_dir)
+    with training_set(labelled.select("label", "features")) as given:
+        if not given.has_both_classes:
+            return small_frame(spark, [], _TERMS)
+        model = fit(given.rows, Parameters(max_iter, reg_param, elastic_net_param))
     saved = Classifier.load(spark, Classifier.from_model(model).save(spark, f"{folder}/model"))
-    weights = enumerate([saved.intercept, *saved.coefficients], start=-1)
-    rows = [{"term": term, "weight": weight, "n_examples": sum(sizes)} for term, weight in weights]
-    return small_frame(spark, rows, _TERMS)
+    terms = [
+        {"term": term, "weight": weight, "n_examples": given.n_examples}
+        for term, weight in enumerate([saved.intercept, *saved.coefficients], start=-1)
+    ]
+    return small_frame(spark, terms, _TERMS)
 
 
 def slide_cross_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_folds: int = 5
 ) -> DataFrame:
-    """Score every example with a model that never saw its slide; log each fold's size and AUC."""
+    """Score every example with a model that never saw its slide, to foresee how new slides fare.
+
+    Slides are dealt into folds, and the table ``folds`` logs each fold's size and AUC. ``p`` is
+    null where the other folds lack a class.
+    """
     folder = output_folder(spark, "slide_cross_validation", out_dir)
-    scored = cross_validate(_training_rows(spark, data_dir, "vector_id", "pid"), _MIDDLE, n_folds)
+    _, labelled = _training_rows(spark, data_dir)
+    columns = "vector_id", "pid", "label"
+    scored = cross_validate(labelled.select(*columns, "features"), _MIDDLE, n_folds)
     sizes = scored.groupBy("fold").agg(F.count("*").alias("n_examples"))
     areas = exact_auc(scored.where("margin IS NOT NULL"), ["fold"]).select("fold", "auc")
     Table(spark, f"{folder}/folds").overwrite(sizes.join(areas, "fold", "left"))
-    return scored.select("vector_id", "pid", "label", "fold", sigmoid("margin").alias("p"))
+    return scored.select(*columns, "fold", sigmoid("margin").alias("p"))
 
 
 def search_resume_plan(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS) -> DataFrame:
-    """Draw the parameters that each logged search still has to try."""
+    """Draw the parameters that each logged search still has to try.
+
+    One row for each successful trial that a search lacks. The draws depend only on the search and
+    the slot, so they are the same in every run.
+    """
     return draw_trials(open_slots(read_input(spark, data_dir, "tuning_trials"), n_trials))
 
 
 def trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each logged search's course: real parameter values and the best loss so far."""
+    """Show each logged search's course: real parameter values and the best loss so far.
+
+    Trials are numbered in the order in which they finished. Failed ones stay, without an AUC.
+    """
     return history(read_input(spark, data_dir, "tuning_trials"))
 
 
 def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick from every logged search the parameters with which to train the final model."""
+    """Pick from every logged search the parameters with which to train the final model.
+
+    The successful trial with the least loss wins; a search without one keeps its row, with nulls.
+    """
     return best_trials(read_input(spark, data_dir, "tuning_trials"))
 
 
-def _training_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    labelled = examples(read_input(spark, data_dir, "patch_vectors"))
-    return as_vectors(labelled.select(*columns, "label", "features"))
+def _training_rows(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """All stored rows, and the examples among them with their features as vectors."""
+    if features_dir is not None:
+        built = Table(spark, features_dir).read()
+        return built, built
+    stored = read_input(spark, data_dir, "patch_vectors")
+    return stored, as_vectors(examples(stored))

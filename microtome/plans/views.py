@@ -1,4 +1,8 @@
-"""Jobs that make pictures of slides: thumbnails, pyramids and regions at any zoom level."""
+"""Jobs that make pictures of slides: thumbnails, pyramids and regions at any zoom level.
+
+A pixel of zoom level L is the mean of 2^L x 2^L level-0 pixels, rounded down once. Pixels that were
+not scanned count as black.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,7 @@ from microtome.operators.pyramid import PYRAMID_KEY, THUMBNAIL_FACTOR, pyramid,
 from microtome.operators.steps import DIGEST
 from microtome.operators.tiles import sound_tiles
 from microtome.operators.views import PANEL_BYTES, map_views, read_panels, summarize, view_box
-from microtome.plans.inputs import ready_segments
+from microtome.plans.inputs import lab_slides, ready_segments
 from microtome.sources.lab import read_input
 from microtome.sources.table import Table
 from microtome.workspace import checkpoint, output_folder
@@ -19,12 +23,18 @@ MAX_VIEW_SIDE = 4000
 def slide_thumbnails(
     spark: SparkSession, data_dir: str, factor: int = THUMBNAIL_FACTOR
 ) -> DataFrame:
-    """Make a thumbnail of every slide, one row per pixel."""
+    """Make a thumbnail of every slide, ``factor`` times smaller on each axis.
+
+    One row per thumbnail pixel that has scanned pixels under it.
+    """
     return thumbnails(read_input(spark, data_dir, "slide_tiles"), factor)
 
 
 def slide_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store zoom levels 1 to 6 of every slide as tiles, partitioned by level."""
+    """Store zoom levels 1 to 6 of every slide as tiles, and return their digests.
+
+    The table ``pyramid`` is partitioned by level, and ``region_read`` can serve views from it.
+    """
     folder = output_folder(spark, "slide_pyramid", out_dir)
     levels = pyramid(read_input(spark, data_dir, "slide_tiles"), range(1, MAX_LEVEL + 1))
     table = Table(spark, f"{folder}/pyramid", partition_by="zoom_level", row_bytes=TILE_BYTES)
@@ -39,7 +49,10 @@ def slide_zoom_series(
     n_levels: int = 6,
     side: int = MAX_VIEW_SIDE,
 ) -> DataFrame:
-    """Store and describe views of every slide from its first scanned corner, level by level."""
+    """Read the same place of every slide at several zoom levels, from its first scanned corner.
+
+    The pixels go to ``panels``. Returns each view's lit pixels, channel sums and first moments.
+    """
     tiles = read_input(spark, data_dir, "slide_tiles")
     corner = [(F.min(f"t{axis}") * TILE).alias(axis) for axis in "xy"]
     corners = checkpoint(sound_tiles(tiles).groupBy("pid").agg(*corner))
@@ -57,22 +70,28 @@ def segment_view(
     zoom_level: int = 3,
     side: int = 2900,
 ) -> DataFrame:
-    """Store and describe the picture of each requested segment that goes beside its heatmap."""
-    segments = ready_segments(spark, data_dir)
+    """Read the picture of each requested segment that is shown beside its heatmap.
+
+    The pixels go to ``panels``. Returns each view's lit pixels, channel sums and first moments.
+    """
+    slides = lab_slides(spark, data_dir)
+    segments = ready_segments(spark, data_dir, slides)
     views = segments.withColumn("zoom_level", F.lit(zoom_level)).withColumns(
         view_box("x_min", "y_min", F.lit(side), F.lit(side))
     )
-    tiles, key = read_input(spark, data_dir, "slide_tiles"), ["segment_id"]
-    panels = _store_panels(views, key, tiles, output_folder(spark, "segment_view", out_dir))
+    key = ["segment_id"]
+    panels = _store_panels(views, key, slides.tiles, output_folder(spark, "segment_view", out_dir))
     return summarize(segments.select("segment_id", "pid"), key, panels)
 
 
 def region_read(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pyramid_dir: str | None = None
 ) -> DataFrame:
-    """Serve viewers' requests for rectangles of slides; impossible requests are marked invalid.
+    """Serve viewers' requests for rectangles of slides at any zoom level.
 
-    ``pyramid_dir`` names a table stored by ``slide_pyramid``, which spares reducing the tiles.
+    The pixels go to ``panels``. Returns each region's digest and byte sum, or that the request is
+    not ``valid``. ``pyramid_dir`` names a table stored by ``slide_pyramid``, which spares
+    reducing the tiles.
     """
     possible = F.expr(
         "pid IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL"

@@ -1,80 +1,57 @@
-"""Divides a log into named loads, so that a long backfill commits as it goes and can resume."""
+"""Divides a growing log into named loads, so that a job commits as it goes and can be run again."""
 
-import functools
 import itertools
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microtome.functions.times import DAY, utc_week
-from microtome.sources.table import Table
-from microtome.workspace import run_together
+from microtome.sources.documents import Document
 
 
 class Load(NamedTuple):
-    """Rows that are applied together. The same input gives the same name in every run."""
+    """The rows that are applied together, and the name under which a table remembers them."""
 
     name: str
-    rows: DataFrame
-
-
-def period_loads(rows: DataFrame, timestamp: str, count: int) -> list[Load]:
-    """All rows, in ``count`` equally long periods from the first timestamp to the last."""
-    instant = F.unix_micros(timestamp)
-    first, last, n_rows = rows.agg(F.min(instant), F.max(instant), F.count("*")).first()
-    start, length = (first, last - first + 1) if n_rows else (0, 0)
-    edges = [start + length * k // count for k in range(count + 1)]
-    return [
-        Load(f"period-{k}:{low}-{high}:{n_rows}", rows.where(_during(timestamp, low, high)))
-        for k, (low, high) in enumerate(zip(edges, edges[1:]))
-    ]
-
-
-def weekly_loads(rows: DataFrame, timestamp: str) -> list[Load]:
+    condition: Column
+
+
+def numbered_loads(log: DataFrame, number: str, count: int, folder: str) -> list[Load]:
+    """All rows of a log whose new rows get higher values of ``number``, as ranges of it.
+
+    The rows that are new since the last call are divided into ``count`` further loads. The ranges
+    are recorded in the folder, so earlier loads keep their names and are not applied again.
+    """
+    record = Document(log.sparkSession, f"{folder}/loads")
+    plan = record.read() or {"ranges": [], "n_rows": 0}
+    ranges, key = plan["ranges"], F.col(number)
+    new = F.when(key > ranges[-1][1], key) if ranges else key
+    first, last, n_new, n_rows = log.agg(F.min(new), F.max(new), F.count(new), F.count("*")).first()
+    if n_rows - n_new > plan["n_rows"]:
+        raise ValueError(f"rows were added below {number} {ranges[-1][1]}; use a new output folder")
+    if n_new:
+        edges = sorted({first + (last - first + 1) * k // count for k in range(count + 1)})
+        ranges = ranges + [(low, end - 1) for low, end in itertools.pairwise(edges)]
+        record.write({"ranges": ranges, "n_rows": plan["n_rows"] + n_new})
+    loads = [Load(f"{number}:{low}..{high}", key.between(low, high)) for low, high in ranges]
+    return loads or [_empty_load()]
+
+
+def weekly_loads(log: DataFrame, timestamp: str) -> list[Load]:
     """All rows, by UTC week from Monday. A week that has grown since gets a new name."""
-    weeks = rows.groupBy(utc_week(timestamp).alias("monday")).count()
+    weeks = log.groupBy(utc_week(timestamp).alias("monday")).count()
     calendar = sorted(weeks.select("monday", "count", F.unix_date("monday")).collect())
-    if not calendar:
-        return [Load("no-rows", rows)]
-    return [
-        Load(f"week-{monday}:{n_rows}", rows.where(_during(timestamp, day * DAY, (day + 7) * DAY)))
+    loads = [
+        Load(f"week-{monday}:{n_rows}", _during(timestamp, day * DAY, (day + 7) * DAY))
         for monday, n_rows, day in calendar
     ]
+    return loads or [_empty_load()]
 
 
-def newest_last(rows: DataFrame, key: str, timestamp: str) -> list[Load]:
-    """All rows in two loads: the value of the key that was written to last, after all others."""
-    newest, n_rows = rows.agg(F.max_by(key, F.struct(timestamp, key)), F.count("*")).first()
-    is_newest = F.col(key).eqNullSafe(newest)
-    return [
-        Load(f"before-{newest!r}:{n_rows}", rows.where(~is_newest)),
-        Load(f"{newest!r}:{n_rows}", rows.where(is_newest)),
-    ]
-
-
-def range_loads(rows: DataFrame, key: str, starts: list[str]) -> list[Load]:
-    """All rows, divided before each of the given values of a key that is never null."""
-    loads = []
-    for low, high in zip([None, *starts], [*starts, None]):
-        chosen = rows if low is None else rows.where(F.col(key) >= low)
-        chosen = chosen if high is None else chosen.where(F.col(key) < high)
-        loads.append(Load(f"{key}:{low!r}-{high!r}", chosen))
-    return loads
-
-
-def backfill(
-    table: Table, loads: list[Load], apply: Callable[[Table, Load], object], at_once: int = 1
-) -> Table:
-    """Apply the loads that the table does not contain yet. Only appends may run ``at_once``."""
-    done = set(table.loads())
-    if not done <= {load.name for load in loads}:
-        raise ValueError(f"{table.path} was filled from other input, which these loads may overlap")
-    todo = [functools.partial(apply, table, load) for load in loads if load.name not in done]
-    for wave in itertools.batched(todo, at_once):
-        run_together(table.spark, wave, at_once)
-    return table
+def _empty_load() -> Load:
+    """Makes the tables exist although there is nothing to put into them."""
+    return Load("no-rows", F.lit(False))
 
 
 def _during(timestamp: str, low: int, high: int) -> Column:

@@ -1,9 +1,10 @@
-"""Stored tables whose writes happen completely or not at all.
+"""Parquet tables whose writes happen completely or not at all.
 
 Spark's own overwrite deletes before it writes, and its append doubles rows when a job is run
-again. Here Spark writes every change to a new folder, and a small commit document then names the
-folders that make up the table and the loads that it contains. A stopped job leaves the former
-table as it was, a table can be rewritten from itself, and a load applied twice changes nothing.
+again. Here Spark writes every change to a new folder under ``data``, and a small commit document
+then names the folders or files that make up the table, and the loads that it contains. A stopped
+job leaves the former table as it was, a table can be rewritten from itself, and a load applied
+twice changes nothing.
 
 A table has one writing application at a time. Nothing is ever deleted; ``unused_folders`` tells a
 retention policy what it may remove.
@@ -13,7 +14,7 @@ import hashlib
 import re
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,14 @@ from pyspark.sql.types import StructType
 from microtome.sources.documents import Document, Folder
 from microtome.sources.files import list_files
 
+# A load is known by a name or, if it is a micro-batch of a stream, by its rising number.
+LoadId = str | int
+
 _PART = "part"
 _PLAIN_NAME = "[a-z0-9_]{1,64}"
-_ROW_GROUP_BYTES = 128 << 20
+_FILE_IN_TABLE = f"[0-9a-f]{{32}}/(?:{_PART}=([^/]+)/)?[^/]+$"
+_ROW_GROUP_BYTES = 64 << 20
+_NO_COMMIT = {"schema": None, "entries": [], "loads": [], "last_batch": -1}
 
 
 def part_name(value: Column) -> Column:
@@ -37,15 +43,9 @@ def part_name(value: Column) -> Column:
     return F.when(text.rlike(rf"\A{_PLAIN_NAME}\z"), text).otherwise(digest)
 
 
-def _part_folder(value: object) -> str:
-    text = str(value)
-    if not re.fullmatch(_PLAIN_NAME, text):
-        text = "md5-" + hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()
-    return f"{_PART}={text}"
-
-
-def _part_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def source_file() -> Column:
+    """For rows read from a table: the ``file`` that holds them, as ``Table.files`` names it."""
+    return F.regexp_extract("_metadata.file_path", _FILE_IN_TABLE, 0)
 
 
 class Table:
@@ -54,7 +54,8 @@ class Table:
     ``partition_by`` gives each value of one column its own folders. ``cluster_by`` instead keeps
     rows with one value of its first column together and sorted, so that file statistics find
     them; it suits keys with too few rows for a file each. ``row_bytes`` is the size of a row that
-    holds pixels, and keeps row groups small enough for readers however well they compress.
+    holds pixels or features, and keeps row groups small enough for readers however well they
+    compress.
     """
 
     def __init__(
@@ -81,78 +82,95 @@ class Table:
     def exists(self) -> bool:
         return self._state()["schema"] is not None
 
-    def loads(self) -> list[str]:
-        """The names of the loads that the table contains, oldest first."""
-        return self._state()["loads"]
+    def contains(self, load: LoadId | None) -> bool:
+        """Whether the load has been applied."""
+        state = self._state()
+        return load <= state["last_batch"] if isinstance(load, int) else load in state["loads"]
 
     def read(self, partition: object = None) -> DataFrame:
         """The current rows, or only those of one partition value. Later writes do not show."""
-        state = self._state()
-        if state["schema"] is None:
+        entries = self._state()["entries"]
+        if partition is None:
+            return self.read_files(entries)
+        if self.partition_by is None:
+            raise ValueError(f"{self.path} was not opened as a partitioned table")
+        wanted = _part_folder(partition)
+        return self.read_files([entry for entry in entries if _part_of(entry) == wanted])
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows in some of the table's ``files``."""
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
-        folders = state["folders"]
-        if partition is not None:
-            if self.partition_by is None:
-                raise ValueError(f"{self.path} was not opened as a partitioned table")
-            folders = [folder for folder in folders if _part_of(folder) == _part_folder(partition)]
-        return self._scan(folders, StructType.fromJson(state["schema"]))
+        return self._scan(files, StructType.fromJson(self._state()["schema"]))
 
     def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold yet."""
-        return rows.join(self.read().select(*keys), list(keys), "anti") if self.exists() else rows
+        if not self.exists():
+            return rows
+        stored = self.read().select(*keys).hint("merge")
+        return rows.join(stored, list(keys), "anti").select(*rows.columns)
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read plain files."""
-        return self._paths(self._state()["folders"])
+    def locations(self) -> list[str]:
+        """The folders and files that hold the current rows, for tools that read plain files."""
+        return self._paths(self._state()["entries"])
 
     def files(self) -> DataFrame:
-        """The current data files with their sizes, and the ``part_name`` that each lies under."""
-        part = F.regexp_extract("file_path", f"/{_PART}=([^/]+)/[^/]+$", 1)
-        return list_files(self.spark, self.folders()).withColumn(_PART, part)
+        """The current data files with their sizes, their ``file`` in the table and its ``part``."""
+        file, part = (F.regexp_extract("file_path", _FILE_IN_TABLE, group) for group in (0, 1))
+        return list_files(self.spark, self.locations()).withColumns({"file": file, _PART: part})
 
     def unused_folders(self) -> list[str]:
         """The folders of writes that were superseded entirely or never committed."""
-        used = {folder.partition("/")[0] for folder in self._state()["folders"]}
-        written = Folder(self.spark, f"{self.path}/data").names()
-        return self._paths([name for name in written if name not in used])
+        used = {entry.partition("/")[0] for entry in self._state()["entries"]}
+        return self._paths([name for name in self._names_in("") if name not in used])
 
-    def overwrite(self, rows: DataFrame, load: str | None = None) -> "Table":
+    def overwrite(self, rows: DataFrame, load: LoadId | None = None) -> "Table":
         """Replace all rows."""
         return self._apply(rows, load, keep=lambda old, new: [])
 
-    def append(self, rows: DataFrame, load: str | None = None) -> "Table":
+    def append(self, rows: DataFrame, load: LoadId | None = None) -> "Table":
         """Add rows."""
         return self._apply(rows, load, keep=lambda old, new: old)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str | None = None
-    ) -> "Table":
-        """Upsert: ``combine`` reduces the stored and the new rows to one row per key."""
-        together = self.read().unionByName(rows) if self.exists() else rows
-        return self.overwrite(combine(together), load)
+    def replace_partitions(self, rows: DataFrame) -> "Table":
+        """Replace the partitions that the rows fall into, and keep all others."""
+
+        def other_partitions(old: list[str], new: list[str]) -> list[str]:
+            replaced = set(map(_part_of, new))
+            return [entry for entry in old if _part_of(entry) not in replaced]
+
+        return self._apply(rows, None, keep=other_partitions)
 
-    def replace_partitions(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    def replace_files(
+        self,
+        files: Collection[str],
+        rows: DataFrame,
+        load: LoadId | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> "Table":
-        """Replace the partitions that the rows fall into and keep all others.
+        """Give up some ``files`` and add the rows, in one commit.
 
         ``check`` sees the rows as they were written, and can refuse them by raising.
         """
+        replaced = set(files)
+        broken_up = {file.rpartition("/")[0] for file in files}
 
-        def untouched(old: list[str], new: list[str]) -> list[str]:
-            replaced = set(map(_part_of, new))
-            return [folder for folder in old if _part_of(folder) not in replaced]
+        def other_files(old: list[str], new: list[str]) -> list[str]:
+            entries = [entry for entry in old if entry not in broken_up]
+            for folder in sorted(broken_up.intersection(old)):
+                entries += [f"{folder}/{name}" for name in self._names_in(folder)]
+            return [entry for entry in entries if entry not in replaced]
 
-        return self._apply(rows, None, keep=untouched, check=check)
+        return self._apply(rows, load, keep=other_files, check=check)
 
     def _apply(
         self,
         rows: DataFrame,
-        load: str | None,
+        load: LoadId | None,
         keep: Callable[[list[str], list[str]], list[str]],
         check: Callable[[DataFrame], None] | None = None,
     ) -> "Table":
-        if load in self.loads():
+        if self.contains(load):
             return self
         schema = rows.schema.toNullable()
         written = self._write(rows)
@@ -160,13 +178,15 @@ class Table:
             check(self._scan(written, schema))
         with self._lock:
             state = self._state()
-            kept = keep(state["folders"], written)
+            kept = keep(state["entries"], written)
             if kept and _columns(StructType.fromJson(state["schema"])) != _columns(schema):
                 raise ValueError(f"{schema.simpleString()} does not fit the table at {self.path}")
-            loads = state["loads"] if load is None else [*state["loads"], load]
-            self._commits.write(
-                {"schema": schema.jsonValue(), "folders": kept + written, "loads": loads}
-            )
+            commit = state | {"schema": schema.jsonValue(), "entries": kept + written}
+            if isinstance(load, int):
+                commit["last_batch"] = load
+            elif load is not None:
+                commit["loads"] = [*state["loads"], load]
+            self._commits.write(commit)
         return self
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -181,10 +201,7 @@ class Table:
             rows = rows.hint("rebalance", F.col(self.cluster_by[0]))
             rows = rows.sortWithinPartitions(*parts, *self.cluster_by)
         rows.write.options(**self._options()).partitionBy(*parts).save(target, self.file_format)
-        if not self.partition_by:
-            return [name]
-        entries = Folder(self.spark, target).names()
-        return [f"{name}/{entry}" for entry in entries if entry.startswith(f"{_PART}=")]
+        return [f"{name}/{part}" for part in self._names_in(name)] if parts else [name]
 
     def _options(self) -> dict[str, object]:
         options = {"maxRecordsPerFile": self.rows_per_file}
@@ -195,17 +212,33 @@ class Table:
             "parquet.compression.codec.zstd.level": 1,
             "parquet.block.row.count.limit": max(1, _ROW_GROUP_BYTES // self.row_bytes),
             "parquet.page.size.row.check.min": 1,
+            "parquet.enable.dictionary": False,
         }
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.load(self._paths(folders), self.file_format, schema)
+    def _scan(self, entries: Collection[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load(self._paths(entries), self.file_format, schema)
 
-    def _paths(self, folders: list[str]) -> list[str]:
-        return [f"{self.path}/data/{folder}" for folder in folders]
+    def _paths(self, entries: Collection[str]) -> list[str]:
+        return [f"{self.path}/data/{entry}" for entry in entries]
+
+    def _names_in(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/data/{folder}").names()
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def _state(self) -> dict:
         with self._lock:
-            return self._commits.read() or {"schema": None, "folders": [], "loads": []}
+            return self._commits.read() or _NO_COMMIT
+
+
+def _part_folder(value: object) -> str:
+    text = str(value)
+    if not re.fullmatch(_PLAIN_NAME, text):
+        text = "md5-" + hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()
+    return f"{_PART}={text}"
+
+
+def _part_of(entry: str) -> str | None:
+    return next((name for name in entry.split("/") if name.startswith(f"{_PART}=")), None)
 
 
 def _columns(schema: StructType) -> set[str]:

@@ -8,7 +8,7 @@ from microtome.functions.geometry import each_index
 from microtome.operators.annotations import CENTER, labelled_points, rejected_lines
 from microtome.operators.manifest import on_listed_slides, slide_files
 from microtome.operators.networks import Network, feature_step
-from microtome.operators.patches import map_patches
+from microtome.operators.slide_sets import Slides
 from microtome.sources.table import Table
 from microtome.streaming.sinks import append_stream, as_changes
 
@@ -55,17 +55,12 @@ def release_points(
 
 
 def extract_features(
-    lines: DataFrame,
-    listing: DataFrame,
-    tiles: DataFrame,
-    network: Network,
-    features: Table,
-    every: str | None = None,
+    lines: DataFrame, slides: Slides, network: Network, features: Table, every: str | None = None
 ) -> StreamingQuery:
     """Append the features of every training point on a listed slide."""
 
     def featurize(points: DataFrame, batch_id: int) -> DataFrame:
-        return map_patches(on_listed_slides(points, listing), tiles, feature_step(network))
+        return slides.map_patches(on_listed_slides(points, slides.listing), feature_step(network))
 
     points = labelled_points(lines).select("line_id", *CENTER, "label")
     return append_stream(points, features, featurize, every)

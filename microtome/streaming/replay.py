@@ -20,8 +20,9 @@ def replay(
     if len(rows.inputFiles()) < batches:
         file_rows = max(1, -(-rows.count() // batches))
         inbox = Table(spark, f"{folder}/inbox/{name}", rows_per_file=file_rows)
-        rows, (source,) = inbox.overwrite(rows, "history").read(), inbox.folders()
+        rows, (source,) = inbox.overwrite(rows, "history").read(), inbox.locations()
     n_files = len(rows.inputFiles())
     per_batch = min(-(-n_files // batches), (n_files - 1) // max(batches - 1, 1))
     limit = min(max(per_batch, 1), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", limit).parquet(source)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", limit)
+    return reader.parquet(source)

@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from microtome.functions.times import HOUR, period_start
 from microtome.functions.vectors import sigmoid
 from microtome.operators.grids import CELL, grid_cells, valid_segments, with_status
-from microtome.operators.joins import attach, shuffled
-from microtome.operators.patches import map_patches
+from microtome.operators.grouping import latest
+from microtome.operators.joins import shuffled
 from microtome.operators.scores import indexed, inside_grids, is_positive, is_usable, usable_scores
+from microtome.operators.slide_sets import Slides
 from microtome.operators.steps import Step
 from microtome.sources.table import Table
 from microtome.streaming.sinks import (
+    append_batch,
     append_stream,
     as_changes,
-    batch_load,
-    current_rows,
     first_arrivals,
     for_each_batch,
 )
@@ -25,8 +25,7 @@ from microtome.workspace import checkpoint, checkpoint_measuring, run_together
 
 def answer_requests(
     segments: DataFrame,
-    listing: DataFrame,
-    tiles: DataFrame,
+    slides: Slides,
     scorer: Step,
     predictions: Table,
     findings: Table,
@@ -35,9 +34,9 @@ def answer_requests(
     """Score every cell of each acceptable request, and give every request a one-row finding."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load = batch_load(batch_id)
-        requests = with_status(batch, listing).withColumn("accepted", F.col("status") == "ready")
-        scored = map_patches(grid_cells(requests.where("accepted")), tiles, scorer)
+        accepted = F.col("status") == "ready"
+        requests = with_status(batch, slides.listing)
+        scored = slides.map_patches(grid_cells(requests.where(accepted)), scorer)
         cells = checkpoint(scored.withColumn("p", sigmoid("margin")).drop("margin"))
         found = cells.groupBy("segment_id").agg(
             F.count("*").alias("n_cells"),
@@ -45,10 +44,15 @@ def answer_requests(
             F.avg("p").alias("p_mean"),
             F.max("p").alias("p_max"),
         )
-        asked = requests.select("segment_id", "accepted")
+        asked = requests.select("segment_id", accepted.alias("accepted"))
         answers = asked.join(shuffled(found), "segment_id", "left").fillna({"n_cells": 0})
-        writes = [lambda: predictions.append(cells, load), lambda: findings.append(answers, load)]
-        run_together(batch.sparkSession, writes)
+        run_together(
+            batch.sparkSession,
+            [
+                lambda: append_batch(predictions, cells, batch_id),
+                lambda: append_batch(findings, answers, batch_id),
+            ],
+        )
 
     return for_each_batch(segments, handle, findings.path, every)
 
@@ -56,24 +60,32 @@ def answer_requests(
 def track_progress(
     log: DataFrame, segments: DataFrame, cells: Table, progress: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Log the heatmap cells that each batch changes, and the progress of their segments."""
-    state = usable_scores(log).groupBy(*CELL)
-    updated = state.agg(
-        F.max(F.struct("scored_at", "score_id", "p"))["p"].alias("p"),
-        F.min("scored_at").alias("first_at"),
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed, ids = checkpoint_measuring(batch, low=F.min("segment_id"), high=F.max("segment_id"))
-        placed = inside_grids(changed, valid_segments(segments))
-        cells.append(as_changes(placed, batch_id), batch_load(batch_id))
+    """Append each batch's scores, one per cell, and log the new progress of their segments.
+
+    A retry can lower a segment's greatest score, so its progress has to be derived from all its
+    cells. They are read back from the table, which keeps finished heatmaps out of the executors.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> DataFrame:
+        append_batch(cells, _per_cell(batch), batch_id)
+        named = shuffled(batch.select("segment_id").distinct())
+        touched, ids = checkpoint_measuring(
+            valid_segments(segments).join(named, "segment_id", "semi"),
+            low=F.min("segment_id"),
+            high=F.max("segment_id"),
+        )
         # The range lets the scan skip the files of segments that were finished long ago.
         nearby = cells.read().where(F.col("segment_id").between(ids["low"], ids["high"]))
-        touched = attach(nearby, changed.select("segment_id").distinct(), ["segment_id"], "semi")
-        summary = _progress(current_rows(touched, CELL))
-        progress.append(as_changes(summary, batch_id), batch_load(batch_id))
+        return as_changes(_progress(_per_cell(inside_grids(nearby, touched))), batch_id)
+
+    scores = usable_scores(log).selectExpr(
+        *CELL, "scored_at", "score_id", "p", "scored_at AS first_at"
+    )
+    return append_stream(scores, progress, update, every)
+
 
-    return for_each_batch(updated, handle, progress.path, every, mode="update")
+def _per_cell(scores: DataFrame) -> DataFrame:
+    return latest(scores, CELL, ["scored_at", "score_id"], first_at=F.min("first_at"))
 
 
 def _progress(cells: DataFrame) -> DataFrame:
@@ -86,7 +98,7 @@ def _progress(cells: DataFrame) -> DataFrame:
 
 
 def count_scores(log: DataFrame, tallies: Table, every: str | None = None) -> StreamingQuery:
-    """Append the tallies of each batch's new scores by slide and hour; see ``hourly_throughput``."""
+    """Append each batch's new scores as tallies by slide and hour; see ``hourly_throughput``."""
 
     def tally(new: DataFrame, batch_id: int) -> DataFrame:
         return new.groupBy("pid", "hour_start").agg(

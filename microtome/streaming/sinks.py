@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from microtome.operators.compaction import compact
 from microtome.operators.grouping import latest
 from microtome.sources.table import Table
 
-
-def batch_load(batch_id: int) -> str:
-    """The name under which a table remembers a micro-batch."""
-    return f"batch-{batch_id}"
+_BATCHES_PER_COMPACTION = 100
 
 
 def for_each_batch(
@@ -28,6 +26,13 @@ def for_each_batch(
     return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch's rows, and now and then merge the small files that this leaves."""
+    table.append(rows, batch_id)
+    if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+        compact(table)
+
+
 def append_stream(
     stream: DataFrame,
     table: Table,
@@ -38,11 +43,11 @@ def append_stream(
     """Append each micro-batch, or what ``work`` makes of it, to the table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_load(batch_id) in table.loads():
+        if table.contains(batch_id):
             # Spark repeats the batch after a stop, and it must run for its state to be saved.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(work(batch, batch_id), batch_load(batch_id))
+            append_batch(table, work(batch, batch_id), batch_id)
 
     return for_each_batch(stream, handle, table.path, every, mode)
 

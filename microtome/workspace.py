@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from microtome.sources.table import Table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -50,12 +52,10 @@ def checkpoint_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return saved, saved.agg(*named).first().asDict()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Cut the lineage through a written table, which also gives the planner true sizes."""
+def stage(rows: DataFrame, row_bytes: int | None = None) -> DataFrame:
+    """Cut the lineage through a written table, which can be filtered and tells its true size."""
     spark = rows.sparkSession
-    folder = output_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Table(spark, output_folder(spark, "stage"), row_bytes=row_bytes).overwrite(rows).read()
 
 
 @contextlib.contextmanager
