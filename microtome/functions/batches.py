@@ -11,10 +11,14 @@ import pyarrow as pa
 Record = dict[str, Any]
 
 _MAX_REMEMBERED_KEYS = 1 << 20
+_WORKING_BYTES = 30 << 20
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = 128) -> Iterator[pa.RecordBatch]:
     """A partition in slices, whose working arrays stay in the processor's cache."""
+    # Once glibc has seen a block this large freed, it keeps smaller ones for reuse instead of
+    # returning them to the system. That saves a page fault for every 4 KB of pixels.
+    np.empty(_WORKING_BYTES, np.uint8)
     for batch in batches:
         for start in range(0, len(batch), size):
             yield batch.slice(start, size)

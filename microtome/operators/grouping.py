@@ -48,5 +48,9 @@ def drop_local_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def task_count(spark: SparkSession, work: int = 0, work_per_task: int = 1) -> int:
-    """How many partitions a stage needs whose cost its input bytes do not reveal."""
-    return min(max(spark.sparkContext.defaultParallelism, -(-work // work_per_task)), _MAX_TASKS)
+    """How many partitions a stage needs whose cost its input bytes do not reveal.
+
+    It is a multiple of the cores, so that the last wave of tasks leaves none of them idle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * max(1, -(-work // (work_per_task * cores))), _MAX_TASKS)

@@ -35,28 +35,25 @@ class FilterBank:
         if not 0 < len(layer) <= self.MAX_FILTERS:
             raise ValueError(f"a filter bank has 1 to {self.MAX_FILTERS} filters")
         weights = to_matrix(layer["weights"]).reshape(len(layer), side, side * 3)
-        # Scaling bytes to -1 .. 1 is linear, so it is folded into the weights once.
-        folded = weights / 127.5, layer["bias"].to_numpy() - weights.sum(axis=(1, 2))
-        self._weights = filters.sparkSession.sparkContext.broadcast(folded)
+        # Scaling bytes to -1 .. 1 is linear, so it is applied to the sums instead of the pixels.
+        offsets = layer["bias"].to_numpy() - weights.sum(axis=(1, 2))
+        by_row = weights.swapaxes(0, 1).astype(np.float32, order="C")
+        self._weights = filters.sparkSession.sparkContext.broadcast((by_row, offsets))
         self._stride = stride
 
     def load(self) -> Forward:
-        weights, bias = self._weights.value
-        by_row = weights.transpose(1, 2, 0)[:, None]
+        by_row, offsets = self._weights.value
+        side, stride, filter_rows = len(by_row), self._stride, by_row.swapaxes(1, 2)[:, None]
 
-        def forward(patches: np.ndarray) -> np.ndarray:
+        def convolve(patch: np.ndarray) -> np.ndarray:
             # The filters' fields overlap. Taken row by row they are matrices that BLAS can
             # multiply where they lie, which is several times faster than copying them out.
-            values = np.empty(patches.shape[1:])
-            fields = sliding_window_view(values.reshape(len(values), -1), weights.shape[1:])
-            field_rows = fields[:: self._stride, :: self._stride * 3].transpose(2, 1, 0, 3)
-            sums = []
-            for patch in patches:
-                values[:] = patch
-                sums.append((field_rows @ by_row).sum(axis=0).swapaxes(0, 1))
-            return np.logaddexp(0, np.stack(sums) + bias)
+            values = patch.reshape(len(patch), -1).astype(np.float32)
+            fields = sliding_window_view(values, (side, side * 3))[::stride, :: stride * 3]
+            row_sums = fields.transpose(2, 1, 0, 3) @ filter_rows
+            return row_sums.sum(axis=0, dtype=np.float64).swapaxes(0, 1) / 127.5 + offsets
 
-        return forward
+        return lambda patches: np.logaddexp(0, np.stack([convolve(patch) for patch in patches]))
 
 
 class OnnxNetwork:

@@ -1,13 +1,12 @@
-import contextlib
 import os
 from pathlib import Path
 
 import pytest
 
-from microtome.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from microtome.session import build_session
 from tests.support.brute_force import Lab
 from tests.support.labs import odd_tables, write_lab
+from tests.support.settings import AS_IF_LARGE, configured
 
 
 def pytest_addoption(parser):
@@ -21,8 +20,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -47,33 +47,6 @@ def lab(request):
 
 
 @pytest.fixture
-def configure(spark):
-    """Changes session settings for one test."""
-    with contextlib.ExitStack() as undo:
-
-        def change(settings):
-            for name, value in settings.items():
-                former = spark.conf.get(name, None)
-                if former is None:
-                    undo.callback(spark.conf.unset, name)
-                else:
-                    undo.callback(spark.conf.set, name, former)
-                spark.conf.set(name, value)
-
-        yield change
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Makes small tables take the paths of large ones, in a time zone far from UTC."""
-    configure(
-        {
-            BROADCAST_SETTING: "0",
-            HOT_KEY_SETTING: "3",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    )
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield

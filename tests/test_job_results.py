@@ -1,35 +1,37 @@
 """Every job with an exact result against its SQL statement or its brute-force version."""
 
-import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from microtome.cli import jobs
-from tests.support import brute_force
 from tests.support.compare import assert_same
+from tests.support.expected import EXACT_JOBS, JOBS, expected
+from tests.support.settings import AS_IF_LARGE, configured
 
-JOBS = jobs()
+CASES = {
+    "sample": ("sample", {}),
+    "odd": ("odd", {}),
+    "odd_as_if_large": ("odd", AS_IF_LARGE),
+    "empty": ("empty", {}),
+}
 
 
-def statement(name):
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), name.upper(), None)
-    return None
+@pytest.fixture(scope="module", params=CASES)
+def results(request, spark):
+    """The input, and the result of each selected job. The jobs run side by side to save time."""
+    lab_name, settings = CASES[request.param]
+    lab = request.getfixturevalue(lab_name)
+    tests = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [test["name"] for test in tests if test["results"] == request.param]
 
+    def run(name):
+        return JOBS[name](spark, lab.folder).toArrow()
 
-def expected(name, lab):
-    return lab.sql(statement(name)) if statement(name) else getattr(brute_force, name)(lab)
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return lab, {name: pool.submit(run, name) for name in names}
 
 
-EXACT = [name for name in JOBS if statement(name) or hasattr(brute_force, name)]
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_result(spark, lab, name):
-    assert_same(JOBS[name](spark, lab.folder), expected(name, lab))
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_result_without_broadcasts(spark, odd, as_if_large, name):
-    assert_same(JOBS[name](spark, odd.folder), expected(name, odd))
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_result(results, name):
+    lab, runs = results
+    assert_same(runs[name].result(), expected(name, lab))
