@@ -4,10 +4,13 @@ import functools
 import operator
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
+from microtome.functions.batches import to_images, to_lists
 from microtome.functions.times import utc_week
 from microtome.functions.vectors import all_finite
 from microtome.operators.annotations import CENTER
@@ -58,12 +61,22 @@ def validate(table: Table, quarantine: Table, width: int = ARCHIVE_WIDTH) -> Non
 
 
 def as_vectors(rows: DataFrame) -> DataFrame:
-    """``features`` as the vector type that Spark ML trains on."""
-    return rows.withColumn("features", array_to_vector("features"))
+    """``features`` as the vector type that Spark ML trains on, from arrays or packed floats."""
+
+    @F.arrow_udf("array<float>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        return to_lists(to_images(packed, (len(packed[0].as_buffer()),)).view("<f4"))
+
+    match rows.schema["features"].dataType:
+        case ArrayType():
+            return rows.withColumn("features", array_to_vector("features"))
+        case BinaryType():
+            return rows.withColumn("features", array_to_vector(unpack("features")))
+    return rows
 
 
 def as_arrays(rows: DataFrame) -> DataFrame:
-    """The inverse of ``as_vectors``."""
+    """``features`` from vectors back to arrays of floats."""
     return rows.withColumn("features", vector_to_array("features", "float32"))
 
 
@@ -172,14 +185,18 @@ class FeatureStore:
             return
         arriving = points.where(functools.reduce(operator.or_, [load.condition for load in todo]))
         named = arriving.groupBy(*CENTER).agg(F.min("delivered_at").alias("delivered_at"))
-        new = self.features.absent(named, CENTER).withColumn("cut_week", utc_week("delivered_at"))
+        new = self.features.absent(named, CENTER)
         cut = stage(slides.map_patches(new, feature_step(self.network)), self.features.row_bytes)
         for name, condition in todo:
             self._apply(cut.where(condition), points.where(condition), name)
 
     def _apply(self, cut: DataFrame, points: DataFrame, load: str) -> None:
-        labels = points.select(*CENTER, "label", "delivered_at", "line_id")
-        newest = functools.partial(latest, keys=CENTER, order=["delivered_at", "line_id"])
+        order = ["delivered_at", "line_id"]
+        labels = points.select(*CENTER, "label", *order, utc_week("delivered_at").alias("cut_week"))
+
+        def newest(rows: DataFrame) -> DataFrame:
+            return latest(rows, CENTER, order, cut_week=F.min("cut_week"))
+
         run_together(
             points.sparkSession,
             [

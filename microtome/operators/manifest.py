@@ -1,6 +1,6 @@
 """From the listing of the slide folder to the slides in it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from microtome.functions.names import slide_id
@@ -44,5 +44,4 @@ def size_histogram(files: DataFrame, bin_bytes: int) -> DataFrame:
         F.min(size).alias("min_bytes"),
         F.max(size).alias("max_bytes"),
     )
-    # The window sees one row per bin, not per file.
-    return bins.withColumn("share", F.col("n_files") / F.sum("n_files").over(Window.partitionBy()))
+    return bins.withColumn("share", F.col("n_files") / files.agg(F.count("*")).scalar())

@@ -7,7 +7,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
-from microtome.functions.batches import to_lists, to_matrix
+from microtome.functions.batches import to_blobs, to_lists, to_matrix
 from microtome.functions.geometry import PATCH
 from microtome.functions.pixels import normalize
 from microtome.operators.steps import Columns, Images, Step
@@ -106,3 +106,26 @@ def feature_step(network: Network) -> Step:
         return lambda images: {"features": to_lists(featurize(images))}
 
     return Step("features array<float>", start)
+
+
+def packed_feature_step(network: Network) -> Step:
+    """Adds ``features`` as the bytes of little-endian floats, and their number and extremes.
+
+    Spark moves and stores an array element by element. With a hundred thousand features per patch
+    that takes many times longer than one copy of their bytes.
+    """
+
+    def start() -> Callable[[Images], Columns]:
+        featurize = load_featurizer(network)
+        return lambda images: _packed(featurize(images))
+
+    return Step("n_features int, feature_min float, feature_max float, features binary", start)
+
+
+def _packed(features: np.ndarray) -> Columns:
+    return {
+        "n_features": [features.shape[1]] * len(features),
+        "feature_min": features.min(axis=1),
+        "feature_max": features.max(axis=1),
+        "features": to_blobs(np.ascontiguousarray(features, "<f4").view(np.uint8)),
+    }

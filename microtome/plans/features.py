@@ -14,7 +14,6 @@ from microtome.operators.features import (
     FeatureStore,
     MergedExperiments,
     as_arrays,
-    as_vectors,
     class_balance,
     examples,
     feature_table,
@@ -24,7 +23,7 @@ from microtome.operators.features import (
     with_checksums,
 )
 from microtome.operators.manifest import on_listed_slides
-from microtome.operators.networks import Network, feature_step
+from microtome.operators.networks import Network, packed_feature_step
 from microtome.operators.slide_sets import Slides
 from microtome.plans.inputs import lab_network, lab_slides, listed_points
 from microtome.sources.documents import report
@@ -73,19 +72,14 @@ def pretrained_network_features(
     """Store the features that a large image network gives every training patch.
 
     A network without its top layer gives some hundred thousand numbers per patch. They go to the
-    table ``features`` as vectors, and the result only describes them: their number and extremes.
+    table ``features`` as packed floats, and the result only gives their number and extremes.
     """
     folder = output_folder(spark, "pretrained_network_features", out_dir)
     slides = slides or lab_slides(spark, data_dir)
     points = listed_points(spark, data_dir, slides).select("line_id", *CENTER, "label")
-    described = slides.map_patches(points, feature_step(network)).selectExpr(
-        "*",
-        "array_size(features) AS n_features",
-        "array_min(features) AS feature_min",
-        "array_max(features) AS feature_max",
-    )
     table = feature_table(spark, f"{folder}/features", network)
-    return table.overwrite(as_vectors(described)).read().drop("features")
+    table.overwrite(slides.map_patches(points, packed_feature_step(network)))
+    return table.read().drop("features")
 
 
 def patch_feature_upsert(

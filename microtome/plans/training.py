@@ -1,8 +1,9 @@
 """Jobs that split, tune and train, and that read the log of earlier searches.
 
 The classifier is an elastic-net logistic regression. An *example* is a row of ``patch_vectors``
-with 64 finite features and the label 0 or 1. With ``features_dir`` a job trains instead on a table
-that ``patch_feature_build`` stored.
+with 64 finite features and the label 0 or 1. With ``features_dir`` a job trains instead on the
+table ``features`` of ``patch_feature_build``, ``pretrained_network_features`` or
+``stream_patch_features``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,6 +161,6 @@ def _training_rows(
     """All stored rows, and the examples among them with their features as vectors."""
     if features_dir is not None:
         built = Table(spark, features_dir).read()
-        return built, built
+        return built, as_vectors(built)
     stored = read_input(spark, data_dir, "patch_vectors")
     return stored, as_vectors(examples(stored))

@@ -22,8 +22,11 @@ class Folder:
         """The location in a form that means the same on every machine."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def names(self) -> list[str]:
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 

@@ -1,7 +1,7 @@
 """The same work as Structured Streaming queries.
 
 Rows arrive days late and none may be dropped, so no query has a watermark and state is kept for
-good; on a cluster, use the RocksDB state store. Every function takes streaming DataFrames from any
-source and returns started queries. With ``every`` they run on at that interval; without it they
-work through what has arrived and stop.
+good, in RocksDB if the session comes from ``build_session``. Every function takes streaming
+DataFrames from any source and returns started queries. With ``every`` they run on at that interval;
+without it they work through what has arrived and stop.
 """

@@ -1,28 +1,31 @@
-"""Reads a stored input table as a stream, to backfill a streaming job from its history."""
+"""Reads a stored input table as a stream, so that a streaming job can start from its history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from microtome.sources.documents import Folder
 from microtome.sources.lab import SCHEMAS, input_path, read_input
 from microtome.sources.table import Table
 
 _MAX_FILES_PER_BATCH = 10_000
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
 
 
 def replay(
     spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3
 ) -> DataFrame:
-    """The whole table in at least ``batches`` micro-batches, given enough rows.
+    """The whole table, in at least ``batches`` micro-batches if it has enough files or rows.
 
-    A table with enough files is read where it lies. Any other is first copied into ``folder`` as
-    smaller files, once, so that a restarted query meets the same ones.
+    A folder of files is read where it lies, and a later run finds the files added since. A single
+    file is first copied into ``folder`` as smaller ones, once, so that a restart meets the same.
     """
     rows, source = read_input(spark, data_dir, name), input_path(data_dir, name)
-    if len(rows.inputFiles()) < batches:
+    if not Folder(spark, source).exists():
         file_rows = max(1, -(-rows.count() // batches))
         inbox = Table(spark, f"{folder}/inbox/{name}", rows_per_file=file_rows)
         rows, (source,) = inbox.overwrite(rows, "history").read(), inbox.locations()
     n_files = len(rows.inputFiles())
     per_batch = min(-(-n_files // batches), (n_files - 1) // max(batches - 1, 1))
     limit = min(max(per_batch, 1), _MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", limit)
-    return reader.parquet(source)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxFilesPerTrigger=limit, maxFileAge=_MAX_FILE_AGE).parquet(source)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from microtome.operators import networks
-from microtome.operators.features import as_arrays
+from microtome.operators.features import as_arrays, as_vectors
 from microtome.operators.networks import FilterBank, OnnxNetwork, load_featurizer
 from microtome.plans import features
 from microtome.sources.rows import small_frame
@@ -58,8 +58,8 @@ def test_a_wide_network_stores_all_its_features(spark, odd, tmp_path):
     n_points = len(odd.listed("*", "training"))
     assert [row.n_features for row in described.collect()] == [8 * 8 * 2048] * n_points
 
-    stored = as_arrays(Table(spark, tmp_path / "features").read()).toArrow().to_pandas()
-    for row in stored.itertuples():
+    stored = as_arrays(as_vectors(Table(spark, tmp_path / "features").read()))
+    for row in stored.toArrow().to_pandas().itertuples():
         u = odd.patch(row.pid, row.x_center, row.y_center) / 127.5 - 1
         means = [u[32 * a :, 32 * b :][:75, :75].mean(axis=(0, 1)) for a, b in np.ndindex(8, 8)]
         assert np.allclose(row.features, (means @ mixing.T).clip(min=0).ravel(), atol=1e-3)
