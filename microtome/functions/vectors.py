@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WRITTEN = 64
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities. Spark orders NaN above every number."""
@@ -25,9 +27,17 @@ def double_array(values: Sequence[float]) -> Column:
 
 
 def dot(array: str, weights: Sequence[float]) -> Column:
-    """The dot product with constant weights, summed left to right in double precision."""
-    products = F.zip_with(array, double_array(weights), lambda value, weight: value * weight)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    """The dot product with constant weights, in double precision.
+
+    The leading terms are written out, so that Spark compiles them. Any others go through a
+    higher-order function, whose plan does not grow with their number. That function also keeps the
+    expression out of whole-stage code, where it would make one method too large for the JIT.
+    """
+    terms = [f"get(`{array}`, {k}) * {float(w)!r}D" for k, w in enumerate(weights[:_WRITTEN]) if w]
+    rest = (F.slice(side, _WRITTEN + 1, len(weights)) for side in (array, double_array(weights)))
+    products = F.zip_with(*rest, lambda value, weight: value * weight)
+    others = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return F.expr(" + ".join(["0D", *terms])) + others
 
 
 def distance(array: str, other: Column) -> Column:

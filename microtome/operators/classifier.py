@@ -58,8 +58,10 @@ class Classifier(NamedTuple):
         return cls(**saved)
 
     def save(self, spark: SparkSession, folder: str) -> str:
-        """Publish the model as the folder's newest version, and return the folder."""
+        """Publish the model as the folder's newest version, check it, and return the folder."""
         Document(spark, folder).write(self._asdict())
+        if self.load(spark, folder) != self:
+            raise RuntimeError(f"{folder} does not give back the model that was saved there")
         return folder
 
     def margin(self, features: str = "features") -> Column:

@@ -17,11 +17,11 @@ _SKETCH_ACCURACY = 10_000
 
 def margins_by_model(labelled: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """Every row once per model, with ``model_name`` and ``margin`` in place of its features."""
-    margins = F.array(*[model.margin() for model in models.values()]).cast("array<double>")
+    margins = {f"_margin_{k}": model.margin() for k, model in enumerate(models.values())}
     names = F.array(*map(F.lit, models)).cast("array<string>")
-    scored = labelled.withColumn("_margins", margins).drop("features")
-    each = scored.select("*", F.posexplode("_margins").alias("_model", "margin"))
-    return each.withColumn("model_name", names[F.col("_model")]).drop("_margins", "_model")
+    each = F.posexplode(F.array(*margins).cast("array<double>")).alias("_model", "margin")
+    scored = labelled.withColumns(margins).select(*labelled.drop("features").columns, each)
+    return scored.withColumn("model_name", names[F.col("_model")]).drop("_model")
 
 
 def outcome() -> Column:

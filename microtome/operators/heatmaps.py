@@ -13,15 +13,19 @@ from microtome.functions.geometry import (
     each_index,
     explode_squares,
     floor_div,
+    patch_box,
 )
 from microtome.functions.vectors import sigmoid
+from microtome.operators.classifier import with_verdict
 from microtome.operators.components import SIDES_AND_CORNERS, label_components
 from microtome.operators.grids import CELL, grid_cells, trimmed
 from microtome.operators.joins import attach, shuffled
-from microtome.operators.pyramid import THUMBNAIL_FACTOR
+from microtome.operators.patches import map_patches
+from microtome.operators.pyramid import THUMBNAIL_FACTOR, thumbnails
 from microtome.operators.scores import inside_grids, is_positive
 from microtome.operators.slide_sets import Slides
 from microtome.operators.steps import Step
+from microtome.operators.tiles import tiles_near
 from microtome.workspace import checkpoint
 
 
@@ -90,13 +94,18 @@ def scored_heatmaps(shaped: DataFrame, slides: Slides, scorer: Step) -> DataFram
     )
 
 
-def overlay(cells: DataFrame, thumbnail: DataFrame, factor: int = THUMBNAIL_FACTOR) -> DataFrame:
-    """The thumbnail pixels whose middle lies in a cell's patch, each with that cell's ``p``."""
+def overlay(
+    shaped: DataFrame, tiles: DataFrame, scorer: Step, factor: int = THUMBNAIL_FACTOR
+) -> DataFrame:
+    """The thumbnail pixels whose middle lies in a grid cell's patch, with that cell's ``p``."""
+    cells = grid_cells(shaped)
+    pixels = with_verdict(map_patches(cells, tiles, scorer))
     for axis in "xy":
         center = F.col(f"{axis}_center").cast("long") - factor // 2
         first, last = ceil_div(center - HALF_PATCH, factor), floor_div(center + HALF_PATCH, factor)
-        cells = cells.withColumn(axis, F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-    coloured = cells.join(shuffled(thumbnail), ["pid", "x", "y"], "left").fillna(0, list("rgb"))
+        pixels = pixels.withColumn(axis, F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    thumbnail = thumbnails(tiles_near(cells, patch_box(side=PATCH + 2 * factor), tiles), factor)
+    coloured = pixels.join(shuffled(thumbnail), ["pid", "x", "y"], "left").fillna(0, list("rgb"))
     return coloured.select("segment_id", "x", "y", "r", "g", "b", "p")
 
 

@@ -57,34 +57,45 @@ def run_step(
     kept: StructType,
     step: Step,
 ) -> DataFrame:
-    """Turn each partition into images with ``cut``; return their ``kept`` fields and the step's."""
-    schema = StructType([*kept, *StructType.fromDDL(step.schema)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    """Turn each partition into images with ``cut``; return their ``kept`` fields and the step's.
+
+    Where ``cut`` yields the same image object for consecutive rows, the step sees it only once.
+    """
+    parts = kept.toNullable(), StructType.fromDDL(step.schema)
+    schema = StructType([field for part in parts for field in part])
+    kept_schema, step_schema, whole_schema = map(to_arrow_schema, (*parts, schema))
 
     def cut_and_process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
-        for group in _in_groups(cut(batches)):
+        for owners, positions, images in _in_groups(cut(batches)):
             work = work or step.start()
-            owners, images = zip(*group)
-            columns = {name: [owner[name] for owner in owners] for name in kept.names}
-            yield pa.RecordBatch.from_pydict({**columns, **work(images)}, arrow_schema)
+            results = pa.RecordBatch.from_pydict(work(images), step_schema)
+            if len(images) < len(owners):
+                results = results.take(positions)
+            columns = pa.RecordBatch.from_pylist(owners, kept_schema).columns + results.columns
+            yield pa.RecordBatch.from_arrays(columns, schema=whole_schema)
 
     return rows.mapInArrow(cut_and_process, schema)
 
 
-def _in_groups(cuts: Iterable[Cut]) -> Iterator[list[Cut]]:
-    group, n_bytes = [], 0
+def _in_groups(cuts: Iterable[Cut]) -> Iterator[tuple[list[Record], list[int], Images]]:
+    """A few megabytes at a time: the rows, the position of each row's image, and the images."""
+    owners, positions, images, n_bytes = [], [], [], 0
     for owner, image in cuts:
-        group.append((owner, image))
+        if not images or image is not images[-1]:
+            images.append(image)
+        owners.append(owner)
+        positions.append(len(images) - 1)
         n_bytes += image.size
         if n_bytes >= _GROUP_BYTES:
-            yield group
-            group, n_bytes = [], 0
-    if group:
-        yield group
+            yield owners, positions, images
+            owners, positions, images, n_bytes = [], [], [], 0
+    if owners:
+        yield owners, positions, images
 
 
-def _digest(image: np.ndarray) -> Record:
+def digest(image: np.ndarray) -> Record:
+    """What is needed to verify an image's bytes without reading them again."""
     row_sums = image.reshape(len(image), -1).sum(axis=1, dtype=np.uint32)
     return {
         "n_bytes": image.size,
@@ -99,7 +110,7 @@ def _floats(images: Images) -> Columns:
 
 # The bytes, row by row, left to right, then R, G, B.
 RGB = per_image("rgb binary", lambda image: {"rgb": image.tobytes()})
-# What is needed to verify those bytes without reading them again.
-DIGEST = per_image("n_bytes int, rgb_sha256 string, byte_sum bigint", _digest)
+# Their length, SHA-256 and sum.
+DIGEST = per_image("n_bytes int, rgb_sha256 string, byte_sum bigint", digest)
 # The same order as RGB, scaled to the floats from -1 to 1 that a network takes.
 NORMALIZED = Step("values array<float>", lambda: _floats)

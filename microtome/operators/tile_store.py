@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtome.functions.geometry import TILE_BYTES
+from microtome.operators.joins import attach
 from microtome.operators.scans import current_scans, decode_tiles, judge_files
 from microtome.sources.table import Table
 from microtome.sources.uploads import land_uploads
@@ -25,8 +26,9 @@ class TileStore:
         Only an upload that is readable and newer than its slide's stored scan is decoded. The
         ledger is written last, so after a stop the same uploads are simply taken in again.
         """
-        landed = land_uploads(self.ledger.absent(uploads, ["upload_id"]), self.files)
-        judged = checkpoint(judge_files(landed))
+        if self.ledger.exists():
+            uploads = attach(uploads, self.ledger.read().select("upload_id"), ["upload_id"], "anti")
+        judged = checkpoint(judge_files(land_uploads(uploads, self.files)))
         contenders = judged.withColumn("is_new", F.lit(True))
         if self.ledger.exists():
             contenders = contenders.unionByName(self.ledger.read(), allowMissingColumns=True)

@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microtome.functions.batches import to_images, to_lists
-from microtome.functions.geometry import PATCH, TILE, TILE_BYTES, explode_squares, patch_box
+from microtome.functions.geometry import (
+    PATCH,
+    TILE,
+    TILE_BYTES,
+    Box,
+    explode_squares,
+    floor_div,
+    patch_box,
+)
 from microtome.operators.components import SIDES, label_components
 from microtome.operators.grouping import drop_local_copies
-from microtome.operators.joins import shuffled
+from microtome.operators.joins import KeyFilter, shuffled
 from microtome.operators.running import running_totals
 
 TILE_KEY = ("pid", "tx", "ty")
@@ -45,6 +53,14 @@ def distinct_tiles(tiles: DataFrame) -> DataFrame:
     return areas.repartition(*area).dropDuplicates([*area, "ty", "tx"]).drop("ax", "ay")
 
 
+def tiles_near(rows: DataFrame, box: Box, tiles: DataFrame, square: int = 8) -> DataFrame:
+    """All tiles under the rows' boxes and some around them, picked out without moving a pixel."""
+    squares = explode_squares(rows, box, square * TILE, ("_sx", "_sy"))
+    key = ["pid", floor_div("tx", square), floor_div("ty", square)]
+    marked = KeyFilter(squares, ["pid", "_sx", "_sy"]).mark(tiles, key, "_near")
+    return marked.where("_near").drop("_near")
+
+
 def channel_sums(tiles: DataFrame, group: Sequence[str]) -> DataFrame:
     """The number of sound tiles in each group, and the sums of their red, green and blue."""
 

@@ -43,11 +43,12 @@ def split_side(train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> Colu
 
 
 class TrainingSet(NamedTuple):
-    """Examples that are ready to be read many times, and how many there are."""
+    """Examples that are ready to be read many times, and how many fits should run at once."""
 
     rows: DataFrame
     n_examples: int
     n_tumor: int
+    at_once: int
 
     @property
     def has_both_classes(self) -> bool:
@@ -58,7 +59,9 @@ class TrainingSet(NamedTuple):
 def training_set(labelled: DataFrame) -> Iterator[TrainingSet]:
     """Cache and count the examples.
 
-    Every iteration of every fit runs one task per partition, so small partitions are merged.
+    Every iteration of every fit runs one task per partition, so small partitions are merged. Spark
+    ML keeps its own copy of the examples for each fit, so fits run side by side only while one
+    alone would leave cores idle.
     """
     with cached(labelled):
         n_examples, n_tumor, n_values = labelled.agg(
@@ -66,7 +69,9 @@ def training_set(labelled: DataFrame) -> Iterator[TrainingSet]:
             F.count_if(F.col("label") == 1),
             F.coalesce(F.sum(F.size(vector_to_array("features"))), F.lit(0)),
         ).first()
-        yield TrainingSet(labelled.coalesce(1 + n_values // _VALUES_PER_TASK), n_examples, n_tumor)
+        n_tasks = 1 + n_values // _VALUES_PER_TASK
+        at_once = 1 + 2 * labelled.sparkSession.sparkContext.defaultParallelism // n_tasks
+        yield TrainingSet(labelled.coalesce(n_tasks), n_examples, n_tumor, at_once)
 
 
 def with_margin(labelled: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -90,12 +95,11 @@ def search(
     n_trials: int = N_TRIALS,
     seed: int = SEARCH_SEED,
     ranked: bool = False,
-    at_once: int = 8,
+    at_once: int = 1,
 ) -> Parameters:
     """Try parameters on a hold-out split and return the best, the earliest among equals.
 
     Every trial is appended to the log when it ends, and a trial in the log is not run again.
-    Spark ML keeps its own copy of the examples for each of the trials that run ``at_once``.
     """
     spark = labelled.sparkSession
     train, test = (labelled.where(split_side() == side) for side in ("train", "test"))
@@ -129,9 +133,7 @@ def slide_folds(labelled: DataFrame, n_folds: int, seed: int = SPLIT_SEED) -> Da
     return dealt.select("pid", ((F.col("turn") - 1) % n_folds).cast("int").alias("fold"))
 
 
-def cross_validate(
-    labelled: DataFrame, parameters: Parameters, n_folds: int = 5, at_once: int = 5
-) -> DataFrame:
+def cross_validate(labelled: DataFrame, parameters: Parameters, n_folds: int = 5) -> DataFrame:
     """Add ``fold``, and the ``margin`` of a model that saw no slide of that fold.
 
     The margin is null where the other folds lack a class.
@@ -144,8 +146,8 @@ def cross_validate(
         return with_margin(held_out, fit(folded.where(F.col("fold") != fold), parameters))
 
     folds = checkpoint(slide_folds(labelled, n_folds))
-    with training_set(attach(labelled, folds, ["pid"])) as (folded, _, _):
-        present = folded.select("fold", "label").distinct().collect()
-        fits = [functools.partial(score_fold, folded, fold, present) for fold in range(n_folds)]
-        scored = run_together(labelled.sparkSession, fits, at_once)
+    with training_set(attach(labelled, folds, ["pid"])) as given:
+        present = given.rows.select("fold", "label").distinct().collect()
+        fits = [functools.partial(score_fold, given.rows, fold, present) for fold in range(n_folds)]
+        scored = run_together(labelled.sparkSession, fits, given.at_once)
         return checkpoint(functools.reduce(DataFrame.unionByName, scored))

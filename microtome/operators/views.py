@@ -18,7 +18,7 @@ from microtome.functions.geometry import TILE, Box, explode_squares, floor_div,
 from microtome.functions.pixels import Tiles, stitch
 from microtome.operators.grouping import PIXELS_PER_TASK, task_count
 from microtome.operators.joins import shuffled
-from microtome.operators.steps import RGB, Cut, Step, per_image, run_step, together
+from microtome.operators.steps import DIGEST, RGB, Cut, digest, per_image, run_step, together
 from microtome.operators.windows import BLOCK, bundle, unbundle
 
 _PANEL_TILES = 4
@@ -94,20 +94,22 @@ def summarize(views: DataFrame, key: Sequence[str], panels: DataFrame) -> DataFr
     return views.join(shuffled(totals), list(key), "left").fillna(0, STATISTICS)
 
 
-def map_views(views: DataFrame, key: Sequence[str], panels: DataFrame, step: Step) -> DataFrame:
-    """Put each view together from its panels and run the step on it; a view must fit in memory."""
+def assemble(views: DataFrame, key: Sequence[str], panels: DataFrame) -> DataFrame:
+    """Put each view together from its panels, black parts included; a view must fit in memory.
+
+    It comes out as consecutive bands of whole pixel rows. A band has its first ``row`` and its
+    bytes in ``rgb``, and the ``key``, size and digest of the whole view.
+    """
     frames = views.select(*key, "width", "height")
     pieces = panels.select(*key, "column", "row", "width", "height", "rgb")
 
-    def paste(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
+    def cut_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
         for _, rows in runs(batches, key):
             frame = next(rows)
-            image = np.zeros((frame["height"], frame["width"], 3), np.uint8)
-            for piece in rows:
-                row, column = piece["row"], piece["column"]
-                place = image[row : row + piece["height"], column : column + piece["width"]]
-                place[:] = np.frombuffer(piece["rgb"], np.uint8).reshape(place.shape)
-            yield frame, image
+            image = _paste(frame, rows)
+            whole, band_rows = frame | digest(image), max(1, PANEL_BYTES // image[0].size)
+            for row in range(0, len(image), band_rows):
+                yield whole | {"row": row}, image[row : row + band_rows]
 
     (n_pixels,) = frames.selectExpr("coalesce(sum(bigint(width) * height), 0)").first()
     frame_first = (
@@ -115,7 +117,16 @@ def map_views(views: DataFrame, key: Sequence[str], panels: DataFrame, step: Ste
         .repartition(task_count(views.sparkSession, n_pixels, PIXELS_PER_TASK), *key)
         .sortWithinPartitions(*key, F.col("rgb").isNotNull())
     )
-    return run_step(frame_first, paste, views.select(*key).schema, step)
+    kept = StructType([*frames.schema, *StructType.fromDDL(f"{DIGEST.schema}, row int")])
+    return run_step(frame_first, cut_bands, kept, RGB)
+
+
+def _paste(frame: Record, panels: Iterator[Record]) -> np.ndarray:
+    image = np.zeros((frame["height"], frame["width"], 3), np.uint8)
+    for panel in panels:
+        place = image[panel["row"] :, panel["column"] :][: panel["height"], : panel["width"]]
+        place[:] = np.frombuffer(panel["rgb"], np.uint8).reshape(place.shape)
+    return image
 
 
 def _measure(image: np.ndarray) -> Record:

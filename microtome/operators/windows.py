@@ -11,6 +11,7 @@ tiles for each patch. Instead:
    neither a large slide nor a popular spot holds up the job.
 """
 
+import functools
 import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -83,8 +84,9 @@ def map_windows(
 
 def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
     for tiles, windows in unbundle(batches):
+        cut = functools.lru_cache(1)(functools.partial(stitch, tiles.get))
         for window in windows:
-            yield window, stitch(tiles.get, *(window[side] for side in Box._fields))
+            yield window, cut(*(window[side] for side in Box._fields))
 
 
 def bundle(
@@ -119,7 +121,8 @@ def bundle(
     else:
         n_tasks = task_count(windows.sparkSession, demand.n_pixels, PIXELS_PER_TASK)
         traffic = traffic.repartition(n_tasks, *_LANE)
-    return traffic.sortWithinPartitions(*_LANE, F.col("window").isNotNull())
+    # Tiles have no window and so come first; equal windows follow each other.
+    return traffic.sortWithinPartitions(*_LANE, "window.top", "window.left")
 
 
 def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tiles, Iterator[Record]]]:

@@ -89,5 +89,5 @@ def _train(labelled: DataFrame, folder: str) -> str | None:
         report(spark, folder, "patches", n_patches=patches.n_examples, n_tumor=patches.n_tumor)
         if not patches.has_both_classes:
             return None
-        best = search(patches.rows, Table(spark, f"{folder}/trials"))
+        best = search(patches.rows, Table(spark, f"{folder}/trials"), at_once=patches.at_once)
         return Classifier.from_model(fit(patches.rows, best)).save(spark, location)

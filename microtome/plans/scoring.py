@@ -16,7 +16,6 @@ from microtome.operators.heatmaps import overlay, scored_heatmaps
 from microtome.operators.joins import attach
 from microtome.operators.networks import Network
 from microtome.operators.patches import append_in_waves
-from microtome.operators.pyramid import thumbnails
 from microtome.operators.scans import current_scans, image_cells, judge_files, map_file_patches
 from microtome.operators.slide_sets import Slides
 from microtome.operators.windows import map_scanned_cells
@@ -112,10 +111,7 @@ def heatmap_overlay(
     """
     folder, slides = output_folder(spark, "heatmap_overlay"), lab_slides(spark, data_dir)
     scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
-    segments = ready_segments(spark, data_dir, slides)
-    scored = with_verdict(slides.map_patches(grid_cells(segments), scorer))
-    shown = attach(slides.tiles, segments.select("pid"), ["pid"], "semi")
-    return overlay(scored, thumbnails(shown))
+    return overlay(ready_segments(spark, data_dir, slides), slides.tiles, scorer)
 
 
 def whole_slide_scoring(

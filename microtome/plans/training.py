@@ -56,7 +56,6 @@ def classifier_tune_and_train(
     out_dir: str | None = None,
     features_dir: str | None = None,
     n_trials: int = N_TRIALS,
-    trials_at_once: int = N_TRIALS,
     ranked: bool = False,
 ) -> DataFrame:
     """Tune a classifier on a 70/30 split, refit the best trial on all examples and save it.
@@ -69,12 +68,13 @@ def classifier_tune_and_train(
     folder = output_folder(spark, "classifier_tune_and_train", out_dir)
     log = Table(spark, f"{folder}/trials")
     stored, labelled = _training_rows(spark, data_dir, features_dir)
-    with training_set(labelled.select(*CENTER, "label", "features")) as (rows, n, n_tumor):
-        ratio, left_out = n_tumor / n if n else None, stored.count() - n
+    with training_set(labelled.select(*CENTER, "label", "features")) as given:
+        rows, n = given.rows, given.n_examples
+        ratio, left_out = given.n_tumor / n if n else None, stored.count() - n
         report(spark, folder, "examples", n_examples=n, positive_ratio=ratio, n_left_out=left_out)
         if not n:
             return small_frame(spark, [], _FITS)
-        model = fit(rows, search(rows, log, n_trials, ranked=ranked, at_once=trials_at_once))
+        model = fit(rows, search(rows, log, n_trials, ranked=ranked, at_once=given.at_once))
         loss = loss_on(rows, model, ranked)
     location = Classifier.from_model(model).save(spark, f"{folder}/model")
     report(spark, folder, "model", location=location, loss=loss)

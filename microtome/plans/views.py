@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from microtome.functions.geometry import MAX_LEVEL, TILE, TILE_BYTES, each_index
 from microtome.operators.pyramid import PYRAMID_KEY, THUMBNAIL_FACTOR, pyramid, thumbnails
-from microtome.operators.steps import DIGEST
 from microtome.operators.tiles import sound_tiles
-from microtome.operators.views import PANEL_BYTES, map_views, read_panels, summarize, view_box
+from microtome.operators.views import PANEL_BYTES, assemble, read_panels, summarize, view_box
 from microtome.plans.inputs import lab_slides, ready_segments
 from microtome.sources.lab import read_input
 from microtome.sources.table import Table
@@ -89,9 +88,9 @@ def region_read(
 ) -> DataFrame:
     """Serve viewers' requests for rectangles of slides at any zoom level.
 
-    The pixels go to ``panels``. Returns each region's digest and byte sum, or that the request is
-    not ``valid``. ``pyramid_dir`` names a table stored by ``slide_pyramid``, which spares
-    reducing the tiles.
+    Each request's pixels go to ``regions``, in consecutive bands. Returns each region's digest and
+    byte sum, or that the request is not ``valid``. ``pyramid_dir`` names a table stored by
+    ``slide_pyramid``, which spares reducing the tiles.
     """
     possible = F.expr(
         "pid IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL"
@@ -101,22 +100,16 @@ def region_read(
     requests = read_input(spark, data_dir, "view_requests")
     box = view_box("x", "y", F.col("width"), F.col("height"))
     views, key = requests.where(possible).withColumns(box), ["view_id"]
-    panels = _store_panels(
-        views,
-        key,
-        read_input(spark, data_dir, "slide_tiles"),
-        output_folder(spark, "region_read", out_dir),
-        Table(spark, pyramid_dir).read() if pyramid_dir else None,
-    )
-    served = map_views(views, key, panels, DIGEST)
+    levels = Table(spark, pyramid_dir).read() if pyramid_dir else None
+    panels = read_panels(views, key, read_input(spark, data_dir, "slide_tiles"), levels)
+    folder = output_folder(spark, "region_read", out_dir)
+    regions = Table(spark, f"{folder}/regions", row_bytes=PANEL_BYTES)
+    first_bands = regions.overwrite(assemble(views, key, panels)).read().where("row = 0")
+    served = first_bands.selectExpr("view_id", "true AS valid", "rgb_sha256", "byte_sum")
     refused = requests.where(~possible).selectExpr("view_id", "false AS valid")
-    return served.selectExpr("view_id", "true AS valid", "rgb_sha256", "byte_sum").unionByName(
-        refused, allowMissingColumns=True
-    )
+    return served.unionByName(refused, allowMissingColumns=True)
 
 
-def _store_panels(
-    views: DataFrame, key: list[str], tiles: DataFrame, folder: str, levels: DataFrame | None = None
-) -> DataFrame:
+def _store_panels(views: DataFrame, key: list[str], tiles: DataFrame, folder: str) -> DataFrame:
     table = Table(views.sparkSession, f"{folder}/panels", row_bytes=PANEL_BYTES)
-    return table.overwrite(read_panels(views, key, tiles, levels)).read()
+    return table.overwrite(read_panels(views, key, tiles)).read()

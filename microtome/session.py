@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A task that writes to a few partitions need not sort its pixels first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # No stream drops late rows, so their state grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

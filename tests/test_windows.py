@@ -1,5 +1,8 @@
 """Windows cut out of tiles equal slices of the undivided image, on every route that they take."""
 
+import uuid
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -10,10 +13,11 @@ from microtome.functions.pixels import stitch
 from microtome.operators import windows
 from microtome.operators.joins import KeyFilter
 from microtome.operators.pyramid import pyramid, thumbnails
-from microtome.operators.steps import RGB
+from microtome.operators.steps import RGB, per_image
 from microtome.plans import patches, views
 from microtome.sources.lab import read_input
 from microtome.sources.rows import small_frame
+from microtome.sources.table import Table
 from tests.support.brute_force import Lab
 from tests.support.compare import assert_same, rows_of
 from tests.support.expected import expected
@@ -83,8 +87,18 @@ def test_impossible_windows_are_refused(spark, corners, change):
 
 def test_regions_can_be_served_from_a_stored_pyramid(spark, odd, tmp_path):
     views.slide_pyramid(spark, odd.folder, tmp_path)
-    served = views.region_read(spark, odd.folder, pyramid_dir=f"{tmp_path}/pyramid")
+    served = views.region_read(spark, odd.folder, tmp_path, pyramid_dir=f"{tmp_path}/pyramid")
     assert_same(served, expected("region_read", odd))
+    bands = Table(spark, tmp_path / "regions").read().where("width = 4000").orderBy("row")
+    region = odd.region("edge", 0, -1500, -1100, 4000, 4000)
+    assert b"".join(bands.toArrow()["rgb"].to_pylist()) == region.tobytes()
+
+
+def test_repeated_windows_share_their_work(spark, corners):
+    asked = small_frame(spark, list(random_windows(3)) * 4, WINDOW)
+    stamp = per_image("stamp string", lambda image: {"stamp": uuid.uuid4().hex})
+    cut = windows.map_windows(asked, read_input(spark, corners.folder, "slide_tiles"), stamp)
+    assert sorted(Counter(cut.collect()).values()) == [4, 4, 4]
 
 
 @pytest.mark.parametrize("factor", [31, 64, 200])
