@@ -1,5 +1,7 @@
 """Scoring grids: the patch centres that cover a requested segment of a slide."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,14 +62,19 @@ def trimmed(shaped: DataFrame) -> DataFrame:
     )
 
 
-def grid_cells(shaped: DataFrame, pitch: int = PATCH, from_corner: bool = False) -> DataFrame:
-    """One row per cell, with i along x and j along y.
+def grid_cells(
+    shaped: DataFrame,
+    pitch: int = PATCH,
+    from_corner: bool = False,
+    carried: Sequence[str] = ("pid",),
+) -> DataFrame:
+    """One row per cell, with i along x and j along y, and its segment's ``carried`` columns.
 
     The first centre is (x_min, y_min); with ``from_corner`` the first patch starts there instead.
     Grids are first dealt out in blocks, so that a huge one is not generated by a single task.
     """
     n_x, n_y = F.col("n_x"), F.col("n_y")
-    grids = shaped.where("n_cells > 0").select("segment_id", "pid", "x_min", "y_min", n_x, n_y)
+    grids = shaped.where("n_cells > 0").select("segment_id", *carried, "x_min", "y_min", n_x, n_y)
     blocks = explode_squares(grids, Box(F.lit(0), F.lit(0), n_x, n_y), _BLOCK_CELLS, ("bi", "bj"))
     cells = blocks.repartition(task_count(shaped.sparkSession), "segment_id", "bi", "bj")
     for index, count in (("i", n_x), ("j", n_y)):
@@ -77,7 +84,7 @@ def grid_cells(shaped: DataFrame, pitch: int = PATCH, from_corner: bool = False)
     shift = pitch // 2 if from_corner else 0
     return cells.selectExpr(
         *CELL,
-        "pid",
+        *carried,
         f"int(x_min + {pitch}L * i + {shift}) AS x_center",
         f"int(y_min + {pitch}L * j + {shift}) AS y_center",
     )

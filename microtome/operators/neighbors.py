@@ -90,7 +90,7 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
 def _centroids(candidates: DataFrame, n: int, width: int, seed: int) -> np.ndarray:
     n_cells = max(2, min(math.isqrt(n), _MAX_CENTROID_BYTES // (8 * width)))
     training = candidates.where(uniform(seed, "vector_id") < n_cells * _TRAINING_PER_CELL / n)
-    kmeans = KMeans(k=n_cells, initMode="random", maxIter=3, seed=seed)
+    kmeans = KMeans(k=n_cells, initMode="random", maxIter=3, solver="block", seed=seed)
     model = kmeans.fit(training.select(array_to_vector("features").alias("features")))
     return np.array(model.clusterCenters())
 

@@ -1,6 +1,7 @@
 """Patterns in feature vectors that need no labels: clusters and principal components."""
 
 import functools
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,26 +12,81 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from microtome.functions.vectors import distance, dot
-from microtome.workspace import cached, run_together
+from microtome.functions.draws import uniform
+from microtome.functions.vectors import distance, dot, double_array
+from microtome.workspace import cached, checkpoint, run_together
+
+_CORESET_ROWS = 15_000
+_CORESET_TASKS = 2
+_REFINING_PASSES = 3
+
+Centres = Sequence[Sequence[float]]
+
+
+class _Moments(NamedTuple):
+    """The number of some vectors, their mean, and the sum of their squared distances from it."""
+
+    n: int
+    mean: list[float]
+    scatter: float
+
+
+def _moments(vectors: DataFrame) -> _Moments | None:
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
+    found = vectors.groupBy(F.lit(True)).agg(summary.alias("summary")).first()
+    if found is None:
+        return None
+    n, mean, variance = found.summary
+    return _Moments(n, mean.toArray().tolist(), float(variance.toArray().sum()) * (n - 1))
 
 
 def assign_clusters(vectors: DataFrame, k: int, starts: int = 3, seed: int = 42) -> DataFrame:
-    """Add ``cluster``, from the best of several k-means runs: one can end in a poor optimum."""
-    points = vectors.withColumn("_point", array_to_vector("features"))
-    with cached(points.select("_point")) as training:
-        if training.isEmpty():
-            return vectors.withColumn("cluster", F.lit(0))
-        runs = [
-            KMeans(featuresCol="_point", predictionCol="cluster", k=k, seed=seed + start)
-            for start in range(starts)
-        ]
-        models = run_together(
-            vectors.sparkSession, [functools.partial(run.fit, training) for run in runs]
-        )
+    """Add ``cluster`` by k-means.
+
+    One run can end in a poor optimum, so several are tried. On a large table they run on a
+    coreset, and only the best is then refined by passes over all vectors.
+    """
+    moments = _moments(vectors)
+    if not moments or not moments.scatter:
+        return vectors.withColumn("cluster", F.lit(0))
+    centres = _best_centres(_coreset(vectors, moments, seed), k, starts, seed)
+    if moments.n > _CORESET_ROWS:
+        for _ in range(_REFINING_PASSES):
+            means = describe_clusters(_with_nearest(vectors, centres)).select("cluster", "mean")
+            centres = [mean for _, mean in sorted(means.collect())]
+    return _with_nearest(vectors, centres)
+
+
+def _coreset(vectors: DataFrame, moments: _Moments, seed: int) -> DataFrame:
+    """Weighted vectors on which any clustering costs about the same as on all of them.
+
+    Distant vectors are favoured, so that a rare pattern is not missed; see Bachem et al.,
+    "Scalable k-Means Clustering via Lightweight Coresets" (2018). A small table stays whole.
+    """
+    share = 1 / moments.n + distance("features", double_array(moments.mean)) ** 2 / moments.scatter
+    chosen = (
+        vectors.withColumn("chance", F.least(share * _CORESET_ROWS, F.lit(1.0)))
+        .where(uniform(seed, "vector_id") < F.col("chance"))
+        .repartition(_CORESET_TASKS, "vector_id")
+        .sortWithinPartitions("vector_id")
+    )
+    point, weight = array_to_vector("features"), 1 / F.col("chance")
+    return checkpoint(chosen.select(point.alias("features"), weight.alias("weight")))
+
+
+def _best_centres(weighted: DataFrame, k: int, starts: int, seed: int) -> Centres:
+    runs = [KMeans(k=k, weightCol="weight", seed=seed + start) for start in range(starts)]
+    fits = [functools.partial(run.fit, weighted) for run in runs]
+    models = run_together(weighted.sparkSession, fits)
     # Costs are compared coarsely, so that the order of a sum cannot choose among equal runs.
-    best = min(models, key=lambda model: np.float32(model.summary.trainingCost))
-    return best.transform(points).drop("_point")
+    return min(models, key=lambda model: np.float32(model.summary.trainingCost)).clusterCenters()
+
+
+def _with_nearest(vectors: DataFrame, centres: Centres) -> DataFrame:
+    # Squared distances, less the vector's own squared length, which is the same for all centres.
+    gaps = F.array(*[float(np.dot(c, c)) - 2 * dot("features", c) for c in centres])
+    nearest = (F.array_position("_gaps", F.array_min("_gaps")) - 1).cast("int")
+    return vectors.withColumn("_gaps", gaps).withColumn("cluster", nearest).drop("_gaps")
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
@@ -45,8 +101,8 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
 def with_distance(clustered: DataFrame, described: DataFrame) -> DataFrame:
     """Add each vector's ``distance`` to its cluster's mean. The broadcast has k rows."""
     means = F.broadcast(described.select("cluster", "mean"))
-    gap = distance("features", F.col("mean"))
-    return clustered.join(means, "cluster").select(*clustered.columns, gap.alias("distance"))
+    gap = distance("features", F.col("mean")).alias("distance")
+    return clustered.join(means, "cluster", "left").select(*clustered.columns, gap)
 
 
 class Projection(NamedTuple):
@@ -68,13 +124,11 @@ class Projection(NamedTuple):
 
 def principal_axes(vectors: DataFrame, width: int, k: int) -> Projection:
     """The ``k`` directions of greatest variance, each with its largest entry positive."""
-    with cached(vectors.select(array_to_vector("features").alias("point"))) as points:
-        moments = Summarizer.metrics("mean", "variance").summary(F.col("point"))
-        found = points.groupBy(F.lit(True)).agg(moments.alias("moments")).first()
-        mean = found.moments.mean.toArray() if found else np.zeros(width)
-        if not found or not found.moments.variance.toArray().any():
-            return Projection(mean.tolist(), np.eye(k, width).tolist(), [0.0] * k)
-        model = PCA(k=k, inputCol="point").fit(points)
+    with cached(vectors.select("features")) as points:
+        moments = _moments(points) or _Moments(0, [0.0] * width, 0.0)
+        if not moments.scatter:
+            return Projection(moments.mean, np.eye(k, width).tolist(), [0.0] * k)
+        model = PCA(k=k, inputCol="x").fit(points.select(array_to_vector("features").alias("x")))
     axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in model.pc.toArray().T]
     shares = model.explainedVariance.toArray()
-    return Projection(mean.tolist(), np.array(axes).tolist(), shares.tolist())
+    return Projection(moments.mean, np.array(axes).tolist(), shares.tolist())

@@ -25,6 +25,7 @@ from microtome.functions.geometry import (
     floor_div,
 )
 from microtome.functions.names import slide_id
+from microtome.operators.grids import grid_cells, with_shape
 from microtome.operators.grouping import PIXELS_PER_TASK, latest, task_count
 from microtome.operators.joins import shuffled
 from microtome.operators.steps import Cut, Step, run_step
@@ -106,21 +107,18 @@ def current_scans(judged: DataFrame) -> DataFrame:
     return latest(judged.where("verdict = 'readable'"), ["pid"], ["uploaded_at", "upload_id"])
 
 
-def _areas(scans: DataFrame, side: int) -> DataFrame:
-    """The square areas (ax, ay) of every image; neighbouring ones share a partition."""
+def decode_tiles(scans: DataFrame) -> DataFrame:
+    """The images as RGBA tiles: opaque inside the image, all zero beyond its edge.
+
+    Every image is divided into square areas, and a task decodes a run of neighbouring ones.
+    """
     scans, n_tasks = _sized(scans.select("pid", "upload_id", "file_path", "width", "height"))
     image = Box(F.lit(0), F.lit(0), F.col("width"), F.col("height"))
     return (
-        explode_squares(scans, image, side, ("ax", "ay"))
+        explode_squares(scans, image, _AREA, ("ax", "ay"))
         .repartitionByRange(n_tasks, "file_path", "ay", "ax")
         .sortWithinPartitions("file_path", "ay", "ax")
-    )
-
-
-def decode_tiles(scans: DataFrame) -> DataFrame:
-    """The images as RGBA tiles: opaque inside the image, all zero beyond its edge."""
-    return _areas(scans, _AREA).mapInArrow(
-        _decode_areas, "pid string, tx int, ty int, upload_id bigint, rgba binary"
+        .mapInArrow(_decode_areas, "pid string, tx int, ty int, upload_id bigint, rgba binary")
     )
 
 
@@ -145,22 +143,13 @@ def _decode_areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def image_cells(scans: DataFrame, side: int = PATCH) -> DataFrame:
+def image_cells(scans: DataFrame) -> DataFrame:
     """The cells (i, j) that cover each image from its top left corner, with their centres."""
-    area = side * max(1, _AREA // side)
-    left, top = F.col("ax") * area, F.col("ay") * area
-    width = F.least(F.lit(area), F.col("width") - left)
-    height = F.least(F.lit(area), F.col("height") - top)
-    cells = explode_squares(_areas(scans, area), Box(left, top, width, height), side, ("i", "j"))
-    i, j = F.col("i").cast("int"), F.col("j").cast("int")
-    return cells.select(
-        "pid",
-        i.alias("i"),
-        j.alias("j"),
-        "upload_id",
-        (i * side + side // 2).alias("x_center"),
-        (j * side + side // 2).alias("y_center"),
-        "file_path",
+    bounds = "0 AS x_min", "width AS x_max", "0 AS y_min", "height AS y_max"
+    images = scans.selectExpr("upload_id AS segment_id", "pid", "file_path", *bounds)
+    cells = grid_cells(with_shape(images), from_corner=True, carried=["pid", "file_path"])
+    return cells.selectExpr(
+        "pid", "i", "j", "segment_id AS upload_id", "x_center", "y_center", "file_path"
     )
 
 

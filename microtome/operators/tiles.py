@@ -1,6 +1,7 @@
 """The tile table as a whole: which tiles are sound, and what they cover."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ TILE_KEY = ("pid", "tx", "ty")
 _MARKS = "stack(5, 0, 0, 16, -1, 0, 1, 1, 0, 2, 0, -1, 4, 0, 1, 8) AS (dx, dy, mark)"
 _OWN_MARK = 16
 _ALL_NEIGHBOURS = 15
+_HARMLESS_COPIES = 16
 
 
 def is_sound() -> Column:
@@ -45,9 +47,26 @@ def sound_positions(tiles: DataFrame) -> DataFrame:
     return tiles.where(is_sound()).select(*TILE_KEY).distinct()
 
 
+class Census(NamedTuple):
+    """How many different tiles a table has, and the most rows that any one of them has."""
+
+    n_tiles: int
+    most_copies: int
+
+    @classmethod
+    def of(cls, tiles: DataFrame) -> "Census":
+        """Reads only the keys, which are a thousandth of the table."""
+        copies = tiles.groupBy(F.xxhash64(*TILE_KEY)).count()
+        return cls(*copies.selectExpr("count(*)", "coalesce(max(count), 0)").first())
+
+    def thinned(self, rows: DataFrame, keys: Sequence[str] = TILE_KEY) -> DataFrame:
+        """Make rows of the table fit for a shuffle. A few copies are cheaper to send than find."""
+        return drop_local_copies(rows, keys) if self.most_copies > _HARMLESS_COPIES else rows
+
+
 def distinct_tiles(tiles: DataFrame) -> DataFrame:
     """Each sound tile once, with the neighbours of a 128 x 128 tile area in one partition."""
-    thinned = drop_local_copies(sound_tiles(tiles), TILE_KEY)
+    thinned = Census.of(tiles).thinned(sound_tiles(tiles))
     areas = thinned.withColumns({"ax": F.shiftright("tx", 7), "ay": F.shiftright("ty", 7)})
     area = ["pid", "ax", "ay"]
     return areas.repartition(*area).dropDuplicates([*area, "ty", "tx"]).drop("ax", "ay")

@@ -30,6 +30,7 @@ TRAIN_SHARE = 0.7
 SPLIT_SEED = 42
 
 _VALUES_PER_TASK = 2 << 20
+_CACHED_VALUES_PER_CORE = 48 << 20
 _LOG_SCHEMA = (
     "trial_no int, max_iter int, log_reg double, log_elastic_net double, reg_param double,"
     " elastic_net_param double, trial_status string, n_fit bigint, loss double, intercept double,"
@@ -60,8 +61,8 @@ def training_set(labelled: DataFrame) -> Iterator[TrainingSet]:
     """Cache and count the examples.
 
     Every iteration of every fit runs one task per partition, so small partitions are merged. Spark
-    ML keeps its own copy of the examples for each fit, so fits run side by side only while one
-    alone would leave cores idle.
+    ML keeps its own copy of the examples for each fit, so only as many fits should run side by
+    side as there is room for copies.
     """
     with cached(labelled):
         n_examples, n_tumor, n_values = labelled.agg(
@@ -69,9 +70,9 @@ def training_set(labelled: DataFrame) -> Iterator[TrainingSet]:
             F.count_if(F.col("label") == 1),
             F.coalesce(F.sum(F.size(vector_to_array("features"))), F.lit(0)),
         ).first()
-        n_tasks = 1 + n_values // _VALUES_PER_TASK
-        at_once = 1 + 2 * labelled.sparkSession.sparkContext.defaultParallelism // n_tasks
-        yield TrainingSet(labelled.coalesce(n_tasks), n_examples, n_tumor, at_once)
+        rows = labelled.coalesce(1 + n_values // _VALUES_PER_TASK)
+        room = labelled.sparkSession.sparkContext.defaultParallelism * _CACHED_VALUES_PER_CORE
+        yield TrainingSet(rows, n_examples, n_tumor, min(1 + room // (n_values + 1), N_TRIALS))
 
 
 def with_margin(labelled: DataFrame, model: LogisticRegressionModel) -> DataFrame:

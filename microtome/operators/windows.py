@@ -33,11 +33,11 @@ from microtome.functions.geometry import (
     tile_box,
 )
 from microtome.functions.pixels import Tiles, add_piece, stitch, tile_image
-from microtome.operators.grouping import PIXELS_PER_TASK, drop_local_copies, task_count
+from microtome.operators.grouping import PIXELS_PER_TASK, task_count
 from microtome.operators.joins import MAX_HOT_KEYS, KeyFilter
 from microtome.operators.pyramid import PYRAMID_KEY, pyramid_pieces
 from microtome.operators.steps import Cut, Step, run_step
-from microtome.operators.tiles import TILE_KEY, sound_tiles
+from microtome.operators.tiles import Census, sound_tiles
 from microtome.workspace import checkpoint_measuring
 
 BLOCK = 2048
@@ -114,6 +114,7 @@ def bundle(
     else:
         stored = _all_levels(tiles, pyramid).where(in_use & F.col("zoom_level").isin(demand.levels))
         needed = _stored_tiles(stored, squares, grain, demand)
+        needed = Census.of(tiles.where(in_use)).thinned(needed, [*_BUNDLE, "tx", "ty"])
 
     traffic = _in_lanes(needed, located)
     if mostly_empty:
@@ -173,11 +174,11 @@ def _all_levels(tiles: DataFrame, pyramid: DataFrame | None) -> DataFrame:
 
 
 def _stored_tiles(tiles: DataFrame, squares: DataFrame, grain: int, demand: _Demand) -> DataFrame:
-    """One copy of a tile for each bundle that needs it."""
+    """Repeat a tile for each bundle that needs it."""
     wanted = KeyFilter(squares, [*_BUNDLE, *_SQUARE])
     square = [floor_div(index, grain // TILE) for index in ("tx", "ty")]
     offered = wanted.mark(_for_nearby_bundles(tiles, demand), [*_BUNDLE, *square], "_wanted")
-    return drop_local_copies(offered.where("_wanted").drop("_wanted"), [*_BUNDLE, "tx", "ty"])
+    return offered.where("_wanted").drop("_wanted")
 
 
 def _computed_tiles(tiles: DataFrame, squares: DataFrame, grain: int, demand: _Demand) -> DataFrame:
@@ -239,8 +240,9 @@ def map_scanned_cells(tiles: DataFrame, side: int, step: Step) -> DataFrame:
                 image = stitch(found.get, i * side, j * side, side, side)
                 yield {"pid": pid, "i": i, "j": j}, image
 
-    n_tasks = task_count(tiles.sparkSession, tiles.count() * TILE**2, PIXELS_PER_TASK // 2)
-    thinned = drop_local_copies(sound_tiles(tiles), TILE_KEY)
+    census = Census.of(tiles)
+    n_tasks = task_count(tiles.sparkSession, census.n_tiles * TILE**2, PIXELS_PER_TASK // 2)
+    thinned = census.thinned(sound_tiles(tiles))
     routed = explode_squares(thinned, tile_box(), side * _CELLS_PER_BLOCK, ("bx", "by"))
     ordered = routed.repartition(n_tasks, *block).sortWithinPartitions(*block)
     return run_step(ordered, cut_cells, StructType.fromDDL("pid string, i int, j int"), step)

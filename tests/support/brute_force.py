@@ -344,7 +344,8 @@ def slide_tiling(lab):
     for pid, (upload_id, image) in lab.scans.items():
         opaque = np.pad(image, ((0, 0), (0, 0), (0, 1)), constant_values=255)
         for tx, ty, tile in _squares(opaque, 64):
-            yield {"pid": pid, "tx": tx, "ty": ty, "upload_id": upload_id, "rgba_sha256": _sha(tile)}
+            key = {"pid": pid, "tx": tx, "ty": ty}
+            yield {**key, "upload_id": upload_id, "rgba_sha256": _sha(tile)}
 
 
 def stream_slide_tiling(lab):

@@ -123,7 +123,9 @@ def _files():
         *(f"{AWKWARD}.tif", ".tif", "motif.tif.tif", "gone.tiff", "gone.tif.md5", "gone.tif/"),
         "gone.tif\n",
     ]
-    return [(f"/lab/{name}", name, k * 125_000_000, at(min(k, 1) * 3)) for k, name in enumerate(names)]
+    return [
+        (f"/lab/{name}", name, k * 125_000_000, at(min(k, 1) * 3)) for k, name in enumerate(names)
+    ]
 
 
 def _tiles(rng):
@@ -137,7 +139,7 @@ def _tiles(rng):
     rows = [(*place, rng.bytes(16384), at(0, m)) for place, m in zip(places, minutes)]
     rows += [("edge", 1, 1, bytes(100), at(9)), ("edge", 9, 9, bytes(16385), at(9, 30, 1))]
     rows += [("broken", 0, 0, None, at()), ("dark", 4, 4, bytes(16384), at())]
-    rows += rows[:3] * 4 + rows[-2:]
+    rows += rows[:3] * 4 + rows[-2:] + rows[3:4] * 20
     return [rows[k] for k in rng.permutation(len(rows))]
 
 
@@ -244,7 +246,8 @@ def _vectors(rng):
 
 
 def _trials():
-    rows = [(1, None, "ok", -0.5), (1, 20, "ok", -0.75), (1, 10, "ok", -0.75), (1, 10, "fail", -1.0)]
+    rows = [(1, None, "ok", -0.5), (1, 20, "ok", -0.75), (1, 10, "ok", -0.75)]
+    rows += [(1, 10, "fail", -1.0)]
     rows += [(2, 10, "ok", loss) for loss in (None, NAN, -INF)] + [(2, 10, "OK", -0.5)]
     rows += [(3, 10, "ok", -(k % 5) / 8) for k in range(12)]
     rows += [(4, 10, "ok", -0.5)] * 7

@@ -4,7 +4,6 @@ from unittest import mock
 
 import pytest
 
-from microtome.operators.classifier import Classifier
 from microtome.plans import end_to_end, scoring
 from microtome.sources.table import Table
 from tests.support.brute_force import area_under_roc

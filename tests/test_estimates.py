@@ -34,10 +34,13 @@ def test_area_with_a_rare_class_heavy_ties_and_a_narrow_range(spark):
 
 
 def test_percentiles(spark, lab):
-    logged = lab.rows("SELECT pid, list(p) AS ps FROM cell_scores WHERE p BETWEEN 0 AND 1 GROUP BY 1")
+    logged = lab.rows(
+        "SELECT pid, list(p) AS ps FROM cell_scores WHERE p BETWEEN 0 AND 1 GROUP BY pid"
+    )
     values = {row["pid"]: np.array(row["ps"]) for row in logged}
     rows = sorted(score_log.score_quantiles_approx(spark, lab.folder).collect())
-    assert [row[:2] for row in rows] == [(p, q) for p in sorted(values) for q in (5, 25, 50, 75, 95)]
+    keys = [(pid, percentile) for pid in sorted(values) for percentile in (5, 25, 50, 75, 95)]
+    assert [row[:2] for row in rows] == keys
     for pid, percentile, n, estimate in rows:
         assert n == len(values[pid]) and estimate in values[pid]
         assert (values[pid] < estimate).mean() <= percentile / 100 + 0.01

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from microtome.operators import neighbors
+from microtome.operators import neighbors, patterns
 from microtome.plans import exploration
 from microtome.sources.documents import Document
 from microtome.sources.table import Table
@@ -39,6 +39,19 @@ def kmeans_cost(x, seed):
 
 @pytest.mark.parametrize("lab", ["sample", "odd"], indirect=True)
 def test_clusters_are_tight_and_repeatable(spark, lab, tmp_path):
+    clustered = check_clusters(spark, lab, tmp_path)
+    assert_same(exploration.patch_clusters(spark, lab.folder), clustered)
+
+
+def test_clusters_found_through_a_coreset_include_a_rare_one(spark, sample, tmp_path, monkeypatch):
+    _, x = usable(sample)
+    x[:2] += 300
+    monkeypatch.setattr(patterns, "_CORESET_ROWS", len(x) // 4)
+    clustered = check_clusters(spark, lab_of(tmp_path, range(len(x)), x), tmp_path)
+    assert min(n for _, n in clustered.groupBy("cluster").count().collect()) == 2
+
+
+def check_clusters(spark, lab, tmp_path):
     clustered = exploration.patch_clusters(spark, lab.folder, tmp_path)
     (rows, x), result = usable(lab), clustered.orderBy("vector_id").toPandas()
     assert list(result.vector_id) == [row["vector_id"] for row in rows]
@@ -50,7 +63,7 @@ def test_clusters_are_tight_and_repeatable(spark, lab, tmp_path):
     stored = Table(spark, tmp_path / "clusters").read().orderBy("cluster").collect()
     assert np.allclose([row.mean for row in stored], means)
     assert [row.n_patches for row in stored] == np.bincount(result.cluster).tolist()
-    assert_same(exploration.patch_clusters(spark, lab.folder), clustered)
+    return clustered
 
 
 @pytest.mark.parametrize("lab", ["sample", "odd"], indirect=True)

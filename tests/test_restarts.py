@@ -83,7 +83,7 @@ def test_unusable_scores_are_quarantined_once(spark, odd, tmp_path):
     for _ in range(2):
         score_log.score_upsert(spark, odd.folder, tmp_path, n_loads=2)
     unusable = odd.rows(
-        "SELECT score_id FROM cell_scores WHERE score_id IN (FROM logged SELECT #1 WHERE NOT usable)"
+        "SELECT score_id FROM cell_scores JOIN logged USING (score_id) WHERE NOT usable"
     )
     assert_same(Table(spark, tmp_path / "quarantine").read().select("score_id"), unusable)
 
