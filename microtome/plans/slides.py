@@ -11,14 +11,14 @@ from microtome.functions.geometry import TILE_BYTES
 from microtome.operators.annotations import labelled_points
 from microtome.operators.joins import attach, shuffled
 from microtome.operators.manifest import manifest, size_histogram, slide_files
-from microtome.operators.scans import read_headers
+from microtome.operators.scans import decode_tiles, judge_files, read_headers
 from microtome.operators.slide_sets import Slides
 from microtome.operators.tile_store import TileStore
 from microtome.operators.tiles import TILE_KEY, distinct_tiles, integrity, is_sound, islands
-from microtome.sources.lab import read_input
-from microtome.sources.table import Table
+from microtome.sources.lab import input_path, read_input
+from microtome.sources.table import Table, heavy_row_options
 from microtome.sources.uploads import land_uploads
-from microtome.workspace import output_folder
+from microtome.workspace import checkpoint, output_folder
 
 
 def slide_manifest(
@@ -100,6 +100,23 @@ def slide_tiling(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return tiles.select(*TILE_KEY, "upload_id", F.sha2("rgba", 256).alias("rgba_sha256"))
 
 
+def slide_folder_import(spark: SparkSession, data_dir: str, slides: Slides) -> DataFrame:
+    """Make the input tables ``slide_files`` and ``slide_tiles`` from a folder of slide files.
+
+    After this, the jobs that need tiles, such as thumbnails and zoomed views, run on these slides.
+    The two tables must not exist in ``data_dir`` yet. Returns each slide's file, its dimensions
+    and its ``verdict``; only readable files are decoded.
+    """
+    newest = manifest(slides.listing).selectExpr("file_path", "pid || '.tif' AS file_name")
+    judged = checkpoint(judge_files(newest))
+    tiles = decode_tiles(judged.where("verdict = 'readable'").withColumn("upload_id", F.lit(0)))
+    exported = tiles.select(*TILE_KEY, "rgba", F.current_timestamp().alias("exported_at"))
+    writer = exported.write.options(**heavy_row_options(TILE_BYTES))
+    writer.parquet(input_path(data_dir, "slide_tiles"))
+    slides.listing.write.parquet(input_path(data_dir, "slide_files"))
+    return judged.select("pid", "file_path", "width", "height", "n_levels", "verdict")
+
+
 def tile_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each slide's extent and its damaged, repeated and missing tiles.
 

@@ -48,14 +48,24 @@ def source_file() -> Column:
     return F.regexp_extract("_metadata.file_path", _FILE_IN_TABLE, 0)
 
 
+def heavy_row_options(row_bytes: int) -> dict[str, object]:
+    """Parquet options that keep row groups small enough for readers, however well they compress."""
+    return {
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": 1,
+        "parquet.block.row.count.limit": max(1, _ROW_GROUP_BYTES // row_bytes),
+        "parquet.page.size.row.check.min": 1,
+        "parquet.enable.dictionary": False,
+    }
+
+
 class Table:
     """A table at a path.
 
     ``partition_by`` gives each value of one column its own folders. ``cluster_by`` instead keeps
     rows with one value of its first column together and sorted, so that file statistics find
     them; it suits keys with too few rows for a file each. ``row_bytes`` is the size of a row that
-    holds pixels or features, and keeps row groups small enough for readers however well they
-    compress.
+    holds pixels or features; see ``heavy_row_options``.
     """
 
     def __init__(
@@ -200,21 +210,11 @@ class Table:
             # Rebalancing splits a value that is too large for one task.
             rows = rows.hint("rebalance", F.col(self.cluster_by[0]))
             rows = rows.sortWithinPartitions(*parts, *self.cluster_by)
-        rows.write.options(**self._options()).partitionBy(*parts).save(target, self.file_format)
+        options = heavy_row_options(self.row_bytes) if self.row_bytes else {}
+        writer = rows.write.options(maxRecordsPerFile=self.rows_per_file, **options)
+        writer.partitionBy(*parts).save(target, self.file_format)
         return [f"{name}/{part}" for part in self._names_in(name)] if parts else [name]
 
-    def _options(self) -> dict[str, object]:
-        options = {"maxRecordsPerFile": self.rows_per_file}
-        if self.row_bytes is None:
-            return options
-        return options | {
-            "compression": "zstd",
-            "parquet.compression.codec.zstd.level": 1,
-            "parquet.block.row.count.limit": max(1, _ROW_GROUP_BYTES // self.row_bytes),
-            "parquet.page.size.row.check.min": 1,
-            "parquet.enable.dictionary": False,
-        }
-
     def _scan(self, entries: Collection[str], schema: StructType) -> DataFrame:
         return self.spark.read.load(self._paths(entries), self.file_format, schema)
 

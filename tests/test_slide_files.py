@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from microtome import cli
 from microtome.operators.slide_sets import SlideFiles
 from microtome.operators.steps import RGB
-from microtome.plans import scoring, slides
+from microtome.plans import scoring, slides, views
 from microtome.sources.readers import open_slide
 from microtome.sources.rows import small_frame
 from microtome.sources.table import Table
@@ -68,6 +69,24 @@ def test_patches_come_from_the_file_whatever_its_name_and_level(spark, tmp_path)
     assert (listed.pid, listed.n_files) == ("motif 100%", 1)
 
 
+def test_an_imported_folder_gives_the_thumbnails_of_its_images(spark, tmp_path):
+    (tmp_path / "slides").mkdir()
+    (tmp_path / "slides/Whole.tif").write_bytes(tiff_bytes(IMAGE))
+    (tmp_path / "slides/cut.tif").write_bytes(tiff_bytes(IMAGE)[:-9])
+    folder, lab = SlideFiles.in_folder(spark, tmp_path / "slides"), tmp_path / "lab"
+    verdicts = slides.slide_folder_import(spark, lab, folder).select("pid", "verdict")
+    assert dict(verdicts.collect()) == {"whole": "readable", "cut": "bad_header"}
+    assert slides.slide_manifest(spark, lab).count() == 2
+
+    thumbnail = np.zeros((9, 11, 3), int)
+    for _, x, y, *colour in views.slide_thumbnails(spark, lab).collect():
+        thumbnail[y, x] = colour
+    means = IMAGE.reshape(8, 50, 10, 50, 3).sum(axis=(1, 3)) // 2500
+    assert np.array_equal(thumbnail, np.pad(means, ((0, 1), (0, 1), (0, 0))))
+    with pytest.raises(AnalysisException, match="already exists"):
+        slides.slide_folder_import(spark, lab, folder)
+
+
 def test_other_formats_need_a_slide_library(tmp_path):
     path = tmp_path / "jpeg.tif"
     path.write_bytes(tiff_bytes(IMAGE[:9, :9], tags={259: [7]}))
