@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from microtome.functions.batches import chunks, first_sightings, runs, to_blobs, to_images, to_lists
+from microtome.functions.batches import chunks, runs, to_blobs, to_images, to_lists
 from microtome.functions.geometry import MAX_LEVEL, TILE, explode_squares, floor_div, tile_box
 from microtome.functions.pixels import add_piece, drop_alpha
 from microtome.operators.steps import DIGEST, RGB, Cut, run_step, together
-from microtome.operators.tiles import TILE_KEY, is_sound, sound_tiles
+from microtome.operators.tiles import TILE_KEY, sound_tiles, thinned_tiles
 
 PYRAMID_KEY = ("pid", "zoom_level", "tx", "ty")
 THUMBNAIL_FACTOR = 50
@@ -34,7 +34,7 @@ def pyramid(tiles: DataFrame, levels: Iterable[int]) -> DataFrame:
     levels = set(levels)
     if not levels <= set(range(MAX_LEVEL + 1)):
         raise ValueError(f"zoom levels run from 0 to {MAX_LEVEL}")
-    pieces = pyramid_pieces(tiles, F.lit(sum(1 << level for level in levels)))
+    pieces = pyramid_pieces(thinned_tiles(tiles), F.lit(sum(1 << level for level in levels)))
     return run_step(
         pieces.repartition(*PYRAMID_KEY).sortWithinPartitions(*PYRAMID_KEY),
         _assemble,
@@ -53,21 +53,19 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
 
 
 def pyramid_pieces(tiles: DataFrame, levels: Column) -> DataFrame:
-    """Shrink each sound tile to a chip for every zoom level in the bit set ``levels``.
+    """Shrink each of the ``thinned_tiles`` to a chip for every level in the bit set ``levels``.
 
     Chips that were read together and belong to the same tile of their level share a row, which
-    ``add_piece`` understands. Copies of a tile are shrunk once per partition.
+    ``add_piece`` understands. A chip that comes twice fills the same slot.
     """
-    wanted = tiles.where(is_sound()).select(*TILE_KEY, "rgba", levels.alias("levels"))
+    wanted = tiles.select(*TILE_KEY, "rgba", levels.alias("levels"))
     schema = f"{_KEY_SCHEMA}, slots array<int>, pixels binary"
     return wanted.where("levels > 0").mapInArrow(_shrink, schema)
 
 
 def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    is_first = first_sightings()
     for chunk in chunks(batches):
-        keys = chunk.select(TILE_KEY)
-        levels = chunk["levels"].to_numpy() * is_first(keys.columns)
+        keys, levels = chunk.select(TILE_KEY), chunk["levels"].to_numpy()
         sums = to_images(chunk["rgba"], _RGBA_SHAPE)
         for level in range(int(levels.max()).bit_length()):
             if level:

@@ -1,7 +1,6 @@
 """The tile table as a whole: which tiles are sound, and what they cover."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,6 @@ from microtome.functions.geometry import (
     patch_box,
 )
 from microtome.operators.components import SIDES, label_components
-from microtome.operators.grouping import drop_local_copies
 from microtome.operators.joins import KeyFilter, shuffled
 from microtome.operators.running import running_totals
 
@@ -47,26 +45,24 @@ def sound_positions(tiles: DataFrame) -> DataFrame:
     return tiles.where(is_sound()).select(*TILE_KEY).distinct()
 
 
-class Census(NamedTuple):
-    """How many different tiles a table has, and the most rows that any one of them has."""
+def thinned_tiles(tiles: DataFrame) -> DataFrame:
+    """The sound tiles with a few copies of any one at most, so that they are fit for a shuffle.
 
-    n_tiles: int
-    most_copies: int
-
-    @classmethod
-    def of(cls, tiles: DataFrame) -> "Census":
-        """Reads only the keys, which are a thousandth of the table."""
-        copies = tiles.groupBy(F.xxhash64(*TILE_KEY)).count()
-        return cls(*copies.selectExpr("count(*)", "coalesce(max(count), 0)").first())
-
-    def thinned(self, rows: DataFrame, keys: Sequence[str] = TILE_KEY) -> DataFrame:
-        """Make rows of the table fit for a shuffle. A few copies are cheaper to send than find."""
-        return drop_local_copies(rows, keys) if self.most_copies > _HARMLESS_COPIES else rows
+    A count of the keys, which are a thousandth of the table, finds the tiles with many copies.
+    Only those are made distinct; a few copies are cheaper to send along than to remove.
+    """
+    sound = sound_tiles(tiles)
+    repeated = tiles.groupBy(*TILE_KEY).count().where(F.col("count") > _HARMLESS_COPIES)
+    if not repeated.count():
+        return sound
+    marked = KeyFilter(repeated, TILE_KEY).mark(sound, TILE_KEY, "_repeated")
+    once = marked.where("_repeated").distinct()
+    return marked.where("NOT _repeated").union(once).drop("_repeated")
 
 
 def distinct_tiles(tiles: DataFrame) -> DataFrame:
     """Each sound tile once, with the neighbours of a 128 x 128 tile area in one partition."""
-    thinned = Census.of(tiles).thinned(sound_tiles(tiles))
+    thinned = thinned_tiles(tiles)
     areas = thinned.withColumns({"ax": F.shiftright("tx", 7), "ay": F.shiftright("ty", 7)})
     area = ["pid", "ax", "ay"]
     return areas.repartition(*area).dropDuplicates([*area, "ty", "tx"]).drop("ax", "ay")

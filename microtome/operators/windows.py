@@ -37,7 +37,7 @@ from microtome.operators.grouping import PIXELS_PER_TASK, task_count
 from microtome.operators.joins import MAX_HOT_KEYS, KeyFilter
 from microtome.operators.pyramid import PYRAMID_KEY, pyramid_pieces
 from microtome.operators.steps import Cut, Step, run_step
-from microtome.operators.tiles import Census, sound_tiles
+from microtome.operators.tiles import thinned_tiles
 from microtome.workspace import checkpoint_measuring
 
 BLOCK = 2048
@@ -46,6 +46,9 @@ _BUNDLE = ["pid", "zoom_level", "_bx", "_by"]
 _LANE = [*_BUNDLE, "_lane"]
 _SQUARE = ("_sx", "_sy")
 _LANE_PIXELS = 12 << 20
+_LANES_PER_TASK = 4
+# With more lanes, copying the tiles for them would take longer than the longer lanes do.
+_MAX_LANES = 4096
 _MAX_NAMED_SLIDES = 100
 _CELLS_PER_BLOCK = 6
 
@@ -109,19 +112,17 @@ def bundle(
     grain = demand.grain(BLOCK // 4 if mostly_empty else TILE)
     squares = explode_squares(located, Box.from_columns(), grain, _SQUARE)
     in_use = _slide_filter(windows, demand)
+    tiles = thinned_tiles(tiles.where(in_use))
     if any(demand.levels) and pyramid is None:
-        needed = _computed_tiles(tiles.where(in_use), squares, grain, demand)
+        needed = _computed_tiles(tiles, squares, grain, demand)
     else:
         stored = _all_levels(tiles, pyramid).where(in_use & F.col("zoom_level").isin(demand.levels))
         needed = _stored_tiles(stored, squares, grain, demand)
-        needed = Census.of(tiles.where(in_use)).thinned(needed, [*_BUNDLE, "tx", "ty"])
 
-    traffic = _in_lanes(needed, located)
-    if mostly_empty:
-        traffic = traffic.repartition(*_LANE)
-    else:
-        n_tasks = task_count(windows.sparkSession, demand.n_pixels, PIXELS_PER_TASK)
-        traffic = traffic.repartition(n_tasks, *_LANE)
+    n_tasks = task_count(windows.sparkSession, demand.n_pixels, PIXELS_PER_TASK)
+    lane_pixels = max(_LANE_PIXELS, demand.n_pixels // (n_tasks * _LANES_PER_TASK))
+    traffic = _in_lanes(needed, located, lane_pixels)
+    traffic = traffic.repartition(*_LANE) if mostly_empty else traffic.repartition(n_tasks, *_LANE)
     # Tiles have no window and so come first; equal windows follow each other.
     return traffic.sortWithinPartitions(*_LANE, "window.top", "window.left")
 
@@ -169,7 +170,7 @@ def _slide_filter(windows: DataFrame, demand: _Demand) -> Column:
 
 
 def _all_levels(tiles: DataFrame, pyramid: DataFrame | None) -> DataFrame:
-    base = sound_tiles(tiles).selectExpr("pid", "0 AS zoom_level", "tx", "ty", "rgba AS pixels")
+    base = tiles.selectExpr("pid", "0 AS zoom_level", "tx", "ty", "rgba AS pixels")
     return base if pyramid is None else base.union(pyramid.select(*PYRAMID_KEY, "rgb"))
 
 
@@ -199,17 +200,17 @@ def _for_nearby_bundles(tiles: DataFrame, demand: _Demand) -> DataFrame:
     return explode_squares(tiles, starts, BLOCK, ("_bx", "_by"))
 
 
-def _in_lanes(tiles: DataFrame, located: DataFrame) -> DataFrame:
+def _in_lanes(tiles: DataFrame, located: DataFrame, lane_pixels: int) -> DataFrame:
     """Every window in one lane of its bundle, and every tile in all of them."""
     key = F.xxhash64(*_BUNDLE)
     crowded = F.broadcast(
         located.groupBy(key.alias("_key"))
-        .agg(ceil_div(F.expr("sum(width * height)"), _LANE_PIXELS).alias("_lanes"))
+        .agg(ceil_div(F.expr("sum(width * height)"), lane_pixels).alias("_lanes"))
         .where("_lanes > 1")
         .orderBy(F.desc("_lanes"), "_key")
         .limit(MAX_HOT_KEYS)
     )
-    n_lanes = F.coalesce("_lanes", F.lit(1))
+    n_lanes = F.expr(f"least(coalesce(_lanes, 1), {_MAX_LANES})")
 
     def assign(rows: DataFrame, lane: Column) -> DataFrame:
         joined = rows.withColumn("_key", key).join(crowded, "_key", "left")
@@ -240,9 +241,8 @@ def map_scanned_cells(tiles: DataFrame, side: int, step: Step) -> DataFrame:
                 image = stitch(found.get, i * side, j * side, side, side)
                 yield {"pid": pid, "i": i, "j": j}, image
 
-    census = Census.of(tiles)
-    n_tasks = task_count(tiles.sparkSession, census.n_tiles * TILE**2, PIXELS_PER_TASK // 2)
-    thinned = census.thinned(sound_tiles(tiles))
+    n_tasks = task_count(tiles.sparkSession, tiles.count() * TILE**2, PIXELS_PER_TASK // 2)
+    thinned = thinned_tiles(tiles)
     routed = explode_squares(thinned, tile_box(), side * _CELLS_PER_BLOCK, ("bx", "by"))
     ordered = routed.repartition(n_tasks, *block).sortWithinPartitions(*block)
     return run_step(ordered, cut_cells, StructType.fromDDL("pid string, i int, j int"), step)

@@ -1,5 +1,6 @@
 """A Spark session tuned for pixel tables. Results do not depend on any of these settings."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,5 +33,10 @@ def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without ``master`` it is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("microtome").config(map=SETTINGS | dict(overrides or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("microtome").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+    if master and master.startswith("local"):
+        # Spark does not merge the partitions of a stream's state, and 200 are too many here.
+        builder = builder.config("spark.sql.shuffle.partitions", 2 * os.cpu_count())
+    return builder.config(map=dict(overrides or {})).getOrCreate()

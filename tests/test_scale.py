@@ -20,6 +20,7 @@ from microtome.sources.rows import small_frame
 from tests.support.brute_force import components
 from tests.support.compare import assert_same
 from tests.support.expected import JOBS
+from tests.support.labs import odd_tables, write_lab
 from tests.support.settings import configured
 
 SALTED = {
@@ -59,11 +60,16 @@ def equal_patches(spark, count):
 
 
 @pytest.mark.parametrize("name", ["patch_normalize", "patch_zoom_levels"])
-def test_pixels_are_scanned_once_shuffled_once_and_never_broadcast(spark, odd, plan, name):
-    nodes = plan(JOBS[name](spark, odd.folder))
+@pytest.mark.parametrize("copies, passes", [(5, 1), (20, 2)])
+def test_pixels_take_one_pass_unless_they_have_many_copies(
+    spark, tmp_path, plan, name, copies, passes
+):
+    tables = odd_tables()
+    tables["slide_tiles"] = list(dict.fromkeys(tables["slide_tiles"])) * copies
+    nodes = plan(JOBS[name](spark, write_lab(tmp_path, **tables)))
     with_pixels = [node for node in nodes if re.search(r"\b(rgba|pixels)#", node[1])]
     kinds = Counter(kind for kind, _ in with_pixels)
-    assert (kinds["Scan"], kinds["Exchange"], kinds["BroadcastExchange"]) == (1, 1, 0)
+    assert (kinds["Scan"], kinds["Exchange"], kinds["BroadcastExchange"]) == (passes, passes, 0)
     assert "In(pid" in dict(with_pixels)["Scan"]
 
 
@@ -101,7 +107,7 @@ def test_a_popular_spot_is_split_and_copies_of_a_tile_are_thinned(spark):
     traffic = bundle(equal_patches(spark, 2000), tile_rows(spark, 5000, 15, 15), None)
     lanes = traffic.groupBy("_lane").agg(F.count("window"), F.count("pixels")).collect()
     assert sum(n_windows for _, n_windows, _ in lanes) == 2000
-    assert all(n_windows <= 400 and n_tiles <= 4 for _, n_windows, n_tiles in lanes)
+    assert all(n_windows <= 400 and n_tiles == 1 for _, n_windows, n_tiles in lanes)
 
 
 def test_a_key_filter_misses_no_key_and_accepts_few_others(spark):
