@@ -31,7 +31,7 @@ def add_piece(tiles: Tiles, piece: Record) -> None:
     A tile of zoom level L has 2^L x 2^L slots, one for each level-0 tile under it.
     """
     position, side = (piece["tx"], piece["ty"]), 1 << piece["zoom_level"]
-    if side == 1 or "slots" not in piece:
+    if "slots" not in piece:
         tiles[position] = tile_image(piece["pixels"])
         return
     if position not in tiles:

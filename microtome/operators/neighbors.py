@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from microtome.functions.batches import to_matrix
 from microtome.functions.draws import uniform
 from microtome.functions.geometry import ceil_div, each_index
 from microtome.operators.grouping import task_count, top
+from microtome.operators.patterns import kmeans
 from microtome.sources.rows import small_frame
 from microtome.workspace import checkpoint, checkpoint_measuring
 
@@ -90,8 +90,8 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
 def _centroids(candidates: DataFrame, n: int, width: int, seed: int) -> np.ndarray:
     n_cells = max(2, min(math.isqrt(n), _MAX_CENTROID_BYTES // (8 * width)))
     training = candidates.where(uniform(seed, "vector_id") < n_cells * _TRAINING_PER_CELL / n)
-    kmeans = KMeans(k=n_cells, initMode="random", maxIter=3, solver="block", seed=seed)
-    model = kmeans.fit(training.select(array_to_vector("features").alias("features")))
+    rough = kmeans(k=n_cells, initMode="random", maxIter=3, seed=seed)
+    model = rough.fit(training.select(array_to_vector("features").alias("features")))
     return np.array(model.clusterCenters())
 
 

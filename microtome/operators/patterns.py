@@ -40,6 +40,11 @@ def _moments(vectors: DataFrame) -> _Moments | None:
     return _Moments(n, mean.toArray().tolist(), float(variance.toArray().sum()) * (n - 1))
 
 
+def kmeans(**settings: object) -> KMeans:
+    """Spark's k-means with its row solver. The other fails if fewer than k first centres differ."""
+    return KMeans(solver="row", **settings)
+
+
 def assign_clusters(vectors: DataFrame, k: int, starts: int = 3, seed: int = 42) -> DataFrame:
     """Add ``cluster`` by k-means.
 
@@ -75,7 +80,7 @@ def _coreset(vectors: DataFrame, moments: _Moments, seed: int) -> DataFrame:
 
 
 def _best_centres(weighted: DataFrame, k: int, starts: int, seed: int) -> Centres:
-    runs = [KMeans(k=k, weightCol="weight", seed=seed + start) for start in range(starts)]
+    runs = [kmeans(k=k, weightCol="weight", seed=seed + start) for start in range(starts)]
     fits = [functools.partial(run.fit, weighted) for run in runs]
     models = run_together(weighted.sparkSession, fits)
     # Costs are compared coarsely, so that the order of a sum cannot choose among equal runs.

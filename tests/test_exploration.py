@@ -90,6 +90,14 @@ def test_no_variation(spark, tmp_path, n):
     check_neighbours(spark, lab)
 
 
+def test_fewer_different_vectors_than_clusters(spark, tmp_path):
+    lab = lab_of(tmp_path, range(60), np.eye(3, 64)[np.arange(60) % 3] + 1)
+    clustered = exploration.patch_clusters(spark, lab.folder).collect()
+    assert len({(row.vector_id % 3, row.cluster) for row in clustered}) == 3
+    assert {row.distance for row in clustered} == {0}
+    check_neighbours(spark, lab)
+
+
 def check_neighbours(spark, lab):
     rows, x = usable(lab)
     position = {row["vector_id"]: k for k, row in enumerate(rows)}
