@@ -1,6 +1,8 @@
 """Files as such: listing them as a table, and reading or writing single ones inside a task."""
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -33,13 +35,20 @@ def open_file(location: str) -> pa.NativeFile:
 
 
 def write_file(location: str, content: bytes | pa.Buffer) -> None:
-    """Write a file so that it appears whole or not at all, also when two attempts race."""
+    """Write a file at once; see ``creating_file``."""
+    with creating_file(location) as out:
+        out.write(content)
+
+
+@contextlib.contextmanager
+def creating_file(location: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that appears whole or not at all, also when two attempts race."""
     system, path = _locate(location)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     system.create_dir(folder)
     with system.open_output_stream(draft, compression=None) as out:
-        out.write(content)
+        yield out
     system.move(draft, path)
 
 
