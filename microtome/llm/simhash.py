@@ -7,7 +7,8 @@ than the radius: then none of their fingerprints can be close, and the pair is n
 Skipping tiles saves only a fixed share of the work, which would still grow with the square of the
 corpus. So tiles are laid out in sectors of bounded size, as many as the corpus needs. Cut into
 radius + m blocks, two close fingerprints agree in at least m; a fingerprint enters one sector for
-each choice of m blocks, and so meets every close one. A small corpus has m = 0 and one sector.
+each choice of m blocks, and so meets every close one. At radius 4 that makes 5 sectors for each
+fingerprint up to 200 million of them, 15 up to 40 billion, and 35 beyond.
 """
 
 import itertools
@@ -24,14 +25,14 @@ from microtome.llm.graphs import LINKS, component_roots, stars
 from microtome.llm.words import WHITESPACE, Words, owners, word_rule
 from microtome.operators.grouping import task_count
 from microtome.operators.joins import attach, salted_join, shuffled
-from microtome.workspace import stage
+from microtome.workspace import checkpoint, stage
 
 _WORDS = word_rule(WHITESPACE, lower=True)
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _FINGERPRINTS_PER_TASK = 1 << 19
 # So many rows of a tile are compared at once, which keeps their differences in the CPU's cache.
 _STRIP_ROWS = 32
-_MAX_AGREEING_BLOCKS = 6
+_AGREEING_BLOCKS = range(1, 7)
 
 
 def with_fingerprints(docs: DataFrame, *, text: str = "text", shingle_words: int = 4) -> DataFrame:
@@ -140,12 +141,10 @@ def sector_layout(n_fingerprints: int, radius: int, sector_rows: int) -> tuple[l
     """
 
     def n_sectors(agreeing: int) -> int:
-        bits = agreeing * (64 // max(1, radius + agreeing))
+        bits = agreeing * (64 // (radius + agreeing))
         return min(n_fingerprints // sector_rows + 1, 2**bits)
 
-    agreeing = min(
-        range(_MAX_AGREEING_BLOCKS + 1), key=lambda m: math.comb(radius + m, m) / n_sectors(m)
-    )
+    agreeing = min(_AGREEING_BLOCKS, key=lambda m: math.comb(radius + m, m) / n_sectors(m))
     n_blocks = radius + agreeing
     blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
     return [sum(chosen) for chosen in itertools.combinations(blocks, agreeing)], n_sectors(agreeing)
@@ -166,7 +165,7 @@ def tile_pairs(placed: DataFrame, radius: int, tile_rows: int, tasks: int) -> Da
         .withColumn("reach", F.sum("n").over(within_radius) - 1)
     )
     tile = F.expr(f"(first + pmod(xxhash64(fingerprint, sector), n)) div {tile_rows}")
-    tiles = (
+    tiles = checkpoint(
         attach(placed, stage(layout), ["sector", "population"])
         .groupBy("sector", tile.alias("tile"))
         .agg(F.collect_list("fingerprint").alias("own"), F.max("reach").alias("reach"))
