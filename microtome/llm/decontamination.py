@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from microtome.llm.frames import measured, portions, whole_text
+from microtome.llm.frames import measured, portions, shelved, unshelved, whole_text
 from microtome.llm.words import (
     ASCII_SEPARATORS,
     Shingles,
@@ -106,8 +106,8 @@ def drop_leaks(
     Ids play no part. Rows with a null or empty text stay, and so do repeats of a clean row.
     """
     _, leaks = _leaking_texts(docs.select(F.col(text).alias("text")), benchmark, search)
-    keyed = docs.select(F.struct("*").alias("row"), _digest(F.col(text)).alias("text_key"))
-    return attach(keyed, leaks.select("text_key").distinct(), ["text_key"], "anti").select("row.*")
+    keyed = shelved(docs, text_key=_digest(F.col(text)))
+    return unshelved(attach(keyed, leaks.select("text_key").distinct(), ["text_key"], "anti"), docs)
 
 
 def _leaking_texts(

@@ -24,6 +24,11 @@ def identity(id_column: str, text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(id_column).cast("string"), F.col(text)))
 
 
+def row_hash() -> Column:
+    """A hash of all of a row's columns, of whatever types, with which to break ties."""
+    return F.xxhash64(F.struct("*").cast("string"))
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A name for a temporary column that none of the rows' columns has, in any case."""
     taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
@@ -32,6 +37,18 @@ def free_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def shelved(rows: DataFrame, **working: Column) -> DataFrame:
+    """The rows with their own columns under numbers, and ``working`` columns under any names."""
+    numbers = [f"_{place}" for place in range(len(rows.columns))]
+    return rows.select("*", *working.values()).toDF(*numbers, *working)
+
+
+def unshelved(rows: DataFrame, original: DataFrame, *added: str) -> DataFrame:
+    """Undo ``shelved(original)``, keeping only the ``added`` columns, in place of any namesakes."""
+    own = [(k, name) for k, name in enumerate(original.columns) if name.lower() not in added]
+    return rows.select(*(F.col(f"_{k}").alias(name) for k, name in own), *added)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once."""
     name = free_name(rows, "fields")

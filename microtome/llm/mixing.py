@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microtome.functions.draws import uniform
-from microtome.llm.frames import identity
+from microtome.llm.frames import identity, shelved, unshelved
 from microtome.operators.grouping import task_count
 from microtome.operators.joins import attach
 from microtome.workspace import checkpoint_measuring
@@ -81,11 +81,7 @@ def mix_sources(
     n_bytes, top_rate = plan.agg(F.sum(F.col("rate") * F.col("size")), F.max("rate")).first()
     tasks = task_count(docs.sparkSession, int(n_bytes or 0), _BYTES_PER_TASK)
 
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        _source_key(F.col(source)).alias("key"),
-        identity(id_column, text).alias("identity"),
-    )
+    rows = shelved(docs, key=_source_key(F.col(source)), identity=identity(id_column, text))
     rates = plan.select(_source_key(F.col("source")).alias("key"), "rate")
     n_copies = F.arrow_udf(_count_copies, "long")(uniform(seed, "identity"), "rate")
     counted = attach(rows, rates, ["key"]).withColumn("n_copies", n_copies)
@@ -98,12 +94,10 @@ def mix_sources(
     copies = lanes.withColumn("copy", _each(F.col("lane"), end, 1))
     keyed = copies.withColumn("shuffle_key", uniform(seed, "identity", "copy"))
 
-    added = ["rate", "n_copies", "copy", "shuffle_key"]
-    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    mixture = unshelved(keyed, docs, "rate", "n_copies", "copy", "shuffle_key")
     # The keys are uniform, so equal ranges need none of the sampling that a sort would do first.
     partition = (F.col("shuffle_key") * tasks).cast("int")
-    dealt = keyed.select(*own, *added).repartitionById(tasks, partition)
-    return dealt.sortWithinPartitions("shuffle_key")
+    return mixture.repartitionById(tasks, partition).sortWithinPartitions("shuffle_key")
 
 
 def poisson_quantiles(draws: np.ndarray, rate: float) -> np.ndarray:

@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from microtome.llm.frames import free_name
+from microtome.llm.frames import row_hash, shelved, unshelved
 from microtome.operators.joins import attach, shuffled
 from microtome.workspace import checkpoint, stage
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
+_BLOCK = ["shard", "block"]
 
 
 def jump_hash(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -66,44 +67,34 @@ def assign_shards(
     blocks of their own in the order of their arrival. Other columns, null or long, only travel
     along, and an empty table stays empty.
     """
-    draw, block, copy, offset = (free_name(rows, n) for n in ("draw", "block", "copy", "offset"))
-    drawn = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
     # The shard is never null. Saying so spares a filter for which Spark would compute it again.
     shard = F.coalesce(shard_of(key, n_shards), F.lit(0))
-    blocked = _in_blocks(
-        rows.withColumns({"shard": shard, draw: drawn}), draw, block, n_shards, block_rows
-    )
+    draw = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
+    blocked = _in_blocks(shelved(rows, shard=shard, draw=draw), n_shards, block_rows)
 
-    earlier = Window.partitionBy("shard").orderBy(block)
-    before = (F.sum("count").over(earlier) - F.col("count")).alias(offset)
-    offsets = blocked.groupBy("shard", block).count().select("shard", block, before)
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("block")) - F.col("count")
+    offsets = blocked.groupBy(*_BLOCK).count().select(*_BLOCK, before.alias("before"))
 
     # Only rows that share a key need their content to decide their order.
-    same_key = Window.partitionBy("shard", block, draw)
-    content = F.xxhash64(F.to_json(F.struct("*")))
+    same_key = Window.partitionBy(*_BLOCK, "draw")
+    in_block = Window.partitionBy(*_BLOCK).orderBy(F.xxhash64("draw", "copy"), "draw", "copy")
     placed = (
-        blocked.join(shuffled(offsets), ["shard", block])
-        .withColumn(copy, F.when(F.count("*").over(same_key) > 1, content))
-        .withColumn(copy, F.row_number().over(same_key.orderBy(copy)))
+        blocked.join(shuffled(offsets), _BLOCK)
+        .withColumn("content", F.when(F.count("*").over(same_key) > 1, row_hash()))
+        .withColumn("copy", F.row_number().over(same_key.orderBy("content")))
+        .withColumn("slot", F.col("before") + F.row_number().over(in_block) - 1)
     )
-    in_block = Window.partitionBy("shard", block).orderBy(F.xxhash64(draw, copy), draw, copy)
-    slot = F.col(offset) + F.row_number().over(in_block) - 1
-    own = [_quoted(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
-    return placed.select(*own, "shard", slot.alias("slot"))
+    return unshelved(placed, rows, "shard", "slot")
 
 
-def _in_blocks(rows: DataFrame, draw: str, block: str, n_shards: int, block_rows: int) -> DataFrame:
-    """Add a block that is the same however often the rows are computed."""
-    per_key = rows.groupBy(draw).count()
+def _in_blocks(rows: DataFrame, n_shards: int, block_rows: int) -> DataFrame:
+    """Add a ``block`` that is the same however often the rows are computed."""
+    per_key = rows.groupBy("draw").count()
     n_rows, most = per_key.agg(F.sum("count"), F.max("count")).first()
-    by_key = F.pmod(draw, F.lit((n_rows or 0) // (n_shards * block_rows) + 1))
+    by_key = F.pmod("draw", F.lit((n_rows or 0) // (n_shards * block_rows) + 1))
     if (most or 0) <= block_rows:
-        return rows.withColumn(block, by_key)
-    crowded = checkpoint(per_key.where(F.col("count") > block_rows).select(draw))
+        return rows.withColumn("block", by_key)
+    crowded = checkpoint(per_key.where(F.col("count") > block_rows).select("draw"))
     by_arrival = -1 - F.floor(F.monotonically_increasing_id() / block_rows)
-    frozen = stage(attach(rows, crowded, [draw], "semi").withColumn(block, by_arrival))
-    return attach(rows, crowded, [draw], "anti").withColumn(block, by_key).union(frozen)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    frozen = stage(attach(rows, crowded, ["draw"], "semi").withColumn("block", by_arrival))
+    return attach(rows, crowded, ["draw"], "anti").withColumn("block", by_key).union(frozen)

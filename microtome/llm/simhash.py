@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from microtome.llm.frames import measured
+from microtome.llm.frames import measured, row_hash, shelved, unshelved
 from microtome.llm.graphs import LINKS, component_roots, stars
 from microtome.llm.words import WHITESPACE, Words, owners, word_rule
-from microtome.operators.grouping import task_count
+from microtome.operators.grouping import latest, task_count
 from microtome.operators.joins import attach, salted_join, shuffled
 from microtome.workspace import checkpoint, stage
 
@@ -100,14 +100,13 @@ def drop_near_duplicates(
     listed = counted.where("NOT stays OR count > 1")
     listed = stage(listed.select(F.col("id").cast("string").alias("key"), "stays"))
 
-    keyed = docs.select(F.struct("*").alias("row"), rank.cast("string").alias("key"))
-    kept = attach(keyed, listed.select("key"), ["key"], "anti").select("row")
+    keyed = shelved(docs, key=rank.cast("string"))
+    kept = attach(keyed, listed.select("key"), ["key"], "anti")
     repeated = listed.where("stays").select("key")
     if not repeated.isEmpty():
-        one = F.min_by("row", F.xxhash64(F.to_json("row")))
         copies = attach(keyed, repeated, ["key"], "semi")
-        kept = kept.union(copies.groupBy("key").agg(one).drop("key"))
-    return kept.select("row.*")
+        kept = kept.union(latest(copies, ["key"], [row_hash()]).select(*kept.columns))
+    return unshelved(kept, docs)
 
 
 def group_fingerprints(
