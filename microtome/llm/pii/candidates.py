@@ -134,6 +134,8 @@ def features(span: Column) -> dict[str, Column]:
         "digit_groups": count("[0-9]+"),
         "first_group": F.length(F.regexp_extract(value, "[0-9]+", 0)),
         "last_group": F.length(F.regexp_extract(value, r"[0-9]*\z", 0)),
+        "lone_digits": count("(?<=[^0-9+(])[0-9](?![0-9])"),
+        "ends_in_letters": value.rlike(r"\p{L}{2}\z"),
         "spaces": count(" "),
         "dots": count(r"\."),
         "dashes": count("-"),

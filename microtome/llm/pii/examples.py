@@ -16,25 +16,28 @@ from microtome.llm.frames import identity, whole_text
 from microtome.llm.pii.candidates import CUES, OTHER_CUES, digits_of, luhn_sum
 from microtome.workspace import checkpoint_measuring
 
-# What the placeholders in a form stand for. L is a Luhn check digit; all else is literal.
+# What the placeholders in a form stand for. An underscore is left out, L is a Luhn check digit,
+# what follows a bar is no part of the value, and all else is literal.
 _PLACEHOLDERS = {
     "#": "0123456789",
+    "?": "0123456789__________",
     "%": "23456789",
     "^": "012",
     "~": "0123456789abcdef",
     "*": "abcdefghijklmnopqrstuvwxyz",
+    "!": "aeioulnrst__________",
     "&": "ABCDEFGHIJKMNOPQRSTUVWXYZ",
 }
 
 # Forms that are personal wherever they stand.
 _EVIDENT = {
     "email": (
-        "*****.##@****#.example.com",
-        "******@example.org",
-        "***é**.*ü***@example.net",
-        "***** [at] example [dot] com",
-        "****.*****(at)example.org",
-        "******## {at} **** {dot} example",
+        "*!!!!!.?#@*!!!?.example.com",
+        "*!!!!!!!????@*!!!!?.example",
+        "*!!é!!.*ü!!!@example.net",
+        "*!!!!!?? [at] example [dot] com",
+        "*!!!.*!!!!(at)*!!.example.org",
+        "*!!!!!?? {at} **!!!! {dot} example",
     ),
     "ip": (
         "2001:db8:~~~~:~~~:~~~~:~~~~:~~:~~~~",
@@ -44,6 +47,7 @@ _EVIDENT = {
     ),
     "card": (
         "%##############L",
+        "%##############L| #???",
         "4### #### #### ###L",
         "5###-####-####-###L",
         "4###.####.####.###L",
@@ -51,15 +55,15 @@ _EVIDENT = {
     ),
     "phone": (
         "+1 (%##) %##-####",
-        "+## ### #######",
+        "+#? ##? ######??",
         "+%##########",
         "(%##) %##-####",
         "%##-%##-####",
         "%##.%##.####",
         "1-%##-%##-####",
-        "0%# #### ####",
+        "0%#? ###? ####",
         "0% ## ## ## ##",
-        "0%#/#######",
+        "0%#??/#####???",
         "(0%##) ######",
     ),
     "ssn": ("###-##-####", "### ## ####"),
@@ -93,11 +97,12 @@ _LOOK_ALIKES = (
     "%#######",
     "% ### ###",
     "%#.###.###",
-    "%####.##",
-    "#.########",
+    "%###???.##",
+    "#?.#####?????",
     "+%#.######",
     "$%## ### ###",
-    "1#.#.#####.###",
+    "#?.#.###??.#???",
+    "#??.#?.####.#??",
     "%##.%##.%##.%##",
     "%# %# %# %# %#",
     "978-#-###-#####-#",
@@ -107,7 +112,8 @@ _LOOK_ALIKES = (
     "&&##&&&&####",
     "~~~~~~~~-####-####-####-~~~~~~~~~~~~",
     "~~a##########e~~~~~~~~~~~~~~~~~~",
-    "*****@%.#.##",
+    "**!!!!!!@#?.#?.#?",
+    "**!!-**!!!@#?.#?",
     "%# @ %#.##",
 )
 _CUE_ENDINGS = (" ", ": ", " no. ", " number is ", " #", " me on ")
@@ -145,15 +151,16 @@ def planted_examples(
     parts = drawn.select(
         kind.alias("kind"),
         F.ltrim(opening).alias("opening"),
-        _filled(form).alias("value"),
+        _filled(form).alias("filled"),
         F.rtrim(closing).alias("closing"),
     )
     start = F.length("opening")
-    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
-    check_digit = -luhn_sum(digits_of(F.translate("value", "L", "0")))
-    value = F.replace("value", F.lit("L"), F.concat_ws("", F.pmod(check_digit, F.lit(10))))
+    value, rest = (F.split_part("filled", F.lit("|"), F.lit(part)) for part in (1, 2))
+    span = F.struct("kind", start.alias("start"), (start + F.length(value)).alias("end"))
+    check_digit = -luhn_sum(digits_of(F.translate(value, "L", "0")))
+    value = F.replace(value, F.lit("L"), F.concat_ws("", F.pmod(check_digit, F.lit(10))))
     return parts.select(
-        F.concat("opening", value, "closing").alias("text"),
+        F.concat("opening", value, rest, "closing").alias("text"),
         F.filter(F.array(span), lambda planted: planted["kind"] != "").alias("spans"),
     )
 
@@ -201,4 +208,4 @@ def _filled(form: Column) -> Column:
     def fill(character: Column, place: Column) -> Column:
         return F.coalesce(_pick(F.split(alphabets[character], ""), -1 - place), character)
 
-    return F.array_join(F.transform(F.split(form, ""), fill), "")
+    return F.translate(F.array_join(F.transform(F.split(form, ""), fill), ""), "_", "")
