@@ -98,10 +98,10 @@ def _chunk_data(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def _exactly(stream: BinaryIO, n_bytes: int, fault: str) -> Iterator[bytes]:
-    while n_bytes:
-        if not (piece := stream.read(min(n_bytes, PIECE_BYTES))):
+    while size := min(n_bytes, PIECE_BYTES):
+        if len(piece := stream.read(size)) < size:
             raise Damaged(fault)
-        n_bytes -= len(piece)
+        n_bytes -= size
         yield piece
 
 
