@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtome.llm.decontamination import drop_leaks
+from microtome.llm.frames import shelved, unshelved
 from microtome.llm.language import fit_languages, identify_language, is_held_out
 from microtome.llm.mixing import mix_sources
 from microtome.llm.sharding import assign_shards
@@ -32,8 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs.where(~is_held_out("doc_id")))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_language(_wrapped(docs, "text"), model)
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    judged = identify_language(shelved(docs, text=F.col("text")), model)
+    return unshelved(judged.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that is drawn several times gives as many equal rows. Null is a source of its own,
     a row without an id draws by its text, and repeated rows are each drawn equally often.
     """
-    return mix_sources(_wrapped(docs, "doc_id", "source", "text")).select("row.*")
+    needed = {name: F.col(name) for name in ("doc_id", "source", "text")}
+    return unshelved(mix_sources(shelved(docs, **needed)), docs)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,8 +87,3 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = Table(spark, f"{folder}/{name}").overwrite(stage(spark, docs, sf_dir)).read()
     return docs
-
-
-def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
-    """The whole row beside the columns that an operator reads, safe from those that it adds."""
-    return docs.select(F.struct("*").alias("row"), *needed)
