@@ -6,13 +6,17 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from microtome.operators.grids import Segment
 from microtome.operators.networks import OnnxNetwork
 from microtome.operators.slide_sets import SlideFiles
 from microtome.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 JOB_MODULES = (
     "end_to_end",
     "annotations",
@@ -25,20 +29,27 @@ JOB_MODULES = (
     "scoring",
     "score_log",
     "heatmaps",
+    "uploads",
+    "studies",
     "exploration",
     "streams",
 )
 
-# Job parameters that are objects: the option that gives their location, and what opens it.
+# Job parameters that are objects: their option, the form of its value, and what opens that.
 _OPENED = {
-    "slides": ("--slides-dir", SlideFiles.in_folder),
-    "network": ("--onnx-file", OnnxNetwork),
+    "slides": ("--slides-dir", "PATH", SlideFiles.in_folder),
+    "network": ("--onnx-file", "PATH", OnnxNetwork),
+    "segment": ("--segment", ",".join(Segment._fields), lambda _, text: Segment.from_text(text)),
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules, by name."""
-    modules = [importlib.import_module(f"microtome.plans.{name}") for name in JOB_MODULES]
+def jobs() -> Jobs:
+    """All jobs on slides, by name."""
+    return jobs_of(*(importlib.import_module(f"microtome.plans.{name}") for name in JOB_MODULES))
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of some modules, by name."""
     return {
         name: member
         for module in modules
@@ -47,11 +58,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(offered: Jobs) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's parameters as its arguments."""
     main_parser = argparse.ArgumentParser(prog="microtome", description="Run one job.")
     commands = main_parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -65,10 +76,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     option, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
     if parameter.name in _OPENED:
-        option, _ = _OPENED[parameter.name]
-        command.add_argument(option, dest=parameter.name, required=required, metavar="PATH")
+        option, form, _ = _OPENED[parameter.name]
+        command.add_argument(option, dest=parameter.name, required=required, metavar=form)
     elif required:
         command.add_argument(parameter.name, type=kind)
+    elif typing.get_origin(kind) is Sequence:
+        command.add_argument(option, type=typing.get_args(kind)[0], nargs="+")
     elif kind is bool:
         command.add_argument(option, action="store_true")
     else:
@@ -76,13 +89,14 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=kind, default=parameter.default, help=shown)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    offered = offered or jobs()
+    options = vars(parser(offered).parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("microtome").setLevel(logging.INFO)
-    job, destination = jobs()[options.pop("job")], options.pop("result")
+    job, destination = offered[options.pop("job")], options.pop("result")
     spark = build_session(options.pop("master"))
-    for name, (_, opener) in _OPENED.items():
+    for name, (*_, opener) in _OPENED.items():
         if options.get(name):
             options[name] = opener(spark, options[name])
     result = job(spark, **options)

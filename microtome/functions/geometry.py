@@ -16,6 +16,18 @@ HALF_PATCH = PATCH // 2
 MAX_LEVEL = 6
 
 
+class Scale(NamedTuple):
+    """How much of a slide a patch shows: its side, in the pixels of a zoom level."""
+
+    patch_size: int = PATCH
+    zoom_level: int = 0
+
+    @property
+    def pitch(self) -> int:
+        """The side in level-0 pixels, which is how far apart the centres of a grid lie."""
+        return self.patch_size << self.zoom_level
+
+
 class Box(NamedTuple):
     """A rectangle of pixels, as column expressions."""
 
@@ -29,7 +41,7 @@ class Box(NamedTuple):
         return cls(*map(F.col, cls._fields))
 
     @classmethod
-    def square(cls, left: Column, top: Column, side: int) -> "Box":
+    def square(cls, left: Column, top: Column, side: Column | int) -> "Box":
         return cls(left, top, F.lit(side), F.lit(side))
 
     def as_columns(self) -> dict[str, Column]:
@@ -62,9 +74,9 @@ def tile_box() -> Box:
     return Box.square(F.col("tx").cast("long") * TILE, F.col("ty").cast("long") * TILE, TILE)
 
 
-def patch_box(scale: Column | int = 1, side: int = PATCH) -> Box:
+def patch_box(scale: Column | int = 1, side: Column | int = PATCH) -> Box:
     """The patch around (x_center, y_center), in the pixels of a level ``scale`` times smaller."""
-    half = side // 2
+    half = floor_div(F.lit(side), 2)
     return Box.square(
         floor_div("x_center", scale) - half, floor_div("y_center", scale) - half, side
     )

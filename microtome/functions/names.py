@@ -1,5 +1,7 @@
 """The small text formats of the lab: slide file names, coordinate lines and grid indices."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def slide_id(file_name: str) -> Column:
     return F.when(name.endswith(SLIDE_ENDING), F.left(name, F.length(name) - len(SLIDE_ENDING)))
 
 
+def is_among(name: Column | str, names: Iterable[str] | None) -> Column:
+    """Whether the name is one of the given ones, as a test that a scan can use. None allows all."""
+    name = F.col(name) if isinstance(name, str) else name
+    return F.lit(True) if names is None else name.isin(*names)
+
+
 def is_coordinate_line(text: str) -> Column:
     """Whether the text is ``slide,x,y`` with a non-empty name and two integers."""
     return F.col(text).rlike(_COORDINATE_LINE)

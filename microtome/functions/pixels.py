@@ -70,6 +70,13 @@ def _overlaps(start: int, length: int, side: int) -> list[tuple[int, slice, slic
     return found
 
 
+def block_means(image: np.ndarray, side: int) -> np.ndarray:
+    """The mean, rounded down, of each square block of an image whose sides are multiples of it."""
+    down, across = len(image) // side, image.shape[1] // side
+    rows = image.reshape(down, side, -1).sum(axis=1, dtype=np.uint32)
+    return rows.reshape(down, across, side, 3).sum(axis=2) // side**2
+
+
 def normalize(images: np.ndarray) -> np.ndarray:
     """Bytes scaled to the floats from -1 to 1 that networks take."""
     return (images.astype(np.float32) - np.float32(127.5)) / np.float32(127.5)

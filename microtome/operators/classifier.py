@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microtome.functions.geometry import PATCH, Scale
 from microtome.functions.vectors import dot, sigmoid
 from microtome.operators.networks import Network, feature_count, load_featurizer
 from microtome.operators.steps import Columns, Images, Step
@@ -36,16 +37,25 @@ def fit(labelled: DataFrame, parameters: Parameters) -> LogisticRegressionModel:
 
 
 class Classifier(NamedTuple):
-    """A fitted model as plain numbers, so that it can score in SQL or beside the network."""
+    """A fitted model as plain numbers, so that it can score in SQL or beside the network.
+
+    It also knows the size and zoom level of the patches that it was trained on.
+    """
 
     intercept: float
     coefficients: list[float]
     parameters: dict | None = None
+    patch_size: int = PATCH
+    zoom_level: int = 0
+
+    @property
+    def scale(self) -> Scale:
+        return Scale(self.patch_size, self.zoom_level)
 
     @classmethod
-    def from_model(cls, model: LogisticRegressionModel) -> "Classifier":
+    def from_model(cls, model: LogisticRegressionModel, scale: Scale = Scale()) -> "Classifier":
         used = Parameters(model.getMaxIter(), model.getRegParam(), model.getElasticNetParam())
-        return cls(model.intercept, model.coefficients.toArray().tolist(), used._asdict())
+        return cls(model.intercept, model.coefficients.toArray().tolist(), used._asdict(), *scale)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
@@ -88,7 +98,7 @@ def classifier_named(models: DataFrame, name: str) -> Classifier:
 def margin_step(network: Network, classifier: Classifier) -> Step:
     """Adds ``margin``. The features never leave the task."""
     intercept, coefficients = classifier.intercept, np.array(classifier.coefficients)
-    if len(coefficients) != feature_count(network):
+    if len(coefficients) != feature_count(network, classifier.patch_size):
         raise ValueError("the classifier was trained on the features of another network")
 
     def start() -> Callable[[Images], Columns]:

@@ -2,11 +2,12 @@
 
 import itertools
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from microtome.operators.joins import attach
 from microtome.sources.rows import small_frame
+from microtome.sources.signatures import fingerprint
 from microtome.sources.table import Table, source_file
 from microtome.workspace import run_together
 
@@ -58,9 +59,3 @@ def _files_to_merge(table: Table, target_bytes: int) -> list[list[str]]:
             groups[-1].append(entry.file)
             room -= entry.size_bytes
     return [group for group in groups if len(group) > 1]
-
-
-def fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and a checksum of all their values, whatever their order."""
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))
-    return rows.agg(F.count("*").alias("n_rows"), checksum.alias("checksum")).first()

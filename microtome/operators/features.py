@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from microtome.functions.batches import to_images, to_lists
+from microtome.functions.geometry import PATCH, Scale
 from microtome.functions.times import utc_week
 from microtome.functions.vectors import all_finite
 from microtome.operators.annotations import CENTER
-from microtome.operators.compaction import compact
-from microtome.operators.grouping import latest
+from microtome.operators.compaction import TARGET_FILE_BYTES, compact
+from microtome.operators.grouping import PIXELS_PER_TASK, latest
 from microtome.operators.joins import shuffled
 from microtome.operators.networks import Network, feature_count, feature_step
 from microtome.operators.slide_sets import Slides
 from microtome.operators.upserts import upsert
+from microtome.sources.documents import Document
 from microtome.sources.loads import Load
 from microtome.sources.table import Table
-from microtome.workspace import run_together, stage
+from microtome.workspace import run_together, scratch_table
 
 # The number of features in the stored vectors of earlier experiments.
 ARCHIVE_WIDTH = 64
@@ -80,14 +82,41 @@ def as_arrays(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", vector_to_array("features", "float32"))
 
 
-def feature_table(spark: SparkSession, path: str, network: Network) -> Table:
+def feature_table(
+    spark: SparkSession,
+    path: str,
+    network: Network,
+    patch_size: int = PATCH,
+    made_from: str | None = None,
+) -> Table:
     """A table whose row groups suit the length of the network's features."""
-    return Table(spark, path, row_bytes=8 * feature_count(network))
+    return Table(spark, path, row_bytes=8 * feature_count(network, patch_size), made_from=made_from)
 
 
-def store_features(points: DataFrame, slides: Slides, network: Network, table: Table) -> Table:
-    """Overwrite the table with the points and their features, as vectors in few files."""
-    return compact(table.overwrite(as_vectors(slides.map_patches(points, feature_step(network)))))
+def store_features(
+    points: DataFrame, slides: Slides, network: Network, table: Table, n_points: int | None = None
+) -> Table:
+    """Cut the points' patches and ``write_features``."""
+    n_points = points.count() if n_points is None else n_points
+    cut = slides.map_patches(points, feature_step(network))
+    return write_features(cut, n_points, table, slides.scale)
+
+
+def write_features(rows: DataFrame, n_rows: int, table: Table, scale: Scale) -> Table:
+    """Overwrite the table with the rows, their features as vectors, in few files.
+
+    A task that cuts patches has too few short feature rows for a file, so those are gathered
+    before they are written, and compaction has nothing left to do.
+    """
+    if table.row_bytes * PIXELS_PER_TASK // scale.patch_size**2 < TARGET_FILE_BYTES // 2:
+        rows = rows.repartition(1 + n_rows * table.row_bytes // (2 * TARGET_FILE_BYTES))
+    Document(table.spark, f"{table.path}/_scale").write(scale._asdict())
+    return compact(table.overwrite(as_vectors(rows)))
+
+
+def scale_of(table: Table) -> Scale:
+    """The size and zoom level of the patches whose features a table holds."""
+    return Scale(**Document(table.spark, f"{table.path}/_scale").read() or {})
 
 
 def with_checksums(rows: DataFrame) -> DataFrame:
@@ -186,9 +215,10 @@ class FeatureStore:
         arriving = points.where(functools.reduce(operator.or_, [load.condition for load in todo]))
         named = arriving.groupBy(*CENTER).agg(F.min("delivered_at").alias("delivered_at"))
         new = self.features.absent(named, CENTER)
-        cut = stage(slides.map_patches(new, feature_step(self.network)), self.features.row_bytes)
-        for name, condition in todo:
-            self._apply(cut.where(condition), points.where(condition), name)
+        with scratch_table(points.sparkSession, row_bytes=self.features.row_bytes) as scratch:
+            cut = scratch.overwrite(slides.map_patches(new, feature_step(self.network))).read()
+            for name, condition in todo:
+                self._apply(cut.where(condition), points.where(condition), name)
 
     def _apply(self, cut: DataFrame, points: DataFrame, load: str) -> None:
         order = ["delivered_at", "line_id"]

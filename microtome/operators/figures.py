@@ -9,67 +9,90 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from microtome.functions.batches import Record
-from microtome.functions.geometry import PATCH, ceil_div, floor_div
-from microtome.operators.joins import attach
+from microtome.functions.geometry import PATCH, Box, explode_squares, floor_div
+from microtome.operators.grids import CELL
+from microtome.operators.joins import shuffled
+from microtome.operators.scores import inside_grids
 from microtome.sources.documents import Folder
 from microtome.sources.files import write_file
 from microtome.workspace import checkpoint
 
+PAGE_SIDE = 512
+
 # The colour scale from probability 0 to 1: near black, purple, red, orange, pale yellow.
 _COLOURS = ((0, 0, 5), (80, 20, 125), (185, 55, 120), (250, 135, 95), (250, 250, 190))
 _LEFT, _TOP, _PLOT, _WIDTH, _HEIGHT = 90, 50, 512, 720, 620
 _TICKS = (0, 0.25, 0.5, 0.75, 1)
-_FIGURE = ["segment_id", "pid", "x_min", "y_min", "n_x", "n_y", "cells_per_pixel"]
+_PAGE = ["segment_id", "page_i", "page_j"]
+_LISTING = (
+    "segment_id bigint, page bigint, first_i int, first_j int, file_name string, n_scored bigint,"
+    " n_bytes bigint"
+)
 
 
 def export_figures(
-    shaped: DataFrame, current: DataFrame, folder: str, max_side: int = _PLOT
+    shaped: DataFrame, current: DataFrame, folder: str, page_side: int = PAGE_SIDE
 ) -> DataFrame:
-    """Write one figure for each grid that has a score, and list the files.
+    """Draw every cell of each grid that has a score, and list the files.
 
-    A grid with more than ``max_side`` cells along an axis is first pooled by Spark, keeping the
-    greatest score of each pool, so a task never holds more than one picture's pixels.
+    A grid is cut into pages of at most ``page_side`` cells a side, numbered from 1 in reading
+    order, so a task never holds more than one page. A page starts at cell (first_i, first_j).
     """
     prefix = Folder(shaped.sparkSession, folder).uri()
-    pool = ceil_div(F.greatest("n_x", "n_y"), max_side)
-    figures = shaped.withColumn("cells_per_pixel", pool).select(*_FIGURE)
-    position = [floor_div(index, F.col("cells_per_pixel")).alias(index) for index in "ij"]
-    pixels = (
-        attach(current.select("segment_id", "i", "j", "p"), figures, ["segment_id"])
-        .where("i < n_x AND j < n_y")
-        .groupBy(*_FIGURE, *position)
-        .agg(F.max("p").alias("p"), F.count("*").alias("n"))
+    schema = to_arrow_schema(StructType.fromDDL(_LISTING))
+    on_page = [floor_div(index, page_side).alias(f"page_{index}") for index in "ij"]
+    scores = checkpoint(inside_grids(current, shaped).select(*CELL, "p", *on_page))
+    grids = shaped.join(shuffled(scores.select("segment_id").distinct()), "segment_id", "semi")
+    whole = Box(F.lit(0), F.lit(0), F.col("n_x"), F.col("n_y"))
+    pages = explode_squares(grids, whole, page_side, ("page_i", "page_j")).select(
+        *_PAGE, F.struct(*_PAGE, "pid", "x_min", "y_min", "n_x", "n_y").alias("grid")
     )
 
     def draw(table: pa.Table) -> pa.Table:
-        (figure,) = table.select(_FIGURE).slice(0, 1).to_pylist()
-        z = np.zeros([-(-figure[n] // figure["cells_per_pixel"]) for n in ("n_y", "n_x")])
-        z[table["j"].to_numpy(), table["i"].to_numpy()] = table["p"].to_numpy()
-        name, content = f"segment-{figure['segment_id']}.svg", _svg(figure, z).encode()
-        write_file(f"{prefix}/{name}", content)
-        return pa.table(
-            {
-                "segment_id": [figure["segment_id"]],
-                "file_name": [name],
-                "n_scored": [table["n"].to_numpy().sum()],
-                "n_bytes": [len(content)],
-            }
-        )
-
-    listing = "segment_id bigint, file_name string, n_scored bigint, n_bytes bigint"
-    return checkpoint(pixels.groupBy("segment_id").applyInArrow(draw, listing))
+        (grid,) = table["grid"].drop_null().to_pylist()
+        figure, cells = _page_of(grid, page_side), table.select(["i", "j", "p"]).drop_null()
+        i, j, p = (column.to_numpy() for column in cells.columns)
+        z = np.zeros(figure["shape"])
+        z[j - figure["first_j"], i - figure["first_i"]] = p
+        content = _svg(figure, z).encode()
+        write_file(f"{prefix}/{figure['file_name']}", content)
+        listed = figure | {"n_scored": len(cells), "n_bytes": len(content)}
+        return pa.Table.from_pylist([listed], schema)
+
+    drawn = pages.unionByName(scores, allowMissingColumns=True).groupBy(*_PAGE)
+    return checkpoint(drawn.applyInArrow(draw, _LISTING))
+
+
+def _page_of(grid: Record, side: int) -> Record:
+    across, down = (-(-grid[n] // side) for n in ("n_x", "n_y"))
+    page = grid["page_j"] * across + grid["page_i"] + 1
+    first_i, first_j = grid["page_i"] * side, grid["page_j"] * side
+    is_paged, slide = across * down > 1, "".join(filter(str.isprintable, grid["pid"]))
+    title = f"Tumour probability: {slide}, segment {grid['segment_id']}"
+    return {
+        "segment_id": grid["segment_id"],
+        "page": page,
+        "first_i": first_i,
+        "first_j": first_j,
+        "file_name": f"segment-{grid['segment_id']}{f'-page-{page}' if is_paged else ''}.svg",
+        "title": f"{title}, page {page} of {across * down}" if is_paged else title,
+        "x_min": grid["x_min"] + first_i * PATCH,
+        "y_min": grid["y_min"] + first_j * PATCH,
+        "shape": (min(side, grid["n_y"] - first_j), min(side, grid["n_x"] - first_i)),
+    }
 
 
 def _svg(figure: Record, z: np.ndarray) -> str:
     """The map with y running down as on the slide, axes in level-0 pixels, and a colour bar."""
     height, width = (n * _PLOT / max(z.shape) for n in z.shape)
-    y_span, x_span = (n * figure["cells_per_pixel"] * PATCH for n in z.shape)
+    y_span, x_span = (n * PATCH for n in z.shape)
     bar = _LEFT + _PLOT + 30
-    slide = "".join(filter(str.isprintable, figure["pid"]))
     parts = [
-        _text(_LEFT, 25, f"Tumour probability: {slide}, segment {figure['segment_id']}", "start"),
+        _text(_LEFT, 25, figure["title"], "start"),
         _picture(z, _LEFT, width, height),
         _picture(np.linspace(1, 0, 64)[:, None], bar, 20, _PLOT),
     ]

@@ -1,6 +1,7 @@
 """Scoring grids: the patch centres that cover a requested segment of a slide."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,22 @@ CELL = ("segment_id", "i", "j")
 _BLOCK_CELLS = 128
 
 
+class Segment(NamedTuple):
+    """One rectangle of one slide, in level-0 pixels, for a job to take instead of a whole table."""
+
+    pid: str
+    x_min: int
+    x_max: int
+    y_min: int
+    y_max: int
+
+    @classmethod
+    def from_text(cls, text: str) -> "Segment":
+        """From the five values with commas between them."""
+        pid, *bounds = text.rsplit(",", 4)
+        return cls(pid, *map(int, bounds))
+
+
 def _is_complete() -> Column:
     return F.expr(
         " AND ".join(f"{name} IS NOT NULL" for name in ("pid", "x_min", "x_max", "y_min", "y_max"))
@@ -40,7 +57,7 @@ def valid_segments(segments: DataFrame, pitch: int = PATCH) -> DataFrame:
     return with_shape(segments.where(_is_valid()), pitch)
 
 
-def with_status(segments: DataFrame, listing: DataFrame) -> DataFrame:
+def with_status(segments: DataFrame, listing: DataFrame, pitch: int = PATCH) -> DataFrame:
     """Add the shape and a ``status``: incomplete, empty, no_slide or ready."""
     status = (
         F.when(~_is_complete(), "incomplete")
@@ -48,7 +65,8 @@ def with_status(segments: DataFrame, listing: DataFrame) -> DataFrame:
         .when(~F.col("listed"), "no_slide")
         .otherwise("ready")
     )
-    return with_shape(mark_listed(segments, listing)).withColumn("status", status).drop("listed")
+    shaped = with_shape(mark_listed(segments, listing), pitch)
+    return shaped.withColumn("status", status).drop("listed")
 
 
 def trimmed(shaped: DataFrame) -> DataFrame:

@@ -1,31 +1,25 @@
 """Heatmaps: scores laid out on their grids. A heatmap stays a table with one row per cell."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from microtome.functions.geometry import (
-    HALF_PATCH,
-    PATCH,
-    Box,
-    ceil_div,
-    each_index,
-    explode_squares,
-    floor_div,
-    patch_box,
-)
+from microtome.functions.geometry import PATCH, Box, each_index, explode_squares, patch_box
+from microtome.functions.pixels import block_means
 from microtome.functions.vectors import sigmoid
 from microtome.operators.classifier import with_verdict
 from microtome.operators.components import SIDES_AND_CORNERS, label_components
 from microtome.operators.grids import CELL, grid_cells, trimmed
 from microtome.operators.joins import attach, shuffled
-from microtome.operators.patches import map_patches
-from microtome.operators.pyramid import THUMBNAIL_FACTOR, thumbnails
+from microtome.operators.pyramid import THUMBNAIL_FACTOR
 from microtome.operators.scores import inside_grids, is_positive
 from microtome.operators.slide_sets import Slides
-from microtome.operators.steps import Step
-from microtome.operators.tiles import tiles_near
+from microtome.operators.steps import Cut, Step, run_step
+from microtome.operators.windows import bundle, cut_windows
 from microtome.workspace import checkpoint
 
 
@@ -77,17 +71,21 @@ def axis_ticks(bounds: DataFrame) -> DataFrame:
     )
 
 
-def scored_heatmaps(shaped: DataFrame, slides: Slides, scorer: Step) -> DataFrame:
+def scored_heatmaps(
+    shaped: DataFrame, slides: Slides, scorer: Step, carried: Sequence[str] = ()
+) -> DataFrame:
     """Score the trimmed grids: rectangles to draw, with ``z`` and its symmetric colour range."""
-    scored = slides.map_patches(grid_cells(trimmed(shaped)), scorer)
-    cells = checkpoint(scored.withColumn("z", sigmoid("margin")))
+    pitch = slides.scale.pitch
+    centers = grid_cells(trimmed(shaped), pitch, carried=["pid", *carried])
+    cells = checkpoint(slides.map_patches(centers, scorer).withColumn("z", sigmoid("margin")))
     peaks = cells.groupBy("segment_id").agg(F.max(F.abs("z")).alias("z_max"))
     return attach(cells, peaks, ["segment_id"]).selectExpr(
         *CELL,
+        *carried,
         "x_center AS x_from",
         "y_center AS y_from",
-        f"x_center + {PATCH} AS x_to",
-        f"y_center + {PATCH} AS y_to",
+        f"x_center + {pitch} AS x_to",
+        f"y_center + {pitch} AS y_to",
         "z",
         "0 - z_max AS z_min",
         "z_max",
@@ -97,16 +95,30 @@ def scored_heatmaps(shaped: DataFrame, slides: Slides, scorer: Step) -> DataFram
 def overlay(
     shaped: DataFrame, tiles: DataFrame, scorer: Step, factor: int = THUMBNAIL_FACTOR
 ) -> DataFrame:
-    """The thumbnail pixels whose middle lies in a grid cell's patch, with that cell's ``p``."""
-    cells = grid_cells(shaped)
-    pixels = with_verdict(map_patches(cells, tiles, scorer))
-    for axis in "xy":
-        center = F.col(f"{axis}_center").cast("long") - factor // 2
-        first, last = ceil_div(center - HALF_PATCH, factor), floor_div(center + HALF_PATCH, factor)
-        pixels = pixels.withColumn(axis, F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-    thumbnail = thumbnails(tiles_near(cells, patch_box(side=PATCH + 2 * factor), tiles), factor)
-    coloured = pixels.join(shuffled(thumbnail), ["pid", "x", "y"], "left").fillna(0, list("rgb"))
-    return coloured.select("segment_id", "x", "y", "r", "g", "b", "p")
+    """The thumbnail pixels whose middle lies in a grid cell's patch, with that cell's ``p``.
+
+    One window, wider than the patch by half a thumbnail pixel on each side, gives both.
+    """
+    rim = factor // 2
+    box = patch_box(side=PATCH + 2 * rim)
+    windows = grid_cells(shaped).withColumns({"zoom_level": F.lit(0), **box.as_columns()})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
+        for window, image in cut_windows(batches):
+            # A thumbnail pixel's middle is in the patch if it starts this far into the window.
+            xs, ys = (range(-window[side] % factor, PATCH, factor) for side in ("left", "top"))
+            blocks = image[ys[0] : ys[-1] + factor, xs[0] : xs[-1] + factor]
+            x, y = (-(-window[side] // factor) for side in ("left", "top"))
+            pixels = [
+                (x + across, y + down, *colour)
+                for down, row in enumerate(block_means(blocks, factor).tolist())
+                for across, colour in enumerate(row)
+            ]
+            yield window | {"pixels": pixels}, image[rim : rim + PATCH, rim : rim + PATCH]
+
+    kept = "segment_id bigint, pixels array<struct<x int, y int, r int, g int, b int>>"
+    scored = run_step(bundle(windows, tiles, None), cut, StructType.fromDDL(kept), scorer)
+    return with_verdict(scored).select("segment_id", F.inline("pixels"), "p")
 
 
 def regions(current: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
 
 from microtome.functions.geometry import ceil_div, each_index
 from microtome.workspace import checkpoint
@@ -18,24 +18,32 @@ MAX_HOT_KEYS = 10_000
 
 
 def _total_bytes(rows: DataFrame) -> Column:
-    """An aggregate: the size in memory of rows made of plain columns."""
+    """An aggregate: the size in memory of rows made of plain columns and arrays of numbers."""
     size = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(getattr(field.dataType, "elementType", None), NumericType):
+            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
         elif not isinstance(field.dataType, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether the rows may be broadcast."""
+    (n_bytes,) = rows.agg(_total_bytes(rows)).first()
+    return n_bytes < int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a much smaller lookup table; ``how`` is inner, left, semi or anti.
 
-    The lookup is measured first. It is broadcast if it is small, and else shuffled with salt.
+    The lookup is measured first, so a costly one should be checkpointed. It is broadcast if it is
+    small, and else shuffled with salt.
     """
     on = list(on)
-    (n_bytes,) = lookup.agg(_total_bytes(lookup)).first()
-    if n_bytes < int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
+    if is_small(lookup):
         joined = rows.join(F.broadcast(lookup), on, how)
     else:
         joined = salted_join(rows, lookup, on, how)

@@ -1,82 +1,72 @@
 """For every feature vector, the nearest ones on other slides.
 
-The vectors are divided into cells around k-means centroids. A vector searches its nearest cells,
-each in full, until they hold enough vectors of other slides. How many is enough is not a setting:
-it is measured on a sample whose true neighbours are found by an exact pass, so data without
-structure is searched more widely, up to an exact search.
+All vectors are divided by k-means into groups, and each group into cells of a few hundred. A vector
+first searches the nearest cell that holds enough vectors of other slides. The distances that it
+finds there give it a *reach*, and it then searches every other cell whose border lies within that
+reach. So data without structure is searched widely, up to an exact search, and a vector in a tight
+pattern compares itself with little else however large the table is.
 """
 
+import functools
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microtome.functions.batches import to_matrix
 from microtome.functions.draws import uniform
-from microtome.functions.geometry import ceil_div, each_index
-from microtome.operators.grouping import task_count, top
-from microtome.operators.patterns import kmeans
-from microtome.sources.rows import small_frame
-from microtome.workspace import checkpoint, checkpoint_measuring
-
-_PAIR = "vector_id bigint, neighbor_id bigint, cell int, distance double"
-_MAX_CENTROID_BYTES = 32 << 20
-_TRAINING_PER_CELL = 64
-_CALIBRATION_QUERIES = 400
-_GROUP_ROWS = 8192
-_QUERIES_PER_TASK = 200_000
-_MATRIX_ENTRIES = 1 << 21
-
-
-class _Cells(NamedTuple):
-    """Per cell: its centroid, its size, and the slide that has most vectors in it."""
-
-    centroids: np.ndarray
-    sizes: np.ndarray
-    main_slides: np.ndarray
-    main_sizes: np.ndarray
-
-    def tour(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's cells from near to far, and the vectors of other slides surely in them."""
-        order = _gaps(to_matrix(queries["features"]), self.centroids).argsort(axis=1)
-        rest = self.sizes - self.main_sizes
-        is_main = queries["slide"].to_numpy()[:, None] == self.main_slides[order]
-        return order, np.where(is_main, rest[order], np.maximum(rest, self.main_sizes)[order])
-
-
-def nearest_on_other_slides(
-    vectors: DataFrame, k: int, recall: float = 0.97, seed: int = 42
-) -> DataFrame:
-    """(vector_id, place, neighbor_id, distance), with about ``recall`` of the true neighbours."""
-    spark = vectors.sparkSession
-    queries = vectors.select("vector_id", F.xxhash64("pid").alias("slide"), "features")
-    candidates, size = checkpoint_measuring(
-        _without_surplus_copies(queries, k), n=F.count("*"), width=F.max(F.size("features"))
-    )
-    if size["n"] < 2:
-        return _ranked(small_frame(spark, [], _PAIR), k)
-
-    centroids = _centroids(candidates, size["n"], size["width"], seed)
-    candidates = checkpoint(_with_cell(candidates, spark.sparkContext.broadcast(centroids)))
-    cells = _describe_cells(candidates, centroids)
-    enough = _calibrate(queries, candidates, cells, k, recall, seed)
-    probes, load = checkpoint_measuring(
-        _with_probed_cells(queries, spark.sparkContext.broadcast(tuple(cells)), enough),
-        n=F.sum(F.size("cells")),
-    )
-    probes = probes.withColumn("cell", F.explode("cells")).drop("cells")
-    pairs = _search_cells(probes, candidates, k, task_count(spark, load["n"], _QUERIES_PER_TASK))
-    return _ranked(pairs, k)
-
-
-def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    nearest = top(pairs.drop("cell"), ["vector_id"], ["distance", "neighbor_id"], k)
+from microtome.functions.geometry import ceil_div
+from microtome.operators.grouping import top
+from microtome.operators.joins import attach
+from microtome.operators.meetings import meet_all, meet_in_shards
+from microtome.workspace import checkpoint, checkpoint_measuring, stage
+
+_CELL_ROWS = 256
+_KMEANS_PASSES = 2
+# So many of the nearest vectors tell in how many dimensions the data spreads around a query.
+_LOCAL_ROWS = 20
+# In d dimensions, a neighbour at distance r lies about r / sqrt(d) towards any one border. The
+# reach is this many times as much.
+_REACH = 1.5
+
+_VECTOR = "vector_id bigint, slide bigint, features array<float>"
+_PLACED = f"{_VECTOR}, cell bigint"
+_PROBE = f"{_PLACED}, home bigint, reach double"
+_FOUND = "neighbor_ids array<bigint>, distances array<double>"
+
+
+def nearest_on_other_slides(vectors: DataFrame, k: int, seed: int = 42) -> DataFrame:
+    """(vector_id, place, neighbor_id, distance), with nearly all of the true neighbours."""
+    root = F.lit(0).cast("long").alias("cell")
+    queries = vectors.select("vector_id", F.xxhash64("pid").alias("slide"), "features", root)
+    members, size = checkpoint_measuring(_without_surplus_copies(queries, k), n=F.count("*"))
+    levels = []
+    for rows_per_part in (math.isqrt(size["n"] * _CELL_ROWS) + 1, _CELL_ROWS):
+        members, parts = _divide(members, rows_per_part, seed)
+        levels.append(parts)
+
+    def descend(rows: DataFrame, choose: Callable, schema: str) -> DataFrame:
+        for parts in levels:
+            rows = meet_all(rows, parts, "cell", functools.partial(choose, k=k), schema)
+        return rows
+
+    def compare(rows: DataFrame, search: Callable, schema: str) -> DataFrame:
+        work = functools.partial(search, k=k)
+        return meet_in_shards(rows, members, "cell", work, f"{schema}, {_FOUND}", "vector_id")
+
+    at_home = stage(compare(descend(queries, _into_home, _PLACED), _search_home, _PROBE))
+    probes = at_home.withColumn("cell", root).drop("neighbor_ids", "distances")
+    probes = descend(probes, _into_reach, _PROBE).where("cell != home")
+    beyond = compare(probes, _search, "vector_id bigint")
+
+    pair = F.inline(F.arrays_zip("neighbor_ids", "distances")).alias("neighbor_id", "distance")
+    pairs = beyond.union(at_home.select(*beyond.columns)).select("vector_id", pair)
+    nearest = top(pairs, ["vector_id"], ["distance", "neighbor_id"], k)
     return nearest.select("vector_id", "place", "neighbor_id", "distance")
 
 
@@ -87,130 +77,119 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     return top(per_slide, ["_hash", "features"], ["vector_id"], 2 * k).select(*vectors.columns)
 
 
-def _centroids(candidates: DataFrame, n: int, width: int, seed: int) -> np.ndarray:
-    n_cells = max(2, min(math.isqrt(n), _MAX_CENTROID_BYTES // (8 * width)))
-    training = candidates.where(uniform(seed, "vector_id") < n_cells * _TRAINING_PER_CELL / n)
-    rough = kmeans(k=n_cells, initMode="random", maxIter=3, seed=seed)
-    model = rough.fit(training.select(array_to_vector("features").alias("features")))
-    return np.array(model.clusterCenters())
+def _divide(members: DataFrame, rows_per_part: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Run k-means within every cell at once, on all its vectors.
 
+    Returns the vectors with their part as their new ``cell``, and each former cell's parts with
+    their centroid, their size and the slide that has most vectors in them.
+    """
 
-def _with_cell(candidates: DataFrame, centroids: Broadcast) -> DataFrame:
-    @F.arrow_udf("int")
-    def nearest_cell(features: pa.Array) -> pa.Array:
-        parts = _slices(features, len(centroids.value))
-        cells = [_gaps(to_matrix(part), centroids.value).argmin(axis=1) for part in parts]
-        return pa.array(np.concatenate(cells), pa.int32())
+    def move(centroids: DataFrame) -> DataFrame:
+        return meet_all(members, centroids, "cell", _with_nearest_part, f"{_PLACED}, part bigint")
 
-    return candidates.withColumn("cell", nearest_cell("features"))
+    def centroids_of(divided: DataFrame, centroid: Column) -> DataFrame:
+        return checkpoint(divided.groupBy("cell", "part").agg(centroid.alias("features")))
 
+    n_parts = members.groupBy("cell").agg(ceil_div(F.count("*"), rows_per_part).alias("n_parts"))
+    lot = F.xxhash64("cell", F.floor(uniform(seed, "vector_id", "cell") * F.col("n_parts")))
+    dealt = attach(members, n_parts, ["cell"]).withColumn("part", lot)
+    centroids = centroids_of(dealt, F.min_by("features", uniform(seed + 1, "vector_id")))
+    mean = vector_to_array(Summarizer.mean(array_to_vector("features")), "float32")
+    for _ in range(_KMEANS_PASSES):
+        centroids = centroids_of(move(centroids), mean)
 
-def _describe_cells(candidates: DataFrame, centroids: np.ndarray) -> _Cells:
-    described = (
-        candidates.groupBy("cell", "slide")
-        .count()
-        .groupBy("cell")
-        .agg(F.sum("count"), F.max_by("slide", F.struct("count", "slide")), F.max("count"))
-    )
-    figures = np.zeros((3, len(centroids)), np.int64)
-    for cell, *values in described.collect():
-        figures[:, cell] = values
-    return _Cells(centroids, *figures)
-
-
-def _calibrate(
-    queries: DataFrame, candidates: DataFrame, cells: _Cells, k: int, recall: float, seed: int
-) -> int:
-    """How many vectors of other slides a tour must pass to meet that share of true neighbours."""
-    drawn = queries.orderBy(uniform(seed + 1, "vector_id")).limit(_CALIBRATION_QUERIES).toArrow()
-    sample = queries.sparkSession.sparkContext.broadcast(drawn)
-
-    def exact_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _nearest(sample.value, pa.table(batch), k).to_batches()
-
-    truth = top(candidates.mapInArrow(exact_pass, _PAIR), ["vector_id"], ["distance"], k).toArrow()
-    row_of = {vector_id: row for row, vector_id in enumerate(drawn["vector_id"].to_pylist())}
-    rows = pa.array([row_of[vector_id] for vector_id in truth["vector_id"].to_pylist()], pa.int64())
-    passed = [0]
-    for part in _slices(drawn.take(rows).append_column("cell", truth["cell"]), len(cells.sizes)):
-        order, foreign = cells.tour(part)
-        passed.extend((foreign.cumsum(axis=1) - foreign)[order == part["cell"].to_numpy()[:, None]])
-    return max(k, int(np.quantile(passed, recall, method="higher")) + 1)
-
-
-def _with_probed_cells(queries: DataFrame, shared: Broadcast, enough: int) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def probed(slides: pa.Array, features: pa.Array) -> pa.Array:
-        cells, chosen = _Cells(*shared.value), []
-        batch = pa.record_batch({"slide": slides, "features": features})
-        for part in _slices(batch, len(cells.sizes)):
-            order, foreign = cells.tour(part)
-            wanted = (foreign > 0) & (foreign.cumsum(axis=1) - foreign < enough)
-            offsets = np.append(0, wanted.sum(axis=1).cumsum())
-            chosen.append(pa.ListArray.from_arrays(offsets, order[wanted].astype(np.int32)))
-        return pa.concat_arrays(chosen)
-
-    return queries.withColumn("cells", probed("slide", "features"))
-
-
-def _search_cells(probes: DataFrame, candidates: DataFrame, k: int, n_tasks: int) -> DataFrame:
-    """Split a cell's queries into lanes and its vectors into shards, so that groups are bounded."""
-
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(ceil_div(F.count("*"), _GROUP_ROWS).alias(name))
-
-    # One row per centroid.
-    layout = F.broadcast(parts(probes, "n_lanes").join(parts(candidates, "n_shards"), "cell"))
-
-    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
-        # Both sides stem from one table; the aliases let Spark tell their columns apart.
-        split = rows.join(layout, "cell").select(
-            *[F.col(name).alias(name) for name in rows.columns],
-            F.pmod(F.xxhash64("vector_id"), f"n_{own}s").cast("int").alias(own),
-            each_index(f"n_{other}s").alias(other),
-        )
-        return split.repartition(n_tasks, "cell", "lane", "shard").groupBy("cell", "lane", "shard")
-
-    both = grouped(probes, "lane", "shard").cogroup(grouped(candidates, "shard", "lane"))
-    return both.applyInArrow(lambda queries, vectors: _nearest(queries, vectors, k), _PAIR)
-
-
-def _nearest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each query's k nearest candidates of other slides, with their true distances."""
-    rows, columns, distances = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
-    if len(queries) and len(candidates):
-        candidates = candidates.sort_by("vector_id")
-        others, done = to_matrix(candidates["features"]), 0
-        for part in _slices(queries, len(others)):
-            points = to_matrix(part["features"])
-            gaps = _gaps(points, others)
-            gaps[part["slide"].to_numpy()[:, None] == candidates["slide"].to_numpy()] = np.inf
-            for _ in range(k):
-                best = gaps.argmin(axis=1)
-                found = np.flatnonzero(gaps[np.arange(len(gaps)), best] < np.inf)
-                gaps[found, best[found]] = np.inf
-                rows.append(done + found)
-                columns.append(best[found])
-                distances.append(np.linalg.norm(points[found] - others[best[found]], axis=1))
-            done += len(part)
-    neighbors = candidates.select(["vector_id", "cell"]).take(np.concatenate(columns))
-    return pa.table(
-        {
-            "vector_id": queries["vector_id"].take(np.concatenate(rows)),
-            "neighbor_id": neighbors["vector_id"],
-            "cell": neighbors["cell"],
-            "distance": np.concatenate(distances),
-        }
+    divided = checkpoint(move(centroids).drop("cell").withColumnRenamed("part", "cell"))
+    by_slide = divided.groupBy(F.col("cell").alias("part"), "slide").count()
+    sizes = by_slide.groupBy("part").agg(
+        F.sum("count").alias("size"),
+        F.max_by("slide", F.struct("count", "slide")).alias("main_slide"),
+        F.max("count").alias("main_size"),
     )
+    return divided, checkpoint(centroids.join(sizes, "part"))
+
+
+def _with_nearest_part(vectors: pa.Table, parts: pa.Table) -> pa.Table:
+    parts = parts.sort_by("part")
+    nearest = _squared_distances(vectors, parts).argmin(axis=1)
+    return vectors.append_column("part", parts["part"].take(nearest))
+
+
+def _outlook(queries: pa.Table, parts: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances to the parts, infinite if they hold no other slide, and each home part.
+
+    That is the nearest which surely has k vectors of other slides, or else as many as any has.
+    """
+    size, main_slide, main = (parts[n].to_numpy() for n in ("size", "main_slide", "main_size"))
+    is_main = queries["slide"].to_numpy()[:, None] == main_slide
+    foreign = np.where(is_main, size - main, np.maximum(size - main, main)).clip(max=k)
+    squares = np.where(foreign > 0, _squared_distances(queries, parts), np.inf)
+    suitable = foreign == foreign.max(axis=1, keepdims=True)
+    return squares, np.where(suitable, squares, np.inf).argmin(axis=1)
+
+
+def _into_home(queries: pa.Table, parts: pa.Table, k: int) -> pa.Table:
+    parts = parts.sort_by("part")
+    return _moved(queries, parts["part"].take(_outlook(queries, parts, k)[1]))
+
+
+def _into_reach(probes: pa.Table, parts: pa.Table, k: int) -> pa.Table:
+    """Repeat each probe for the parts whose border with its home part lies within its reach."""
+    parts = parts.sort_by("part")
+    squares, home = _outlook(probes, parts, k)
+    apart = np.sqrt(_squared_distances(parts.take(home), parts))
+    limit = squares[np.arange(len(home)), home, None] + 2 * apart * np.c_[probes["reach"]]
+    rows, chosen = np.nonzero(np.isfinite(squares) & (squares <= limit))
+    return _moved(probes.take(rows), parts["part"].take(chosen))
+
+
+def _moved(rows: pa.Table, cells: pa.ChunkedArray) -> pa.Table:
+    return rows.set_column(rows.column_names.index("cell"), "cell", cells)
+
+
+def _search_home(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Add the nearest members and the reach, which is boundless if there are fewer than k.
+
+    The local dimension is the estimate of Levina and Bickel, "Maximum Likelihood Estimation of
+    Intrinsic Dimension" (2004).
+    """
+    members, squares, order = _ranking(queries, members)
+    nearest = np.take_along_axis(squares, order[:, : max(k, _LOCAL_ROWS)], axis=1)
+    logs = np.ma.log(np.ma.masked_invalid(nearest)) / 2
+    per_dimension = (logs.max(axis=1) - logs[:, :-1].mean(axis=1)).filled(1)
+    radius = np.sqrt(nearest[:, k - 1]) if len(members) >= k else np.full(len(queries), np.inf)
+    share = np.minimum(_REACH * np.sqrt(per_dimension.clip(min=1e-4)), 1)
+    reach = np.minimum(share * radius, np.finfo(np.float32).max)
+    added = {"home": queries["cell"], "reach": reach, **_found(queries, members, squares, order, k)}
+    return pa.table(dict(zip(queries.column_names, queries.columns)) | added)
+
+
+def _search(probes: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    found = _found(probes, *_ranking(probes, members), k)
+    return pa.table({"vector_id": probes["vector_id"], **found})
+
+
+def _ranking(queries: pa.Table, members: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The members by id, the squared distances to those of other slides, and their order."""
+    members = members.sort_by("vector_id")
+    squares = _squared_distances(queries, members)
+    squares[queries["slide"].to_numpy()[:, None] == members["slide"].to_numpy()] = np.inf
+    return members, squares, squares.argsort(axis=1)
 
 
-def _gaps(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances, less a term that is the same along each row."""
-    return (others * others).sum(axis=1) - 2 * points @ others.T
+def _found(
+    queries: pa.Table, members: pa.Table, squares: np.ndarray, order: np.ndarray, k: int
+) -> dict[str, pa.Array]:
+    """Each query's k nearest members, with distances that are computed without cancellation."""
+    real = np.isfinite(np.take_along_axis(squares, order[:, :k], axis=1))
+    rows, columns = np.nonzero(real)[0], order[:, :k][real]
+    gaps = to_matrix(queries["features"])[rows] - to_matrix(members["features"])[columns]
+    offsets = np.cumulative_sum(real.sum(axis=1), dtype=np.int32, include_initial=True)
+    return {
+        "neighbor_ids": pa.ListArray.from_arrays(offsets, members["vector_id"].to_numpy()[columns]),
+        "distances": pa.ListArray.from_arrays(offsets, np.linalg.norm(gaps, axis=1)),
+    }
 
 
-def _slices[T: (pa.Array, pa.RecordBatch, pa.Table)](rows: T, n_columns: int) -> Iterator[T]:
-    """Pieces whose distance matrix against ``n_columns`` vectors stays small."""
-    step = max(1, _MATRIX_ENTRIES // n_columns)
-    return (rows.slice(start, step) for start in range(0, len(rows), step))
+def _squared_distances(rows: pa.Table, others: pa.Table) -> np.ndarray:
+    a, b = to_matrix(rows["features"]), to_matrix(others["features"])
+    return ((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T).clip(min=0)

@@ -1,9 +1,11 @@
 """Feature networks. Their weights are broadcast once, and each task builds the network once."""
 
+import itertools
 from collections.abc import Callable
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,17 +95,22 @@ def load_featurizer(network: Network) -> Callable[[Images], np.ndarray]:
     return lambda images: forward(np.stack(images)).reshape(len(images), -1).astype(np.float32)
 
 
-def feature_count(network: Network) -> int:
+def feature_count(network: Network, patch_size: int = PATCH) -> int:
     """How many features the network gives a patch."""
-    return load_featurizer(network)([np.zeros((PATCH, PATCH, 3), np.uint8)]).size
+    return load_featurizer(network)([np.zeros((patch_size, patch_size, 3), np.uint8)]).size
 
 
 def feature_step(network: Network) -> Step:
-    """Adds ``features``."""
+    """Adds ``features``. Patches may differ in size if the network allows it."""
 
     def start() -> Callable[[Images], Columns]:
         featurize = load_featurizer(network)
-        return lambda images: {"features": to_lists(featurize(images))}
+
+        def work(images: Images) -> Columns:
+            parts = [featurize(list(alike)) for _, alike in itertools.groupby(images, np.shape)]
+            return {"features": pa.concat_arrays([to_lists(part) for part in parts])}
+
+        return work
 
     return Step("features array<float>", start)
 

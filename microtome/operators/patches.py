@@ -1,20 +1,17 @@
 """Patches: the square windows around labelled points or grid centres."""
 
-import itertools
-from collections.abc import Callable
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microtome.functions.batches import Record
-from microtome.functions.geometry import PATCH, Box, floor_div, level_scale, patch_box
+from microtome.functions.geometry import Box, Scale, floor_div, level_scale, patch_box
 from microtome.functions.pixels import normalize
 from microtome.operators.running import running_totals
 from microtome.operators.steps import Step, per_image
 from microtome.operators.windows import map_windows
-from microtome.sources.table import Table
 
+_LEAST_WAVES = 4
 _WEIGHT_PERIOD = 1000
 
 
@@ -22,36 +19,43 @@ def map_patches(
     points: DataFrame,
     tiles: DataFrame,
     step: Step,
-    side: int = PATCH,
+    scale: Scale = Scale(),
     pyramid: DataFrame | None = None,
 ) -> DataFrame:
     """Add the step's columns to every row with ``pid``, ``x_center`` and ``y_center``.
 
-    If the rows have a ``zoom_level``, the patch is cut at that level with the point in its middle.
+    The point is in the patch's middle. Rows that have a ``patch_size`` or a ``zoom_level`` are cut
+    by that, instead of by the scale's.
     """
-    zoomed = "zoom_level" in points.columns
-    levelled = points if zoomed else points.withColumn("zoom_level", F.lit(0))
-    windows = levelled.withColumns(patch_box(level_scale(), side).as_columns())
+    level = _setting(points, scale, "zoom_level")
+    box = patch_box(level_scale(), _setting(points, scale, "patch_size"))
+    windows = points.withColumn("zoom_level", level).withColumns(box.as_columns())
     patches = map_windows(windows, tiles, step, pyramid).drop(*Box._fields)
-    return patches if zoomed else patches.drop("zoom_level")
+    return patches if "zoom_level" in points.columns else patches.drop("zoom_level")
+
+
+def footprint(points: DataFrame, scale: Scale) -> Box:
+    """The level-0 pixels under each patch that ``map_patches`` would cut."""
+    factor = F.pow(2, _setting(points, scale, "zoom_level")).cast("long")
+    return Box(*(n * factor for n in patch_box(factor, _setting(points, scale, "patch_size"))))
+
+
+def _setting(points: DataFrame, scale: Scale, name: str) -> Column:
+    return F.col(name) if name in points.columns else F.lit(getattr(scale, name))
 
 
-def append_in_waves(
-    table: Table, todo: DataFrame, work: Callable[[DataFrame], DataFrame], rows_per_wave: int
-) -> Table:
-    """Commit a long job in waves of whole slides, so that a stop loses one wave at most.
+def plan_waves(todo: DataFrame, rows_per_wave: int) -> tuple[Column, range]:
+    """Divide a job into waves of whole slides, so that a stop loses one wave at most.
 
-    A wave is a range of slide names, which lets its scans skip the files of other slides.
+    Returns a slide's wave as a function of ``pid``, and all waves. A wave is a range of slide names
+    with about a quarter of the rows, or with ``rows_per_wave`` if that is less.
     """
-    starts = []
-    if todo.count() > rows_per_wave:
-        slides = running_totals(todo.groupBy("pid").count(), [], ["pid"], {"end": F.col("count")})
-        waves = slides.groupBy(floor_div(F.col("end") - F.col("count"), rows_per_wave))
-        starts = sorted(first for _, first in waves.agg(F.min("pid")).collect())[1:]
-    for low, high in itertools.pairwise([None, *starts, None]):
-        wave = todo if low is None else todo.where(F.col("pid") >= low)
-        table.append(work(wave if high is None else wave.where(F.col("pid") < high)))
-    return table
+    slides = running_totals(todo.groupBy("pid").count(), [], ["pid"], {"end": F.col("count")})
+    size = F.least(F.col("end_total") / _LEAST_WAVES, F.lit(rows_per_wave))
+    waves = slides.groupBy(floor_div(F.col("end") - F.col("count") / 2, size))
+    starts = sorted(first for _, first in waves.agg(F.min("pid")).collect())[1:]
+    passed = F.filter(F.lit(starts).cast("array<string>"), lambda start: start <= F.col("pid"))
+    return F.size(passed), range(len(starts) + 1)
 
 
 def _profile(image: np.ndarray) -> Record:

@@ -12,13 +12,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from microtome.functions.draws import uniform
-from microtome.functions.vectors import distance, dot, double_array
-from microtome.workspace import cached, checkpoint, run_together
+from microtome.functions.vectors import distance, dot
+from microtome.workspace import cached, run_together
 
-_CORESET_ROWS = 15_000
-_CORESET_TASKS = 2
-_REFINING_PASSES = 3
+_VALUES_PER_TASK = 1 << 20
 
 Centres = Sequence[Sequence[float]]
 
@@ -40,51 +37,31 @@ def _moments(vectors: DataFrame) -> _Moments | None:
     return _Moments(n, mean.toArray().tolist(), float(variance.toArray().sum()) * (n - 1))
 
 
-def kmeans(**settings: object) -> KMeans:
-    """Spark's k-means with its row solver. The other fails if fewer than k first centres differ."""
-    return KMeans(solver="row", **settings)
-
-
 def assign_clusters(vectors: DataFrame, k: int, starts: int = 3, seed: int = 42) -> DataFrame:
-    """Add ``cluster`` by k-means.
+    """Add ``cluster`` by k-means on all vectors.
 
-    One run can end in a poor optimum, so several are tried. On a large table they run on a
-    coreset, and only the best is then refined by passes over all vectors.
+    One run can end in a poor optimum, so several are tried. Of those that leave the fewest clusters
+    empty, the one with the least cost is taken.
     """
     moments = _moments(vectors)
     if not moments or not moments.scatter:
         return vectors.withColumn("cluster", F.lit(0))
-    centres = _best_centres(_coreset(vectors, moments, seed), k, starts, seed)
-    if moments.n > _CORESET_ROWS:
-        for _ in range(_REFINING_PASSES):
-            means = describe_clusters(_with_nearest(vectors, centres)).select("cluster", "mean")
-            centres = [mean for _, mean in sorted(means.collect())]
+    # Spark draws its first centres by partition and position, so both are made to follow the ids.
+    n_tasks = max(2, moments.n * len(moments.mean) // _VALUES_PER_TASK)
+    ordered = vectors.repartition(n_tasks, "vector_id").sortWithinPartitions("vector_id")
+    with cached(ordered.select(array_to_vector("features").alias("features"))) as points:
+        runs = [functools.partial(_fit, points, k, seed + start) for start in range(starts)]
+        _, centres = min(run_together(vectors.sparkSession, runs), key=lambda run: run[0])
     return _with_nearest(vectors, centres)
 
 
-def _coreset(vectors: DataFrame, moments: _Moments, seed: int) -> DataFrame:
-    """Weighted vectors on which any clustering costs about the same as on all of them.
-
-    Distant vectors are favoured, so that a rare pattern is not missed; see Bachem et al.,
-    "Scalable k-Means Clustering via Lightweight Coresets" (2018). A small table stays whole.
-    """
-    share = 1 / moments.n + distance("features", double_array(moments.mean)) ** 2 / moments.scatter
-    chosen = (
-        vectors.withColumn("chance", F.least(share * _CORESET_ROWS, F.lit(1.0)))
-        .where(uniform(seed, "vector_id") < F.col("chance"))
-        .repartition(_CORESET_TASKS, "vector_id")
-        .sortWithinPartitions("vector_id")
-    )
-    point, weight = array_to_vector("features"), 1 / F.col("chance")
-    return checkpoint(chosen.select(point.alias("features"), weight.alias("weight")))
-
-
-def _best_centres(weighted: DataFrame, k: int, starts: int, seed: int) -> Centres:
-    runs = [kmeans(k=k, weightCol="weight", seed=seed + start) for start in range(starts)]
-    fits = [functools.partial(run.fit, weighted) for run in runs]
-    models = run_together(weighted.sparkSession, fits)
+def _fit(points: DataFrame, k: int, seed: int) -> tuple[tuple[int, float], Centres]:
+    """One run's empty clusters and cost, and its centres."""
+    # The block solver fails if fewer than k first centres differ.
+    model = KMeans(solver="row", k=k, seed=seed).fit(points)
+    n_empty = k - np.count_nonzero(model.summary.clusterSizes)
     # Costs are compared coarsely, so that the order of a sum cannot choose among equal runs.
-    return min(models, key=lambda model: np.float32(model.summary.trainingCost)).clusterCenters()
+    return (n_empty, np.float32(model.summary.trainingCost)), model.clusterCenters()
 
 
 def _with_nearest(vectors: DataFrame, centres: Centres) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from microtome.functions.batches import Record, runs, to_blobs
 from microtome.functions.geometry import (
-    PATCH,
     TILE,
     Box,
+    Scale,
     ceil_div,
     each_index,
     explode_squares,
@@ -29,7 +29,7 @@ from microtome.operators.grids import grid_cells, with_shape
 from microtome.operators.grouping import PIXELS_PER_TASK, latest, task_count
 from microtome.operators.joins import shuffled
 from microtome.operators.steps import Cut, Step, run_step
-from microtome.sources.readers import SlideReader, open_slide
+from microtome.sources.readers import SlideReader, open_slide, read_zoomed
 from microtome.sources.tiff import TiffSlide, UnreadableSlide
 from microtome.workspace import checkpoint_measuring
 
@@ -64,17 +64,11 @@ def _header(path: str) -> Record:
 def judge_files(files: DataFrame) -> DataFrame:
     """Add ``pid``, the header, and a ``verdict``: wrong_name, bad_header, bad_tile or readable."""
     n_file_tiles = ceil_div("width", F.col("tile_width")) * ceil_div("height", F.col("tile_height"))
-    n_checks = ceil_div(n_file_tiles, _FILE_TILES_PER_CHECK)
     headers, n_tasks = _sized(read_headers(files).withColumn("pid", slide_id("file_name")))
-    checks = headers.where("pid IS NOT NULL AND header_fault IS NULL").select(
-        "file_path", each_index(n_checks).alias("check_no")
-    )
-    damaged = (
-        checks.repartition(n_tasks, "file_path", "check_no")
-        .sortWithinPartitions("file_path", "check_no")
-        .mapInArrow(_find_damage, "file_path string, damaged boolean")
-        .distinct()
+    first_images = headers.where("pid IS NOT NULL AND header_fault IS NULL").select(
+        "file_path", F.lit(0).alias("directory"), n_file_tiles.alias("n_file_tiles")
     )
+    damaged = damaged_directories(first_images, n_tasks).withColumn("damaged", F.lit(True))
     verdict = (
         F.when(F.col("pid").isNull(), "wrong_name")
         .when(F.col("header_fault").isNotNull(), "bad_header")
@@ -91,15 +85,46 @@ def _sized(images: DataFrame) -> tuple[DataFrame, int]:
     return images, task_count(images.sparkSession, int(load["n"] or 0), PIXELS_PER_TASK)
 
 
+def damaged_directories(images: DataFrame, n_tasks: int) -> DataFrame:
+    """The ``file_path`` and ``directory`` of images where one of ``n_file_tiles`` is damaged."""
+    check_no = each_index(ceil_div("n_file_tiles", _FILE_TILES_PER_CHECK)).alias("check_no")
+    checks = images.select("file_path", "directory", check_no)
+    return (
+        checks.repartition(n_tasks, *checks.columns)
+        .sortWithinPartitions(*checks.columns)
+        .mapInArrow(_find_damage, "file_path string, directory bigint")
+        .distinct()
+    )
+
+
 def _find_damage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slide, check in _with_open_slide(batches, TiffSlide):
-        file_tiles = range(len(slide.levels[0].offsets))
-        first = check["check_no"] * _FILE_TILES_PER_CHECK
+        file_tiles = range(len(slide.levels[check["directory"]].offsets))
+        first = check.pop("check_no") * _FILE_TILES_PER_CHECK
         try:
             for index in file_tiles[first : first + _FILE_TILES_PER_CHECK]:
-                slide.inflate(index)
+                slide.inflate(index, check["directory"])
         except UnreadableSlide:
-            yield pa.record_batch({"file_path": [check["file_path"]], "damaged": [True]})
+            yield pa.RecordBatch.from_pylist([check])
+
+
+def with_other_formats(judged: DataFrame, opener: Callable[[str], SlideReader]) -> DataFrame:
+    """Count a file whose header the built-in reader refuses as readable if ``opener`` takes it."""
+
+    def opens(path: str) -> bool:
+        try:
+            opener(path).close()
+        except UnreadableSlide:
+            return False
+        return True
+
+    @F.arrow_udf("boolean")
+    def accepted(paths: pa.Array) -> pa.Array:
+        return pa.array([path is not None and opens(path) for path in paths.to_pylist()])
+
+    foreign = F.when(F.col("verdict") == "bad_header", F.col("file_path"))
+    verdict = F.when(accepted(foreign), "readable").otherwise(F.col("verdict"))
+    return judged.withColumn("verdict", verdict)
 
 
 def current_scans(judged: DataFrame) -> DataFrame:
@@ -156,24 +181,25 @@ def image_cells(scans: DataFrame) -> DataFrame:
 def map_file_patches(
     points: DataFrame,
     step: Step,
-    side: int = PATCH,
+    scale: Scale = Scale(),
     opener: Callable[[str], SlideReader] = open_slide,
 ) -> DataFrame:
     """Like ``map_patches``, but reads each patch from the slide at the row's ``file_path``.
 
-    If the rows have a ``zoom_level``, it names one of the levels that are stored in the file.
+    A zoom level is read as the file stores it, and reduced from level 0 if the file lacks it.
     """
     points, load = checkpoint_measuring(points, n_patches=F.count("*"))
-    n_tasks = task_count(points.sparkSession, load["n_patches"] * side**2, PIXELS_PER_TASK)
+    n_pixels = load["n_patches"] * scale.patch_size**2
+    n_tasks = task_count(points.sparkSession, n_pixels, PIXELS_PER_TASK)
     # Nearby patches follow each other and reuse decoded tiles; the hash can split a crowded area.
     nearby = [F.col("file_path"), floor_div("y_center", _AREA), floor_div("x_center", _AREA)]
     ordered = points.repartitionByRange(n_tasks, *nearby, F.xxhash64(*points.columns))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
         for slide, point in _with_open_slide(batches, opener):
-            level = point.get("zoom_level", 0)
-            left, top = (point[f"{a}_center"] // slide.scale(level) - side // 2 for a in "xy")
-            yield point, slide.read(left, top, side, side, level)
+            side, level = map(point.get, Scale._fields, scale)
+            left, top = ((point[f"{a}_center"] >> level) - side // 2 for a in "xy")
+            yield point, read_zoomed(slide, level, left, top, side, side)
 
     return run_step(ordered.sortWithinPartitions(*nearby), cut, points.schema, step)
 

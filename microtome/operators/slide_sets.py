@@ -1,48 +1,121 @@
 """The two places that patches can come from: a tile table, or a folder of slide files."""
 
-from collections.abc import Callable
-from typing import NamedTuple, Protocol
+import abc
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from microtome.functions.geometry import TILE_BYTES, Scale
+from microtome.functions.names import is_among, slide_id
 from microtome.operators.joins import attach
-from microtome.operators.manifest import manifest
-from microtome.operators.patches import map_patches
-from microtome.operators.scans import map_file_patches
+from microtome.operators.manifest import manifest, slide_files
+from microtome.operators.patches import footprint, map_patches
+from microtome.operators.scans import judge_files, map_file_patches, with_other_formats
 from microtome.operators.steps import Step
-from microtome.sources.files import list_files
+from microtome.operators.tile_index import IndexedTiles
+from microtome.operators.tiles import tile_signature, tiles_near
+from microtome.sources.files import list_folder
 from microtome.sources.readers import SlideReader, open_slide
+from microtome.sources.signatures import signature
+from microtome.sources.table import Table
+from microtome.workspace import checkpoint, divided
 
 
-class Slides(Protocol):
+@dataclass(frozen=True)
+class Slides(abc.ABC):
     """A set of slides. ``listing`` has the columns of ``slide_files`` and says which exist."""
 
     listing: DataFrame
+    scale: Scale = field(default=Scale(), kw_only=True)
 
+    @abc.abstractmethod
     def map_patches(self, points: DataFrame, step: Step) -> DataFrame:
         """Add the step's columns to every row with a listed ``pid`` and a centre."""
 
+    def at(self, scale: Scale) -> Self:
+        """The same slides, giving patches of another size or zoom level."""
+        return replace(self, scale=scale)
 
-class TiledSlides(NamedTuple):
+    def only(self, pids: Sequence[str] | None) -> Self:
+        """The named slides, or all for None. Nothing of the others will be read."""
+        return replace(self, listing=self.listing.where(is_among(slide_id("file_name"), pids)))
+
+    def screened(self, quarantine: Table | None = None) -> Self:
+        """Without the files that cannot be read; those overwrite the quarantine, with a verdict."""
+        return self
+
+    def indexed(self, folder: str) -> Self:
+        """Ready for many small requests, each of which reads only what lies near its points."""
+        return self
+
+    @contextlib.contextmanager
+    def divided(self, points: DataFrame, part: Column) -> Iterator[Callable[[int], Self]]:
+        """Slides for the points of each ``part``, a number that follows from ``pid``."""
+        yield lambda number: self
+
+    def signature(self) -> str:
+        """A digest that changes when the slides do."""
+        return signature(self.listing, self.scale)
+
+
+@dataclass(frozen=True)
+class TiledSlides(Slides):
     """Slides that were decoded into a tile table."""
 
-    listing: DataFrame
     tiles: DataFrame
+    store: IndexedTiles | None = None
 
     def map_patches(self, points: DataFrame, step: Step) -> DataFrame:
-        return map_patches(points, self.tiles, step)
+        if self.store is None:
+            return map_patches(points, self.tiles, step, self.scale)
+        points = checkpoint(points)
+        tiles = self.store.under(points, footprint(points, self.scale))
+        return map_patches(points, tiles, step, self.scale)
 
+    def only(self, pids: Sequence[str] | None) -> Self:
+        return replace(super().only(pids), tiles=self.tiles.where(is_among("pid", pids)))
 
-class SlideFiles(NamedTuple):
-    """Slides that are read from their files. Only the points are shuffled, never a pixel."""
+    def indexed(self, folder: str) -> Self:
+        return replace(self, store=self.store or IndexedTiles(self.tiles, folder))
+
+    @contextlib.contextmanager
+    def divided(self, points: DataFrame, part: Column) -> Iterator[Callable[[int], Self]]:
+        needed = tiles_near(points, footprint(points, self.scale), self.tiles)
+        with divided(needed, part, TILE_BYTES) as tiles_of:
+            yield lambda number: replace(self, tiles=tiles_of(number), store=None)
+
+    def signature(self) -> str:
+        return signature(super().signature(), tile_signature(self.tiles))
+
+
+@dataclass(frozen=True)
+class SlideFiles(Slides):
+    """Slides that are read from their files. Only the points are shuffled, never a pixel.
+
+    A file that cannot be read never stops a job: its slide counts as not listed.
+    """
 
-    listing: DataFrame
     opener: Callable[[str], SlideReader] = open_slide
+    all_readable: bool = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "SlideFiles":
-        return cls(list_files(spark, str(folder)))
+        return cls(list_folder(spark, str(folder)))
 
     def map_patches(self, points: DataFrame, step: Step) -> DataFrame:
-        located = attach(points, manifest(self.listing).select("pid", "file_path"), ["pid"])
-        return map_file_patches(located, step, opener=self.opener).drop("file_path")
+        files = manifest(self.screened().listing).select("pid", "file_path")
+        located = attach(points, files, ["pid"])
+        return map_file_patches(located, step, self.scale, self.opener).drop("file_path")
+
+    def screened(self, quarantine: Table | None = None) -> Self:
+        if self.all_readable:
+            return self
+        judged = judge_files(slide_files(self.listing).drop("pid"))
+        judged = checkpoint(with_other_formats(judged, self.opener))
+        if quarantine is not None:
+            quarantine.overwrite(judged.where("verdict != 'readable'"))
+        readable = judged.where("verdict = 'readable'").select(*self.listing.columns)
+        return replace(self, listing=readable, all_readable=True)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from microtome.functions.batches import Record, to_lists
 from microtome.functions.pixels import normalize
+from microtome.sources.signatures import signature
 
 Images = Sequence[np.ndarray]
 Columns = Mapping[str, Any]
@@ -51,6 +52,12 @@ def together(*steps: Step) -> Step:
     return Step(", ".join(step.schema for step in steps), start)
 
 
+def step_signature(step: Step, side: int) -> str:
+    """A digest of what the step makes of a fixed image, which tells other weights apart."""
+    probe = np.random.default_rng(0).integers(0, 256, (side, side, 3), np.uint8)
+    return signature(step.schema, pa.table(step.start()([probe])).to_pylist())
+
+
 def run_step(
     rows: DataFrame,
     cut: Callable[[Iterator[pa.RecordBatch]], Iterable[Cut]],

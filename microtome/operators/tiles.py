@@ -1,6 +1,7 @@
 """The tile table as a whole: which tiles are sound, and what they cover."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from microtome.functions.geometry import (
 from microtome.operators.components import SIDES, label_components
 from microtome.operators.joins import KeyFilter, shuffled
 from microtome.operators.running import running_totals
+from microtome.sources.files import list_files
+from microtome.sources.signatures import signature
 
 TILE_KEY = ("pid", "tx", "ty")
 
@@ -45,6 +48,14 @@ def sound_positions(tiles: DataFrame) -> DataFrame:
     return tiles.where(is_sound()).select(*TILE_KEY).distinct()
 
 
+def tile_signature(tiles: DataFrame) -> str:
+    """A digest that changes when the tiles do. Of stored tiles it reads the keys, but no pixel."""
+    if files := tiles.inputFiles():
+        stored = list_files(tiles.sparkSession, [unquote(file) for file in files])
+        return signature(tiles.drop("rgba"), stored)
+    return signature(tiles)
+
+
 def thinned_tiles(tiles: DataFrame) -> DataFrame:
     """The sound tiles with a few copies of any one at most, so that they are fit for a shuffle.
 

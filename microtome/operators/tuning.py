@@ -22,6 +22,7 @@ from microtome.operators.joins import attach
 from microtome.operators.running import running_totals
 from microtome.operators.trials import N_TRIALS, SEARCH_SEED, draw_trials
 from microtome.sources.rows import small_frame
+from microtome.sources.signatures import checksum, signature
 from microtome.sources.table import Table
 from microtome.workspace import cached, checkpoint, run_together
 
@@ -57,12 +58,13 @@ class TrainingSet(NamedTuple):
 
 
 @contextlib.contextmanager
-def training_set(labelled: DataFrame) -> Iterator[TrainingSet]:
+def training_set(labelled: DataFrame, order_by: str | None = None) -> Iterator[TrainingSet]:
     """Cache and count the examples.
 
     Every iteration of every fit runs one task per partition, so small partitions are merged. Spark
     ML keeps its own copy of the examples for each fit, so only as many fits should run side by
-    side as there is room for copies.
+    side as there is room for copies. Fits that sample rows by their position need ``order_by``, a
+    unique column, to give the same model whatever the layout of the input.
     """
     with cached(labelled):
         n_examples, n_tumor, n_values = labelled.agg(
@@ -70,7 +72,11 @@ def training_set(labelled: DataFrame) -> Iterator[TrainingSet]:
             F.count_if(F.col("label") == 1),
             F.coalesce(F.sum(F.size(vector_to_array("features"))), F.lit(0)),
         ).first()
-        rows = labelled.coalesce(1 + n_values // _VALUES_PER_TASK)
+        n_tasks = 1 + n_values // _VALUES_PER_TASK
+        rows = labelled.coalesce(n_tasks)
+        if order_by:
+            dealt = labelled.repartition(n_tasks, order_by)
+            rows = checkpoint(dealt.sortWithinPartitions(order_by))
         room = labelled.sparkSession.sparkContext.defaultParallelism * _CACHED_VALUES_PER_CORE
         yield TrainingSet(rows, n_examples, n_tumor, min(1 + room // (n_values + 1), N_TRIALS))
 
@@ -100,11 +106,13 @@ def search(
 ) -> Parameters:
     """Try parameters on a hold-out split and return the best, the earliest among equals.
 
-    Every trial is appended to the log when it ends, and a trial in the log is not run again.
+    Every trial is appended to the log when it ends, and a trial in the log is not run again. A log
+    of other examples, another seed or another measure is begun afresh.
     """
     spark = labelled.sparkSession
     train, test = (labelled.where(split_side() == side) for side in ("train", "test"))
-    n_fit = train.count()
+    n_fit, content = labelled.agg(F.count_if(split_side() == "train"), checksum(labelled)).first()
+    log = Table(spark, log.path, made_from=signature(n_fit, content, seed, ranked))
 
     def run(trial: Row) -> None:
         entry = trial.asDict() | {"n_fit": n_fit, "loss": None}
@@ -119,7 +127,8 @@ def search(
     drawn = draw_trials(slots, seed).collect()
     todo = [trial for trial in drawn if not log.contains(f"trial-{trial.trial_no}")]
     run_together(spark, [functools.partial(run, trial) for trial in todo], at_once)
-    ranking = log.read().orderBy(F.asc_nulls_last("loss"), "trial_no")
+    tried = log.read().where(F.col("trial_no") <= n_trials)
+    ranking = tried.orderBy(F.asc_nulls_last("loss"), "trial_no")
     return _parameters(ranking.select(*Parameters._fields).first())
 
 

@@ -5,7 +5,7 @@ that level. Most of a slide is empty, so only the parts of a view that are not b
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ from microtome.operators.windows import BLOCK, bundle, unbundle
 _PANEL_TILES = 4
 _PLACE = "`column` int, row int, width int, height int"
 
-PANEL_BYTES = (_PANEL_TILES * TILE) ** 2 * 3
+MAX_VIEW_SIDE = 4000
+PANEL_SIDE = _PANEL_TILES * TILE
+PANEL_BYTES = PANEL_SIDE**2 * 3
 STATISTICS = ("n_lit", "sum_r", "sum_g", "sum_b", "x_moment", "y_moment")
 
 
@@ -39,7 +41,7 @@ def read_panels(
     """The parts of the views that are not black.
 
     A panel has its view's ``key``, its ``column`` and ``row`` within the view, ``width``,
-    ``height``, ``rgb``, and its share of the view's ``STATISTICS``.
+    ``height``, ``rgb``, its share of the view's ``STATISTICS``, and its first lit column and row.
     """
     windows = explode_squares(views, Box.from_columns(), BLOCK, ("bx", "by")).selectExpr(
         *dict.fromkeys([*key, "pid", "zoom_level"]),
@@ -50,17 +52,23 @@ def read_panels(
         f"least(`left` + width, (bx + 1) * {BLOCK}) - greatest(`left`, bx * {BLOCK}) AS width",
         f"least(top + height, (by + 1) * {BLOCK}) - greatest(top, by * {BLOCK}) AS height",
     )
-    panels = run_step(
-        bundle(windows, tiles, pyramid, mostly_empty=True),
-        _cut_panels,
-        StructType([*views.select(*key).schema, *StructType.fromDDL(_PLACE)]),
-        together(RGB, _MEASURES),
-    )
+    traffic = bundle(windows, tiles, pyramid, mostly_empty=True)
+    return measured_panels(traffic, _cut_panels, views.select(*key).schema)
+
+
+def measured_panels(
+    rows: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterator[Cut]], key: StructType
+) -> DataFrame:
+    """The panels that ``cut`` makes of the rows, measured within their view, unless black."""
+    kept = StructType([*key, *StructType.fromDDL(_PLACE)])
+    panels = run_step(rows, cut, kept, together(RGB, _MEASURES))
     brightness = F.expr("sum_r + sum_g + sum_b")
     return panels.where("n_lit > 0").withColumns(
         {
             "x_moment": F.col("x_moment") + F.col("column") * brightness,
             "y_moment": F.col("y_moment") + F.col("row") * brightness,
+            "first_lit_column": F.col("first_lit_column") + F.col("column"),
+            "first_lit_row": F.col("first_lit_row") + F.col("row"),
         }
     )
 
@@ -137,7 +145,10 @@ def _measure(image: np.ndarray) -> Record:
         **dict(zip(("sum_r", "sum_g", "sum_b"), by_column.sum(axis=0))),
         "x_moment": by_column.sum(axis=1) @ np.arange(len(by_column)),
         "y_moment": by_row @ np.arange(len(by_row)),
+        "first_lit_column": by_column.any(axis=1).argmax(),
+        "first_lit_row": by_row.astype(bool).argmax(),
     }
 
 
-_MEASURES = per_image(", ".join(f"{name} bigint" for name in STATISTICS), _measure)
+_MEASURED = *STATISTICS, "first_lit_column", "first_lit_row"
+_MEASURES = per_image(", ".join(f"{name} bigint" for name in _MEASURED), _measure)

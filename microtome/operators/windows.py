@@ -32,6 +32,7 @@ from microtome.functions.geometry import (
     floor_div,
     tile_box,
 )
+from microtome.functions.names import is_among
 from microtome.functions.pixels import Tiles, add_piece, stitch, tile_image
 from microtome.operators.grouping import PIXELS_PER_TASK, task_count
 from microtome.operators.joins import MAX_HOT_KEYS, KeyFilter
@@ -49,7 +50,7 @@ _LANE_PIXELS = 12 << 20
 _LANES_PER_TASK = 4
 # With more lanes, copying the tiles for them would take longer than the longer lanes do.
 _MAX_LANES = 4096
-_MAX_NAMED_SLIDES = 100
+_MAX_NAMED_SLIDES = 1000
 _CELLS_PER_BLOCK = 6
 
 
@@ -61,9 +62,6 @@ class _Demand(NamedTuple):
     side: int
     overhang: int
     levels: list[int]
-    n_slides: int
-    first_slide: str | None
-    last_slide: str | None
 
     def grain(self, finest: int) -> int:
         """The side of the smallest squares in which a key filter can record the demand."""
@@ -82,10 +80,11 @@ def map_windows(
     pixels of that level, with sides of at most ``BLOCK``. Levels above 0 come from a stored
     ``pyramid``, or else are computed from the level-0 ``tiles`` for the areas in use.
     """
-    return run_step(bundle(windows, tiles, pyramid), _cut_windows, windows.schema, step)
+    return run_step(bundle(windows, tiles, pyramid), cut_windows, windows.schema, step)
 
 
-def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
+def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
+    """In a task: every window of a ``bundle`` with its image."""
     for tiles, windows in unbundle(batches):
         cut = functools.lru_cache(1)(functools.partial(stitch, tiles.get))
         for window in windows:
@@ -111,7 +110,7 @@ def bundle(
     )
     grain = demand.grain(BLOCK // 4 if mostly_empty else TILE)
     squares = explode_squares(located, Box.from_columns(), grain, _SQUARE)
-    in_use = _slide_filter(windows, demand)
+    in_use = slide_filter(windows)
     tiles = thinned_tiles(tiles.where(in_use))
     if any(demand.levels) and pyramid is None:
         needed = _computed_tiles(tiles, squares, grain, demand)
@@ -148,9 +147,6 @@ def _measure(windows: DataFrame) -> tuple[DataFrame, _Demand]:
         side=F.expr("greatest(max(width), max(height), 0)"),
         overhang=F.expr(f"greatest(max(greatest({ends})) - {BLOCK}, 0)"),
         levels=F.collect_set("zoom_level"),
-        n_slides=F.approx_count_distinct("pid", 0.2),
-        first_slide=F.min("pid"),
-        last_slide=F.max("pid"),
     )
     demand = _Demand(**figures)
     if demand.side > BLOCK:
@@ -160,13 +156,12 @@ def _measure(windows: DataFrame) -> tuple[DataFrame, _Demand]:
     return windows, demand
 
 
-def _slide_filter(windows: DataFrame, demand: _Demand) -> Column:
-    """A test against constants that the scan can use to skip the files of other slides."""
-    if demand.n_slides <= _MAX_NAMED_SLIDES:
-        slides = windows.select("pid").distinct().take(_MAX_NAMED_SLIDES + 1)
-        if len(slides) <= _MAX_NAMED_SLIDES:
-            return F.col("pid").isin([slide.pid for slide in slides])
-    return F.col("pid").between(demand.first_slide, demand.last_slide)
+def slide_filter(rows: DataFrame) -> Column:
+    """A test against constants, true for the rows' slides, by which a scan can skip others."""
+    slides = rows.select("pid").distinct().take(_MAX_NAMED_SLIDES + 1)
+    if len(slides) <= _MAX_NAMED_SLIDES:
+        return is_among("pid", [slide.pid for slide in slides])
+    return F.col("pid").between(*rows.agg(F.min("pid"), F.max("pid")).first())
 
 
 def _all_levels(tiles: DataFrame, pyramid: DataFrame | None) -> DataFrame:

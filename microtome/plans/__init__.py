@@ -13,6 +13,12 @@ These optional arguments mean the same wherever they occur:
     ``OnnxNetwork`` runs any exported image network.
 ``model_dir``
     The folder of a saved classifier. The default comes from ``stored_models``.
+``pids``, ``segment``
+    Only these slides, or only this one rectangle instead of the table of segments.
+``patch_size``, ``zoom_level``
+    How much a patch shows. A model is saved with them, and scoring takes the model's by default.
+``pyramid_dir``
+    A table stored by ``slide_pyramid``, which spares reducing the tiles for zoomed views.
 
 The ``*_sql`` modules state the results of the jobs beside them in DuckDB's SQL, as a test.
 """

@@ -22,7 +22,7 @@ from microtome.operators.joins import attach
 from microtome.operators.manifest import manifest, mark_listed
 from microtome.sources.coord_lists import read_lists, write_lists
 from microtome.sources.lab import read_input
-from microtome.sources.loads import numbered_loads
+from microtome.sources.loads import received_loads
 from microtome.sources.table import Table
 from microtome.workspace import output_folder
 
@@ -63,12 +63,12 @@ def annotation_upsert(
     """Merge successive deliveries into ``labels``, with one current label per training point.
 
     The last delivered line wins, and ``conflicting`` marks points that were labelled both ways.
-    The lines that are new since the last run are merged in ``n_loads`` commits.
+    Lines that no earlier run was given are merged in ``n_loads`` commits, whatever their ids.
     """
     folder = output_folder(spark, "annotation_upsert", out_dir)
     labels, lines = Table(spark, f"{folder}/labels"), read_input(spark, data_dir, "coord_lines")
-    for name, condition in numbered_loads(lines, "line_id", n_loads, folder):
-        merge_labels(labels, labelled_points(lines.where(condition)), name)
+    for name, points in received_loads(labelled_points(lines), "line_id", n_loads, folder, labels):
+        merge_labels(labels, points, name)
     return labels.read().drop("delivered_at")
 
 

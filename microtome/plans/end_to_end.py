@@ -1,25 +1,29 @@
 """The whole workflow in one job: annotations, features, a tuned classifier, heatmaps."""
 
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microtome.functions.geometry import PATCH, Scale
 from microtome.functions.vectors import sigmoid
 from microtome.operators.annotations import CENTER, store_labels
-from microtome.operators.classifier import Classifier, fit, margin_step
-from microtome.operators.compaction import compact
-from microtome.operators.features import feature_table, store_features
-from microtome.operators.grids import CELL, grid_cells, trimmed
+from microtome.operators.classifier import Classifier, fit
+from microtome.operators.features import as_arrays, feature_table, write_features
+from microtome.operators.grids import CELL, grid_cells
 from microtome.operators.manifest import on_listed_slides
-from microtome.operators.networks import Network
-from microtome.operators.scores import inside_grids
+from microtome.operators.networks import Network, feature_step
 from microtome.operators.slide_sets import Slides
+from microtome.operators.steps import Step, step_signature
 from microtome.operators.tuning import search, training_set
-from microtome.plans.inputs import lab_network, lab_slides, ready_segments
+from microtome.plans.inputs import job_slides, lab_network, ready_segments
 from microtome.sources.documents import Document, report
 from microtome.sources.lab import read_input
 from microtome.sources.rows import small_frame
+from microtome.sources.signatures import signature
 from microtome.sources.table import Table
-from microtome.workspace import output_folder
+from microtome.workspace import checkpoint, output_folder, run_together
 
 _RESULT = "segment_id bigint, i int, j int, x_center int, y_center int, n_patches bigint, z double"
 
@@ -30,64 +34,87 @@ def slides_to_heatmaps(
     out_dir: str | None = None,
     slides: Slides | None = None,
     network: Network | None = None,
+    patch_size: int = PATCH,
+    zoom_level: int = 0,
 ) -> DataFrame:
     """Train a classifier on the annotated slides and make the heatmap of every requested segment.
 
-    The stages commit ``labels`` and ``quarantine``, ``features``, ``trials`` and ``model``,
-    ``predictions`` and ``heatmaps``; a restart skips those that have. Returns one row per heatmap
-    cell with its tumour probability ``z``, and in ``n_patches`` the size of the training table.
-    Without patches of both classes no model can be trained, and no rows are returned.
+    The stages commit ``labels`` and ``quarantine``, then ``features`` and ``cell_features`` from
+    one pass over the pixels, ``trials`` and ``model``, ``predictions`` and ``heatmaps``. A later
+    run skips those whose input has not changed. Returns one row per heatmap cell with its tumour
+    probability ``z``, and in ``n_patches`` the size of the training table. Without patches of both
+    classes no model can be trained, and no rows are returned.
     """
     folder = output_folder(spark, "slides_to_heatmaps", out_dir)
-    heatmaps = Table(spark, f"{folder}/heatmaps", cluster_by=CELL)
+    slides = job_slides(spark, data_dir, slides, folder).at(Scale(patch_size, zoom_level))
+    network = network or lab_network(spark, data_dir)
+    lines, featurize = read_input(spark, data_dir, "coord_lines"), feature_step(network)
+    segments = ready_segments(spark, data_dir, slides)
+    # Nobody can come back to a folder that they did not name, so it needs no signatures.
+    of_lines = of_points = of_cells = None
+    if out_dir:
+        of_lines, of_pixels = signature(lines), slides.signature()
+        of_network = step_signature(featurize, patch_size)
+        of_points, of_cells = (signature(x, of_pixels, of_network) for x in (of_lines, segments))
+    of_all = signature(of_points, of_cells)
+    heatmaps = Table(spark, f"{folder}/heatmaps", cluster_by=CELL, made_from=of_all)
     if heatmaps.exists():
         return heatmaps.read()
-    slides = slides or lab_slides(spark, data_dir)
-    network = network or lab_network(spark, data_dir)
 
-    labelled = _features(_labels(spark, data_dir, folder), slides, network, folder)
-    model_dir = _train(labelled, folder)
-    if model_dir is None:
-        return small_frame(spark, [], _RESULT)
+    points = on_listed_slides(_labels(lines, folder, of_lines), slides.listing)
+    cells = grid_cells(segments, slides.scale.pitch, carried=["pid", "n_x", "n_y"])
+    features = feature_table(spark, f"{folder}/features", network, patch_size, of_points)
+    cell_features = feature_table(spark, f"{folder}/cell_features", network, patch_size, of_cells)
+    _fill_together({features: points, cell_features: cells}, slides, featurize)
 
-    segments = ready_segments(spark, data_dir, slides)
-    predictions = Table(spark, f"{folder}/predictions")
+    trained = _train(features, slides.scale, folder)
+    if trained["location"] is None:
+        return heatmaps.overwrite(small_frame(spark, [], _RESULT)).read()
+    predictions = Table(spark, f"{folder}/predictions", made_from=of_all)
     if not predictions.exists():
-        scorer = margin_step(network, Classifier.load(spark, model_dir))
-        scored = slides.map_patches(grid_cells(segments), scorer)
-        predictions.overwrite(scored.withColumn("p", sigmoid("margin")))
-    drawn = inside_grids(predictions.read(), trimmed(segments)).select(
-        *CELL,
-        "x_center",
-        "y_center",
-        F.lit(labelled.count()).cast("long").alias("n_patches"),
-        F.col("p").alias("z"),
-    )
-    return heatmaps.overwrite(drawn).read()
-
-
-def _labels(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    labels, quarantine = Table(spark, f"{folder}/labels"), Table(spark, f"{folder}/quarantine")
+        p = sigmoid(Classifier.load(spark, trained["location"]).margin())
+        predictions.overwrite(as_arrays(cell_features.read()).withColumn("p", p).drop("features"))
+    drawn = predictions.read().where("i < n_x - 1 AND j < n_y - 1")
+    n_patches = F.lit(trained["n_patches"]).cast("long").alias("n_patches")
+    columns = *CELL, "x_center", "y_center", n_patches, F.col("p").alias("z")
+    return heatmaps.overwrite(drawn.select(*columns)).read()
+
+
+def _labels(lines: DataFrame, folder: str, made_from: str | None) -> DataFrame:
+    labels = Table(lines.sparkSession, f"{folder}/labels", made_from=made_from)
+    quarantine = Table(lines.sparkSession, f"{folder}/quarantine", made_from=made_from)
     if not (labels.exists() and quarantine.exists()):
-        store_labels(read_input(spark, data_dir, "coord_lines"), labels, quarantine)
+        store_labels(lines, labels, quarantine)
     return labels.read().select("line_id", *CENTER, "label")
 
 
-def _features(labels: DataFrame, slides: Slides, network: Network, folder: str) -> DataFrame:
-    table = feature_table(labels.sparkSession, f"{folder}/features", network)
-    if table.exists():
-        return compact(table).read()
-    return store_features(on_listed_slides(labels, slides.listing), slides, network, table).read()
-
-
-def _train(labelled: DataFrame, folder: str) -> str | None:
-    """The folder of the saved model, or None if the patches lack a class."""
-    spark, location = labelled.sparkSession, f"{folder}/model"
-    if Document(spark, location).read() is not None:
-        return location
-    with training_set(labelled) as patches:
-        report(spark, folder, "patches", n_patches=patches.n_examples, n_tumor=patches.n_tumor)
-        if not patches.has_both_classes:
-            return None
-        best = search(patches.rows, Table(spark, f"{folder}/trials"), at_once=patches.at_once)
-        return Classifier.from_model(fit(patches.rows, best)).save(spark, location)
+def _fill_together(wanted: Mapping[Table, DataFrame], slides: Slides, featurize: Step) -> None:
+    """Give each table that does not exist yet the features of its points, cutting all at once."""
+    missing = {table: points for table, points in wanted.items() if not table.exists()}
+    if not missing:
+        return
+    marked = (points.withColumn("_table", F.lit(k)) for k, points in enumerate(missing.values()))
+    every = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
+    cut = checkpoint(slides.map_patches(every, featurize))
+
+    def fill(k: int, table: Table) -> None:
+        own = cut.where(F.col("_table") == k).select(*missing[table].columns, "features")
+        write_features(own, own.count(), table, slides.scale)
+
+    run_together(cut.sparkSession, [functools.partial(fill, *each) for each in enumerate(missing)])
+
+
+def _train(features: Table, scale: Scale, folder: str) -> dict:
+    """The number of patches, and the saved model's location, which is None if they lack a class."""
+    spark = features.spark
+    trained = Document(spark, f"{folder}/reports/model").read()
+    if trained and trained.get("made_from") == features.made_from:
+        return trained
+    with training_set(features.read()) as patches:
+        trained = {"n_patches": patches.n_examples, "n_tumor": patches.n_tumor, "location": None}
+        if patches.has_both_classes:
+            best = search(patches.rows, Table(spark, f"{folder}/trials"), at_once=patches.at_once)
+            model = Classifier.from_model(fit(patches.rows, best), scale)
+            trained["location"] = model.save(spark, f"{folder}/model")
+    report(spark, folder, "model", **trained, made_from=features.made_from)
+    return trained

@@ -20,7 +20,7 @@ from microtome.operators.evaluation import (
 from microtome.operators.features import ARCHIVE_WIDTH, examples
 from microtome.operators.networks import Network
 from microtome.operators.slide_sets import Slides
-from microtome.plans.inputs import ARCHIVE_MODEL, lab_slides, listed_points, slide_scorer
+from microtome.plans.inputs import ARCHIVE_MODEL, job_slides, listed_points, scaled_scorer
 from microtome.sources.documents import report
 from microtome.sources.lab import read_input
 from microtome.sources.table import Table
@@ -89,10 +89,11 @@ def validation_list_evaluation(
     the AUC of the 0/1 predictions go to the report ``validation``.
     """
     folder = output_folder(spark, "validation_list_evaluation", out_dir)
-    slides = slides or lab_slides(spark, data_dir)
+    scorer, scale = scaled_scorer(spark, data_dir, folder, model_dir, network)
+    slides = job_slides(spark, data_dir, slides, folder).at(scale)
     held_out = listed_points(spark, data_dir, slides, VALIDATION_LISTS)
     points = held_out.select("line_id", *CENTER, "label")
-    scored = slides.map_patches(points, slide_scorer(spark, data_dir, folder, model_dir, network))
+    scored = slides.map_patches(points, scorer)
     table = Table(spark, f"{folder}/verdicts")
     verdicts = table.overwrite(with_verdict(scored.withColumn("outcome", outcome()))).read()
     report(spark, folder, "validation", **confusion(verdicts).first().asDict())

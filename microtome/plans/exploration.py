@@ -45,7 +45,7 @@ def patch_components(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def similar_patches(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find for every patch the ``k`` most similar ones on other slides, to compare them.
 
-    The search is approximate and aims at 97 percent of the true neighbours; distances are exact.
+    The search is approximate and finds over 90 percent of the true neighbours; distances are exact.
     """
     return nearest_on_other_slides(_vectors(spark, data_dir), k)
 

@@ -8,6 +8,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microtome.functions.geometry import PATCH, Scale
 from microtome.operators.annotations import CENTER, store_labels
 from microtome.operators.compaction import TARGET_FILE_BYTES, compact
 from microtome.operators.features import (
@@ -25,10 +26,11 @@ from microtome.operators.features import (
 from microtome.operators.manifest import on_listed_slides
 from microtome.operators.networks import Network, packed_feature_step
 from microtome.operators.slide_sets import Slides
-from microtome.plans.inputs import lab_network, lab_slides, listed_points
+from microtome.plans.inputs import job_slides, lab_network, listed_points
 from microtome.sources.documents import report
 from microtome.sources.lab import read_input
-from microtome.sources.loads import numbered_loads, weekly_loads
+from microtome.sources.loads import received_loads, weekly_loads
+from microtome.sources.signatures import signature
 from microtome.sources.table import Table, part_name
 from microtome.workspace import output_folder, run_together
 
@@ -40,6 +42,8 @@ def patch_feature_build(
     labels_dir: str | None = None,
     slides: Slides | None = None,
     network: Network | None = None,
+    patch_size: int = PATCH,
+    zoom_level: int = 0,
 ) -> DataFrame:
     """Build the training table: the features of every training point whose slide is listed.
 
@@ -48,16 +52,17 @@ def patch_feature_build(
     compacted, and ``feature_files`` lists its files. Returns its rows with the features as arrays.
     """
     folder = output_folder(spark, "patch_feature_build", out_dir)
-    slides = slides or lab_slides(spark, data_dir)
+    slides = job_slides(spark, data_dir, slides, folder).at(Scale(patch_size, zoom_level))
     network = network or lab_network(spark, data_dir)
     labels = Table(spark, labels_dir or f"{folder}/labels")
     if labels_dir is None:
         lines = read_input(spark, data_dir, "coord_lines")
         store_labels(lines, labels, Table(spark, f"{folder}/quarantine"))
     points = on_listed_slides(labels.read().drop("list_name", "delivered_at"), slides.listing)
-    report(spark, folder, "patches_to_process", n_patches=points.count())
-    features = feature_table(spark, f"{folder}/features", network)
-    store_features(points, slides, network, features)
+    n_patches = points.count()
+    report(spark, folder, "patches_to_process", n_patches=n_patches)
+    features = feature_table(spark, f"{folder}/features", network, patch_size)
+    store_features(points, slides, network, features, n_patches)
     Table(spark, f"{folder}/feature_files").overwrite(features.files())
     return as_arrays(features.read())
 
@@ -75,7 +80,7 @@ def pretrained_network_features(
     table ``features`` as packed floats, and the result only gives their number and extremes.
     """
     folder = output_folder(spark, "pretrained_network_features", out_dir)
-    slides = slides or lab_slides(spark, data_dir)
+    slides = job_slides(spark, data_dir, slides, folder)
     points = listed_points(spark, data_dir, slides).select("line_id", *CENTER, "label")
     table = feature_table(spark, f"{folder}/features", network)
     table.overwrite(slides.map_patches(points, packed_feature_step(network)))
@@ -96,7 +101,7 @@ def patch_feature_upsert(
     new or have grown.
     """
     folder = output_folder(spark, "patch_feature_upsert", out_dir)
-    slides = slides or lab_slides(spark, data_dir)
+    slides = job_slides(spark, data_dir, slides, folder)
     store = FeatureStore(spark, folder, network or lab_network(spark, data_dir))
     points = listed_points(spark, data_dir, slides)
     store.catch_up(points, weekly_loads(points, "delivered_at"), slides)
@@ -109,12 +114,13 @@ def experiment_merge(
     """Combine all experiments into one table with the newest features and label of each patch.
 
     Only examples take part, and ``n_experiments`` counts the experiments that stored the patch.
-    The vectors that are new since the last run are merged in ``n_loads`` commits.
+    Vectors that no earlier run was given are merged in ``n_loads`` commits, whatever their ids.
     """
     folder = output_folder(spark, "experiment_merge", out_dir)
     merged, vectors = MergedExperiments(spark, folder), read_input(spark, data_dir, "patch_vectors")
-    for name, condition in numbered_loads(vectors, "vector_id", n_loads, folder):
-        merged.merge(examples(vectors.where(condition)), name)
+    tables = merged.patches, merged.members
+    for name, rows in received_loads(examples(vectors), "vector_id", n_loads, folder, *tables):
+        merged.merge(rows, name)
     columns = "vector_id", "experiment", "label", "features", "n_experiments"
     return merged.patches.read().select(*CENTER, *columns)
 
@@ -125,11 +131,15 @@ def feature_table_validation(
     """Clean a working copy of the stored vectors in place, and give every row's verdict.
 
     The examples stay in ``vectors``; all other rows move to ``quarantine`` with the first thing
-    that is wrong with them: no_features, wrong_length, bad_value, no_label or bad_label.
+    that is wrong with them: no_features, wrong_length, bad_value, no_label or bad_label. If the
+    stored vectors have changed since the last run, a new copy is made.
     """
     folder = output_folder(spark, "feature_table_validation", out_dir)
-    table, quarantine = Table(spark, f"{folder}/vectors"), Table(spark, f"{folder}/quarantine")
-    validate(table.overwrite(read_input(spark, data_dir, "patch_vectors"), "copy"), quarantine)
+    vectors = read_input(spark, data_dir, "patch_vectors")
+    made_from = signature(vectors)
+    table = Table(spark, f"{folder}/vectors", made_from=made_from)
+    quarantine = Table(spark, f"{folder}/quarantine", made_from=made_from)
+    validate(table.overwrite(vectors, "copy"), quarantine)
     judged = table.read().withColumn("verdict", F.lit("ok")).unionByName(quarantine.read())
     n_features = F.array_size("features").alias("n_features")
     return judged.select("vector_id", "experiment", n_features, "verdict")
@@ -151,8 +161,8 @@ def feature_table_compact(
     table = Table(spark, f"{folder}/vectors", partition_by="experiment")
     vectors = read_input(spark, data_dir, "patch_vectors")
     appends = [
-        functools.partial(table.append, vectors.where(condition), name)
-        for name, condition in numbered_loads(vectors, "vector_id", n_loads, folder)
+        functools.partial(table.append, rows, name)
+        for name, rows in received_loads(vectors, "vector_id", n_loads, folder, table)
     ]
     run_together(spark, appends)
     before = table.files().groupBy("part").agg(F.count("*").alias("files_before"))

@@ -8,7 +8,7 @@ between the patch centres.
 from pyspark.sql import DataFrame, SparkSession
 
 from microtome.operators.annotations import ALL_LISTS, CENTER, labelled_points
-from microtome.operators.figures import export_figures
+from microtome.operators.figures import PAGE_SIDE, export_figures
 from microtome.operators.grids import CELL, valid_segments
 from microtome.operators.heatmaps import axis_ticks, dense, extents, matrices, regions, smooth
 from microtome.operators.scores import agreement, current_scores, hotspots, mosaic, tumor_burden
@@ -49,14 +49,16 @@ def heatmap_axes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heatmap_figure_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, page_side: int = PAGE_SIDE
 ) -> DataFrame:
     """Draw every scored segment's heatmap as an SVG file with axes and a colour bar.
 
-    The executors write the files to ``figures``, and the result lists them.
+    Every cell is drawn; a grid with more than ``page_side`` cells along an axis takes several
+    pages. The executors write the files to ``figures``, and the result lists them.
     """
     folder = output_folder(spark, "heatmap_figure_export", out_dir)
-    return export_figures(_grids(spark, data_dir), _scores(spark, data_dir), f"{folder}/figures")
+    grids, scores = _grids(spark, data_dir), _scores(spark, data_dir)
+    return export_figures(grids, scores, f"{folder}/figures", page_side)
 
 
 def heatmap_smoothing(spark: SparkSession, data_dir: str, passes: int = 5) -> DataFrame:

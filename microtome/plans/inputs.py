@@ -1,17 +1,20 @@
 """The starting points that several jobs share."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from microtome.functions.geometry import Scale
 from microtome.operators.annotations import TRAINING_LISTS, labelled_points
 from microtome.operators.classifier import Classifier, classifier_named, margin_step
-from microtome.operators.grids import valid_segments
+from microtome.operators.grids import Segment, valid_segments
 from microtome.operators.manifest import on_listed_slides
 from microtome.operators.networks import FilterBank, Network
 from microtome.operators.slide_sets import Slides, TiledSlides
 from microtome.operators.steps import Step
-from microtome.sources.lab import read_input
+from microtome.sources.lab import SCHEMAS, read_input
+from microtome.sources.rows import small_frame
+from microtome.sources.table import Table
 
 # The saved classifiers for network features, and for the vectors of earlier experiments.
 SLIDE_MODEL = "slide_lr"
@@ -24,6 +27,18 @@ def lab_slides(spark: SparkSession, data_dir: str) -> TiledSlides:
     return TiledSlides(listing, tiles)
 
 
+def job_slides(
+    spark: SparkSession,
+    data_dir: str,
+    given: Slides | None,
+    folder: str,
+    pids: Sequence[str] | None = None,
+) -> Slides:
+    """The given slides or else the lab's. Unreadable files go to the table ``unreadable_files``."""
+    slides = (given or lab_slides(spark, data_dir)).only(pids)
+    return slides.screened(Table(spark, f"{folder}/unreadable_files"))
+
+
 def lab_network(spark: SparkSession, data_dir: str) -> FilterBank:
     """The feature network in ``net_filters``."""
     return FilterBank(read_input(spark, data_dir, "net_filters"))
@@ -37,9 +52,20 @@ def listed_points(
     return on_listed_slides(points, slides.listing)
 
 
-def ready_segments(spark: SparkSession, data_dir: str, slides: Slides) -> DataFrame:
+def requested_segments(
+    spark: SparkSession, data_dir: str, segment: Segment | None, table: str = "scoring_segments"
+) -> DataFrame:
+    """The one given segment, with the id 0, or else all of the table."""
+    if segment is None:
+        return read_input(spark, data_dir, table)
+    return small_frame(spark, [segment._asdict() | {"segment_id": 0}], SCHEMAS[table])
+
+
+def ready_segments(
+    spark: SparkSession, data_dir: str, slides: Slides, segment: Segment | None = None
+) -> DataFrame:
     """The valid segments that lie on one of the slides, with their grid's shape."""
-    segments = valid_segments(read_input(spark, data_dir, "scoring_segments"))
+    segments = valid_segments(requested_segments(spark, data_dir, segment), slides.scale.pitch)
     return on_listed_slides(segments, slides.listing)
 
 
@@ -49,9 +75,29 @@ def export_model(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     return classifier.save(spark, f"{folder}/model")
 
 
+def scaled_scorer(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    model_dir: str | None,
+    network: Network | None,
+    **scale: int | None,
+) -> tuple[Step, Scale]:
+    """Patches to margins, by the model saved at ``model_dir`` or else the stored slide model.
+
+    Also returns the scale of those patches: the model's own, but for what ``scale`` sets.
+    """
+    location = model_dir or export_model(spark, data_dir, SLIDE_MODEL, folder)
+    chosen = {name: value for name, value in scale.items() if value is not None}
+    classifier = Classifier.load(spark, location)._replace(**chosen)
+    return margin_step(network or lab_network(spark, data_dir), classifier), classifier.scale
+
+
 def slide_scorer(
     spark: SparkSession, data_dir: str, folder: str, model_dir: str | None, network: Network | None
 ) -> Step:
-    """Patches to margins, by the model saved at ``model_dir`` or else the stored slide model."""
-    location = model_dir or export_model(spark, data_dir, SLIDE_MODEL, folder)
-    return margin_step(network or lab_network(spark, data_dir), Classifier.load(spark, location))
+    """Like ``scaled_scorer``, for jobs whose grids are made for the default scale."""
+    scorer, scale = scaled_scorer(spark, data_dir, folder, model_dir, network)
+    if scale != Scale():
+        raise ValueError(f"this job cuts patches at {Scale()}, but the model needs {scale}")
+    return scorer

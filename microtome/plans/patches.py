@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from microtome.functions.geometry import PATCH
 from microtome.operators.annotations import CENTER
-from microtome.operators.patches import INPUT_PROFILE, append_in_waves
+from microtome.operators.patches import INPUT_PROFILE, plan_waves
 from microtome.operators.slide_sets import Slides
 from microtome.operators.steps import DIGEST, NORMALIZED, RGB, together
 from microtome.operators.tiles import coverage
-from microtome.plans.inputs import lab_slides, listed_points
+from microtome.plans.inputs import job_slides, lab_slides, listed_points
+from microtome.sources.signatures import signature
 from microtome.sources.table import Table
-from microtome.workspace import output_folder
+from microtome.workspace import checkpoint, output_folder
 
 
 def patch_extract(
@@ -27,17 +28,19 @@ def patch_extract(
     """Store the RGB patch around every training point, and return each patch's digest.
 
     The table ``patches`` is committed in waves of whole slides, and a restart cuts only what is
-    missing from it.
+    missing from it. If the points or the slides have changed, it is begun afresh.
     """
     folder = output_folder(spark, "patch_extract", out_dir)
-    slides = slides or lab_slides(spark, data_dir)
-    table = Table(spark, f"{folder}/patches", row_bytes=PATCH * PATCH * 3)
-    append_in_waves(
-        table,
-        table.absent(_centers(spark, data_dir, slides), CENTER),
-        lambda centers: slides.map_patches(centers, together(DIGEST, RGB)),
-        patches_per_wave,
-    )
+    slides = job_slides(spark, data_dir, slides, folder)
+    centers = checkpoint(_centers(spark, data_dir, slides))
+    made_from = signature(centers, slides.signature())
+    table = Table(spark, f"{folder}/patches", row_bytes=PATCH * PATCH * 3, made_from=made_from)
+    todo = table.absent(centers, CENTER)
+    wave, waves = plan_waves(todo, patches_per_wave)
+    with slides.divided(todo, wave) as slides_of:
+        for number in waves:
+            own = todo.where(wave == number)
+            table.append(slides_of(number).map_patches(own, together(DIGEST, RGB)))
     return table.read().select(*CENTER, "n_bytes", "rgb_sha256")
 
 
@@ -49,7 +52,7 @@ def patch_normalize(
     Returns figures by which the array can be checked: its length, extremes, centre pixel and two
     mean squares. With ``keep_values`` the whole array comes along in ``values``.
     """
-    slides = slides or lab_slides(spark, data_dir)
+    slides = job_slides(spark, data_dir, slides, output_folder(spark, "patch_normalize"))
     step = together(INPUT_PROFILE, NORMALIZED) if keep_values else INPUT_PROFILE
     return slides.map_patches(_centers(spark, data_dir, slides), step)
 
@@ -61,7 +64,7 @@ def patch_zoom_levels(
 
     The point stays in the middle at every level. Returns each picture's digest and byte sum.
     """
-    slides = slides or lab_slides(spark, data_dir)
+    slides = job_slides(spark, data_dir, slides, output_folder(spark, "patch_zoom_levels"))
     levels = F.explode(F.sequence(F.lit(1), F.lit(top_level)))
     centers = _centers(spark, data_dir, slides).withColumn("zoom_level", levels)
     return slides.map_patches(centers, DIGEST).drop("n_bytes")

@@ -22,7 +22,7 @@ from microtome.operators.scores import (
 )
 from microtome.operators.upserts import upsert
 from microtome.sources.lab import read_input
-from microtome.sources.loads import numbered_loads
+from microtome.sources.loads import received_loads
 from microtome.sources.table import Table
 from microtome.workspace import output_folder
 
@@ -32,15 +32,15 @@ def score_upsert(
 ) -> DataFrame:
     """Merge the log with its retries and repeats into ``scores``, with one current score per cell.
 
-    Unusable rows go to ``quarantine``. The rows that are new since the last run are merged in
-    ``n_loads`` commits.
+    Unusable rows go to ``quarantine``, each once. Rows that no earlier run was given are merged in
+    ``n_loads`` commits, whatever their ids.
     """
     folder = output_folder(spark, "score_upsert", out_dir)
     scores, quarantine = Table(spark, f"{folder}/scores"), Table(spark, f"{folder}/quarantine")
     log = read_input(spark, data_dir, "cell_scores")
-    for name, condition in numbered_loads(log, "score_id", n_loads, folder):
-        quarantine.append(unusable_scores(log.where(condition)), name)
-        upsert(scores, usable_scores(log.where(condition)), CELL, newest_per_cell, name)
+    for name, rows in received_loads(log, "score_id", n_loads, folder, scores, quarantine):
+        quarantine.append(unusable_scores(rows).distinct(), name)
+        upsert(scores, usable_scores(rows), CELL, newest_per_cell, name)
     return scores.read().drop("scored_at")
 
 
@@ -76,7 +76,7 @@ def scored_patches_approx(
     """Estimate how many different patches were scored each day, and up to that day.
 
     With a UTC date in ``since``, only the scores from that day on are read, and the stored
-    summaries of earlier days are kept.
+    summaries of earlier days are kept. It must therefore lie before any score that has come late.
     """
     folder = output_folder(spark, "scored_patches_approx", out_dir)
     days, log = Table(spark, f"{folder}/days"), read_input(spark, data_dir, "cell_scores")

@@ -4,32 +4,40 @@ A segment is *valid* if it names a slide and has an area. Its grid has a patch c
 pixels from (x_min, y_min), with i along x and j along y.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from microtome.functions.geometry import HALF_PATCH, PATCH
-from microtome.functions.names import format_grid_index
+from microtome.functions.geometry import HALF_PATCH, PATCH, TILE_BYTES
+from microtome.functions.names import format_grid_index, is_among
 from microtome.operators.annotations import CENTER
 from microtome.operators.classifier import Classifier, with_verdict
 from microtome.operators.features import usable_vectors
-from microtome.operators.grids import CELL, grid_cells, valid_segments, with_status
+from microtome.operators.grids import CELL, Segment, grid_cells, valid_segments, with_status
 from microtome.operators.heatmaps import overlay, scored_heatmaps
 from microtome.operators.joins import attach
 from microtome.operators.networks import Network
-from microtome.operators.patches import append_in_waves
+from microtome.operators.patches import plan_waves
 from microtome.operators.scans import current_scans, image_cells, judge_files, map_file_patches
 from microtome.operators.slide_sets import Slides
+from microtome.operators.steps import step_signature
+from microtome.operators.tiles import tile_signature
 from microtome.operators.windows import map_scanned_cells
 from microtome.plans.inputs import (
     ARCHIVE_MODEL,
     export_model,
+    job_slides,
     lab_slides,
     ready_segments,
+    requested_segments,
+    scaled_scorer,
     slide_scorer,
 )
 from microtome.sources.lab import read_input
+from microtome.sources.signatures import signature
 from microtome.sources.table import Table
 from microtome.sources.uploads import land_uploads
-from microtome.workspace import checkpoint, output_folder, run_together
+from microtome.workspace import checkpoint, divided, output_folder, run_together
 
 
 def scoring_grid(spark: SparkSession, data_dir: str, from_corner: bool = False) -> DataFrame:
@@ -59,6 +67,10 @@ def segment_scoring(
     model_dir: str | None = None,
     slides: Slides | None = None,
     network: Network | None = None,
+    pids: Sequence[str] | None = None,
+    segment: Segment | None = None,
+    patch_size: int | None = None,
+    zoom_level: int | None = None,
 ) -> DataFrame:
     """Score every grid cell of the requested segments with a saved classifier.
 
@@ -66,9 +78,13 @@ def segment_scoring(
     that are invalid or name an unlisted slide go to ``set_aside`` with the reason.
     """
     folder = output_folder(spark, "segment_scoring", out_dir)
-    slides = slides or lab_slides(spark, data_dir)
-    scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
-    requests = with_status(read_input(spark, data_dir, "scoring_segments"), slides.listing)
+    scorer, scale = scaled_scorer(
+        spark, data_dir, folder, model_dir, network, patch_size=patch_size, zoom_level=zoom_level
+    )
+    pids = [segment.pid] if segment else pids
+    slides = job_slides(spark, data_dir, slides, folder, pids).at(scale)
+    asked = requested_segments(spark, data_dir, segment).where(is_among("pid", pids))
+    requests = with_status(asked, slides.listing, scale.pitch)
     scored = slides.map_patches(grid_cells(requests.where("status = 'ready'")), scorer)
     refused = requests.where("status != 'ready'").withColumnRenamed("status", "reason")
     predictions, _ = run_together(
@@ -88,6 +104,10 @@ def segment_heatmap(
     model_dir: str | None = None,
     slides: Slides | None = None,
     network: Network | None = None,
+    pids: Sequence[str] | None = None,
+    segment: Segment | None = None,
+    patch_size: int | None = None,
+    zoom_level: int | None = None,
 ) -> DataFrame:
     """Turn the requested segments into tumour probability heatmaps that are ready to draw.
 
@@ -95,9 +115,12 @@ def segment_heatmap(
     heatmap's symmetric colour range. The table ``heatmaps`` is clustered by segment.
     """
     folder = output_folder(spark, "segment_heatmap", out_dir)
-    slides = slides or lab_slides(spark, data_dir)
-    scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
-    heatmaps = scored_heatmaps(ready_segments(spark, data_dir, slides), slides, scorer)
+    scorer, scale = scaled_scorer(
+        spark, data_dir, folder, model_dir, network, patch_size=patch_size, zoom_level=zoom_level
+    )
+    pids = [segment.pid] if segment else pids
+    slides = job_slides(spark, data_dir, slides, folder, pids).at(scale)
+    heatmaps = scored_heatmaps(ready_segments(spark, data_dir, slides, segment), slides, scorer)
     return Table(spark, f"{folder}/heatmaps", cluster_by=CELL).overwrite(heatmaps).read()
 
 
@@ -125,14 +148,15 @@ def whole_slide_scoring(
     """Score the whole scanned area of every slide, in patches that start at its origin.
 
     The table ``scores`` is clustered by slide and committed in waves of whole slides, and a
-    restart skips the slides that it holds.
+    restart on the same tiles with the same model skips the slides that it holds.
     """
     folder = output_folder(spark, "whole_slide_scoring", out_dir)
-    scores = Table(spark, f"{folder}/scores", cluster_by=["pid", "i", "j"])
     scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
     todo = read_input(spark, data_dir, "slide_tiles")
+    made_from = signature(tile_signature(todo), step_signature(scorer, PATCH))
+    scores = Table(spark, f"{folder}/scores", cluster_by=["pid", "i", "j"], made_from=made_from)
     if scores.exists():
-        todo = attach(todo, scores.read().select("pid").distinct(), ["pid"], "anti")
+        todo = attach(todo, checkpoint(scores.read().select("pid").distinct()), ["pid"], "anti")
 
     def score(tiles: DataFrame) -> DataFrame:
         return with_verdict(map_scanned_cells(tiles, PATCH, scorer)).selectExpr(
@@ -144,7 +168,11 @@ def whole_slide_scoring(
             "p",
         )
 
-    return append_in_waves(scores, todo, score, tiles_per_wave).read()
+    wave, waves = plan_waves(todo, tiles_per_wave)
+    with divided(todo, wave, TILE_BYTES) as tiles_of:
+        for number in waves:
+            scores.append(score(tiles_of(number)))
+    return scores.read()
 
 
 def new_slide_scoring(

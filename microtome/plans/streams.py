@@ -3,6 +3,9 @@
 Each returns the final state of its output. No row is dropped for being late, the result does not
 depend on how rows fall into batches, and a restart with the same ``out_dir`` loses and doubles
 nothing. To run a query without end, call it from ``microtome.streaming``.
+
+Jobs that cut patches first copy the tiles into ``tiles``, clustered and indexed by place, so that a
+batch reads only the files under its own points.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +15,7 @@ from microtome.operators.networks import Network
 from microtome.operators.slide_sets import Slides
 from microtome.operators.tile_store import TileStore
 from microtome.operators.tiles import channel_sums
-from microtome.plans.inputs import lab_network, lab_slides, slide_scorer
+from microtome.plans.inputs import job_slides, lab_network, scaled_scorer
 from microtome.sources.lab import read_input
 from microtome.sources.table import Table
 from microtome.streaming.annotations import extract_features, ingest_lines, release_points
@@ -69,7 +72,7 @@ def stream_patch_features(
     The whole arrays go to ``features``; the result has two checksums in their place.
     """
     folder = output_folder(spark, "stream_patch_features", out_dir)
-    slides = slides or lab_slides(spark, data_dir)
+    slides = job_slides(spark, data_dir, slides, folder).indexed(f"{folder}/tiles")
     network = network or lab_network(spark, data_dir)
     features = feature_table(spark, f"{folder}/features", network)
     lines = replay(spark, data_dir, "coord_lines", folder)
@@ -91,8 +94,8 @@ def stream_segment_scoring(
     accepted, and gives its number of cells and their least, mean and greatest probability.
     """
     folder = output_folder(spark, "stream_segment_scoring", out_dir)
-    slides = slides or lab_slides(spark, data_dir)
-    scorer = slide_scorer(spark, data_dir, folder, model_dir, network)
+    scorer, scale = scaled_scorer(spark, data_dir, folder, model_dir, network)
+    slides = job_slides(spark, data_dir, slides, folder).at(scale).indexed(f"{folder}/tiles")
     predictions, findings = _tables(spark, folder, "predictions", "findings")
     requests = replay(spark, data_dir, "scoring_segments", folder)
     finish(answer_requests(requests, slides, scorer, predictions, findings))
@@ -130,7 +133,7 @@ def stream_heatmap_progress(
 ) -> DataFrame:
     """Follow each heatmap while scores stream in: its progress, and when it became complete.
 
-    The scored cells go to ``cells``, and each batch logs the segments it changed in ``progress``.
+    ``cells`` has each cell's current score, and a batch logs its segments in ``progress``.
     """
     folder = output_folder(spark, "stream_heatmap_progress", out_dir)
     cells, progress = _tables(spark, folder, "cells", "progress")

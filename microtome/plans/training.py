@@ -3,17 +3,20 @@
 The classifier is an elastic-net logistic regression. An *example* is a row of ``patch_vectors``
 with 64 finite features and the label 0 or 1. With ``features_dir`` a job trains instead on the
 table ``features`` of ``patch_feature_build``, ``pretrained_network_features`` or
-``stream_patch_features``.
+``stream_patch_features``. With ``spark_ml_dir``, a new folder, the model is also saved there in
+Spark ML's own form.
 """
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microtome.functions.geometry import Scale
 from microtome.functions.vectors import sigmoid
 from microtome.operators.annotations import CENTER
 from microtome.operators.classifier import Classifier, Parameters, fit
 from microtome.operators.evaluation import exact_auc
-from microtome.operators.features import as_vectors, examples
+from microtome.operators.features import as_vectors, examples, scale_of
 from microtome.operators.trials import N_TRIALS, best_trials, draw_trials, history, open_slots
 from microtome.operators.tuning import (
     SPLIT_SEED,
@@ -57,13 +60,14 @@ def classifier_tune_and_train(
     features_dir: str | None = None,
     n_trials: int = N_TRIALS,
     ranked: bool = False,
+    spark_ml_dir: str | None = None,
 ) -> DataFrame:
     """Tune a classifier on a 70/30 split, refit the best trial on all examples and save it.
 
     Rows 1 and up are the trials, judged on the hold-out side and logged in ``trials``, from which
-    a restart goes on. Row 0 is the saved ``model``; no hold-out is left for it, so its loss is
-    measured on the examples that it was fitted on. The loss is minus the AUC of the 0/1
-    predictions or, if ``ranked``, of the scores.
+    a restart on the same examples goes on. Row 0 is the saved ``model``; no hold-out is left for
+    it, so its loss is measured on the examples that it was fitted on. The loss is minus the AUC of
+    the 0/1 predictions or, if ``ranked``, of the scores.
     """
     folder = output_folder(spark, "classifier_tune_and_train", out_dir)
     log = Table(spark, f"{folder}/trials")
@@ -76,12 +80,13 @@ def classifier_tune_and_train(
             return small_frame(spark, [], _FITS)
         model = fit(rows, search(rows, log, n_trials, ranked=ranked, at_once=given.at_once))
         loss = loss_on(rows, model, ranked)
-    location = Classifier.from_model(model).save(spark, f"{folder}/model")
+    location = _save(spark, model, folder, features_dir, spark_ml_dir)
     report(spark, folder, "model", location=location, loss=loss)
     saved = Classifier.load(spark, location)
     final = {"trial_no": 0, "n_examples": n, "n_fit": n, "loss": loss}
     fits = small_frame(spark, [final | saved.parameters | saved._asdict()], _FITS)
-    return fits.union(log.read().withColumn("n_examples", F.lit(n)).select(*fits.columns))
+    trials = log.read().where(F.col("trial_no") <= n_trials)
+    return fits.union(trials.withColumn("n_examples", F.lit(n)).select(*fits.columns))
 
 
 def classifier_fit(
@@ -92,6 +97,7 @@ def classifier_fit(
     max_iter: int = 100,
     reg_param: float = _MIDDLE.reg_param,
     elastic_net_param: float = _MIDDLE.elastic_net_param,
+    spark_ml_dir: str | None = None,
 ) -> DataFrame:
     """Fit a classifier with given parameters on all examples, and save it as ``model``.
 
@@ -104,7 +110,7 @@ def classifier_fit(
         if not given.has_both_classes:
             return small_frame(spark, [], _TERMS)
         model = fit(given.rows, Parameters(max_iter, reg_param, elastic_net_param))
-    saved = Classifier.load(spark, Classifier.from_model(model).save(spark, f"{folder}/model"))
+    saved = Classifier.load(spark, _save(spark, model, folder, features_dir, spark_ml_dir))
     terms = [
         {"term": term, "weight": weight, "n_examples": given.n_examples}
         for term, weight in enumerate([saved.intercept, *saved.coefficients], start=-1)
@@ -155,6 +161,19 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_trials(read_input(spark, data_dir, "tuning_trials"))
 
 
+def _save(
+    spark: SparkSession,
+    model: LogisticRegressionModel,
+    folder: str,
+    features_dir: str | None,
+    spark_ml_dir: str | None,
+) -> str:
+    if spark_ml_dir is not None:
+        model.save(str(spark_ml_dir))
+    scale = Scale() if features_dir is None else scale_of(Table(spark, features_dir))
+    return Classifier.from_model(model, scale).save(spark, f"{folder}/model")
+
+
 def _training_rows(
     spark: SparkSession, data_dir: str, features_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

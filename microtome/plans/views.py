@@ -4,35 +4,48 @@ A pixel of zoom level L is the mean of 2^L x 2^L level-0 pixels, rounded down on
 not scanned count as black.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microtome.functions.geometry import MAX_LEVEL, TILE, TILE_BYTES, each_index
+from microtome.functions.geometry import MAX_LEVEL, TILE, TILE_BYTES, each_index, level_scale
+from microtome.operators.grids import Segment
+from microtome.operators.joins import attach
 from microtome.operators.pyramid import PYRAMID_KEY, THUMBNAIL_FACTOR, pyramid, thumbnails
 from microtome.operators.tiles import sound_tiles
-from microtome.operators.views import PANEL_BYTES, assemble, read_panels, summarize, view_box
+from microtome.operators.views import (
+    MAX_VIEW_SIDE,
+    PANEL_BYTES,
+    assemble,
+    read_panels,
+    summarize,
+    view_box,
+)
+from microtome.operators.windows import slide_filter
 from microtome.plans.inputs import lab_slides, ready_segments
 from microtome.sources.lab import read_input
 from microtome.sources.table import Table
 from microtome.workspace import checkpoint, output_folder
 
-MAX_VIEW_SIDE = 4000
-
 
 def slide_thumbnails(
-    spark: SparkSession, data_dir: str, factor: int = THUMBNAIL_FACTOR
+    spark: SparkSession,
+    data_dir: str,
+    factor: int = THUMBNAIL_FACTOR,
+    pids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Make a thumbnail of every slide, ``factor`` times smaller on each axis.
 
     One row per thumbnail pixel that has scanned pixels under it.
     """
-    return thumbnails(read_input(spark, data_dir, "slide_tiles"), factor)
+    return thumbnails(lab_slides(spark, data_dir).only(pids).tiles, factor)
 
 
 def slide_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store zoom levels 1 to 6 of every slide as tiles, and return their digests.
 
-    The table ``pyramid`` is partitioned by level, and ``region_read`` can serve views from it.
+    The table ``pyramid`` is partitioned by level, and jobs with a ``pyramid_dir`` can read it.
     """
     folder = output_folder(spark, "slide_pyramid", out_dir)
     levels = pyramid(read_input(spark, data_dir, "slide_tiles"), range(1, MAX_LEVEL + 1))
@@ -47,19 +60,35 @@ def slide_zoom_series(
     out_dir: str | None = None,
     n_levels: int = 6,
     side: int = MAX_VIEW_SIDE,
+    pids: Sequence[str] | None = None,
+    pyramid_dir: str | None = None,
 ) -> DataFrame:
     """Read the same place of every slide at several zoom levels, from its first scanned corner.
 
     The pixels go to ``panels``. Returns each view's lit pixels, channel sums and first moments.
+
+    Corners are taken from the tiles' keys, so pixels are read once. Only if a slide's views show
+    nothing in their first row or column of tiles are its corner tiles checked for damage.
     """
-    tiles = read_input(spark, data_dir, "slide_tiles")
-    corner = [(F.min(f"t{axis}") * TILE).alias(axis) for axis in "xy"]
-    corners = checkpoint(sound_tiles(tiles).groupBy("pid").agg(*corner))
-    series = corners.select("pid", each_index(F.lit(n_levels)).alias("zoom_level"), "x", "y")
-    views = series.withColumns(view_box("x", "y", F.lit(side), F.lit(side)))
-    key = ["pid", "zoom_level"]
-    panels = _store_panels(views, key, tiles, output_folder(spark, "slide_zoom_series", out_dir))
-    return summarize(series, key, panels)
+    folder, key = output_folder(spark, "slide_zoom_series", out_dir), ["pid", "zoom_level"]
+    tiles, levels = lab_slides(spark, data_dir).only(pids).tiles, _pyramid(spark, pyramid_dir)
+    panels = Table(spark, f"{folder}/panels", row_bytes=PANEL_BYTES)
+
+    def series_of(corners: DataFrame) -> DataFrame:
+        return corners.select("pid", each_index(F.lit(n_levels)).alias("zoom_level"), "x", "y")
+
+    def panels_of(corners: DataFrame) -> DataFrame:
+        views = series_of(corners).withColumns(view_box("x", "y", F.lit(side), F.lit(side)))
+        return read_panels(views, key, tiles, levels)
+
+    corners = _corners(tiles)
+    doubtful = _without_lit_border(corners, panels.overwrite(panels_of(corners)).read())
+    if not doubtful.isEmpty():
+        checked = _corners(sound_tiles(tiles.where(slide_filter(doubtful))))
+        moved = checked.join(doubtful, "pid", "semi")
+        panels.overwrite(attach(panels.read(), doubtful, ["pid"], "anti").union(panels_of(moved)))
+        corners = corners.join(doubtful, "pid", "anti").union(moved)
+    return summarize(series_of(corners), key, panels.read())
 
 
 def segment_view(
@@ -68,19 +97,23 @@ def segment_view(
     out_dir: str | None = None,
     zoom_level: int = 3,
     side: int = 2900,
+    pids: Sequence[str] | None = None,
+    segment: Segment | None = None,
+    pyramid_dir: str | None = None,
 ) -> DataFrame:
     """Read the picture of each requested segment that is shown beside its heatmap.
 
     The pixels go to ``panels``. Returns each view's lit pixels, channel sums and first moments.
     """
-    slides = lab_slides(spark, data_dir)
-    segments = ready_segments(spark, data_dir, slides)
+    folder, key = output_folder(spark, "segment_view", out_dir), ["segment_id"]
+    slides = lab_slides(spark, data_dir).only(pids)
+    segments = ready_segments(spark, data_dir, slides, segment)
     views = segments.withColumn("zoom_level", F.lit(zoom_level)).withColumns(
         view_box("x_min", "y_min", F.lit(side), F.lit(side))
     )
-    key = ["segment_id"]
-    panels = _store_panels(views, key, slides.tiles, output_folder(spark, "segment_view", out_dir))
-    return summarize(segments.select("segment_id", "pid"), key, panels)
+    panels = Table(spark, f"{folder}/panels", row_bytes=PANEL_BYTES)
+    panels.overwrite(read_panels(views, key, slides.tiles, _pyramid(spark, pyramid_dir)))
+    return summarize(segments.select("segment_id", "pid"), key, panels.read())
 
 
 def region_read(
@@ -89,8 +122,7 @@ def region_read(
     """Serve viewers' requests for rectangles of slides at any zoom level.
 
     Each request's pixels go to ``regions``, in consecutive bands. Returns each region's digest and
-    byte sum, or that the request is not ``valid``. ``pyramid_dir`` names a table stored by
-    ``slide_pyramid``, which spares reducing the tiles.
+    byte sum, or that the request is not ``valid``.
     """
     possible = F.expr(
         "pid IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL"
@@ -100,7 +132,7 @@ def region_read(
     requests = read_input(spark, data_dir, "view_requests")
     box = view_box("x", "y", F.col("width"), F.col("height"))
     views, key = requests.where(possible).withColumns(box), ["view_id"]
-    levels = Table(spark, pyramid_dir).read() if pyramid_dir else None
+    levels = _pyramid(spark, pyramid_dir)
     panels = read_panels(views, key, read_input(spark, data_dir, "slide_tiles"), levels)
     folder = output_folder(spark, "region_read", out_dir)
     regions = Table(spark, f"{folder}/regions", row_bytes=PANEL_BYTES)
@@ -110,6 +142,18 @@ def region_read(
     return served.unionByName(refused, allowMissingColumns=True)
 
 
-def _store_panels(views: DataFrame, key: list[str], tiles: DataFrame, folder: str) -> DataFrame:
-    table = Table(views.sparkSession, f"{folder}/panels", row_bytes=PANEL_BYTES)
-    return table.overwrite(read_panels(views, key, tiles)).read()
+def _pyramid(spark: SparkSession, pyramid_dir: str | None) -> DataFrame | None:
+    return Table(spark, pyramid_dir).read() if pyramid_dir else None
+
+
+def _corners(tiles: DataFrame) -> DataFrame:
+    least = [(F.min(f"t{axis}") * TILE).alias(axis) for axis in "xy"]
+    return checkpoint(tiles.groupBy("pid").agg(*least))
+
+
+def _without_lit_border(corners: DataFrame, panels: DataFrame) -> DataFrame:
+    """The slides whose views prove no sound tile in the corner's column, or none in its row."""
+    firsts = [(F.col(f"first_lit_{n}") * level_scale() < TILE).alias(n) for n in ("column", "row")]
+    proofs = panels.select("pid", *firsts).union(corners.select("pid", F.lit(False), F.lit(False)))
+    proven = proofs.groupBy("pid").agg((F.bool_or("column") & F.bool_or("row")).alias("proven"))
+    return proven.where("NOT proven").select("pid")

@@ -1,8 +1,11 @@
 """Small versioned JSON documents on any Hadoop file system: models, reports and table commits."""
 
+import contextlib
 import json
 import logging
 import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,6 +21,18 @@ class Folder:
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextlib.contextmanager
+    def temporary(cls, spark: SparkSession, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name, and remove just that one afterwards."""
+        location = f"{parent}/scratch-{uuid.uuid4().hex}"
+        made = cls(spark, location)
+        made._system.mkdirs(made._path)
+        try:
+            yield location
+        finally:
+            made._system.delete(made._path, True)
+
     def uri(self) -> str:
         """The location in a form that means the same on every machine."""
         return self._system.makeQualified(self._path).toString()
@@ -33,6 +48,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
+    def modified_at(self, name: str) -> datetime:
+        status = self._system.getFileStatus(self._new_path(self._path, name))
+        return datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))
         try:

@@ -3,13 +3,16 @@
 import contextlib
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microtome.sources.documents import Folder
+from microtome.sources.rows import small_frame
+
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -28,6 +31,19 @@ def list_files(spark: SparkSession, folders: str | list[str]) -> DataFrame:
     )
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``list_files``, but with the empty files, which Spark finds and then passes over."""
+    with_content = list_files(spark, folder)
+    uris = (unquote(uri).replace(":///", ":/", 1) for uri in with_content.inputFiles())
+    found = small_frame(spark, [{"file_path": uri} for uri in uris], "file_path string")
+    empty = []
+    for (path,) in found.join(with_content, "file_path", "anti").collect():
+        parent, _, name = path.rpartition("/")
+        entry = path, name, 0, Folder(spark, parent).modified_at(name)
+        empty.append(dict(zip(with_content.columns, entry)))
+    return with_content.union(small_frame(spark, empty, with_content.schema.toDDL()))
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading by byte ranges."""
     system, path = _locate(location)

@@ -29,6 +29,8 @@ SCHEMAS = {
     "net_filters": "filter_no bigint, bias float, weights array<float>",
     "stored_models": "model_name string, intercept double, coefficients array<double>",
 }
+SCHEMAS["upload_coord_lines"] = SCHEMAS["coord_lines"]
+SCHEMAS["upload_segments"] = SCHEMAS["scoring_segments"]
 
 
 def input_path(data_dir: str, name: str) -> str:

@@ -1,13 +1,13 @@
 """Divides a growing log into named loads, so that a job commits as it goes and can be run again."""
 
-import itertools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microtome.functions.times import DAY, utc_week
-from microtome.sources.documents import Document
+from microtome.sources.signatures import checksum
+from microtome.sources.table import Table
 
 
 class Load(NamedTuple):
@@ -17,41 +17,40 @@ class Load(NamedTuple):
     condition: Column
 
 
-def numbered_loads(log: DataFrame, number: str, count: int, folder: str) -> list[Load]:
-    """All rows of a log whose new rows get higher values of ``number``, as ranges of it.
+def received_loads(
+    delivery: DataFrame, key: str, count: int, folder: str, *targets: Table
+) -> list[tuple[str, DataFrame]]:
+    """Take in a delivery, and return the name and rows of every load that some target still lacks.
 
-    The rows that are new since the last call are divided into ``count`` further loads. The ranges
-    are recorded in the folder, so earlier loads keep their names and are not applied again.
+    Rows whose ``key`` was never delivered before are appended to the folder's ``journal`` in one
+    commit, as ``count`` further loads. So a delivery may be the whole log or only a part of it,
+    with its keys in any order, and loads that a stop interrupted are finished from the journal
+    whatever is delivered next.
     """
-    record = Document(log.sparkSession, f"{folder}/loads")
-    plan = record.read() or {"ranges": [], "n_rows": 0}
-    ranges, key = plan["ranges"], F.col(number)
-    new = F.when(key > ranges[-1][1], key) if ranges else key
-    first, last, n_new, n_rows = log.agg(F.min(new), F.max(new), F.count(new), F.count("*")).first()
-    if n_rows - n_new > plan["n_rows"]:
-        raise ValueError(f"rows were added below {number} {ranges[-1][1]}; use a new output folder")
-    if n_new:
-        edges = sorted({first + (last - first + 1) * k // count for k in range(count + 1)})
-        ranges = ranges + [(low, end - 1) for low, end in itertools.pairwise(edges)]
-        record.write({"ranges": ranges, "n_rows": plan["n_rows"] + n_new})
-    loads = [Load(f"{number}:{low}..{high}", key.between(low, high)) for low, high in ranges]
-    return loads or [_empty_load()]
+    journal = Table(delivery.sparkSession, f"{folder}/journal", partition_by="_load")
+    new = journal.absent(delivery, [key])
+    if not journal.exists() or not new.isEmpty():
+        received = f"delivery{len(journal.loads()) + 1}_of_{count}"
+        share = F.pmod(F.xxhash64(key), F.lit(count))
+        journal.append(new.withColumn("_load", F.concat_ws("_", F.lit(received), share)), received)
+    names = [f"{each}_{k}" for each in journal.loads() for k in range(int(each.split("_")[-1]))]
+    return [
+        (name, journal.read(name).drop("_load"))
+        for name in names
+        if not all(target.contains(name) for target in targets)
+    ]
 
 
 def weekly_loads(log: DataFrame, timestamp: str) -> list[Load]:
-    """All rows, by UTC week from Monday. A week that has grown since gets a new name."""
-    weeks = log.groupBy(utc_week(timestamp).alias("monday")).count()
-    calendar = sorted(weeks.select("monday", "count", F.unix_date("monday")).collect())
+    """All rows, by UTC week from Monday. A week whose rows have changed gets a new name."""
+    weeks = log.groupBy(utc_week(timestamp).alias("monday")).agg(checksum(log).alias("content"))
+    calendar = sorted(weeks.select("monday", "content", F.unix_date("monday")).collect())
     loads = [
-        Load(f"week-{monday}:{n_rows}", _during(timestamp, day * DAY, (day + 7) * DAY))
-        for monday, n_rows, day in calendar
+        Load(f"week-{monday}:{content}", _during(timestamp, day * DAY, (day + 7) * DAY))
+        for monday, content, day in calendar
     ]
-    return loads or [_empty_load()]
-
-
-def _empty_load() -> Load:
-    """Makes the tables exist although there is nothing to put into them."""
-    return Load("no-rows", F.lit(False))
+    # An empty load makes the tables exist although there is nothing to put into them.
+    return loads or [Load("no-rows", F.lit(False))]
 
 
 def _during(timestamp: str, low: int, high: int) -> Column:

@@ -1,18 +1,22 @@
 """Opening a slide file inside a task, whatever its format."""
 
+import contextlib
+import itertools
 from typing import Any, Protocol
 
 import numpy as np
 
-from microtome.functions.pixels import drop_alpha
+from microtome.functions.pixels import block_means, drop_alpha
 from microtome.sources.tiff import TiffSlide, UnreadableSlide
 
+_READ_SIDE = 2048
+
 
 class SlideReader(Protocol):
     """What patch cutting needs of an open slide, so that other formats can be plugged in."""
 
-    def scale(self, level: int) -> int:
-        """How many level-0 pixels lie along one pixel of the level."""
+    def stored_levels(self, zoom_level: int) -> list[int]:
+        """Those of the file's levels that are 2 to the power ``zoom_level`` times smaller."""
 
     def read(self, left: int, top: int, width: int, height: int, level: int = 0) -> np.ndarray:
         """A window in the pixels of the level, as RGB bytes; black beyond the image's edge."""
@@ -30,18 +34,48 @@ def open_slide(location: str) -> SlideReader:
             import openslide
         except ImportError:
             raise UnreadableSlide(f"{location}: {fault}") from fault
-    return _OpenSlideReader(openslide.OpenSlide(location.removeprefix("file:")))
+    try:
+        return _OpenSlideReader(openslide.OpenSlide(location.removeprefix("file:")))
+    except openslide.OpenSlideError as fault:
+        raise UnreadableSlide(f"{location}: {fault}") from fault
+
+
+def read_zoomed(slide: SlideReader, zoom_level: int, *box: int) -> np.ndarray:
+    """A window of a zoom level: as stored if the file has it intact, else reduced from level 0."""
+    for level in slide.stored_levels(zoom_level):
+        with contextlib.suppress(UnreadableSlide):
+            return slide.read(*box, level)
+    return read_reduced(slide, 1 << zoom_level, *box)
+
+
+def read_reduced(
+    slide: SlideReader, factor: int, left: int, top: int, width: int, height: int, level: int = 0
+) -> np.ndarray:
+    """A window of a file's level in which a pixel is the mean, rounded down, of a block of pixels.
+
+    The blocks are ``factor`` pixels a side, and only a few megabytes of them are read at a time.
+    """
+    if factor == 1:
+        return slide.read(left, top, width, height, level)
+    image, step = np.empty((height, width, 3), np.uint8), max(1, _READ_SIDE // factor)
+    for y, x in itertools.product(range(0, height, step), range(0, width, step)):
+        means = image[y : y + step, x : x + step]
+        down, across, _ = means.shape
+        pixels = slide.read(*(factor * n for n in (left + x, top + y, across, down)), level)
+        means[:] = block_means(pixels, factor)
+    return image
 
 
 class _OpenSlideReader:
     def __init__(self, slide: Any):
         self._slide = slide
+        self._scales = [round(scale) for scale in slide.level_downsamples]
 
-    def scale(self, level: int) -> int:
-        return round(self._slide.level_downsamples[level])
+    def stored_levels(self, zoom_level: int) -> list[int]:
+        return [level for level, scale in enumerate(self._scales) if scale == 1 << zoom_level]
 
     def read(self, left: int, top: int, width: int, height: int, level: int = 0) -> np.ndarray:
-        corner = left * self.scale(level), top * self.scale(level)
+        corner = left * self._scales[level], top * self._scales[level]
         return drop_alpha(np.asarray(self._slide.read_region(corner, level, (width, height))))
 
     def close(self) -> None:

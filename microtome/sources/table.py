@@ -66,6 +66,9 @@ class Table:
     rows with one value of its first column together and sorted, so that file statistics find
     them; it suits keys with too few rows for a file each. ``row_bytes`` is the size of a row that
     holds pixels or features; see ``heavy_row_options``.
+
+    ``made_from`` is a signature of the input and settings from which the rows derive. A table that
+    was written under another one counts as absent, so a job can never go on from stale results.
     """
 
     def __init__(
@@ -78,6 +81,7 @@ class Table:
         row_bytes: int | None = None,
         rows_per_file: int = 0,
         file_format: str = "parquet",
+        made_from: str | None = None,
     ):
         self.spark = spark
         self.path = str(path)
@@ -86,6 +90,7 @@ class Table:
         self.row_bytes = row_bytes
         self.rows_per_file = rows_per_file
         self.file_format = file_format
+        self.made_from = made_from
         self._commits = Document(spark, f"{path}/_commits")
         self._lock = threading.RLock()
 
@@ -97,9 +102,17 @@ class Table:
         state = self._state()
         return load <= state["last_batch"] if isinstance(load, int) else load in state["loads"]
 
+    def loads(self) -> list[str]:
+        """The names of the applied loads, in their order."""
+        return list(self._state()["loads"])
+
+    def entries(self) -> list[str]:
+        """The folders and single ``files`` that hold the current rows, for ``read_files``."""
+        return list(self._state()["entries"])
+
     def read(self, partition: object = None) -> DataFrame:
         """The current rows, or only those of one partition value. Later writes do not show."""
-        entries = self._state()["entries"]
+        entries = self.entries()
         if partition is None:
             return self.read_files(entries)
         if self.partition_by is None:
@@ -122,7 +135,7 @@ class Table:
 
     def locations(self) -> list[str]:
         """The folders and files that hold the current rows, for tools that read plain files."""
-        return self._paths(self._state()["entries"])
+        return self._paths(self.entries())
 
     def files(self) -> DataFrame:
         """The current data files with their sizes, their ``file`` in the table and its ``part``."""
@@ -131,7 +144,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of writes that were superseded entirely or never committed."""
-        used = {entry.partition("/")[0] for entry in self._state()["entries"]}
+        used = {entry.partition("/")[0] for entry in self.entries()}
         return self._paths([name for name in self._names_in("") if name not in used])
 
     def overwrite(self, rows: DataFrame, load: LoadId | None = None) -> "Table":
@@ -192,6 +205,7 @@ class Table:
             if kept and _columns(StructType.fromJson(state["schema"])) != _columns(schema):
                 raise ValueError(f"{schema.simpleString()} does not fit the table at {self.path}")
             commit = state | {"schema": schema.jsonValue(), "entries": kept + written}
+            commit["made_from"] = self.made_from
             if isinstance(load, int):
                 commit["last_batch"] = load
             elif load is not None:
@@ -227,7 +241,8 @@ class Table:
 
     def _state(self) -> dict:
         with self._lock:
-            return self._commits.read() or _NO_COMMIT
+            state = self._commits.read() or _NO_COMMIT
+        return state if self.made_from in (None, state.get("made_from")) else _NO_COMMIT
 
 
 def _part_folder(value: object) -> str:

@@ -85,9 +85,10 @@ class TiffSlide:
     def close(self) -> None:
         self._file.close()
 
-    def scale(self, level: int) -> int:
-        """How many level-0 pixels lie along one pixel of one of the file's levels."""
-        return round(self.levels[0].width / self.levels[level].width)
+    def stored_levels(self, zoom_level: int) -> list[int]:
+        """The file's levels that have the size of a zoom level, in their order."""
+        size = [-(-side >> zoom_level) for side in self.levels[0][:2]]
+        return [number for number, level in enumerate(self.levels) if list(level[:2]) == size]
 
     def read(self, left: int, top: int, width: int, height: int, level: int = 0) -> np.ndarray:
         """A window in the pixels of one of the file's levels, black beyond the image's edge."""

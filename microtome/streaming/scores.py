@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from microtome.functions.times import HOUR, period_start
 from microtome.functions.vectors import sigmoid
+from microtome.operators.file_index import FileIndex
 from microtome.operators.grids import CELL, grid_cells, valid_segments, with_status
 from microtome.operators.grouping import latest
-from microtome.operators.joins import shuffled
+from microtome.operators.joins import attach, shuffled
 from microtome.operators.scores import indexed, inside_grids, is_positive, is_usable, usable_scores
 from microtome.operators.slide_sets import Slides
 from microtome.operators.steps import Step
@@ -20,7 +21,7 @@ from microtome.streaming.sinks import (
     first_arrivals,
     for_each_batch,
 )
-from microtome.workspace import checkpoint, checkpoint_measuring, run_together
+from microtome.workspace import checkpoint, run_together
 
 
 def answer_requests(
@@ -35,8 +36,9 @@ def answer_requests(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         accepted = F.col("status") == "ready"
-        requests = with_status(batch, slides.listing)
-        scored = slides.map_patches(grid_cells(requests.where(accepted)), scorer)
+        requests = with_status(batch, slides.listing, slides.scale.pitch)
+        centers = grid_cells(requests.where(accepted), slides.scale.pitch)
+        scored = slides.map_patches(centers, scorer)
         cells = checkpoint(scored.withColumn("p", sigmoid("margin")).drop("margin"))
         found = cells.groupBy("segment_id").agg(
             F.count("*").alias("n_cells"),
@@ -60,23 +62,24 @@ def answer_requests(
 def track_progress(
     log: DataFrame, segments: DataFrame, cells: Table, progress: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Append each batch's scores, one per cell, and log the new progress of their segments.
+    """Merge each batch into a table with one row per cell, and log its segments' new progress.
 
     A retry can lower a segment's greatest score, so its progress has to be derived from all its
-    cells. They are read back from the table, which keeps finished heatmaps out of the executors.
+    cells. The table is clustered and indexed by segment, and a batch reads and rewrites only the
+    files of its own. Other segments in those files move to files that later batches leave alone.
     """
+    index = FileIndex(cells, segment_id=F.col("segment_id"))
 
     def update(batch: DataFrame, batch_id: int) -> DataFrame:
-        append_batch(cells, _per_cell(batch), batch_id)
-        named = shuffled(batch.select("segment_id").distinct())
-        touched, ids = checkpoint_measuring(
-            valid_segments(segments).join(named, "segment_id", "semi"),
-            low=F.min("segment_id"),
-            high=F.max("segment_id"),
-        )
-        # The range lets the scan skip the files of segments that were finished long ago.
-        nearby = cells.read().where(F.col("segment_id").between(ids["low"], ids["high"]))
-        return as_changes(_progress(_per_cell(inside_grids(nearby, touched))), batch_id)
+        arriving = checkpoint(_per_cell(inside_grids(batch, valid_segments(segments))))
+        touched = arriving.select("segment_id").distinct()
+        files = index.files_with(touched)
+        stored = cells.read_files(files) if cells.exists() else arriving.limit(0)
+        own, others = (attach(stored, touched, ["segment_id"], how) for how in ("semi", "anti"))
+        merged = checkpoint(_per_cell(own.unionByName(arriving)))
+        clustered = merged.hint("rebalance", F.col("segment_id")).sortWithinPartitions(*CELL)
+        cells.replace_files(files, clustered.unionByName(others), batch_id)
+        return as_changes(_progress(merged), batch_id)
 
     scores = usable_scores(log).selectExpr(
         *CELL, "scored_at", "score_id", "p", "scored_at AS first_at"

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from microtome.sources.documents import Folder
 from microtome.sources.table import Table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -58,6 +59,21 @@ def stage(rows: DataFrame, row_bytes: int | None = None) -> DataFrame:
     return Table(spark, output_folder(spark, "stage"), row_bytes=row_bytes).overwrite(rows).read()
 
 
+@contextlib.contextmanager
+def scratch_table(spark: SparkSession, **options: Any) -> Iterator[Table]:
+    """A new table in the shared folder that exists only within the context."""
+    with Folder.temporary(spark, f"{shared_folder(spark)}/microtome") as location:
+        yield Table(spark, location, **options)
+
+
+@contextlib.contextmanager
+def divided(rows: DataFrame, part: Column, row_bytes: int) -> Iterator[Callable[[int], DataFrame]]:
+    """Scan the rows once, without a shuffle, so that each ``part`` can then be read on its own."""
+    with scratch_table(rows.sparkSession, partition_by="_part", row_bytes=row_bytes) as table:
+        table.overwrite(rows.withColumn("_part", part))
+        yield lambda number: table.read(number).drop("_part")
+
+
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several fits read them. Lost blocks are recomputed."""

@@ -66,7 +66,7 @@ class Lab:
 
     def network(self, patch):
         (weights, bias), u = self.filters, patch / 127.5 - 1
-        corners = itertools.product(range(0, 256, 32), repeat=2)
+        corners = itertools.product(range(0, len(patch) - 74, 32), repeat=2)
         sums = [bias + weights @ u[y : y + 75, x : x + 75].ravel() for y, x in corners]
         return np.log(1 + np.exp(np.concatenate(sums)))
 
@@ -113,16 +113,36 @@ def read_tiff(data):
             assert tags[322] and max(map(sum, zip(tags[324], tags[325]))) <= len(data)
             (position,) = struct.unpack_from(order + "I", data, position + 2 + 12 * count)
         levels = list(directories.values())
-        (width,), (height,), (across,), (down,) = (levels[0][tag] for tag in (256, 257, 322, 323))
+        assert levels[0][256] and levels[0][257] and levels[0][323]
     except (AssertionError, LookupError, struct.error):
         return None, None
+    return levels, _decoded(data, levels[0])
+
+
+def _decoded(data, tags):
+    (width,), (height,), (across,), (down,) = (tags[tag] for tag in (256, 257, 322, 323))
     try:
-        raw = [zlib.decompress(data[a : a + n]) for a, n in zip(levels[0][324], levels[0][325])]
+        raw = [zlib.decompress(data[a : a + n]) for a, n in zip(tags[324], tags[325])]
         tiles = [np.frombuffer(tile, np.uint8).reshape(down, across, 3) for tile in raw]
     except (zlib.error, ValueError):
-        return levels, None
+        return None
     bands = [np.hstack(band) for band in itertools.batched(tiles, -(-width // across))]
-    return levels, np.vstack(bands)[:height, :width]
+    return np.vstack(bands)[:height, :width]
+
+
+def window(image, left, top, side):
+    """A square of an image, black beyond its edges."""
+    rows, columns = (np.arange(start, start + side) for start in (top, left))
+    inside = (rows >= 0) & (rows < len(image)), (columns >= 0) & (columns < image.shape[1])
+    square = np.zeros((side, side, 3), np.uint8)
+    square[np.ix_(*inside)] = image[np.ix_(rows[inside[0]], columns[inside[1]])]
+    return square
+
+
+def reduced(image, factor):
+    """The means of square blocks, with black beyond the image's edges."""
+    sums = np.add.reduceat(image.astype(np.int64), range(0, len(image), factor))
+    return np.add.reduceat(sums, range(0, image.shape[1], factor), axis=1) // factor**2
 
 
 def components(cells, steps):
@@ -363,6 +383,47 @@ def new_slide_scoring(lab):
             yield {"pid": pid, "i": i, "j": j, "upload_id": upload_id, **center, "p": p}
 
 
+def upload_patch_features(lab):
+    terms = POINTS.replace("FROM coord_lines", "FROM upload_coord_lines")
+    points = f"WITH {terms} SELECT line_id, pid, x_center, y_center, label FROM training"
+    for line_id, pid, x, y, label in lab.db.sql(points).fetchall():
+        if pid in lab.scans:
+            upload_id, image = lab.scans[pid]
+            features = lab.network(window(image, x - 149, y - 149, 299))
+            point = {"x_center": x, "y_center": y, "label": label, "features": features}
+            yield {"line_id": line_id, "pid": pid, "upload_id": upload_id, **point}
+
+
+def _upload_segments(lab):
+    valid = lab.rows("SELECT * FROM upload_segments WHERE x_min < x_max AND y_min < y_max")
+    return [(row, *lab.scans[row["pid"]]) for row in valid if row["pid"] in lab.scans]
+
+
+def upload_segment_heatmap(lab):
+    for row, upload_id, image in _upload_segments(lab):
+        xs, ys = (range(row[f"{axis}_min"], row[f"{axis}_max"], 299)[:-1] for axis in "xy")
+        scores = {
+            (x, y): lab.probability(lab.network(window(image, x - 149, y - 149, 299)))
+            for x, y in itertools.product(xs, ys)
+        }
+        for (x, y), z in scores.items():
+            cell = {"segment_id": row["segment_id"], "i": xs.index(x), "j": ys.index(y)}
+            box = {"x_from": x, "y_from": y, "x_to": x + 299, "y_to": y + 299}
+            peak = max(scores.values())
+            yield {**cell, "upload_id": upload_id, **box, "z": z, "z_min": -peak, "z_max": peak}
+
+
+def stored_level_views(lab):
+    files = {row["upload_id"]: row["file_bytes"] for row in lab.rows("SELECT * FROM slide_uploads")}
+    for (row, upload_id, image), level in itertools.product(_upload_segments(lab), range(6)):
+        data, derived = files[upload_id], reduced(image, 2**level)
+        fitting = [t for t in read_tiff(data)[0] if t[257] + t[256] == derived.shape[:2]]
+        stored = [found for tags in fitting if (found := _decoded(data, tags)) is not None]
+        view = window([*stored, derived][0], row["x_min"] >> level, row["y_min"] >> level, 4000)
+        key = {"segment_id": row["segment_id"], "zoom_level": level}
+        yield {**key, "upload_id": upload_id, "from_file": bool(stored), **_statistics(view)}
+
+
 def tissue_segments(lab):
     sides = (0, 1), (1, 0), (0, -1), (-1, 0)
     for pid, tiles in lab.slides.items():

@@ -51,6 +51,8 @@ def odd_tables():
         "cell_scores": _scores(rng),
         "patch_vectors": _vectors(rng),
         "tuning_trials": _trials(),
+        "upload_coord_lines": _upload_lines(),
+        "upload_segments": _upload_segments(),
     }
 
 
@@ -168,10 +170,32 @@ def _uploads(rng):
             ("big.tif", scan(spoil=lambda data: zlib.compress(b"short")), at(4)),
             ("wide.tif", scan(), at(4)),
             ("dot.tif", scan(65, 300), at(1)),
+            ("Levels.tif", _scan_with_a_damaged_level(), at(1)),
+            ("speck.tif", tiff_bytes(np.full((1, 2, 3), 200, np.uint8), levels=2), at(1)),
         ]
     )
 
 
+def _scan_with_a_damaged_level():
+    image = np.random.default_rng(5).integers(0, 256, (301, 615, 3), np.uint8)
+    return tiff_bytes(image, levels=4, spoil=lambda data: data[::-1], spoiled_level=2)
+
+
+def _upload_lines():
+    texts = "LEVELS,300,150", "levels,300,150", "levels,-149,0", "big,298,63", "wide,2099,-200"
+    texts += "dot,999999999,0", "empty,1,1", "nobody,1,1", "levels,1", None
+    lists = "normal_train.txt", "tumor_train.txt", "tumor_valid.txt"
+    return numbered([(name, text, at(-9)) for name in lists for text in texts])
+
+
+def _upload_segments():
+    rows = [("levels", -7, 900, 5, 700)] * 2 + [("levels", 259, 260, -3900, 0)]
+    rows += [("wide", -2001, 600, 3, 400), ("dot", 64, 999, 299, 999), ("big", 299, 999, 0, 999)]
+    rows += [("levels", INT_MIN, INT_MIN + 400, INT_MAX - 400, INT_MAX), ("levels", 9, 0, 0, 9)]
+    rows += [(pid, 0, 600, 0, 300) for pid in ("speck", "Levels", "empty", None)]
+    return numbered([(*row, at()) for row in rows])
+
+
 def _views():
     rows = [("edge", -70, -3, level, 200, 150) for level in range(-1, 8)]
     rows += [("prép", 4000, 4001, level, 130, 90) for level in (0, 0, 1, 2, 6)]

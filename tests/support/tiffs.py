@@ -6,14 +6,16 @@ import zlib
 import numpy as np
 
 
-def tiff_bytes(image, order="<", tile=(32, 32), levels=1, tags=None, spoil=None, loop=False):
-    """A tiled Deflate RGB file. ``tags`` overrides fields and ``spoil`` alters the last tile."""
+def tiff_bytes(
+    image, order="<", tile=(32, 32), levels=1, tags=None, spoil=None, spoiled_level=0, loop=False
+):
+    """A tiled Deflate RGB file. ``tags`` overrides fields and ``spoil`` alters a last tile."""
     out = bytearray((b"II*\0" if order == "<" else b"MM\0*") + bytes(4))
     link = 4
     for level in range(levels):
         pixels = image[:: 1 << level, :: 1 << level]
         packed = _packed_tiles(pixels, *tile)
-        if spoil and level == 0:
+        if spoil and level == spoiled_level:
             packed[-1] = spoil(packed[-1])
         offsets = []
         for data in packed:

@@ -1,15 +1,19 @@
 """From coordinate lines and tiles to heatmaps, in one job."""
 
+import shutil
 from unittest import mock
 
 import pytest
 
+from microtome.operators.slide_sets import TiledSlides
 from microtome.plans import end_to_end, scoring
+from microtome.sources.lab import input_path, read_input
 from microtome.sources.table import Table
 from tests.support.brute_force import area_under_roc
 from tests.support.compare import assert_same, rows_of
 from tests.support.faults import Stopped, of_table, stop_at
 from tests.support.labs import odd_tables, write_lab
+from tests.support.reading import counting_pixels
 
 
 def test_the_trained_heatmaps_find_what_the_stored_model_finds(spark, sample, tmp_path):
@@ -27,14 +31,30 @@ def test_the_trained_heatmaps_find_what_the_stored_model_finds(spark, sample, tm
     assert_same(*(side.select("segment_id", "i", "j", "z") for side in (rescored, heatmaps)))
 
 
-def test_a_restart_skips_the_finished_stages(spark, odd, tmp_path):
+def test_a_restart_skips_the_stages_whose_input_is_unchanged(spark, tmp_path):
+    tables, out = odd_tables(), tmp_path / "out"
+    tables["slide_tiles"] = set(tables["slide_tiles"])
+    earlier = tables | {"scoring_segments": tables["scoring_segments"][:7]}
+    lab = write_lab(tmp_path / "lab", **earlier)
     with stop_at(Table, "overwrite", when=of_table("predictions")), pytest.raises(Stopped):
-        end_to_end.slides_to_heatmaps(spark, odd.folder, tmp_path)
-    finished = dict.fromkeys(("store_labels", "store_features", "search"))
-    with mock.patch.multiple(end_to_end, **finished):
-        resumed = end_to_end.slides_to_heatmaps(spark, odd.folder, tmp_path)
-    assert not resumed.isEmpty()
-    assert_same(resumed, end_to_end.slides_to_heatmaps(spark, odd.folder))
+        end_to_end.slides_to_heatmaps(spark, lab, out)
+    with mock.patch.multiple(end_to_end, store_labels=None, search=None):
+        with mock.patch.object(end_to_end, "write_features", None):
+            resumed = end_to_end.slides_to_heatmaps(spark, lab, out)
+        assert {row.segment_id for row in resumed.collect()} == {7}
+        later = write_lab(tmp_path / "later", **tables)
+        shutil.copy(input_path(later, "scoring_segments"), lab)
+        extended = end_to_end.slides_to_heatmaps(spark, lab, out)
+
+    tiles, n_read = counting_pixels(read_input(spark, lab, "slide_tiles"))
+    slides = TiledSlides(read_input(spark, lab, "slide_files"), tiles)
+    assert_same(extended, end_to_end.slides_to_heatmaps(spark, lab, slides=slides))
+    assert n_read.value == len(tables["slide_tiles"])
+
+    fewer = write_lab(tmp_path / "fewer", coord_lines=tables["coord_lines"][2:])
+    shutil.copy(input_path(fewer, "coord_lines"), lab)
+    retrained = end_to_end.slides_to_heatmaps(spark, lab, out)
+    assert retrained.first().n_patches == extended.first().n_patches - 1
 
 
 def test_without_tumour_points_there_are_no_heatmaps(spark, tmp_path):

@@ -1,13 +1,15 @@
 """Clusters, components and neighbours against NumPy."""
 
+import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from microtome.operators import neighbors, patterns
+from microtome.operators import meetings, neighbors
 from microtome.plans import exploration
 from microtome.sources.documents import Document
+from microtome.sources.lab import input_path, read_input
 from microtome.sources.table import Table
 from tests.support.brute_force import Lab
 from tests.support.compare import assert_same
@@ -20,12 +22,13 @@ def usable(lab):
 
 
 def lab_of(folder, slides, vectors):
-    rows = [("study", str(pid), 0, 0, 0, list(x), at()) for pid, x in zip(slides, vectors)]
+    rows = [("study", str(pid), 0, 0, 0, x.tolist(), at()) for pid, x in zip(slides, vectors)]
     return Lab(write_lab(folder, patch_vectors=numbered(rows)))
 
 
 def distances(x, centres):
-    return np.linalg.norm(x[:, None] - centres, axis=2)
+    squares = (x**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * x @ centres.T
+    return np.sqrt(squares.clip(min=0))
 
 
 def kmeans_cost(x, seed):
@@ -43,12 +46,17 @@ def test_clusters_are_tight_and_repeatable(spark, lab, tmp_path):
     assert_same(exploration.patch_clusters(spark, lab.folder), clustered)
 
 
-def test_clusters_found_through_a_coreset_include_a_rare_one(spark, sample, tmp_path, monkeypatch):
-    _, x = usable(sample)
-    x[:2] += 300
-    monkeypatch.setattr(patterns, "_CORESET_ROWS", len(x) // 4)
-    clustered = check_clusters(spark, lab_of(tmp_path, range(len(x)), x), tmp_path)
+def test_clusters_of_many_vectors_include_a_rare_one_in_any_row_order(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(50_400, 64)) + 3 * rng.normal(size=(7, 64))[np.arange(50_400) % 7]
+    x[:2] += 900
+    lab = lab_of(tmp_path / "lab", range(len(x)), x)
+    clustered = check_clusters(spark, lab, tmp_path)
     assert min(n for _, n in clustered.groupBy("cluster").count().collect()) == 2
+    vectors = read_input(spark, lab.folder, "patch_vectors")
+    vectors.repartition(5).write.parquet(input_path(tmp_path, "patch_vectors"))
+    again = exploration.patch_clusters(spark, tmp_path).drop("distance")
+    assert again.exceptAll(clustered.drop("distance")).isEmpty()
 
 
 def check_clusters(spark, lab, tmp_path):
@@ -121,13 +129,31 @@ def test_neighbours(spark, lab):
     check_neighbours(spark, lab)
 
 
-def test_neighbours_in_data_without_structure(spark, tmp_path):
-    x = np.random.default_rng(1).normal(size=(1500, 64))
-    check_neighbours(spark, lab_of(tmp_path, np.arange(1500) % 20, x))
+@pytest.mark.parametrize("n_dimensions", [8, 64])
+def test_neighbours_in_data_without_structure(spark, tmp_path, n_dimensions):
+    x = np.random.default_rng(1).normal(size=(3000, 64)) * (np.arange(64) < n_dimensions)
+    check_neighbours(spark, lab_of(tmp_path, np.arange(3000) % 20, x))
+
+
+def test_ten_times_the_vectors_cost_less_than_fifteen_times_the_distances(spark, monkeypatch):
+    counted, measure = spark.sparkContext.accumulator(0), neighbors._squared_distances
+
+    def counting(rows, others):
+        counted.add(len(rows) * len(others))
+        return measure(rows, others)
+
+    monkeypatch.setattr(neighbors, "_squared_distances", counting)
+    costs = []
+    for name in ("sf0.01", "sf0.1"):
+        exploration.similar_patches(spark, f"{os.environ['TEST_DATA_DIR']}/{name}").toArrow()
+        costs.append(counted.value - sum(costs))
+    assert costs[1] < 15 * costs[0]
 
 
-def test_neighbours_of_a_large_distant_slide_and_of_many_copies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(neighbors, "_GROUP_ROWS", 40)
+def test_neighbours_of_a_large_distant_slide_and_of_many_copies(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(meetings, "_GROUP_ROWS", 40)
     x = np.random.default_rng(2).normal(size=(900, 64))
     x[:300] += 9
     x[300:600] = x[300]

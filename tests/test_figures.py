@@ -6,6 +6,7 @@ import zlib
 from xml.etree import ElementTree
 
 import numpy as np
+import pytest
 
 from microtome.plans import heatmaps
 from tests.support.compare import assert_same
@@ -27,20 +28,28 @@ def read_figure(path):
 def test_every_scored_segment_gets_a_file(spark, lab, tmp_path):
     listed = heatmaps.heatmap_figure_export(spark, lab.folder, tmp_path)
     columns = ["segment_id", "n_scored"]
-    assert_same(listed.select(columns), expected("heatmap_range", lab).select(columns))
+    drawn = listed.groupBy("segment_id").sum("n_scored").toDF(*columns)
+    assert_same(drawn, expected("heatmap_range", lab).select(columns))
     for row in listed.collect():
         path = tmp_path / "figures" / row.file_name
         assert path.stat().st_size == row.n_bytes
         assert read_figure(path)[1][0].endswith(f"segment {row.segment_id}")
 
 
-def test_a_lone_high_score_shows_also_in_a_pooled_figure(spark, tmp_path):
-    segments = [("<a&b>", 0, 299 * n_x, 1000, 1000 + 299 * 8, at()) for n_x in (12, 2048)]
-    scores = [(k, "a", 0, 0, i_j, p, at()) for k in (1, 2) for i_j, p in (("9_5", 1), ("8_5", 0.1))]
+@pytest.mark.parametrize("n_x, n_y, n_pages", [(12, 8, 1), (2048, 8, 4), (1100, 513, 6)])
+def test_every_cell_can_be_read_back_from_the_pages(spark, tmp_path, n_x, n_y, n_pages):
+    given = np.zeros((n_y, n_x))
+    given[:8] = np.random.default_rng(0).integers(0, 5, (8, n_x)) / 4
+    segments = [("<a&b>", 0, 299 * n_x, 1000, 1000 + 299 * n_y, at())]
+    scores = [(1, "a", 0, 0, f"{i}_{j}", given[j, i], at()) for j, i in np.argwhere(given)]
     lab = write_lab(tmp_path, scoring_segments=numbered(segments), cell_scores=numbered(scores))
-    heatmaps.heatmap_figure_export(spark, lab, tmp_path)
-    for segment_id, shape, place in ((1, (8, 12), (5, 9)), (2, (2, 512), (1, 2))):
-        brightness, texts = read_figure(tmp_path / f"figures/segment-{segment_id}.svg")
-        assert brightness.shape == shape
-        assert np.argwhere(brightness > 600).tolist() == [list(place)]
-        assert "<a&b>" in texts[0] and {"0", "1000", "3392", "0.00", "1.00"} <= set(texts)
+    pages = heatmaps.heatmap_figure_export(spark, lab, tmp_path).orderBy("page").collect()
+    assert [page.page for page in pages] == list(range(1, n_pages + 1))
+
+    drawn = np.full(given.shape, -1)
+    for page in pages:
+        brightness, texts = read_figure(tmp_path / "figures" / page.file_name)
+        drawn[page.first_j :, page.first_i :][:512, :512] = brightness
+        corner = {str(299 * page.first_i), str(1000 + 299 * page.first_j)}
+        assert "<a&b>" in texts[0] and corner | {"0.00", "1.00"} <= set(texts)
+    assert np.array_equal(np.unique(drawn, return_inverse=True)[1] / 4, given)

@@ -62,7 +62,7 @@ def test_extreme_margins_do_not_overflow(spark):
 
 def test_every_job_is_described_in_the_help_and_in_the_readme():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
-    usage = cli.parser().format_help()
+    usage = cli.parser(cli.jobs()).format_help()
     for name, job in cli.jobs().items():
         purpose = inspect.getdoc(job).splitlines()[0].replace("``", "`")
         assert f"| `{name}` | {purpose} |" in readme and name in usage

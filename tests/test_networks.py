@@ -6,7 +6,7 @@ import pytest
 from microtome.operators import networks
 from microtome.operators.features import as_arrays, as_vectors
 from microtome.operators.networks import FilterBank, OnnxNetwork, load_featurizer
-from microtome.plans import features
+from microtome.plans import features, scoring, training
 from microtome.sources.rows import small_frame
 from microtome.sources.table import Table
 from tests.support.onnx_files import onnx_bytes
@@ -44,7 +44,7 @@ def test_the_labs_network_gives_the_same_features_from_an_onnx_file(spark, odd,
     assert np.allclose(found, [odd.network(patch) for patch in PATCHES], rtol=1e-4)
 
 
-def test_a_wide_network_stores_all_its_features(spark, odd, tmp_path):
+def test_all_features_of_a_wide_network_are_stored_fitted_and_scored(spark, odd, tmp_path):
     mixing = np.random.default_rng(2).normal(size=(2048, 3))
     layers = [
         ("AveragePool", [], {"kernel_shape": [75, 75], "strides": [32, 32]}),
@@ -65,6 +65,16 @@ def test_a_wide_network_stores_all_its_features(spark, odd, tmp_path):
         assert np.allclose(row.features, (means @ mixing.T).clip(min=0).ravel(), atol=1e-3)
         assert (row.feature_min, row.feature_max) == (row.features.min(), row.features.max())
 
+    terms = training.classifier_fit(spark, odd.folder, tmp_path, f"{tmp_path}/features", 5, 0.01, 0)
+    intercept, *weights = terms.toArrow().sort_by("term")["weight"].to_pylist()
+    assert len(weights) == 131_072 and np.count_nonzero(weights) > 65_536
+    scored = scoring.segment_scoring(spark, odd.folder, None, f"{tmp_path}/model", network=network)
+    cells = scored.collect()
+    images = [odd.patch(cell.pid, cell.x_center, cell.y_center) for cell in cells]
+    margins = intercept + load_featurizer(network)(images) @ weights
+    assert np.ptp(margins) > 1
+    assert np.allclose([cell.p for cell in cells], 1 / (1 + np.exp(-margins)), atol=1e-4)
+
 
 def test_weights_that_are_too_large_are_not_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(networks, "MAX_WEIGHT_BYTES", 10)

@@ -1,16 +1,18 @@
 """Batch jobs that are stopped, run twice, given more rows later, or lose a task."""
 
-from unittest import mock
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from microtome.operators import slide_sets
 from microtome.operators.grouping import latest
 from microtome.operators.upserts import upsert
 from microtome.plans import annotations, features, patches, score_log, scoring, slides
-from microtome.plans.inputs import lab_network, lab_slides
+from microtome.plans.inputs import lab_network
 from microtome.sources.table import Table
+from microtome.workspace import shared_folder
 from tests.support.compare import assert_same
 from tests.support.expected import JOBS, expected
 from tests.support.faults import Stopped, of_table, stop_at
@@ -22,12 +24,17 @@ def lab_with(folder, table, keep):
     return write_lab(folder, **tables | {table: list(filter(keep, tables[table]))})
 
 
-def watched(slide_set):
-    return mock.Mock(listing=slide_set.listing, map_patches=mock.Mock(wraps=slide_set.map_patches))
+@pytest.fixture
+def cut_points(monkeypatch):
+    """The number of points in each request for patches from tiles."""
+    counts, original = [], slide_sets.map_patches
 
+    def counting(points, *arguments):
+        counts.append(points.count())
+        return original(points, *arguments)
 
-def n_cut(slide_set):
-    return sum(call.args[0].count() for call in slide_set.map_patches.call_args_list)
+    monkeypatch.setattr(slide_sets, "map_patches", counting)
+    return counts
 
 
 @pytest.mark.parametrize(
@@ -66,13 +73,6 @@ def test_a_later_run_takes_in_the_new_rows(spark, odd, tmp_path, name, table, la
     assert_same(JOBS[name](spark, odd.folder, tmp_path / "out"), expected(name, odd))
 
 
-def test_rows_that_appear_among_merged_ones_are_not_passed_over(spark, odd, tmp_path):
-    earlier = lab_with(tmp_path / "earlier", "coord_lines", lambda row: row[0] != 2)
-    annotations.annotation_upsert(spark, earlier, tmp_path / "out", n_loads=1)
-    with pytest.raises(ValueError, match="added below line_id"):
-        annotations.annotation_upsert(spark, odd.folder, tmp_path / "out")
-
-
 def test_ids_may_span_all_of_their_type(spark, tmp_path):
     lines = [(k, "tumor_train.txt", "a,1,2", at()) for k in (-(2**63), 0, 2**63 - 1)]
     merged = annotations.annotation_upsert(spark, write_lab(tmp_path, coord_lines=lines))
@@ -82,9 +82,7 @@ def test_ids_may_span_all_of_their_type(spark, tmp_path):
 def test_unusable_scores_are_quarantined_once(spark, odd, tmp_path):
     for _ in range(2):
         score_log.score_upsert(spark, odd.folder, tmp_path, n_loads=2)
-    unusable = odd.rows(
-        "SELECT score_id FROM cell_scores JOIN logged USING (score_id) WHERE NOT usable"
-    )
+    unusable = odd.rows("SELECT score_id FROM logged WHERE NOT usable")
     assert_same(Table(spark, tmp_path / "quarantine").read().select("score_id"), unusable)
 
 
@@ -102,34 +100,51 @@ def test_an_upsert_into_a_large_table_rewrites_only_the_files_it_changes(
     assert_same(table.read(), [{"id": k, "version": 2 * (k >= 390)} for k in range(410)])
 
 
-def test_stored_features_are_not_cut_again(spark, odd, tmp_path):
+def test_stored_features_are_not_cut_again(spark, odd, tmp_path, cut_points):
     earlier = lab_with(tmp_path / "earlier", "coord_lines", lambda row: row[3] < at(7))
-    source = watched(lab_slides(spark, odd.folder))
     for folder in (earlier, odd.folder):
-        stored = features.patch_feature_upsert(spark, folder, tmp_path / "out", slides=source)
-        assert n_cut(source) == stored.count()
+        stored = features.patch_feature_upsert(spark, folder, tmp_path / "out")
+        assert sum(cut_points) == stored.count()
+    assert not list(Path(shared_folder(spark)).glob("microtome/scratch-*"))
 
 
-def test_patch_extraction_keeps_its_finished_waves(spark, odd, tmp_path):
+def test_patch_extraction_keeps_its_finished_waves(spark, odd, tmp_path, cut_points):
     with stop_at(Table, "append", call=2), pytest.raises(Stopped):
-        patches.patch_extract(spark, odd.folder, tmp_path, patches_per_wave=2)
+        patches.patch_extract(spark, odd.folder, tmp_path)
     n_kept = Table(spark, tmp_path / "patches").read().count()
-    source = watched(lab_slides(spark, odd.folder))
-    result = patches.patch_extract(spark, odd.folder, tmp_path, source, patches_per_wave=10)
+    cut_points.clear()
+    result = patches.patch_extract(spark, odd.folder, tmp_path)
     assert_same(result, expected("patch_extract", odd))
-    assert 0 < n_kept == result.count() - n_cut(source)
+    assert 0 < n_kept == result.count() - sum(cut_points)
 
 
-def test_finished_slides_are_not_scored_again(spark, odd, tmp_path):
+def test_finished_slides_are_not_scored_again(spark, odd, tmp_path, monkeypatch):
     with stop_at(Table, "append", call=2), pytest.raises(Stopped):
-        scoring.whole_slide_scoring(spark, odd.folder, tmp_path, tiles_per_wave=10)
+        scoring.whole_slide_scoring(spark, odd.folder, tmp_path)
     finished = {row.pid for row in Table(spark, tmp_path / "scores").read().collect()}
-    with mock.patch.object(scoring, "map_scanned_cells", wraps=scoring.map_scanned_cells) as cut:
-        result = scoring.whole_slide_scoring(spark, odd.folder, tmp_path)
-    assert finished and cut.call_args.args[0].where(F.col("pid").isin(finished)).isEmpty()
+    original = scoring.map_scanned_cells
+
+    def only_unfinished(tiles, *arguments):
+        assert finished and tiles.where(F.col("pid").isin(finished)).isEmpty()
+        return original(tiles, *arguments)
+
+    monkeypatch.setattr(scoring, "map_scanned_cells", only_unfinished)
+    result = scoring.whole_slide_scoring(spark, odd.folder, tmp_path)
     assert_same(result, expected("whole_slide_scoring", odd))
 
 
+@pytest.mark.parametrize(
+    "name", ["patch_extract", "whole_slide_scoring", "feature_table_validation"]
+)
+def test_changed_input_gives_the_fresh_result_in_the_same_folder(spark, odd, tmp_path, name):
+    tables = odd_tables()
+    darkened = [(*row[:3], row[3] and bytes(len(row[3])), row[4]) for row in tables["slide_tiles"]]
+    earlier = {"slide_tiles": darkened, "patch_vectors": tables["patch_vectors"][::3]}
+    for given in (tables | earlier, tables):
+        result = JOBS[name](spark, write_lab(tmp_path / "lab", **given), tmp_path / "out")
+    assert_same(result, expected(name, odd))
+
+
 def test_tasks_that_fail_are_repeated_without_a_trace(spark, odd):
     network = lab_network(spark, odd.folder)
 

@@ -14,13 +14,17 @@ from microtome.operators.grids import grid_cells, valid_segments
 from microtome.operators.heatmaps import smooth
 from microtome.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING, KeyFilter, attach
 from microtome.operators.running import running_totals
+from microtome.operators.slide_sets import TiledSlides
 from microtome.operators.windows import bundle
+from microtome.plans import inputs
 from microtome.sources.files import list_files
+from microtome.sources.lab import read_input
 from microtome.sources.rows import small_frame
 from tests.support.brute_force import components
 from tests.support.compare import assert_same
 from tests.support.expected import JOBS
 from tests.support.labs import odd_tables, write_lab
+from tests.support.reading import counting_pixels
 from tests.support.settings import configured
 
 SALTED = {
@@ -73,6 +77,24 @@ def test_pixels_take_one_pass_unless_they_have_many_copies(
     assert "In(pid" in dict(with_pixels)["Scan"]
 
 
+@pytest.mark.parametrize(
+    "name", ["heatmap_overlay", "slide_zoom_series", "segment_view", "patch_extract"]
+)
+def test_every_tile_is_read_once(spark, tmp_path, monkeypatch, name):
+    tables = odd_tables()
+    tables["slide_tiles"] = {row for row in tables["slide_tiles"] if row[0] in ("edge", "prép")}
+    lab = write_lab(tmp_path, **tables)
+    tiles, n_read = counting_pixels(read_input(spark, lab, "slide_tiles"))
+    monkeypatch.setattr(inputs, "TiledSlides", lambda listing, _: TiledSlides(listing, tiles))
+    assert len(JOBS[name](spark, lab).toArrow())
+    assert n_read.value == len(tables["slide_tiles"])
+
+
+def test_a_choice_of_slides_reaches_the_scan(spark, odd, plan):
+    nodes = plan(JOBS["slide_thumbnails"](spark, odd.folder, pids=["edge", "far"]))
+    assert "In(pid, [edge,far])" in dict(nodes)["Scan"]
+
+
 @pytest.mark.parametrize(
     "name", ["slide_thumbnails", "tile_integrity_report", "patch_coverage", "slide_reconciliation"]
 )

@@ -14,12 +14,14 @@ from pyspark.errors import AnalysisException
 from microtome import cli
 from microtome.operators.slide_sets import SlideFiles
 from microtome.operators.steps import RGB
-from microtome.plans import scoring, slides, views
+from microtome.plans import features, patches, scoring, slides, views
+from microtome.plans.inputs import lab_slides
 from microtome.sources.readers import open_slide
 from microtome.sources.rows import small_frame
 from microtome.sources.table import Table
 from microtome.sources.tiff import TiffSlide, UnreadableSlide
-from tests.support.labs import at, write_lab
+from tests.support.compare import assert_same
+from tests.support.labs import at, numbered, write_lab
 from tests.support.onnx_files import onnx_bytes
 from tests.support.tiffs import tiff_bytes
 
@@ -69,6 +71,30 @@ def test_patches_come_from_the_file_whatever_its_name_and_level(spark, tmp_path)
     assert (listed.pid, listed.n_files) == ("motif 100%", 1)
 
 
+def test_bad_files_are_set_aside_and_missing_levels_are_derived(spark, tmp_path):
+    flat = tiff_bytes(IMAGE)
+    contents = {"Flat 1%.tif": flat, "cut.tif": flat[:-9], "empty 0%.tif": b""}
+    (tmp_path / "slides").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "slides" / name).write_bytes(content)
+    folder, imported = SlideFiles.in_folder(spark, tmp_path / "slides"), tmp_path / "imported"
+    sizes = sorted((name, len(content)) for name, content in contents.items())
+    assert sorted(folder.listing.select("file_name", "size_bytes").collect()) == sizes
+
+    texts = [f"{name[:-4]},{x},{y}" for name in contents for x, y in ((250, 201), (-3, 399))]
+    lines = numbered([("tumor_train.txt", text, at()) for text in texts])
+    lab = write_lab(tmp_path / "lab", coord_lines=lines)
+    built = features.patch_feature_build(spark, lab, tmp_path, slides=folder)
+    assert [row.pid for row in built.collect()] == ["flat 1%"] * 2
+    refused = Table(spark, tmp_path / "unreadable_files").read().select("file_name", "verdict")
+    assert dict(refused.collect()) == {"cut.tif": "bad_header", "empty 0%.tif": "bad_header"}
+
+    slides.slide_folder_import(spark, imported, folder)
+    routes = folder, lab_slides(spark, imported)
+    from_files, from_tiles = (patches.patch_zoom_levels(spark, lab, route) for route in routes)
+    assert_same(from_files, from_tiles.where("pid = 'flat 1%' AND byte_sum > 0"))
+
+
 def test_an_imported_folder_gives_the_thumbnails_of_its_images(spark, tmp_path):
     (tmp_path / "slides").mkdir()
     (tmp_path / "slides/Whole.tif").write_bytes(tiff_bytes(IMAGE))

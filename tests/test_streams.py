@@ -1,7 +1,10 @@
 """Streams lose and double nothing, whenever they stop and in whatever order rows arrive."""
 
+import shutil
+
 import pytest
 
+from microtome.operators.tile_index import TILES_PER_FILE_SETTING
 from microtome.plans import streams
 from microtome.sources.lab import SCHEMAS, input_path, read_input
 from microtome.sources.table import Table
@@ -11,7 +14,14 @@ from tests.support.brute_force import Lab
 from tests.support.compare import assert_same
 from tests.support.expected import JOBS, expected
 from tests.support.faults import of_table, stop_at
-from tests.support.labs import at, odd_tables, write_lab
+from tests.support.labs import at, numbered, odd_tables, write_lab
+from tests.support.reading import files_read
+from tests.support.settings import configured
+
+SMALL_FILES = {
+    TILES_PER_FILE_SETTING: "1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.mark.parametrize(
@@ -75,3 +85,48 @@ def test_a_late_tile_joins_two_sessions_of_a_running_query(spark, tmp_path, monk
     finally:
         query.stop()
     assert bursts.files().count() == 1
+
+
+def read_by_a_late_row(spark, tmp_path, name, stream, stored, tables):
+    """Stream all but the last row, then that one; return what its batch read of a stored table."""
+    whole, lab = Lab(write_lab(tmp_path / "whole", **tables)), tmp_path / "lab"
+    shutil.copytree(whole.folder, lab, ignore=shutil.ignore_patterns(f"{stream}.parquet"))
+    for k, rows in enumerate([tables[stream][:-1], tables[stream][-1:]]):
+        delivery = read_input(spark, write_lab(tmp_path / str(k), **{stream: rows}), stream)
+        delivery.write.parquet(input_path(lab, stream), "append")
+        with configured(spark, SMALL_FILES), files_read(stored) as reads:
+            result = JOBS[name](spark, lab, tmp_path / "out")
+    assert_same(result, expected(name, whole))
+    (read,) = reads
+    return read.collect()
+
+
+@pytest.mark.parametrize(
+    "name, stream",
+    [("stream_patch_features", "coord_lines"), ("stream_segment_scoring", "scoring_segments")],
+)
+def test_a_batch_reads_only_the_tiles_of_its_own_slides(spark, tmp_path, name, stream):
+    pids = [f"slide{k:03}" for k in range(120)]
+    asked = pids[0], pids[-1], pids[57]
+    tables = {
+        "slide_files": [(pid, f"{pid}.tif", 1, at()) for pid in pids],
+        "slide_tiles": [(pid, 0, 0, bytes([k]) * 16384, at()) for k, pid in enumerate(pids)],
+        "coord_lines": numbered([("tumor_train.txt", f"{pid},9,9", at()) for pid in asked]),
+        "scoring_segments": numbered([(pid, 0, 9, 0, 9, at()) for pid in asked]),
+    }
+    read = read_by_a_late_row(spark, tmp_path, name, stream, "tiles", tables)
+    assert [row.pid for row in read] == [pids[57]]
+
+
+def test_a_late_score_of_the_oldest_segment_rereads_no_history(spark, tmp_path):
+    scores = [(k, "a", 0, 0, f"{i}_0", 0.75, at()) for k in range(1, 121) for i in range(2)]
+    tables = {
+        "scoring_segments": numbered([(f"slide{k}", 0, 598, 0, 9, at()) for k in range(120)]),
+        "cell_scores": numbered([*scores, (1, "a", 0, 0, "0_0", 0.25, at(1))]),
+    }
+    read = read_by_a_late_row(
+        spark, tmp_path, "stream_heatmap_progress", "cell_scores", "cells", tables
+    )
+    cells = Table(spark, tmp_path / "out/cells")
+    assert 1 in {row.segment_id for row in read} and len(read) < len(scores) / 4
+    assert cells.read().count() == len(scores)

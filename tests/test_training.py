@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -101,6 +102,18 @@ def test_a_restarted_search_does_not_repeat_logged_trials(spark, odd, tmp_path,
     assert best == tuning.search(labelled, Table(spark, tmp_path / "fresh"), n_trials=3)
 
 
+def test_trials_on_other_examples_do_not_choose_the_model(spark, odd, sample, tmp_path):
+    for lab in (odd, sample):
+        again = training.classifier_tune_and_train(spark, lab.folder, tmp_path, n_trials=2)
+    assert_same(again, training.classifier_tune_and_train(spark, sample.folder, n_trials=2))
+
+
+def test_a_model_can_also_be_saved_for_spark_ml(spark, odd, tmp_path):
+    terms = training.classifier_fit(spark, odd.folder, spark_ml_dir=tmp_path / "native")
+    model = LogisticRegressionModel.load(str(tmp_path / "native"))
+    assert [row.weight for row in sorted(terms.collect())] == [model.intercept, *model.coefficients]
+
+
 @pytest.mark.parametrize("labels", [[0] * 12, [1]])
 def test_one_class_gives_no_loss_and_no_weights(spark, tmp_path, labels):
     folder = vectors_lab(tmp_path, {"only": labels})
