@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder of input tables, with a result that can be audited."""
+"""Each corpus operator as a job over a folder of input tables, with a result for auditing."""
 
 from collections.abc import Iterable
 

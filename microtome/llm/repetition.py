@@ -1,6 +1,6 @@
 """Quality rules that measure how much of a text lies inside repeated word n-grams and lines."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -56,7 +56,7 @@ def judge_repetition(
         raise ValueError("an n-gram has at least two words")
     limits = {"dup_line_share": line_limit} | {_share_name(n): ngram_limits[n] for n in lengths}
     schema = ", ".join([f"{name} long" for name in _COUNTS] + [f"{name} double" for name in limits])
-    counted = measured(docs, text, lambda texts: _measure(texts, lengths), schema)
+    counted = measured(docs, text, lambda texts: measure_repetition(texts, lengths), schema)
 
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < min_words) | (100 * n_repeats > max_repeat_percent * n_words)
@@ -68,7 +68,8 @@ def _share_name(length: int) -> str:
     return f"dup_{length}gram_share"
 
 
-def _measure(texts: pa.Array, lengths: list[int]) -> dict[str, np.ndarray]:
+def measure_repetition(texts: pa.Array, lengths: Sequence[int]) -> dict[str, np.ndarray]:
+    """In a task: the counts and shares of ``judge_repetition`` for some texts, by column."""
     words = Words.split(texts, _WORDS)
     characters = words.characters()
     word_chars = words.totals(characters)
