@@ -21,18 +21,16 @@ from pyspark.sql import functions as F
 from microtome.functions.batches import to_matrix
 from microtome.functions.draws import uniform
 from microtome.functions.geometry import ceil_div
-from microtome.operators.grouping import top
+from microtome.operators.grouping import latest, top
 from microtome.operators.joins import attach
 from microtome.operators.meetings import meet_all, meet_in_shards
 from microtome.workspace import checkpoint, checkpoint_measuring, stage
 
 _CELL_ROWS = 256
 _KMEANS_PASSES = 2
-# So many of the nearest vectors tell in how many dimensions the data spreads around a query.
-_LOCAL_ROWS = 20
-# In d dimensions, a neighbour at distance r lies about r / sqrt(d) towards any one border. The
-# reach is this many times as much.
-_REACH = 1.5
+# The reach as a share of the distance to the k-th neighbour so far. All of it would make the search
+# exact, but only a small part of the way to a neighbour points across any one border.
+_REACH = 0.42
 
 _VECTOR = "vector_id bigint, slide bigint, features array<float>"
 _PLACED = f"{_VECTOR}, cell bigint"
@@ -60,7 +58,9 @@ def nearest_on_other_slides(vectors: DataFrame, k: int, seed: int = 42) -> DataF
         return meet_in_shards(rows, members, "cell", work, f"{schema}, {_FOUND}", "vector_id")
 
     at_home = stage(compare(descend(queries, _into_home, _PLACED), _search_home, _PROBE))
-    probes = at_home.withColumn("cell", root).drop("neighbor_ids", "distances")
+    # A very large cell is searched in shards, each of which gives a reach.
+    probes = latest(at_home.drop("neighbor_ids", "distances"), ["vector_id"], [-F.col("reach")])
+    probes = probes.withColumn("cell", root)
     probes = descend(probes, _into_reach, _PROBE).where("cell != home")
     beyond = compare(probes, _search, "vector_id bigint")
 
@@ -147,47 +147,36 @@ def _moved(rows: pa.Table, cells: pa.ChunkedArray) -> pa.Table:
 
 
 def _search_home(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Add the nearest members and the reach, which is boundless if there are fewer than k.
-
-    The local dimension is the estimate of Levina and Bickel, "Maximum Likelihood Estimation of
-    Intrinsic Dimension" (2004).
-    """
-    members, squares, order = _ranking(queries, members)
-    nearest = np.take_along_axis(squares, order[:, : max(k, _LOCAL_ROWS)], axis=1)
-    logs = np.ma.log(np.ma.masked_invalid(nearest)) / 2
-    per_dimension = (logs.max(axis=1) - logs[:, :-1].mean(axis=1)).filled(1)
-    radius = np.sqrt(nearest[:, k - 1]) if len(members) >= k else np.full(len(queries), np.inf)
-    share = np.minimum(_REACH * np.sqrt(per_dimension.clip(min=1e-4)), 1)
-    reach = np.minimum(share * radius, np.finfo(np.float32).max)
-    added = {"home": queries["cell"], "reach": reach, **_found(queries, members, squares, order, k)}
+    """Add the nearest members and the reach, which is boundless if there are fewer than k."""
+    found, radius = _nearest(queries, members, k)
+    reach = np.minimum(_REACH * radius, np.finfo(np.float32).max)
+    added = {"home": queries["cell"], "reach": reach, **found}
     return pa.table(dict(zip(queries.column_names, queries.columns)) | added)
 
 
 def _search(probes: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    found = _found(probes, *_ranking(probes, members), k)
+    found, _ = _nearest(probes, members, k)
     return pa.table({"vector_id": probes["vector_id"], **found})
 
 
-def _ranking(queries: pa.Table, members: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The members by id, the squared distances to those of other slides, and their order."""
+def _nearest(queries: pa.Table, members: pa.Table, k: int) -> tuple[dict, np.ndarray]:
+    """Each query's k nearest members of other slides, and how far away the k-th is."""
     members = members.sort_by("vector_id")
     squares = _squared_distances(queries, members)
     squares[queries["slide"].to_numpy()[:, None] == members["slide"].to_numpy()] = np.inf
-    return members, squares, squares.argsort(axis=1)
-
-
-def _found(
-    queries: pa.Table, members: pa.Table, squares: np.ndarray, order: np.ndarray, k: int
-) -> dict[str, pa.Array]:
-    """Each query's k nearest members, with distances that are computed without cancellation."""
-    real = np.isfinite(np.take_along_axis(squares, order[:, :k], axis=1))
-    rows, columns = np.nonzero(real)[0], order[:, :k][real]
+    squares = np.pad(squares, ((0, 0), (0, k)), constant_values=np.inf)
+    best = squares.argpartition(k - 1, axis=1)[:, :k]
+    least = np.take_along_axis(squares, best, axis=1)
+    real = np.isfinite(least)
+    rows, columns = np.nonzero(real)[0], best[real]
+    # The returned distances are computed anew, free of the cancellation in the matrix product.
     gaps = to_matrix(queries["features"])[rows] - to_matrix(members["features"])[columns]
     offsets = np.cumulative_sum(real.sum(axis=1), dtype=np.int32, include_initial=True)
-    return {
+    found = {
         "neighbor_ids": pa.ListArray.from_arrays(offsets, members["vector_id"].to_numpy()[columns]),
         "distances": pa.ListArray.from_arrays(offsets, np.linalg.norm(gaps, axis=1)),
     }
+    return found, np.sqrt(least[:, -1])
 
 
 def _squared_distances(rows: pa.Table, others: pa.Table) -> np.ndarray:

@@ -1,6 +1,5 @@
 """Clusters, components and neighbours against NumPy."""
 
-import os
 from collections import defaultdict
 
 import numpy as np
@@ -135,7 +134,7 @@ def test_neighbours_in_data_without_structure(spark, tmp_path, n_dimensions):
     check_neighbours(spark, lab_of(tmp_path, np.arange(3000) % 20, x))
 
 
-def test_ten_times_the_vectors_cost_less_than_fifteen_times_the_distances(spark, monkeypatch):
+def test_the_work_grows_with_the_table_if_its_patterns_keep_their_size(spark, monkeypatch):
     counted, measure = spark.sparkContext.accumulator(0), neighbors._squared_distances
 
     def counting(rows, others):
@@ -144,8 +143,10 @@ def test_ten_times_the_vectors_cost_less_than_fifteen_times_the_distances(spark,
 
     monkeypatch.setattr(neighbors, "_squared_distances", counting)
     costs = []
-    for name in ("sf0.01", "sf0.1"):
-        exploration.similar_patches(spark, f"{os.environ['TEST_DATA_DIR']}/{name}").toArrow()
+    pattern = "transform(sequence(1, 8), k -> float(hash(id DIV 400, k) + hash(id, k) / 50))"
+    for n in (2400, 24_000):
+        columns = "id AS vector_id", "string(id % 20) AS pid", f"{pattern} AS features"
+        neighbors.nearest_on_other_slides(spark.range(n).selectExpr(*columns), 5).toArrow()
         costs.append(counted.value - sum(costs))
     assert costs[1] < 15 * costs[0]
 
