@@ -1,7 +1,6 @@
 """The tile table as a whole: which tiles are sound, and what they cover."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,7 @@ from microtome.functions.geometry import (
 from microtome.operators.components import SIDES, label_components
 from microtome.operators.joins import KeyFilter, shuffled
 from microtome.operators.running import running_totals
-from microtome.sources.files import list_files
-from microtome.sources.signatures import signature
+from microtome.sources.signatures import signature, source_files
 
 TILE_KEY = ("pid", "tx", "ty")
 
@@ -50,9 +48,8 @@ def sound_positions(tiles: DataFrame) -> DataFrame:
 
 def tile_signature(tiles: DataFrame) -> str:
     """A digest that changes when the tiles do. Of stored tiles it reads the keys, but no pixel."""
-    if files := tiles.inputFiles():
-        stored = list_files(tiles.sparkSession, [unquote(file) for file in files])
-        return signature(tiles.drop("rgba"), stored)
+    if tiles.inputFiles():
+        return signature(tiles.drop("rgba"), source_files(tiles))
     return signature(tiles)
 
 

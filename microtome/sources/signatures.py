@@ -1,10 +1,13 @@
 """Tells whether a job's input is still what it was, so that a restart knows what it may keep."""
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from microtome.sources.files import list_files
+
 
 def checksum(rows: DataFrame) -> Column:
     """An aggregate over all values of the rows that does not depend on their order."""
@@ -17,6 +20,11 @@ def fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*").alias("n_rows"), checksum(rows).alias("checksum")).first()
 
 
+def source_files(rows: DataFrame) -> DataFrame:
+    """The files that the rows are read from. Their sizes and times can stand in for heavy rows."""
+    return list_files(rows.sparkSession, [unquote(file) for file in rows.inputFiles()])
+
+
 def signature(*parts: object) -> str:
     """A digest for ``Table.made_from``. DataFrames count by content, other parts by ``repr``."""
     described = [fingerprint(part) if isinstance(part, DataFrame) else part for part in parts]
