@@ -9,6 +9,7 @@ rows for no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microtome.cli import main
 from microtome.llm.decontamination import drop_leaks
 from microtome.llm.frames import shelved, unshelved
 from microtome.llm.language import fit_languages, identify_language, is_held_out
@@ -16,6 +17,7 @@ from microtome.llm.mixing import mix_sources
 from microtome.llm.sharding import assign_shards
 from microtome.llm.simhash import drop_near_duplicates
 from microtome.llm.tables import read_corpus
+from microtome.sources.signatures import signature, source_files
 from microtome.sources.table import Table
 from microtome.workspace import output_folder
 
@@ -81,9 +83,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, keeping each one's result as a Parquet table."""
+    """Apply all stages to ``documents``, keeping each one's result as a Parquet table.
+
+    A later run into the same ``out_dir`` skips the finished stages, unless the input has changed.
+    """
     folder = output_folder(spark, "corpus_pipeline", out_dir)
     docs = read_corpus(spark, sf_dir)
+    inputs = map(source_files, (docs, read_corpus(spark, sf_dir, "benchmark")))
+    made_from = signature(*inputs, MIN_LANGUAGE_SCORE, N_SHARDS)
     for name, stage in STAGES:
-        docs = Table(spark, f"{folder}/{name}").overwrite(stage(spark, docs, sf_dir)).read()
+        made_from = signature(made_from, name)
+        result = Table(spark, f"{folder}/{name}", made_from=made_from)
+        if not result.exists():
+            result.overwrite(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
+
+
+if __name__ == "__main__":
+    main(offered={"run": run})
