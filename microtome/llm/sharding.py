@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from microtome.llm.frames import row_hash, shelved, unshelved
-from microtome.operators.joins import attach, shuffled
+from microtome.operators.grouping import task_count
+from microtome.operators.joins import attach
 from microtome.workspace import checkpoint, stage
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
-_BLOCK = ["shard", "block"]
+# Beyond this many, blocks grow instead, which keeps the table of their offsets small.
+_MAX_BLOCKS = 60_000
 
 
 def jump_hash(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -59,42 +61,52 @@ def assign_shards(
     """Add ``shard``, which only the key and ``n_shards`` decide, and ``slot``, gapless from 0.
 
     Slots follow a seeded pseudo-random order. No task sorts a shard: shards are cut into blocks of
-    about ``block_rows`` rows, which are numbered apart and offset by the blocks before them. The
-    rows are shuffled once, and are then ready for ``write.partitionBy("shard")``.
+    about ``block_rows`` rows, which are numbered apart and offset by the blocks before them. One
+    shuffle gives every task a run of neighbouring blocks, so the rows come out in the order of
+    shard and slot, and ``write.partitionBy("shard")`` makes few and large files.
 
     Rows with one key, be they repeated or different, share a shard, as do all with a null key.
     They get different slots that are not side by side; if they are more than a block, they fill
-    blocks of their own in the order of their arrival. Other columns, null or long, only travel
-    along, and an empty table stays empty.
+    blocks of their own as they arrive, which go to any task. Other columns, null or long, only
+    travel along, and an empty table stays empty.
     """
     # The shard is never null. Saying so spares a filter for which Spark would compute it again.
     shard = F.coalesce(shard_of(key, n_shards), F.lit(0))
     draw = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
-    blocked = _in_blocks(shelved(rows, shard=shard, draw=draw), n_shards, block_rows)
+    blocked, n_tasks = _in_blocks(shelved(rows, shard=shard, draw=draw), n_shards, block_rows)
 
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("block")) - F.col("count")
-    offsets = blocked.groupBy(*_BLOCK).count().select(*_BLOCK, before.alias("before"))
+    offsets = checkpoint(blocked.groupBy("shard", "block").count().withColumn("before", before))
 
     # Only rows that share a key need their content to decide their order.
-    same_key = Window.partitionBy(*_BLOCK, "draw")
-    in_block = Window.partitionBy(*_BLOCK).orderBy(F.xxhash64("draw", "copy"), "draw", "copy")
+    same_key = Window.partitionBy("task", "shard", "block", "draw")
+    in_block = Window.partitionBy("task", "shard", "block")
+    place = F.row_number().over(in_block.orderBy(F.xxhash64("draw", "copy"), "draw", "copy"))
     placed = (
-        blocked.join(shuffled(offsets), _BLOCK)
+        attach(blocked, offsets.drop("count"), ["shard", "block"])
+        .repartitionById(n_tasks, "task")
         .withColumn("content", F.when(F.count("*").over(same_key) > 1, row_hash()))
         .withColumn("copy", F.row_number().over(same_key.orderBy("content")))
-        .withColumn("slot", F.col("before") + F.row_number().over(in_block) - 1)
+        .withColumn("slot", F.col("before") + place - 1)
     )
     return unshelved(placed, rows, "shard", "slot")
 
 
-def _in_blocks(rows: DataFrame, n_shards: int, block_rows: int) -> DataFrame:
-    """Add a ``block`` that is the same however often the rows are computed."""
+def _in_blocks(rows: DataFrame, n_shards: int, block_rows: int) -> tuple[DataFrame, int]:
+    """Add a ``block`` that is the same however often the rows are computed, and its ``task``.
+
+    Blocks share a task only if the shards are too small to fill a quarter of one each.
+    """
     per_key = rows.groupBy("draw").count()
-    n_rows, most = per_key.agg(F.sum("count"), F.max("count")).first()
-    by_key = F.pmod("draw", F.lit((n_rows or 0) // (n_shards * block_rows) + 1))
-    if (most or 0) <= block_rows:
-        return rows.withColumn("block", by_key)
-    crowded = checkpoint(per_key.where(F.col("count") > block_rows).select("draw"))
-    by_arrival = -1 - F.floor(F.monotonically_increasing_id() / block_rows)
-    frozen = stage(attach(rows, crowded, ["draw"], "semi").withColumn("block", by_arrival))
-    return attach(rows, crowded, ["draw"], "anti").withColumn("block", by_key).union(frozen)
+    n_rows, most = (n or 0 for n in per_key.agg(F.sum("count"), F.max("count")).first())
+    n_blocks = min(n_rows // block_rows, _MAX_BLOCKS) // n_shards + 1
+    n_tasks = min(n_shards * n_blocks, task_count(rows.sparkSession, 4 * n_rows, block_rows))
+    blocked = rows.withColumn("block", F.pmod("draw", F.lit(n_blocks)))
+    if most > block_rows:
+        crowded = checkpoint(per_key.where(F.col("count") > block_rows).select("draw"))
+        many, few = (attach(blocked, crowded, ["draw"], how) for how in ("semi", "anti"))
+        arrival = F.floor(F.monotonically_increasing_id() / block_rows)
+        blocked = few.union(stage(many.withColumn("block", F.hash("draw", arrival).cast("long"))))
+    number = F.pmod(F.col("shard") * n_blocks + F.col("block"), F.lit(n_shards * n_blocks))
+    task = F.floor(number * n_tasks / (n_shards * n_blocks)).cast("int")
+    return blocked.withColumn("task", task), n_tasks

@@ -1,5 +1,7 @@
 """Jump hashing moves only what it must, and slots are gapless without sorting a shard."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -32,11 +34,19 @@ def test_slots_ignore_the_layout_and_part_the_copies_of_a_row(spark, as_if_large
     rows = spark.range(9000).selectExpr("id DIV 3 AS doc_id", "id % 2 AS content")
     placed = assign_shards(rows, 3, block_rows=200)
     assert_same(placed, assign_shards(rows.repartition(7), 3, block_rows=200))
-    ordered = placed.toPandas().sort_values(["shard", "slot"])
+    ordered = placed.toPandas()
+    assert ordered.set_index(["shard", "slot"]).index.is_monotonic_increasing
     assert_gapless(ordered)
     assert (np.diff(ordered.doc_id) == 0).mean() < 0.03
 
 
+def test_rows_are_shuffled_once_into_tasks_of_one_block(spark, capsys):
+    placed = assign_shards(spark.range(6000), 4, key="id", block_rows=250)
+    placed.explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Exchange", capsys.readouterr().out, re.M)) == 1
+    assert max(n for _, n in placed.groupBy(F.spark_partition_id()).count().collect()) < 320
+
+
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_a_key_with_half_of_all_rows_is_numbered_by_many_tasks(spark, as_if_large, hot):
     rows = spark.range(20_000).selectExpr(f"IF(id % 2 = 0, {hot}, id) AS doc_id")
