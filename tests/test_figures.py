@@ -33,7 +33,8 @@ def test_every_scored_segment_gets_a_file(spark, lab, tmp_path):
     for row in listed.collect():
         path = tmp_path / "figures" / row.file_name
         assert path.stat().st_size == row.n_bytes
-        assert read_figure(path)[1][0].endswith(f"segment {row.segment_id}")
+        title = read_figure(path)[1][0].partition(f", page {row.page} of ")[0]
+        assert title.endswith(f"segment {row.segment_id}")
 
 
 @pytest.mark.parametrize("n_x, n_y, n_pages", [(12, 8, 1), (2048, 8, 4), (1100, 513, 6)])

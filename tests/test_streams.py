@@ -38,7 +38,7 @@ SMALL_FILES = {
     ],
 )
 def test_a_restart_in_the_second_batch(spark, odd, tmp_path, name, table, after_commit):
-    with stop_at(Table, "append", 2, of_table(table), after_commit):
+    with stop_at(Table, "_apply", 2, of_table(table), after_commit):
         with pytest.raises(Exception, match="Stopped"):
             JOBS[name](spark, odd.folder, tmp_path)
     assert not spark.streams.active
