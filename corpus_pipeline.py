@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from microtome.cli import main
 from microtome.llm.decontamination import drop_leaks
 from microtome.llm.frames import shelved, unshelved
-from microtome.llm.language import fit_languages, identify_language, is_held_out
+from microtome.llm.language import fit_languages, identify_language
 from microtome.llm.mixing import mix_sources
 from microtome.llm.sharding import assign_shards
 from microtome.llm.simhash import drop_near_duplicates
@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     than ``MIN_LANGUAGE_SCORE``. A document's own label, null or not, does not decide, and repeated
     rows share their fate. If no document is labelled, all texts with a letter stay.
     """
-    model = fit_languages(docs.where(~is_held_out("doc_id")))
+    model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(shelved(docs, text=F.col("text")), model)
