@@ -96,7 +96,7 @@ def drop_near_duplicates(
     members = stage(with_fingerprints(rows, shingle_words=shingle_words).drop("text"))
     stays = (F.col("id") == F.col("component_id")).alias("stays")
     counted = group_fingerprints(members, radius).groupBy("id", stays).count()
-    # Most rows are the only one of their group. The others are listed, and texts are not moved.
+    # Most rows are the only one of their group, so it is the others that are listed.
     listed = counted.where("NOT stays OR count > 1")
     listed = stage(listed.select(F.col("id").cast("string").alias("key"), "stays"))
 

@@ -38,9 +38,7 @@ _BATCH_ROWS, _BATCH_BYTES = 2048, 8 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
-def read_warc(
-    spark: SparkSession, folder: str, *, max_payload_bytes: int = 64 << 20
-) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, *, max_payload_bytes: int = 64 << 20) -> DataFrame:
     """One row of ``RECORDS`` per record of the ``.warc`` and ``.warc.gz`` files under a folder.
 
     The payload of an HTTP message is its body without chunk framing, and of any other record its
