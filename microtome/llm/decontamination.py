@@ -98,6 +98,28 @@ def find_leaks(
     return pairs.groupBy(F.col("id").alias(id_column), "item_id").agg(strongest)
 
 
+def mark_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), *, text: str = "text"
+) -> DataFrame:
+    """Add what each row's own text leaks; see ``find_leaks``.
+
+    ``n_items`` counts the different ids of the leaked items, null as one, ``containment`` is the
+    greatest, and ``items`` has the ids that are not null, in order and joined by commas. A clean,
+    null or empty text gets zeros and no items. All rows stay, whether their ids are null or shared.
+    """
+    _, leaks = _leaking_texts(docs.select(F.col(text).alias("text")), benchmark, search)
+    ids = F.sort_array(F.collect_set(F.struct("item_id")))["item_id"]
+    findings = leaks.groupBy("text_key").agg(
+        F.size(ids).cast("long").alias("n_items"),
+        F.max("containment").alias("containment"),
+        F.concat_ws(",", ids.cast("array<string>")).alias("items"),
+    )
+    keyed = shelved(docs, text_key=_digest(F.col(text)))
+    marked = attach(keyed, stage(findings), ["text_key"], "left")
+    clean = {"n_items": 0, "containment": 0.0, "items": ""}
+    return unshelved(marked.fillna(clean), docs, *clean)
+
+
 def drop_leaks(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search(), *, text: str = "text"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtome.llm import credentials
-from microtome.llm.decontamination import find_leaks
+from microtome.llm.decontamination import mark_leaks
 from microtome.llm.language import fit_languages, identify_language, is_held_out
 from microtome.llm.licenses import find_licenses
 from microtome.llm.mixing import mix_sources
@@ -21,7 +21,6 @@ from microtome.llm.spans import listed
 from microtome.llm.tables import read_corpus
 from microtome.llm.warc_reader import read_warc, resolve_revisits
 from microtome.llm.warc_writer import PAGE_HEADER, Layout, write_warc
-from microtome.operators.joins import shuffled
 from microtome.workspace import output_folder
 
 # What a stored record takes besides its text: an id and a length.
@@ -130,19 +129,9 @@ def jump_sharding(spark: SparkSession, data_dir: str, n_shards: int = 40) -> Dat
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it contains benchmark items, which, and how completely."""
     docs = read_corpus(spark, data_dir)
-    leaks = find_leaks(docs, read_corpus(spark, data_dir, "benchmark"))
-    leaking = leaks.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"),
-        F.max("containment").alias("containment"),
-        F.sort_array(F.collect_list("item_id")).cast("array<string>").alias("items"),
-    )
-    return docs.select("doc_id").join(shuffled(leaking), "doc_id", "left").select(
-        "doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        F.coalesce("containment", F.lit(0.0)).alias("containment"),
-        F.concat_ws(",", "items").alias("items"),
-    )
+    marked = mark_leaks(docs, read_corpus(spark, data_dir, "benchmark"))
+    contaminated = (F.col("n_items") > 0).alias("contaminated")
+    return marked.select("doc_id", contaminated, "n_items", "containment", "items")
 
 
 def _span_report(spans: Column, base: Column, kinds: Iterable[str]) -> list[Column]:
