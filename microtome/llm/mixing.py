@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microtome.functions.draws import uniform
-from microtome.llm.frames import identity, shelved, unshelved
+from microtome.llm.frames import row_hash, shelved, unshelved
 from microtome.operators.grouping import task_count
 from microtome.operators.joins import attach
-from microtome.workspace import checkpoint_measuring
+from microtome.workspace import checkpoint_measuring, stage
 
 _BYTES_PER_TASK = 32 << 20
 _COPIES_PER_LANE = 256
@@ -71,9 +71,10 @@ def mix_sources(
     seed and its id, so neither file layout nor a retried task changes it. Each ``copy``, from 0,
     is a row. Rows are ordered by ``shuffle_key`` within and across partitions.
 
-    A row with a null id draws by its text. A null or empty text has size 1 and is copied like any
-    other; a long one is copied whole. Rows with one id share their draw and their keys, so each
-    gets as many copies and those come side by side. An empty table stays empty.
+    Rows that share an id, null included, draw by all their values instead. Of those, m equal ones
+    are one document at m times the rate, which is the law of m independent draws; so however often
+    a row is repeated, the weights hold and its copies reach all tasks. A null or empty text has
+    size 1 and is copied like any other; a long one is copied whole. An empty table stays empty.
     """
     plan = mixing_plan(
         docs, weights, temperature=temperature, epochs=epochs, source=source, text=text
@@ -81,17 +82,21 @@ def mix_sources(
     n_bytes, top_rate = plan.agg(F.sum(F.col("rate") * F.col("size")), F.max("rate")).first()
     tasks = task_count(docs.sparkSession, int(n_bytes or 0), _BYTES_PER_TASK)
 
-    rows = shelved(docs, key=_source_key(F.col(source)), identity=identity(id_column, text))
-    rates = plan.select(_source_key(F.col("source")).alias("key"), "rate")
-    n_copies = F.arrow_udf(_count_copies, "long")(uniform(seed, "identity"), "rate")
-    counted = attach(rows, rates, ["key"]).withColumn("n_copies", n_copies)
-
-    lanes = counted.withColumn("lane", _each(F.lit(0), F.col("n_copies"), _COPIES_PER_LANE))
-    if (top_rate or 0) > _COPIES_PER_LANE:
-        # A tiny source with a large weight would otherwise be multiplied by the few tasks it is in.
-        lanes = lanes.repartition(tasks, "identity", "lane")
-    end = F.least("n_copies", F.col("lane") + _COPIES_PER_LANE)
-    copies = lanes.withColumn("copy", _each(F.col("lane"), end, 1))
+    identity = F.xxhash64(F.col(id_column).cast("string"))
+    rows = shelved(docs, key=_source_key(F.col(source)), identity=identity)
+    rated = attach(rows, plan.select(_source_key(F.col("source")).alias("key"), "rate"), ["key"])
+    shared = stage(rows.groupBy("identity").count().where("count > 1").select("identity"))
+
+    # A tiny source with a large weight would otherwise be multiplied by the few tasks it is in.
+    spread = tasks if (top_rate or 0) > _COPIES_PER_LANE else None
+    if shared.isEmpty():
+        copies = _replicated(rated, F.col("rate"), seed, spread)
+    else:
+        alone, others = (attach(rated, shared, ["identity"], how) for how in ("anti", "semi"))
+        merged = others.groupBy(*others.columns).count().withColumn("identity", row_hash())
+        copies = _replicated(alone, F.col("rate"), seed, spread).union(
+            _replicated(merged, F.col("rate") * F.col("count"), seed, tasks).drop("count")
+        )
     keyed = copies.withColumn("shuffle_key", uniform(seed, "identity", "copy"))
 
     mixture = unshelved(keyed, docs, "rate", "n_copies", "copy", "shuffle_key")
@@ -115,6 +120,22 @@ def poisson_quantiles(draws: np.ndarray, rate: float) -> np.ndarray:
     return counts[np.searchsorted(cumulative / cumulative[-1], draws, "right")]
 
 
+def _replicated(rows: DataFrame, mean: Column, seed: int, spread: int | None) -> DataFrame:
+    """A row for each ``copy``, of which a row has ``n_copies`` by its ``identity`` and ``mean``.
+
+    Copies are made in lanes, which may first be ``spread`` over so many tasks. Very many copies
+    have as many lanes as a lane has copies, so that neither list outgrows a row.
+    """
+    n_copies = F.arrow_udf(_count_copies, "long")(uniform(seed, "identity"), mean)
+    width = F.greatest(F.ceil(F.sqrt("n_copies")), F.lit(_COPIES_PER_LANE))
+    counted = rows.withColumn("n_copies", n_copies)
+    lanes = counted.withColumn("lane", _each(F.lit(0), F.col("n_copies"), width))
+    if spread:
+        lanes = lanes.repartition(spread, "identity", "lane")
+    end = F.least("n_copies", F.col("lane") + width)
+    return lanes.withColumn("copy", _each(F.col("lane"), end, F.lit(1)))
+
+
 def _count_copies(draws: pa.Array, rates: pa.Array) -> pa.Array:
     draws, rates = draws.to_numpy(), rates.to_numpy()
     order, counts = np.argsort(rates), np.zeros(len(draws), np.int64)
@@ -124,8 +145,8 @@ def _count_copies(draws: pa.Array, rates: pa.Array) -> pa.Array:
     return pa.array(counts)
 
 
-def _each(first: Column, end: Column, step: int) -> Column:
-    return F.explode(F.when(first < end, F.sequence(first, end - 1, F.lit(step))))
+def _each(first: Column, end: Column, step: Column) -> Column:
+    return F.explode(F.when(first < end, F.sequence(first, end - 1, step)))
 
 
 def _source_key(source: Column) -> Column:

@@ -59,6 +59,23 @@ def test_the_copies_of_a_tiny_source_are_spread_over_the_tasks(docs):
     assert mixture.task.value_counts().max() < 1.3 * len(mixture) / mixture.task.nunique()
 
 
+@pytest.mark.parametrize("hot_id, hot_text", [("-1", "'equal'"), ("NULL", "string(id + 10000)")])
+def test_an_id_with_a_third_of_the_rows_upsets_neither_weights_nor_tasks(spark, hot_id, hot_text):
+    rows = spark.range(30_000).selectExpr(
+        f"IF(id % 3 = 0, {hot_id}, id) AS doc_id",
+        f"IF(id % 3 = 0, {hot_text}, 'other') AS text",
+        "IF(id % 3 = 2, 'books', 'web') AS source",
+    )
+    mixed = mix_sources(rows, {"books": 1, "web": 1})
+    mixture = mixed.withColumn("task", F.spark_partition_id()).toPandas()
+    assert Counter(mixture.source) == pytest.approx({"books": 15_000, "web": 15_000}, rel=0.03)
+    assert mixture.task.value_counts().max() < 1.2 * len(mixture) / mixture.task.nunique()
+    for part in np.array_split((mixture.text != "other").to_numpy(), 10):
+        assert part.mean() == pytest.approx(1 / 4, abs=0.04)
+    again = mix_sources(rows.repartition(13), {"books": 1, "web": 1})
+    assert again.toPandas().equals(mixture.drop(columns="task"))
+
+
 def test_weights_may_be_zero_but_not_negative(docs):
     assert mix_sources(docs, {}).isEmpty()
     with pytest.raises(ValueError, match="not negative"):
