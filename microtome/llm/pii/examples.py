@@ -81,7 +81,7 @@ _AMBIGUOUS = {
     "phone": ("%#########", "%##-####", "%## ### ###", "%## ### ####"),
     "ssn": ("#########",),
 }
-# Dates, times, amounts, versions and product codes.
+# Dates, times, amounts, versions, product codes and digests.
 _LOOK_ALIKES = (
     "20^#-0%-^%",
     "^%.0%.19##",
@@ -111,7 +111,8 @@ _LOOK_ALIKES = (
     "&&&-####-######",
     "&&##&&&&####",
     "~~~~~~~~-####-####-####-~~~~~~~~~~~~",
-    "~~a##########e~~~~~~~~~~~~~~~~~~",
+    "~~a#######????????e~~~~~~~~~~~~~~~~~~",
+    "~~~~~~~~~~~~e0######????????f~~",
     "**!!!!!!@#?.#?.#?",
     "**!!-**!!!@#?.#?",
     "%# @ %#.##",

@@ -1,6 +1,7 @@
 """The detector on examples that it has not seen. All personal data is made up for the test."""
 
 import dataclasses
+import hashlib
 import re
 
 import numpy as np
@@ -46,6 +47,12 @@ def test_look_alikes_stay(spark, detector):
     assert redacted(spark, detector, texts) == texts
 
 
+def test_runs_of_digits_inside_digests_stay(spark, detector):
+    texts = [f"see {hashlib.sha256(b'%d' % k).hexdigest()} there" for k in range(1000)]
+    found = in_order(find_personal_data(texts_frame(spark, texts), detector), "personal_data")
+    assert [span for spans in found for span in spans if not span["certain"]] == []
+
+
 def test_context_decides_what_format_cannot(spark, detector):
     cases = {
         "mobile: 2125550142": "mobile: [PHONE]",
