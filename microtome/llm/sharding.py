@@ -63,7 +63,7 @@ def assign_shards(
     Slots follow a seeded pseudo-random order. No task sorts a shard: shards are cut into blocks of
     about ``block_rows`` rows, which are numbered apart and offset by the blocks before them. One
     shuffle gives every task a run of neighbouring blocks, so the rows come out in the order of
-    shard and slot, and ``write.partitionBy("shard")`` makes few and large files.
+    shard and slot, and ``write_shards`` makes few and large files.
 
     Rows with one key, be they repeated or different, share a shard, as do all with a null key.
     They get different slots that are not side by side; if they are more than a block, they fill
@@ -92,6 +92,27 @@ def assign_shards(
     return unshelved(placed, rows, "shard", "slot")
 
 
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write the rows of ``assign_shards`` as Parquet into a new folder, and return its manifest.
+
+    Shard n lies under ``data/shard=n``, each file in the order of slots, and no row is shuffled.
+    The table ``manifest`` comes last, so it marks a complete folder. It has each file's ``shard``,
+    ``file_name``, ``size_bytes``, ``n_rows``, ``first_slot`` and ``last_slot``. A shard without
+    rows has no file, so an empty table gives an empty manifest.
+    """
+    spark, data, manifest = sharded.sparkSession, f"{folder}/data", f"{folder}/manifest"
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(data)
+    written = spark.read.schema("slot long, shard int").parquet(data)
+    size = F.col("_metadata.file_size").alias("size_bytes")
+    files = written.select("*", "_metadata.file_name", size)
+    files.groupBy("shard", "file_name", "size_bytes").agg(
+        F.count("*").alias("n_rows"),
+        F.min("slot").alias("first_slot"),
+        F.max("slot").alias("last_slot"),
+    ).write.parquet(manifest)
+    return spark.read.parquet(manifest)
+
+
 def _in_blocks(rows: DataFrame, n_shards: int, block_rows: int) -> tuple[DataFrame, int]:
     """Add a ``block`` that is the same however often the rows are computed, and its ``task``.
 

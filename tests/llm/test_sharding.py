@@ -3,10 +3,12 @@
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from microtome.llm.sharding import assign_shards, jump_hash, moved_rows
+from microtome.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
 from tests.llm import brute_force
 from tests.support.compare import assert_same
 
@@ -55,3 +57,19 @@ def test_a_key_with_half_of_all_rows_is_numbered_by_many_tasks(spark, as_if_larg
     assert len(placed) == 20_000 and placed.shard.value_counts().max() > 10_000
     assert placed.task.value_counts().max() < 0.3 * len(placed)
     assert_gapless(placed)
+
+
+@pytest.mark.parametrize("n_rows", [0, 3000])
+def test_the_manifest_leads_to_every_row_in_the_order_of_slots(spark, tmp_path, n_rows):
+    sharded = assign_shards(spark.range(n_rows), 3, key="id", block_rows=200)
+    found = []
+    for file in write_shards(sharded, str(tmp_path)).collect():
+        path = tmp_path / "data" / f"shard={file.shard}" / file.file_name
+        rows = pq.ParquetFile(path).read().to_pydict()
+        assert (path.stat().st_size, len(rows["id"])) == (file.size_bytes, file.n_rows)
+        assert rows["slot"] == list(range(file.first_slot, file.last_slot + 1))
+        assert {brute_force.shard(key, 3) for key in rows["id"]} == {file.shard}
+        found += rows["id"]
+    assert sorted(found) == list(range(n_rows))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(sharded, str(tmp_path))
