@@ -59,7 +59,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Draw a shuffled mixture of the same size, in which a source weighs the root of its size.
 
     A document that is drawn several times gives as many equal rows. Null is a source of its own,
-    a row without an id draws by its text, and repeated rows are each drawn equally often.
+    and every row counts as a draw of its own, also if its id is null or the row is repeated.
     """
     needed = {name: F.col(name) for name in ("doc_id", "source", "text")}
     return unshelved(mix_sources(shelved(docs, **needed)), docs)
