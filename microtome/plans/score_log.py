@@ -4,10 +4,7 @@ A logged score is *usable* if it holds a probability and a well-formed grid inde
 one of a cell is its *current* score.
 """
 
-from datetime import UTC, date, datetime, time
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from microtome.operators.grids import CELL
 from microtome.operators.scores import (
@@ -71,18 +68,15 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_patches_approx(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Estimate how many different patches were scored each day, and up to that day.
 
-    With a UTC date in ``since``, only the scores from that day on are read, and the stored
-    summaries of earlier days are kept. It must therefore lie before any score that has come late.
+    The daily summaries are kept in ``days``. With a name in ``delivery``, the log holds only scores
+    that no earlier run was given, and their summaries are added, once for each name. So no earlier
+    score is read again, and a late score still counts for its own day.
     """
-    folder = output_folder(spark, "scored_patches_approx", out_dir)
-    days, log = Table(spark, f"{folder}/days"), read_input(spark, data_dir, "cell_scores")
-    if since is None:
-        return distinct_patches(days.overwrite(daily_sketches(log)).read())
-    start = datetime.combine(date.fromisoformat(since), time(tzinfo=UTC))
-    earlier = days.read().where(F.col("scored_on") < start.date())
-    recent = daily_sketches(log.where(F.col("scored_at") >= start))
-    return distinct_patches(days.overwrite(earlier.unionByName(recent)).read())
+    days = Table(spark, f"{output_folder(spark, 'scored_patches_approx', out_dir)}/days")
+    sketches = daily_sketches(read_input(spark, data_dir, "cell_scores"))
+    stored = days.overwrite(sketches) if delivery is None else days.append(sketches, delivery)
+    return distinct_patches(stored.read())

@@ -60,12 +60,14 @@ def test_distinct_patches(spark, lab, as_if_large):
         assert row.n_patches_to_date == pytest.approx(len(seen), rel=0.05, abs=2)
 
 
-def test_a_new_day_is_added_without_the_earlier_scores(spark, tmp_path):
+def test_a_new_day_and_late_scores_are_added_once_without_the_earlier_scores(spark, tmp_path):
     rows = numbered([(1, "a", x + day, 0, "0_0", 0.5, at(day)) for day in range(3) for x in (0, 1)])
     earlier, recent, whole = (
         write_lab(tmp_path / name, cell_scores=part)
-        for name, part in (("earlier", rows[:5]), ("recent", rows[4:]), ("whole", rows))
+        for name, part in (("earlier", rows[1:4]), ("recent", rows[:1] + rows[4:]), ("whole", rows))
     )
     score_log.scored_patches_approx(spark, earlier, tmp_path / "out")
-    extended = score_log.scored_patches_approx(spark, recent, tmp_path / "out", since="2024-03-06")
-    assert_same(extended, score_log.scored_patches_approx(spark, whole))
+    at_once = score_log.scored_patches_approx(spark, whole)
+    for _ in range(2):
+        extended = score_log.scored_patches_approx(spark, recent, tmp_path / "out", "third day")
+        assert_same(extended, at_once)
