@@ -13,6 +13,7 @@ tiles for each patch. Instead:
 
 import functools
 import itertools
+import operator
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -55,13 +56,25 @@ _CELLS_PER_BLOCK = 6
 
 
 class _Demand(NamedTuple):
-    """What a set of windows asks for. ``overhang`` is how far one reaches beyond its block."""
+    """What a set of windows asks for.
+
+    ``overhang`` is how far one reaches beyond its block. ``across`` and ``down`` are the first and
+    the last level-0 pixel that any covers.
+    """
 
     n_windows: int
     n_pixels: int
     side: int
     overhang: int
     levels: list[int]
+    across: list[int | None]
+    down: list[int | None]
+
+    def area(self, level: int) -> Column:
+        """A test against constants by which a scan can skip a level's tiles beyond all windows."""
+        edges = ((edge or 0) // (TILE << level) for edge in self.across + self.down)
+        left, right, top, bottom = edges
+        return F.col("tx").between(left, right) & F.col("ty").between(top, bottom)
 
     def grain(self, finest: int) -> int:
         """The side of the smallest squares in which a key filter can record the demand."""
@@ -111,11 +124,13 @@ def bundle(
     grain = demand.grain(BLOCK // 4 if mostly_empty else TILE)
     squares = explode_squares(located, Box.from_columns(), grain, _SQUARE)
     in_use = slide_filter(windows)
-    tiles = thinned_tiles(tiles.where(in_use))
+    tiles = thinned_tiles(tiles.where(in_use & demand.area(0)))
     if any(demand.levels) and pyramid is None:
         needed = _computed_tiles(tiles, squares, grain, demand)
     else:
-        stored = _all_levels(tiles, pyramid).where(in_use & F.col("zoom_level").isin(demand.levels))
+        areas = ((F.col("zoom_level") == level) & demand.area(level) for level in demand.levels)
+        in_view = functools.reduce(operator.or_, areas, F.lit(False))
+        stored = _all_levels(tiles, pyramid).where(in_use & in_view)
         needed = _stored_tiles(stored, squares, grain, demand)
 
     n_tasks = task_count(windows.sparkSession, demand.n_pixels, PIXELS_PER_TASK)
@@ -139,6 +154,10 @@ def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Tiles, Iterato
 
 
 def _measure(windows: DataFrame) -> tuple[DataFrame, _Demand]:
+    def extent(first: str, size: str) -> Column:
+        low, high = (f"shiftleft(bigint({first}) + {n}, int(zoom_level))" for n in (0, size))
+        return F.expr(f"array(min({low}), max({high}) - 1)")
+
     ends = f"pmod(`left`, {BLOCK}) + width, pmod(top, {BLOCK}) + height"
     windows, figures = checkpoint_measuring(
         windows,
@@ -147,6 +166,8 @@ def _measure(windows: DataFrame) -> tuple[DataFrame, _Demand]:
         side=F.expr("greatest(max(width), max(height), 0)"),
         overhang=F.expr(f"greatest(max(greatest({ends})) - {BLOCK}, 0)"),
         levels=F.collect_set("zoom_level"),
+        across=extent("`left`", "width"),
+        down=extent("top", "height"),
     )
     demand = _Demand(**figures)
     if demand.side > BLOCK:

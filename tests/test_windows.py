@@ -115,3 +115,15 @@ def test_normalised_patches_reach_a_following_step(spark, odd):
     chosen = arrays.where((F.col("x_center") == 100) & (F.col("pid") == "edge")).toArrow()
     values = chosen["values"][0].values.to_numpy()
     assert np.allclose(values, odd.patch("edge", 100, 100).ravel() / 127.5 - 1, rtol=1e-7, atol=0)
+
+
+@pytest.mark.parametrize("level, tx, ty", [(0, (30, 31), (30, 31)), (1, (60, 63), (61, 63))])
+def test_the_bounds_of_the_windows_reach_the_scan(spark, corners, capsys, level, tx, ty):
+    box = {"left": 1920, "top": 1983, "width": 128, "height": 65}
+    asked = small_frame(spark, [{"pid": "slide", "zoom_level": level, **box}], WINDOW)
+    cut = windows.map_windows(asked, read_input(spark, corners.folder, "slide_tiles"), RGB)
+    cut.explain("formatted")
+    pushed = "".join(line for line in capsys.readouterr().out.split("\n") if "Pushed" in line)
+    for axis, (first, last) in {"tx": tx, "ty": ty}.items():
+        assert f"GreaterThanOrEqual({axis},{first}), LessThanOrEqual({axis},{last})" in pushed
+    assert cut.first().rgb == corners.region("slide", level, *box.values()).tobytes()
