@@ -63,6 +63,10 @@ FORMATS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 _AT = r"(?:@|[\[({](?i:at)[\])}])"
 _DOT = r"(?:\.| ?[\[({](?i:dot)[\])}] ?)"
 _LABEL = r"[\p{L}\p{N}-]{1,63}+"
+# Three groups of digits joined by punctuation are a number by themselves: a date, an IP address or
+# a phone number. A space beside them ends a phone number, unless it follows a country code.
+_PUNCTUATED = r"\(?[0-9]{1,5}(?:[./-]|\) ?)[0-9]{1,8}[./-][0-9]{1,8}"
+_INNER_SPACE = rf" (?<!{_PUNCTUATED} )(?:(?<=\+[0-9]{{1,3}} )|(?!{_PUNCTUATED}))"
 
 # Loose generators. They also propose dates, order numbers, versions and times, and they overlap.
 GENERATORS = {
@@ -71,7 +75,7 @@ GENERATORS = {
     "ip": r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+(?<!:)",
     "card": r"[0-9](?<![0-9]{2})[0-9]{3}([ .-]?)[0-9]{4,6}(?:\1[0-9]{4,5}){1,2}(?![0-9])",
     "phone": r"[+(0-9](?<![0-9].)(?=(?:[ ()./-]{0,2}+[0-9]){6})"
-    r"[0-9]{0,14}+(?:(?:\) ?| ?\(|[ ./-])[0-9]{1,8}+){0,5}(?![0-9])",
+    rf"[0-9]{{0,14}}+(?:(?>\) ?|[(./-]|{_INNER_SPACE}\(?)[0-9]{{1,8}}+){{0,5}}(?![0-9])",
     "ssn": r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])",
     "iban": r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?+(?!\w)",
 }
@@ -150,6 +154,7 @@ def features(span: Column) -> dict[str, Column]:
         "other_cue": announced(OTHER_CUES),
         "joined_before": before.rlike(r"(?:[\p{L}\p{N}][./:_-]?|[+$€£#])\z"),
         "joined_after": after.rlike(r"^[./:_-]?[\p{L}\p{N}@]"),
+        "amid_hex": before.rlike(r"[A-Fa-f]\z") | after.rlike("^[A-Fa-f]"),
         "amid_numbers": before.rlike(r"[0-9]\)? \z") | after.rlike("^ [0-9]"),
     }
 

@@ -17,7 +17,7 @@ from microtome.llm.pii.candidates import CUES, OTHER_CUES, digits_of, luhn_sum
 from microtome.workspace import checkpoint_measuring
 
 # What the placeholders in a form stand for. An underscore is left out, L is a Luhn check digit,
-# what follows a bar is no part of the value, and all else is literal.
+# what precedes a > or follows a bar is no part of the value, and all else is literal.
 _PLACEHOLDERS = {
     "#": "0123456789",
     "?": "0123456789__________",
@@ -65,6 +65,10 @@ _EVIDENT = {
         "0% ## ## ## ##",
         "0%#??/#####???",
         "(0%##) ######",
+        "%##-%##-####| %#???",
+        "(%##) %##-####| 20^#-0%-^%",
+        "%???? >%##-%##-####",
+        "%#??? >(%##) %##-####",
     ),
     "ssn": ("###-##-####", "### ## ####"),
     "iban": (
@@ -113,6 +117,8 @@ _LOOK_ALIKES = (
     "~~~~~~~~-####-####-####-~~~~~~~~~~~~",
     "~~a#######????????e~~~~~~~~~~~~~~~~~~",
     "~~~~~~~~~~~~e0######????????f~~",
+    "#######????????c~~~~~~~~~~~~~~~~~",
+    "0######????????d~~~~~~~~~~~~~~~~~",
     "**!!!!!!@#?.#?.#?",
     "**!!-**!!!@#?.#?",
     "%# @ %#.##",
@@ -149,10 +155,10 @@ def planted_examples(
     opening = F.concat(F.left("context", F.lit(_CONTEXT_CHARACTERS)), F.lit(" "), _cue_words(cue))
     pause = _pick(F.lit([" ", ". ", ", ", "\n"]), 1)
     closing = F.concat(pause, F.substr("context", F.lit(_CONTEXT_CHARACTERS + 1)))
-    parts = drawn.select(
+    parts = drawn.withColumn("filled", _filled(form)).select(
         kind.alias("kind"),
-        F.ltrim(opening).alias("opening"),
-        _filled(form).alias("filled"),
+        F.concat(F.ltrim(opening), F.regexp_extract("filled", "(.*)>", 1)).alias("opening"),
+        F.substring_index("filled", ">", -1).alias("filled"),
         F.rtrim(closing).alias("closing"),
     )
     start = F.length("opening")

@@ -36,6 +36,20 @@ def test_what_no_strict_format_knows_is_redacted(spark, detector):
     assert dict(zip(cases, redacted(spark, detector, list(cases)))) == cases
 
 
+def test_a_phone_number_is_told_from_the_numbers_beside_it(spark, detector):
+    cases = {
+        "from 192.0.2.1 212-555-0142 on": "from [IP] [PHONE] on",
+        "from 192.0.2.1 030 5550 1234 on": "from [IP] [PHONE] on",
+        "see +1 (212) 555-0142 203.0.113.200 there": "see [PHONE] [IP] there",
+        "try 212-555-0142 212-555-0143 today": "try [PHONE] [PHONE] today",
+        "New York, NY 10001 212-555-0142": "New York, NY 10001 [PHONE]",
+        "on 2021-03-14 (212) 555-0142 rang": "on 2021-03-14 [PHONE] rang",
+        "call 212.555.0142 24 hours a day": "call [PHONE] 24 hours a day",
+        "on 2021-03-14 2021-03-15 and 12 14.03.2021": "on 2021-03-14 2021-03-15 and 12 14.03.2021",
+    }
+    assert dict(zip(cases, redacted(spark, detector, list(cases)))) == cases
+
+
 def test_look_alikes_stay(spark, detector):
     texts = [
         "It happened on 2021-03-14 at 12:30:05, or on 14.03.2021.",
