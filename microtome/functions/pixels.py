@@ -1,8 +1,9 @@
 """Pixel helpers for use inside tasks. An image is a height x width x 3 array of bytes."""
 
-from collections.abc import Callable
+from collections.abc import Buffer, Callable
 
 import numpy as np
+import pyarrow as pa
 
 from microtome.functions.batches import Record
 from microtome.functions.geometry import TILE
@@ -10,6 +11,20 @@ from microtome.functions.geometry import TILE
 Tiles = dict[tuple[int, int], np.ndarray]
 TileLookup = Callable[[tuple[int, int]], np.ndarray | None]
 
+_LENGTH_BYTES = 4
+
+
+def compress(pixels: Buffer) -> bytes:
+    """Pixel bytes in a lossless form about as small as in a file, led by their true length."""
+    length = memoryview(pixels).nbytes.to_bytes(_LENGTH_BYTES)
+    return length + pa.compress(pixels, "zstd", asbytes=True)
+
+
+def decompress(data: bytes) -> bytes:
+    """The bytes that ``compress`` was given."""
+    length = int.from_bytes(data[:_LENGTH_BYTES])
+    return pa.decompress(data[_LENGTH_BYTES:], length, "zstd", asbytes=True)
+
 
 def drop_alpha(rgba: np.ndarray) -> np.ndarray:
     """The colours as stored; alpha is discarded, not blended."""
@@ -26,7 +41,7 @@ def tile_image(data: bytes) -> np.ndarray:
 
 
 def add_piece(tiles: Tiles, piece: Record) -> None:
-    """Put a row's ``pixels`` into the tile (tx, ty): all of it, or only the chips in ``slots``.
+    """Put a row's compressed ``pixels`` into the tile (tx, ty): all, or the chips in ``slots``.
 
     A tile of zoom level L has 2^L x 2^L slots, one for each level-0 tile under it.
     """
@@ -37,7 +52,8 @@ def add_piece(tiles: Tiles, piece: Record) -> None:
     if position not in tiles:
         tiles[position] = np.zeros((TILE, TILE, 3), np.uint8)
     rows, columns = np.divmod(piece["slots"], side)
-    chips = np.frombuffer(piece["pixels"], np.uint8).reshape(len(rows), TILE // side, -1)
+    pixels = decompress(piece["pixels"])
+    chips = np.frombuffer(pixels, np.uint8).reshape(len(rows), TILE // side, -1)
     tiles[position].reshape(side, TILE // side, side, -1)[rows, :, columns] = chips
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from microtome.functions.batches import chunks, runs, to_blobs, to_images, to_lists
 from microtome.functions.geometry import MAX_LEVEL, TILE, explode_squares, floor_div, tile_box
-from microtome.functions.pixels import add_piece, drop_alpha
+from microtome.functions.pixels import add_piece, compress, drop_alpha
 from microtome.operators.steps import DIGEST, RGB, Cut, run_step, together
 from microtome.operators.tiles import TILE_KEY, sound_tiles, thinned_tiles
 
@@ -56,7 +56,8 @@ def pyramid_pieces(tiles: DataFrame, levels: Column) -> DataFrame:
     """Shrink each of the ``thinned_tiles`` to a chip for every level in the bit set ``levels``.
 
     Chips that were read together and belong to the same tile of their level share a row, which
-    ``add_piece`` understands. A chip that comes twice fills the same slot.
+    ``add_piece`` understands. A chip that comes twice fills the same slot. The ``pixels`` are
+    compressed, because a task may hold all that it made of its input split until it is shuffled.
     """
     wanted = tiles.select(*TILE_KEY, "rgba", levels.alias("levels"))
     schema = f"{_KEY_SCHEMA}, slots array<int>, pixels binary"
@@ -91,7 +92,7 @@ def _pack(keys: pa.RecordBatch, chips: np.ndarray, level: int) -> pa.RecordBatch
             "tx": tx[first],
             "ty": ty[first],
             "slots": pa.ListArray.from_arrays(offsets, (row * side + column)[order]),
-            "pixels": to_blobs(chips[order], offsets),
+            "pixels": [compress(blob) for blob in to_blobs(chips[order], offsets).to_pylist()],
         }
     )
 

@@ -63,6 +63,12 @@ def equal_patches(spark, count):
     return points.withColumns(patch_box().as_columns())
 
 
+def assert_compressed(rows, column, n_tiles):
+    """The column holds far fewer bytes than so many ``tile_rows`` have pixels."""
+    (n_bytes,) = rows.agg(F.sum(F.octet_length(column))).first()
+    assert 0 < n_bytes < n_tiles * TILE_BYTES / 100
+
+
 @pytest.mark.parametrize("name", ["patch_normalize", "patch_zoom_levels"])
 @pytest.mark.parametrize("copies, passes", [(5, 1), (20, 2)])
 def test_pixels_take_one_pass_unless_they_have_many_copies(
@@ -125,6 +131,13 @@ def test_tiles_that_no_patch_needs_are_not_shuffled(spark):
     assert traffic.where("pixels IS NOT NULL").count() == 5 * 5
 
 
+def test_tiles_wanted_at_several_levels_enter_the_shuffle_compressed(spark):
+    box = "'a' AS pid", "int(id) AS zoom_level", "0L AS `left`", "0L AS top"
+    windows = spark.range(3).selectExpr(*box, "256 AS width", "256 AS height")
+    traffic = bundle(windows, tile_rows(spark, 256, "id % 16", "id DIV 16"), None)
+    assert_compressed(traffic, "pixels", 256)
+
+
 def test_a_popular_spot_is_split_and_copies_of_a_tile_are_thinned(spark):
     traffic = bundle(equal_patches(spark, 2000), tile_rows(spark, 5000, 15, 15), None)
     lanes = traffic.groupBy("_lane").agg(F.count("window"), F.count("pixels")).collect()
