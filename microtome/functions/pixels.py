@@ -47,7 +47,7 @@ def add_piece(tiles: Tiles, piece: Record) -> None:
     """
     position, side = (piece["tx"], piece["ty"]), 1 << piece["zoom_level"]
     if "slots" not in piece:
-        tiles[position] = tile_image(piece["pixels"])
+        tiles[position] = tile_image(decompress(piece["pixels"]))
         return
     if position not in tiles:
         tiles[position] = np.zeros((TILE, TILE, 3), np.uint8)

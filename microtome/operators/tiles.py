@@ -1,13 +1,13 @@
 """The tile table as a whole: which tiles are sound, and what they cover."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from microtome.functions.batches import to_images, to_lists
+from microtome.functions.batches import chunks, to_images, to_lists
 from microtome.functions.geometry import (
     PATCH,
     TILE,
@@ -17,6 +17,7 @@ from microtome.functions.geometry import (
     floor_div,
     patch_box,
 )
+from microtome.functions.pixels import compress
 from microtome.operators.components import SIDES, label_components
 from microtome.operators.joins import KeyFilter, shuffled
 from microtome.operators.running import running_totals
@@ -41,6 +42,23 @@ def sound_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.where(is_sound()).select(*TILE_KEY, "rgba")
 
 
+def compressed(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column of plain pixels, none null, by compressed ``pixels``.
+
+    Spark sizes tasks by compressed bytes, and a sort or shuffle may hold all that its task reads.
+    Plain pixels can take fifty times that room.
+    """
+    renamed = rows.withColumnRenamed(column, "pixels")
+    position = renamed.columns.index("pixels")
+
+    def compress_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            values = [compress(value.as_buffer()) for value in chunk["pixels"]]
+            yield chunk.set_column(position, "pixels", pa.array(values, chunk["pixels"].type))
+
+    return renamed.mapInArrow(compress_each, renamed.schema)
+
+
 def sound_positions(tiles: DataFrame) -> DataFrame:
     """Where the sound tiles lie, each once."""
     return tiles.where(is_sound()).select(*TILE_KEY).distinct()

@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from microtome.functions.batches import Record, runs
 from microtome.functions.geometry import TILE, Box, explode_squares, floor_div, level_scale
-from microtome.functions.pixels import Tiles, stitch
+from microtome.functions.pixels import Tiles, decompress, stitch
 from microtome.operators.grouping import PIXELS_PER_TASK, task_count
 from microtome.operators.joins import shuffled
 from microtome.operators.steps import DIGEST, RGB, Cut, digest, per_image, run_step, together
+from microtome.operators.tiles import compressed
 from microtome.operators.windows import BLOCK, bundle, unbundle
 
 _PANEL_TILES = 4
@@ -109,7 +110,7 @@ def assemble(views: DataFrame, key: Sequence[str], panels: DataFrame) -> DataFra
     bytes in ``rgb``, and the ``key``, size and digest of the whole view.
     """
     frames = views.select(*key, "width", "height")
-    pieces = panels.select(*key, "column", "row", "width", "height", "rgb")
+    pieces = compressed(panels.select(*key, "column", "row", "width", "height", "rgb"), "rgb")
 
     def cut_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
         for _, rows in runs(batches, key):
@@ -123,7 +124,7 @@ def assemble(views: DataFrame, key: Sequence[str], panels: DataFrame) -> DataFra
     frame_first = (
         frames.unionByName(pieces, allowMissingColumns=True)
         .repartition(task_count(views.sparkSession, n_pixels, PIXELS_PER_TASK), *key)
-        .sortWithinPartitions(*key, F.col("rgb").isNotNull())
+        .sortWithinPartitions(*key, F.col("pixels").isNotNull())
     )
     kept = StructType([*frames.schema, *StructType.fromDDL(f"{DIGEST.schema}, row int")])
     return run_step(frame_first, cut_bands, kept, RGB)
@@ -133,7 +134,7 @@ def _paste(frame: Record, panels: Iterator[Record]) -> np.ndarray:
     image = np.zeros((frame["height"], frame["width"], 3), np.uint8)
     for panel in panels:
         place = image[panel["row"] :, panel["column"] :][: panel["height"], : panel["width"]]
-        place[:] = np.frombuffer(panel["rgb"], np.uint8).reshape(place.shape)
+        place[:] = np.frombuffer(decompress(panel["pixels"]), np.uint8).reshape(place.shape)
     return image
 
 

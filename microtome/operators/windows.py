@@ -6,7 +6,7 @@ tiles for each patch. Instead:
 1. Windows that start in the same block of a slide form a *bundle*.
 2. A tile's position tells which bundles can reach it. A filter of bounded size, built from the
    windows, tells which of them do, so tiles that nobody needs end at the scan.
-3. Tiles and windows are shuffled by bundle, and one task cuts all of a bundle's windows.
+3. Compressed tiles and windows are shuffled by bundle, and one task cuts all of a bundle's windows.
 4. A crowded bundle is split into *lanes* that each get its tiles and a part of its windows, so
    neither a large slide nor a popular spot holds up the job.
 """
@@ -39,7 +39,7 @@ from microtome.operators.grouping import PIXELS_PER_TASK, task_count
 from microtome.operators.joins import MAX_HOT_KEYS, KeyFilter
 from microtome.operators.pyramid import PYRAMID_KEY, pyramid_pieces
 from microtome.operators.steps import Cut, Step, run_step
-from microtome.operators.tiles import thinned_tiles
+from microtome.operators.tiles import compressed, thinned_tiles
 from microtome.workspace import checkpoint_measuring
 
 BLOCK = 2048
@@ -191,11 +191,11 @@ def _all_levels(tiles: DataFrame, pyramid: DataFrame | None) -> DataFrame:
 
 
 def _stored_tiles(tiles: DataFrame, squares: DataFrame, grain: int, demand: _Demand) -> DataFrame:
-    """Repeat a tile for each bundle that needs it."""
+    """Repeat a tile, compressed, for each bundle that needs it."""
     wanted = KeyFilter(squares, [*_BUNDLE, *_SQUARE])
     square = [floor_div(index, grain // TILE) for index in ("tx", "ty")]
     offered = wanted.mark(_for_nearby_bundles(tiles, demand), [*_BUNDLE, *square], "_wanted")
-    return offered.where("_wanted").drop("_wanted")
+    return compressed(offered.where("_wanted").drop("_wanted"), "pixels")
 
 
 def _computed_tiles(tiles: DataFrame, squares: DataFrame, grain: int, demand: _Demand) -> DataFrame:

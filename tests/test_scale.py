@@ -138,6 +138,11 @@ def test_tiles_wanted_at_several_levels_enter_the_shuffle_compressed(spark):
     assert_compressed(traffic, "pixels", 256)
 
 
+def test_full_size_tiles_enter_the_shuffle_compressed(spark):
+    traffic = bundle(equal_patches(spark, 1), tile_rows(spark, 1024, "id % 32", "id DIV 32"), None)
+    assert_compressed(traffic, "pixels", 5 * 5)
+
+
 def test_a_popular_spot_is_split_and_copies_of_a_tile_are_thinned(spark):
     traffic = bundle(equal_patches(spark, 2000), tile_rows(spark, 5000, 15, 15), None)
     lanes = traffic.groupBy("_lane").agg(F.count("window"), F.count("pixels")).collect()
