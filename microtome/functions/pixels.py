@@ -35,8 +35,8 @@ def drop_alpha(rgba: np.ndarray) -> np.ndarray:
 
 
 def tile_image(data: bytes) -> np.ndarray:
-    """The image in a tile's RGB or RGBA bytes."""
-    pixels = np.frombuffer(data, np.uint8).reshape(TILE, TILE, -1)
+    """The image in a tile's compressed RGB or RGBA bytes."""
+    pixels = np.frombuffer(decompress(data), np.uint8).reshape(TILE, TILE, -1)
     return pixels if pixels.shape[2] == 3 else drop_alpha(pixels)
 
 
@@ -47,7 +47,7 @@ def add_piece(tiles: Tiles, piece: Record) -> None:
     """
     position, side = (piece["tx"], piece["ty"]), 1 << piece["zoom_level"]
     if "slots" not in piece:
-        tiles[position] = tile_image(decompress(piece["pixels"]))
+        tiles[position] = tile_image(piece["pixels"])
         return
     if position not in tiles:
         tiles[position] = np.zeros((TILE, TILE, 3), np.uint8)

@@ -37,9 +37,19 @@ def is_sound() -> Column:
     return F.octet_length("rgba").eqNullSafe(TILE_BYTES)
 
 
+def is_compressed(tiles: DataFrame) -> bool:
+    """Whether these are ``compressed_tiles``, which have ``pixels`` in place of ``rgba``."""
+    return "pixels" in tiles.columns and "rgba" not in tiles.columns
+
+
 def sound_tiles(tiles: DataFrame) -> DataFrame:
     """The tiles that can be read. Copies stay, since removing them would shuffle the pixels."""
-    return tiles.where(is_sound()).select(*TILE_KEY, "rgba")
+    return tiles if is_compressed(tiles) else tiles.where(is_sound()).select(*TILE_KEY, "rgba")
+
+
+def compressed_tiles(tiles: DataFrame) -> DataFrame:
+    """The sound tiles, ``compressed`` unless they are already."""
+    return tiles if is_compressed(tiles) else compressed(sound_tiles(tiles), "rgba")
 
 
 def compressed(rows: DataFrame, column: str) -> DataFrame:

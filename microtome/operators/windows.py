@@ -39,7 +39,7 @@ from microtome.operators.grouping import PIXELS_PER_TASK, task_count
 from microtome.operators.joins import MAX_HOT_KEYS, KeyFilter
 from microtome.operators.pyramid import PYRAMID_KEY, pyramid_pieces
 from microtome.operators.steps import Cut, Step, run_step
-from microtome.operators.tiles import compressed, thinned_tiles
+from microtome.operators.tiles import compressed, compressed_tiles, thinned_tiles
 from microtome.workspace import checkpoint_measuring
 
 BLOCK = 2048
@@ -251,14 +251,14 @@ def map_scanned_cells(tiles: DataFrame, side: int, step: Step) -> DataFrame:
 
     def cut_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
         for (pid, bx, by), rows in runs(batches, block):
-            found = {(row["tx"], row["ty"]): tile_image(row["rgba"]) for row in rows}
+            found = {(row["tx"], row["ty"]): tile_image(row["pixels"]) for row in rows}
             cells = {(i, j) for tx, ty in found for i in touched(tx, bx) for j in touched(ty, by)}
             for i, j in sorted(cells):
                 image = stitch(found.get, i * side, j * side, side, side)
                 yield {"pid": pid, "i": i, "j": j}, image
 
     n_tasks = task_count(tiles.sparkSession, tiles.count() * TILE**2, PIXELS_PER_TASK // 2)
-    thinned = thinned_tiles(tiles)
+    thinned = compressed_tiles(thinned_tiles(tiles))
     routed = explode_squares(thinned, tile_box(), side * _CELLS_PER_BLOCK, ("bx", "by"))
     ordered = routed.repartition(n_tasks, *block).sortWithinPartitions(*block)
     return run_step(ordered, cut_cells, StructType.fromDDL("pid string, i int, j int"), step)

@@ -21,7 +21,7 @@ from microtome.operators.patches import plan_waves
 from microtome.operators.scans import current_scans, image_cells, judge_files, map_file_patches
 from microtome.operators.slide_sets import Slides
 from microtome.operators.steps import step_signature
-from microtome.operators.tiles import tile_signature
+from microtome.operators.tiles import compressed_tiles, tile_signature
 from microtome.operators.windows import map_scanned_cells
 from microtome.plans.inputs import (
     ARCHIVE_MODEL,
@@ -169,7 +169,7 @@ def whole_slide_scoring(
         )
 
     wave, waves = plan_waves(todo, tiles_per_wave)
-    with divided(todo, wave, TILE_BYTES) as tiles_of:
+    with divided(compressed_tiles(todo), wave, TILE_BYTES) as tiles_of:
         for number in waves:
             scores.append(score(tiles_of(number)))
     return scores.read()

@@ -68,7 +68,10 @@ def scratch_table(spark: SparkSession, **options: Any) -> Iterator[Table]:
 
 @contextlib.contextmanager
 def divided(rows: DataFrame, part: Column, row_bytes: int) -> Iterator[Callable[[int], DataFrame]]:
-    """Scan the rows once, without a shuffle, so that each ``part`` can then be read on its own."""
+    """Scan the rows once, without a shuffle, so that each ``part`` can then be read on its own.
+
+    A task may sort all of its rows by their part, so pixels should come compressed.
+    """
     with scratch_table(rows.sparkSession, partition_by="_part", row_bytes=row_bytes) as table:
         table.overwrite(rows.withColumn("_part", part))
         yield lambda number: table.read(number).drop("_part")

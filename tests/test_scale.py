@@ -20,6 +20,7 @@ from microtome.plans import inputs
 from microtome.sources.files import list_files
 from microtome.sources.lab import read_input
 from microtome.sources.rows import small_frame
+from microtome.sources.table import Table
 from tests.support.brute_force import components
 from tests.support.compare import assert_same
 from tests.support.expected import JOBS
@@ -143,6 +144,22 @@ def test_full_size_tiles_enter_the_shuffle_compressed(spark):
     assert_compressed(traffic, "pixels", 5 * 5)
 
 
+@pytest.mark.parametrize("name", ["whole_slide_scoring"])
+def test_tiles_are_sorted_into_waves_compressed(spark, tmp_path, monkeypatch, name):
+    tables, longest, overwrite = odd_tables(), [], Table.overwrite
+    tables["slide_tiles"] = {(*row[:3], b"x" * TILE_BYTES, row[4]) for row in tables["slide_tiles"]}
+
+    def measuring(table, rows, *arguments):
+        if table.partition_by:
+            (pixels,) = (column for column, kind in rows.dtypes if kind == "binary")
+            longest.extend(rows.agg(F.max(F.octet_length(pixels))).first())
+        return overwrite(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "overwrite", measuring)
+    assert JOBS[name](spark, write_lab(tmp_path, **tables)).count()
+    assert len(longest) == 1 and longest[0] < TILE_BYTES / 100
+
+
 def test_a_popular_spot_is_split_and_copies_of_a_tile_are_thinned(spark):
     traffic = bundle(equal_patches(spark, 2000), tile_rows(spark, 5000, 15, 15), None)
     lanes = traffic.groupBy("_lane").agg(F.count("window"), F.count("pixels")).collect()
