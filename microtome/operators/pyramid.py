@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from microtome.functions.batches import chunks, runs, to_blobs, to_images, to_lists
 from microtome.functions.geometry import MAX_LEVEL, TILE, explode_squares, floor_div, tile_box
-from microtome.functions.pixels import add_piece, compress, drop_alpha
+from microtome.functions.pixels import add_piece, compress, decompress, drop_alpha
 from microtome.operators.steps import DIGEST, RGB, Cut, run_step, together
-from microtome.operators.tiles import TILE_KEY, sound_tiles, thinned_tiles
+from microtome.operators.tiles import TILE_KEY, is_compressed, sound_tiles, thinned_tiles
 
 PYRAMID_KEY = ("pid", "zoom_level", "tx", "ty")
 THUMBNAIL_FACTOR = 50
@@ -59,7 +59,8 @@ def pyramid_pieces(tiles: DataFrame, levels: Column) -> DataFrame:
     ``add_piece`` understands. A chip that comes twice fills the same slot. The ``pixels`` are
     compressed, because a task may hold all that it made of its input split until it is shuffled.
     """
-    wanted = tiles.select(*TILE_KEY, "rgba", levels.alias("levels"))
+    column = "pixels" if is_compressed(tiles) else "rgba"
+    wanted = tiles.select(*TILE_KEY, column, levels.alias("levels"))
     schema = f"{_KEY_SCHEMA}, slots array<int>, pixels binary"
     return wanted.where("levels > 0").mapInArrow(_shrink, schema)
 
@@ -67,7 +68,7 @@ def pyramid_pieces(tiles: DataFrame, levels: Column) -> DataFrame:
 def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         keys, levels = chunk.select(TILE_KEY), chunk["levels"].to_numpy()
-        sums = to_images(chunk["rgba"], _RGBA_SHAPE)
+        sums = to_images(_rgba(chunk), _RGBA_SHAPE)
         for level in range(int(levels.max()).bit_length()):
             if level:
                 rows = np.add(sums[:, ::2], sums[:, 1::2], dtype=np.min_scalar_type(255 * 4**level))
@@ -78,6 +79,12 @@ def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _pack(keys.take(chosen), chips, level)
 
 
+def _rgba(tiles: pa.RecordBatch) -> pa.Array:
+    if "rgba" in tiles.column_names:
+        return tiles["rgba"]
+    return pa.array(map(decompress, tiles["pixels"].to_pylist()), pa.binary())
+
+
 def _pack(keys: pa.RecordBatch, chips: np.ndarray, level: int) -> pa.RecordBatch:
     side = 1 << level
     (tx, column), (ty, row) = (np.divmod(keys[name].to_numpy(), side) for name in ("tx", "ty"))

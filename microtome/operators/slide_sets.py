@@ -16,7 +16,7 @@ from microtome.operators.patches import footprint, map_patches
 from microtome.operators.scans import judge_files, map_file_patches, with_other_formats
 from microtome.operators.steps import Step
 from microtome.operators.tile_index import IndexedTiles
-from microtome.operators.tiles import tile_signature, tiles_near
+from microtome.operators.tiles import compressed_tiles, tile_signature, tiles_near
 from microtome.sources.files import list_folder
 from microtome.sources.readers import SlideReader, open_slide
 from microtome.sources.signatures import signature
@@ -84,7 +84,7 @@ class TiledSlides(Slides):
     @contextlib.contextmanager
     def divided(self, points: DataFrame, part: Column) -> Iterator[Callable[[int], Self]]:
         needed = tiles_near(points, footprint(points, self.scale), self.tiles)
-        with divided(needed, part, TILE_BYTES) as tiles_of:
+        with divided(compressed_tiles(needed), part, TILE_BYTES) as tiles_of:
             yield lambda number: replace(self, tiles=tiles_of(number), store=None)
 
     def signature(self) -> str:

@@ -39,7 +39,7 @@ from microtome.operators.grouping import PIXELS_PER_TASK, task_count
 from microtome.operators.joins import MAX_HOT_KEYS, KeyFilter
 from microtome.operators.pyramid import PYRAMID_KEY, pyramid_pieces
 from microtome.operators.steps import Cut, Step, run_step
-from microtome.operators.tiles import compressed, compressed_tiles, thinned_tiles
+from microtome.operators.tiles import compressed, compressed_tiles, is_compressed, thinned_tiles
 from microtome.workspace import checkpoint_measuring
 
 BLOCK = 2048
@@ -130,8 +130,9 @@ def bundle(
     else:
         areas = ((F.col("zoom_level") == level) & demand.area(level) for level in demand.levels)
         in_view = functools.reduce(operator.or_, areas, F.lit(False))
-        stored = _all_levels(tiles, pyramid).where(in_use & in_view)
-        needed = _stored_tiles(stored, squares, grain, demand)
+        stored = (table.where(in_use & in_view) for table in _level_tables(tiles, pyramid))
+        found = (_stored_tiles(table, squares, grain, demand) for table in stored)
+        needed = functools.reduce(DataFrame.unionByName, found)
 
     n_tasks = task_count(windows.sparkSession, demand.n_pixels, PIXELS_PER_TASK)
     lane_pixels = max(_LANE_PIXELS, demand.n_pixels // (n_tasks * _LANES_PER_TASK))
@@ -185,9 +186,10 @@ def slide_filter(rows: DataFrame) -> Column:
     return F.col("pid").between(*rows.agg(F.min("pid"), F.max("pid")).first())
 
 
-def _all_levels(tiles: DataFrame, pyramid: DataFrame | None) -> DataFrame:
-    base = tiles.selectExpr("pid", "0 AS zoom_level", "tx", "ty", "rgba AS pixels")
-    return base if pyramid is None else base.union(pyramid.select(*PYRAMID_KEY, "rgb"))
+def _level_tables(tiles: DataFrame, pyramid: DataFrame | None) -> Iterator[DataFrame]:
+    yield tiles.withColumn("zoom_level", F.lit(0))
+    if pyramid is not None:
+        yield pyramid.select(*PYRAMID_KEY, "rgb")
 
 
 def _stored_tiles(tiles: DataFrame, squares: DataFrame, grain: int, demand: _Demand) -> DataFrame:
@@ -195,7 +197,9 @@ def _stored_tiles(tiles: DataFrame, squares: DataFrame, grain: int, demand: _Dem
     wanted = KeyFilter(squares, [*_BUNDLE, *_SQUARE])
     square = [floor_div(index, grain // TILE) for index in ("tx", "ty")]
     offered = wanted.mark(_for_nearby_bundles(tiles, demand), [*_BUNDLE, *square], "_wanted")
-    return compressed(offered.where("_wanted").drop("_wanted"), "pixels")
+    needed = offered.where("_wanted").drop("_wanted")
+    (column,) = tiles.drop(*PYRAMID_KEY).columns
+    return needed if is_compressed(needed) else compressed(needed, column)
 
 
 def _computed_tiles(tiles: DataFrame, squares: DataFrame, grain: int, demand: _Demand) -> DataFrame:

@@ -144,7 +144,7 @@ def test_full_size_tiles_enter_the_shuffle_compressed(spark):
     assert_compressed(traffic, "pixels", 5 * 5)
 
 
-@pytest.mark.parametrize("name", ["whole_slide_scoring"])
+@pytest.mark.parametrize("name", ["whole_slide_scoring", "patch_extract"])
 def test_tiles_are_sorted_into_waves_compressed(spark, tmp_path, monkeypatch, name):
     tables, longest, overwrite = odd_tables(), [], Table.overwrite
     tables["slide_tiles"] = {(*row[:3], b"x" * TILE_BYTES, row[4]) for row in tables["slide_tiles"]}

@@ -14,6 +14,7 @@ from microtome.operators import windows
 from microtome.operators.joins import KeyFilter
 from microtome.operators.pyramid import pyramid, thumbnails
 from microtome.operators.steps import RGB, per_image
+from microtome.operators.tiles import compressed_tiles
 from microtome.plans import patches, views
 from microtome.sources.lab import read_input
 from microtome.sources.rows import small_frame
@@ -127,3 +128,15 @@ def test_the_bounds_of_the_windows_reach_the_scan(spark, corners, capsys, level,
     for axis, (first, last) in {"tx": tx, "ty": ty}.items():
         assert f"GreaterThanOrEqual({axis},{first}), LessThanOrEqual({axis},{last})" in pushed
     assert cut.first().rgb == corners.region("slide", level, *box.values()).tobytes()
+
+
+@pytest.mark.parametrize("stored", [False, True], ids=["computed", "stored"])
+def test_compressed_tiles_give_the_same_windows(spark, corners, stored):
+    tiles = read_input(spark, corners.folder, "slide_tiles")
+    levels = pyramid(tiles, range(1, 7)) if stored else None
+    wanted = small_frame(spark, list(random_windows(60)), WINDOW)
+    plain, compact = (
+        Counter(windows.map_windows(wanted, given, RGB, levels).collect())
+        for given in (tiles, compressed_tiles(tiles))
+    )
+    assert compact == plain and any(any(row.rgb) for row in plain)
