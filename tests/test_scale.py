@@ -144,6 +144,21 @@ def test_full_size_tiles_enter_the_shuffle_compressed(spark):
     assert_compressed(traffic, "pixels", 5 * 5)
 
 
+def test_zoomed_patches_are_cut_from_compressed_chips(spark, tmp_path, monkeypatch):
+    tables, traffic = odd_tables(), []
+    tables["slide_tiles"] = {(*row[:3], b"x" * TILE_BYTES, row[4]) for row in tables["slide_tiles"]}
+
+    def recording(*arguments):
+        traffic.append(bundle(*arguments))
+        return traffic[-1]
+
+    monkeypatch.setattr("microtome.operators.windows.bundle", recording)
+    JOBS["patch_zoom_levels"](spark, write_lab(tmp_path, **tables))
+    share = F.expr("max(octet_length(pixels) / size(slots) / shiftright(12288, 2 * zoom_level))")
+    shares = dict(traffic[0].groupBy("zoom_level").agg(share).collect())
+    assert set(shares) == {1, 2} and max(shares.values()) < 0.1
+
+
 @pytest.mark.parametrize("name", ["whole_slide_scoring", "patch_extract"])
 def test_tiles_are_sorted_into_waves_compressed(spark, tmp_path, monkeypatch, name):
     tables, longest, overwrite = odd_tables(), [], Table.overwrite
