@@ -21,6 +21,7 @@ from microtome.workspace import checkpoint, checkpoint_measuring
 Work = Callable[[pa.Table, pa.Table], pa.Table]
 
 _GROUP_ROWS = 8192
+_BULK_ROWS = 1 << 17
 _ROWS_PER_TASK = 200_000
 _MATRIX_ENTRIES = 1 << 21
 
@@ -55,8 +56,31 @@ def meet_in_shards(
     return _meet(checkpoint(rows), partners, key, work, schema, shard_by)
 
 
+def meet_in_bulk(
+    rows: DataFrame, partners: DataFrame, key: str, work: Work, schema: str, shard_by: str
+) -> DataFrame:
+    """Like ``meet_in_shards``, for work that compares a row with only some of its partners.
+
+    Lanes and shards are much larger, so that little is shuffled twice. ``work`` gets them whole,
+    and keeps its matrices small with ``row_slices``.
+    """
+    return _meet(checkpoint(rows), partners, key, work, schema, shard_by, bulk=True)
+
+
+def row_slices(n_rows: int, n_partners: int) -> Iterator[slice]:
+    """So few rows at a time that a matrix of rows by partners stays small."""
+    step = max(1, _MATRIX_ENTRIES // n_partners)
+    return (slice(first, first + step) for first in range(0, n_rows, step))
+
+
 def _meet(
-    rows: DataFrame, partners: DataFrame, key: str, work: Work, schema: str, shard_by: str | None
+    rows: DataFrame,
+    partners: DataFrame,
+    key: str,
+    work: Work,
+    schema: str,
+    shard_by: str | None,
+    bulk: bool = False,
 ) -> DataFrame:
     """Split a key's rows into lanes, and perhaps its partners into shards, to bound each group."""
 
@@ -67,8 +91,9 @@ def _meet(
         counted(rows, "_rows").join(counted(partners, "_partners"), key), n=F.sum("_rows")
     )
     n_tasks = task_count(rows.sparkSession, total["n"] or 0, _ROWS_PER_TASK)
-    n_lanes = ceil_div("_rows", _GROUP_ROWS)
-    n_shards = ceil_div("_partners", _GROUP_ROWS) if shard_by else F.lit(1)
+    group_rows = _BULK_ROWS if bulk else _GROUP_ROWS
+    n_lanes = ceil_div("_rows", group_rows)
+    n_shards = ceil_div("_partners", group_rows) if shard_by else F.lit(1)
 
     def grouped(side: DataFrame, lane: Column, shard: Column) -> GroupedData:
         # Both sides may stem from one table; the aliases let Spark tell their columns apart.
@@ -84,15 +109,17 @@ def _meet(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def meet(some: pa.Table, others: pa.Table) -> pa.Table:
-        return _in_slices(some.drop_columns(["_lane", "_shard"]), others, work, layout)
+        some = some.drop_columns(["_lane", "_shard"])
+        if bulk and len(some) and len(others):
+            return work(some, others).cast(layout)
+        return _in_slices(some, others, work, layout)
 
     return left.cogroup(right).applyInArrow(meet, schema)
 
 
 def _in_slices(rows: pa.Table, partners: pa.Table, work: Work, layout: pa.Schema) -> pa.Table:
-    """Do the work on so few rows at a time that a matrix of rows by partners stays small."""
+    """Do the work on one of the ``row_slices`` at a time."""
     if not len(rows) or not len(partners):
         return layout.empty_table()
-    step = max(1, _MATRIX_ENTRIES // len(partners))
-    parts = [work(rows.slice(first, step), partners) for first in range(0, len(rows), step)]
+    parts = [work(rows[some], partners) for some in row_slices(len(rows), len(partners))]
     return pa.concat_tables(parts).cast(layout)

@@ -5,6 +5,9 @@ first searches the nearest cell that holds enough vectors of other slides. The d
 finds there give it a *reach*, and it then searches every other cell whose border lies within that
 reach. So data without structure is searched widely, up to an exact search, and a vector in a tight
 pattern compares itself with little else however large the table is.
+
+The cells within reach grow in number with the table, so a vector is not shuffled to each of them.
+It goes once to each of their groups, with a bit for every cell there, and k neighbours come back.
 """
 
 import functools
@@ -15,15 +18,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from microtome.functions.batches import to_matrix
+from microtome.functions.batches import to_blobs, to_images, to_matrix
 from microtome.functions.draws import uniform
 from microtome.functions.geometry import ceil_div
 from microtome.operators.grouping import latest, top
 from microtome.operators.joins import attach
-from microtome.operators.meetings import meet_all, meet_in_shards
+from microtome.operators.meetings import meet_all, meet_in_bulk, meet_in_shards, row_slices
 from microtome.workspace import checkpoint, checkpoint_measuring, stage
 
 _CELL_ROWS = 256
@@ -35,6 +38,7 @@ _REACH = 0.42
 _VECTOR = "vector_id bigint, slide bigint, features array<float>"
 _PLACED = f"{_VECTOR}, cell bigint"
 _PROBE = f"{_PLACED}, home bigint, reach double"
+_VISIT = f"{_PLACED}, slots binary"
 _FOUND = "neighbor_ids array<bigint>, distances array<double>"
 
 
@@ -43,26 +47,22 @@ def nearest_on_other_slides(vectors: DataFrame, k: int, seed: int = 42) -> DataF
     root = F.lit(0).cast("long").alias("cell")
     queries = vectors.select("vector_id", F.xxhash64("pid").alias("slide"), "features", root)
     members, size = checkpoint_measuring(_without_surplus_copies(queries, k), n=F.count("*"))
-    levels = []
-    for rows_per_part in (math.isqrt(size["n"] * _CELL_ROWS) + 1, _CELL_ROWS):
-        members, parts = _divide(members, rows_per_part, seed)
-        levels.append(parts)
+    members, groups = _divide(members, math.isqrt(size["n"] * _CELL_ROWS) + 1, seed)
+    members, cells = _divide(members, _CELL_ROWS, seed)
 
-    def descend(rows: DataFrame, choose: Callable, schema: str) -> DataFrame:
-        for parts in levels:
-            rows = meet_all(rows, parts, "cell", functools.partial(choose, k=k), schema)
-        return rows
+    def route(rows: DataFrame, parts: DataFrame, choose: Callable, schema: str) -> DataFrame:
+        return meet_all(rows, parts, "cell", functools.partial(choose, k=k), schema)
 
-    def compare(rows: DataFrame, search: Callable, schema: str) -> DataFrame:
-        work = functools.partial(search, k=k)
-        return meet_in_shards(rows, members, "cell", work, f"{schema}, {_FOUND}", "vector_id")
+    placed = route(route(queries, groups, _into_home, _PLACED), cells, _into_home, _PLACED)
+    search, schema = functools.partial(_search_home, k=k), f"{_PROBE}, {_FOUND}"
+    at_home = stage(meet_in_shards(placed, members, "cell", search, schema, "vector_id"))
 
-    at_home = stage(compare(descend(queries, _into_home, _PLACED), _search_home, _PROBE))
     # A very large cell is searched in shards, each of which gives a reach.
     probes = latest(at_home.drop("neighbor_ids", "distances"), ["vector_id"], [-F.col("reach")])
-    probes = probes.withColumn("cell", root)
-    probes = descend(probes, _into_reach, _PROBE).where("cell != home")
-    beyond = compare(probes, _search, "vector_id bigint")
+    probes = route(probes.withColumn("cell", root), groups, _into_reach, _PROBE)
+    visits = route(probes, cells, _with_slots_in_reach, _VISIT)
+    search, schema = functools.partial(_search_slots, k=k), f"vector_id bigint, {_FOUND}"
+    beyond = meet_in_bulk(visits, _in_slots(members, cells), "cell", search, schema, "vector_id")
 
     pair = F.inline(F.arrays_zip("neighbor_ids", "distances")).alias("neighbor_id", "distance")
     pairs = beyond.union(at_home.select(*beyond.columns)).select("vector_id", pair)
@@ -108,6 +108,13 @@ def _divide(members: DataFrame, rows_per_part: int, seed: int) -> tuple[DataFram
     return divided, checkpoint(centroids.join(sizes, "part"))
 
 
+def _in_slots(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """The members with their group as ``cell``, and their own cell's rank in it as ``slot``."""
+    slot = F.row_number().over(Window.partitionBy("cell").orderBy("part")) - 1
+    slots = checkpoint(cells.select("part", "cell", slot.alias("slot")))
+    return attach(members.withColumnRenamed("cell", "part"), slots, ["part"]).drop("part")
+
+
 def _with_nearest_part(vectors: pa.Table, parts: pa.Table) -> pa.Table:
     parts = parts.sort_by("part")
     nearest = _squared_distances(vectors, parts).argmin(axis=1)
@@ -132,35 +139,64 @@ def _into_home(queries: pa.Table, parts: pa.Table, k: int) -> pa.Table:
     return _moved(queries, parts["part"].take(_outlook(queries, parts, k)[1]))
 
 
-def _into_reach(probes: pa.Table, parts: pa.Table, k: int) -> pa.Table:
-    """Repeat each probe for the parts whose border with its home part lies within its reach."""
-    parts = parts.sort_by("part")
+def _in_reach(probes: pa.Table, parts: pa.Table, k: int) -> np.ndarray:
+    """Probes by parts: whether the part's border with the probe's home part is within reach."""
     squares, home = _outlook(probes, parts, k)
     apart = np.sqrt(_squared_distances(parts.take(home), parts))
     limit = squares[np.arange(len(home)), home, None] + 2 * apart * np.c_[probes["reach"]]
-    rows, chosen = np.nonzero(np.isfinite(squares) & (squares <= limit))
+    return np.isfinite(squares) & (squares <= limit)
+
+
+def _into_reach(probes: pa.Table, parts: pa.Table, k: int) -> pa.Table:
+    """Repeat each probe for the parts within its reach."""
+    parts = parts.sort_by("part")
+    rows, chosen = np.nonzero(_in_reach(probes, parts, k))
     return _moved(probes.take(rows), parts["part"].take(chosen))
 
 
+def _with_slots_in_reach(probes: pa.Table, cells: pa.Table, k: int) -> pa.Table:
+    """The probes that have yet to search some of a group's cells, with those as a bit set."""
+    cells = cells.sort_by("part")
+    chosen = _in_reach(probes, cells, k) & (np.c_[probes["home"]] != cells["part"].to_numpy())
+    slots = to_blobs(np.packbits(chosen, axis=1, bitorder="little"))
+    visits = probes.drop_columns(["home", "reach"]).append_column("slots", slots)
+    return visits.filter(chosen.any(axis=1))
+
+
 def _moved(rows: pa.Table, cells: pa.ChunkedArray) -> pa.Table:
     return rows.set_column(rows.column_names.index("cell"), "cell", cells)
 
 
 def _search_home(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Add the nearest members and the reach, which is boundless if there are fewer than k."""
-    found, radius = _nearest(queries, members, k)
+    ids, distances, radius = _nearest(queries, members, k)
     reach = np.minimum(_REACH * radius, np.finfo(np.float32).max)
-    added = {"home": queries["cell"], "reach": reach, **found}
+    added = {"home": queries["cell"], "reach": reach, **_as_lists(ids, distances)}
     return pa.table(dict(zip(queries.column_names, queries.columns)) | added)
 
 
-def _search(probes: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    found, _ = _nearest(probes, members, k)
-    return pa.table({"vector_id": probes["vector_id"], **found})
+def _search_slots(visits: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Each visitor's k nearest members in all the cells of a group that its ``slots`` name."""
+    visits, members = visits.combine_chunks(), members.sort_by("slot")
+    bits = to_images(visits["slots"].combine_chunks(), (len(visits["slots"][0].as_py()),))
+    ids, distances = np.zeros((len(visits), k), np.int64), np.full((len(visits), k), np.inf)
+    cells = np.unique(members["slot"].to_numpy(), return_index=True, return_counts=True)
+    for slot, first, count in zip(*cells):
+        asking = np.flatnonzero(bits[:, slot // 8] >> slot % 8 & 1)
+        for some in row_slices(len(asking), count):
+            rows = asking[some]
+            new_ids, new_distances, _ = _nearest(visits.take(rows), members.slice(first, count), k)
+            pooled = np.hstack([ids[rows], new_ids]), np.hstack([distances[rows], new_distances])
+            best = np.lexsort(pooled)[:, :k]
+            ids[rows], distances[rows] = (np.take_along_axis(side, best, axis=1) for side in pooled)
+    return pa.table({"vector_id": visits["vector_id"], **_as_lists(ids, distances)})
+
 
+def _nearest(queries: pa.Table, members: pa.Table, k: int) -> tuple[np.ndarray, ...]:
+    """Ids and distances of each query's k nearest members of other slides, and the k-th distance.
 
-def _nearest(queries: pa.Table, members: pa.Table, k: int) -> tuple[dict, np.ndarray]:
-    """Each query's k nearest members of other slides, and how far away the k-th is."""
+    Where there are fewer than k, the remaining distances are infinite.
+    """
     members = members.sort_by("vector_id")
     squares = _squared_distances(queries, members)
     squares[queries["slide"].to_numpy()[:, None] == members["slide"].to_numpy()] = np.inf
@@ -171,12 +207,19 @@ def _nearest(queries: pa.Table, members: pa.Table, k: int) -> tuple[dict, np.nda
     rows, columns = np.nonzero(real)[0], best[real]
     # The returned distances are computed anew, free of the cancellation in the matrix product.
     gaps = to_matrix(queries["features"])[rows] - to_matrix(members["features"])[columns]
+    ids, distances = np.zeros(best.shape, np.int64), np.full(best.shape, np.inf)
+    ids[real] = members["vector_id"].to_numpy()[columns]
+    distances[real] = np.linalg.norm(gaps, axis=1)
+    return ids, distances, np.sqrt(least[:, -1])
+
+
+def _as_lists(ids: np.ndarray, distances: np.ndarray) -> dict[str, pa.Array]:
+    real = np.isfinite(distances)
     offsets = np.cumulative_sum(real.sum(axis=1), dtype=np.int32, include_initial=True)
-    found = {
-        "neighbor_ids": pa.ListArray.from_arrays(offsets, members["vector_id"].to_numpy()[columns]),
-        "distances": pa.ListArray.from_arrays(offsets, np.linalg.norm(gaps, axis=1)),
+    return {
+        "neighbor_ids": pa.ListArray.from_arrays(offsets, ids[real]),
+        "distances": pa.ListArray.from_arrays(offsets, distances[real]),
     }
-    return found, np.sqrt(least[:, -1])
 
 
 def _squared_distances(rows: pa.Table, others: pa.Table) -> np.ndarray:

@@ -151,6 +151,30 @@ def test_the_work_grows_with_the_table_if_its_patterns_keep_their_size(spark, mo
     assert costs[1] < 15 * costs[0]
 
 
+def test_a_vector_is_shuffled_once_per_group_and_not_per_cell(spark, tmp_path, monkeypatch):
+    shuffled, meet = [], meetings._meet
+
+    def counting(rows, *arguments, **options):
+        shuffled.append(rows.count())
+        return meet(rows, *arguments, **options)
+
+    monkeypatch.setattr(meetings, "_meet", counting)
+    # These make five groups of about five cells, nearly all within everyone's reach.
+    x = np.random.default_rng(4).normal(size=(6000, 64))
+    exploration.similar_patches(spark, lab_of(tmp_path, np.arange(len(x)) % 20, x).folder)
+    assert len(x) < max(shuffled) <= 5 * len(x)
+
+
+def test_splitting_large_groups_changes_no_neighbour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbors, "_CELL_ROWS", 8)
+    x = np.random.default_rng(5).normal(size=(1200, 64)) * (np.arange(64) < 8)
+    lab = lab_of(tmp_path, np.arange(len(x)) % 20, x)
+    whole = sorted(exploration.similar_patches(spark, lab.folder).collect())
+    monkeypatch.setattr(meetings, "_BULK_ROWS", 60)
+    monkeypatch.setattr(meetings, "_MATRIX_ENTRIES", 200)
+    assert sorted(exploration.similar_patches(spark, lab.folder).collect()) == whole
+
+
 def test_neighbours_of_a_large_distant_slide_and_of_many_copies(
     spark, tmp_path, monkeypatch, as_if_large
 ):
