@@ -7,8 +7,9 @@ tiles for each patch. Instead:
 2. A tile's position tells which bundles can reach it. A filter of bounded size, built from the
    windows, tells which of them do, so tiles that nobody needs end at the scan.
 3. Compressed tiles and windows are shuffled by bundle, and one task cuts all of a bundle's windows.
-4. A crowded bundle is split into *lanes* that each get its tiles and a part of its windows, so
-   neither a large slide nor a popular spot holds up the job.
+4. A crowded bundle is split into square *plots* by where its windows start, and a plot that is
+   still crowded into *lanes*. Each lane gets a part of its plot's windows and only the tiles under
+   that plot, so neither a large slide nor a popular spot holds up the job.
 """
 
 import functools
@@ -45,7 +46,7 @@ from microtome.workspace import checkpoint_measuring
 BLOCK = 2048
 
 _BUNDLE = ["pid", "zoom_level", "_bx", "_by"]
-_LANE = [*_BUNDLE, "_lane"]
+_LANE = [*_BUNDLE, "_plot", "_lane"]
 _SQUARE = ("_sx", "_sy")
 _LANE_PIXELS = 12 << 20
 _LANES_PER_TASK = 4
@@ -221,25 +222,57 @@ def _for_nearby_bundles(tiles: DataFrame, demand: _Demand) -> DataFrame:
 
 
 def _in_lanes(tiles: DataFrame, located: DataFrame, lane_pixels: int) -> DataFrame:
-    """Every window in one lane of its bundle, and every tile in all of them."""
+    """Every window in one lane of its plot, and every tile in all lanes of the plots over it.
+
+    The task that scans a tile holds all of its copies until they are shuffled. Parting the windows
+    by place keeps those few, where dealing them out would need the whole block in every lane.
+    """
     key = F.xxhash64(*_BUNDLE)
-    crowded = F.broadcast(
-        located.groupBy(key.alias("_key"))
-        .agg(ceil_div(F.expr("sum(width * height)"), lane_pixels).alias("_lanes"))
-        .where("_lanes > 1")
-        .orderBy(F.desc("_lanes"), "_key")
-        .limit(MAX_HOT_KEYS)
+    needed_lanes = ceil_div(F.expr("sum(width * height)"), lane_pixels).alias("_lanes")
+    placed = _in_plots(located.withColumn("_key", key), needed_lanes)
+    box = Box.from_columns()
+    plots = F.broadcast(
+        placed.where("_plot IS NOT NULL")
+        .groupBy("_key", "_plot")
+        .agg(
+            needed_lanes,
+            floor_div(F.min(box.left), TILE).alias("_first_tx"),
+            floor_div(F.max(box.left + box.width - 1), TILE).alias("_last_tx"),
+            floor_div(F.min(box.top), TILE).alias("_first_ty"),
+            floor_div(F.max(box.top + box.height - 1), TILE).alias("_last_ty"),
+        )
     )
     n_lanes = F.expr(f"least(coalesce(_lanes, 1), {_MAX_LANES})")
 
-    def assign(rows: DataFrame, lane: Column) -> DataFrame:
-        joined = rows.withColumn("_key", key).join(crowded, "_key", "left")
-        return joined.select(*rows.columns, lane.alias("_lane"))
-
     # The windows are checkpointed, so a retried task deals them out in the same way.
     one_lane = F.pmod(F.xxhash64("window", F.spark_partition_id()), n_lanes).cast("int")
-    windows = assign(located.drop(*Box._fields), one_lane)
-    return assign(tiles, each_index(n_lanes)).unionByName(windows, allowMissingColumns=True)
+    windows = placed.join(plots, ["_key", "_plot"], "left").withColumn("_lane", one_lane)
+    under_plot = "tx BETWEEN _first_tx AND _last_tx AND ty BETWEEN _first_ty AND _last_ty"
+    return (
+        tiles.withColumn("_key", key)
+        .join(plots, "_key", "left")
+        .where(f"_plot IS NULL OR ({under_plot})")
+        .select(*tiles.columns, "_plot", each_index(n_lanes).alias("_lane"))
+        .unionByName(windows.select(*_LANE, "window"), allowMissingColumns=True)
+    )
+
+
+def _in_plots(located: DataFrame, needed_lanes: Column) -> DataFrame:
+    """Add the ``_plot`` in which each window starts; it is null unless the bundle is crowded.
+
+    A bundle has about as many plots as it needs lanes. None is narrower than the bundle's largest
+    window, since such plots would share most of their tiles.
+    """
+    crowded = F.broadcast(
+        located.groupBy("_key")
+        .agg(needed_lanes, F.expr("max(greatest(width, height)) AS _largest"))
+        .where("_lanes > 1")
+        .orderBy(F.desc("_lanes"), "_key")
+        .limit(MAX_HOT_KEYS)
+        .selectExpr("_key", f"greatest(ceil({BLOCK} / ceil(sqrt(_lanes))), _largest) AS _side")
+    )
+    column, row = (F.expr(f"pmod({start}, {BLOCK}) DIV _side") for start in ("`left`", "top"))
+    return located.join(crowded, "_key", "left").withColumn("_plot", row * BLOCK + column)
 
 
 def map_scanned_cells(tiles: DataFrame, side: int, step: Step) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from microtome.operators.heatmaps import smooth
 from microtome.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING, KeyFilter, attach
 from microtome.operators.running import running_totals
 from microtome.operators.slide_sets import TiledSlides
-from microtome.operators.windows import bundle
+from microtome.operators.windows import bundle, unbundle
 from microtome.plans import inputs
 from microtome.sources.files import list_files
 from microtome.sources.lab import read_input
@@ -182,6 +183,22 @@ def test_a_popular_spot_is_split_and_copies_of_a_tile_are_thinned(spark):
     assert all(n_windows <= 400 and n_tiles == 1 for _, n_windows, n_tiles in lanes)
 
 
+@pytest.mark.parametrize("level", [0, 1, 2])
+def test_a_crowded_block_is_split_with_few_copies_of_its_tiles(spark, level):
+    box = "'a' AS pid", f"{level} AS zoom_level", "id % 64 * 32 AS `left`", "id DIV 64 * 32 AS top"
+    windows = spark.range(4096).selectExpr(*box, "299 AS width", "299 AS height")
+    tiles = tile_rows(spark, 1024, f"id % 32 * {1 << level}", f"id DIV 32 * {1 << level}")
+
+    def lane_sizes(batches):
+        for found, own in unbundle(batches):
+            yield pa.record_batch({"n_tiles": [len(found)], "n_windows": [len(list(own))]})
+
+    lanes = bundle(windows, tiles, None).mapInArrow(lane_sizes, "n_tiles long, n_windows long")
+    n_tiles, n_windows = zip(*lanes.collect())
+    assert sum(n_windows) == 4096 and max(n_windows) <= 400
+    assert 1024 <= sum(n_tiles) < 5 * 1024
+
+
 def test_a_key_filter_misses_no_key_and_accepts_few_others(spark):
     marked = KeyFilter(spark.range(500_000), ["id"]).mark(spark.range(1_000_000), ["id"], "found")
     own, others = marked.where("found").selectExpr("count_if(id < 500000)", "count(*)").first()

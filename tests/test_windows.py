@@ -79,6 +79,23 @@ def test_windows_at_any_level_and_place(spark, corners, monkeypatch, stored, cro
     assert_same(cut, asked)
 
 
+@pytest.mark.parametrize("levels", [[0], [1, 2]], ids=["full-size", "zoomed"])
+def test_windows_reach_across_the_plots_of_a_crowded_block(spark, corners, monkeypatch, levels):
+    monkeypatch.setattr(windows, "_LANE_PIXELS", 1000)
+    monkeypatch.setattr(windows, "_LANES_PER_TASK", 1000)
+    rng, asked = np.random.default_rng(7), []
+    for level in levels * 400:
+        width, height = rng.integers(1, 80, 2).tolist()
+        left, top = (rng.integers(1700, 2330, 2) >> level).tolist()
+        box = {"left": left, "top": top, "width": width, "height": height}
+        asked.append({"pid": "slide", "zoom_level": level, **box})
+    tiles = read_input(spark, corners.folder, "slide_tiles")
+    cut = rows_of(windows.map_windows(small_frame(spark, asked, WINDOW), tiles, RGB))
+    wrong = [row for row in cut if row.pop("rgb") != corners.region(*row.values()).tobytes()]
+    assert not wrong
+    assert_same(cut, asked)
+
+
 @pytest.mark.parametrize("change", [{"width": 5000}, {"zoom_level": 7}, {"zoom_level": -1}])
 def test_impossible_windows_are_refused(spark, corners, change):
     asked = small_frame(spark, [next(random_windows(1)) | change], WINDOW)
