Compress tiles before stream_patch_features sorts them

Symptom: stream_patch_features spilled to disk while it wrote its indexed copy of the tiles.
Evidence: On 0.08 GB, that stage sorted plain 16 KB tiles, held up to 672 MB in a task and made all 37 MB of the spill.
Fix: Compress each tile at the scan and store it that way, so the sort holds little and batches no longer compress the tiles again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1220 -> 900 s, shuffle 3.75 -> 1.92 GB, spill 0.92 -> 0.00 GB, read 3.61 -> 3.68 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 1277 -> 105 MB; at 6 GB of input CPU 4823 -> 3402 s, shuffle 22.26 -> 11.38 GB, spill 16.65 -> 0.00 GB, read 17.96 -> 21.74 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 2118 -> 138 MB; with hot keys, at 1 GB of input CPU 1048 -> 969 s, shuffle 3.87 -> 2.04 GB, spill 0.91 -> 0.00 GB, read 3.68 -> 3.73 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 1277 -> 105 MB.

@@ -16,7 +16,8 @@ _BLOCK_TILES = 32
 class IndexedTiles:
     """The sound tiles, each once, in files of neighbouring blocks, and an index of those blocks.
 
-    The copy is written once, and again only if the tiles have changed.
+    The copy is written once, and again only if the tiles have changed. It holds
+    ``compressed_tiles``, which take little room in its sort and are ready for a batch's shuffle.
     """
 
     def __init__(self, tiles: DataFrame, folder: str):
@@ -30,7 +31,8 @@ class IndexedTiles:
         )
         block = {f"b{axis}": floor_div(f"t{axis}", _BLOCK_TILES) for axis in "yx"}
         if not self.table.exists():
-            self.table.overwrite(distinct_tiles(tiles).sortWithinPartitions("pid", *block.values()))
+            distinct = distinct_tiles(tiles, as_compressed=True)
+            self.table.overwrite(distinct.sortWithinPartitions("pid", *block.values()))
         self._index = FileIndex(self.table, pid=F.col("pid"), **block)
 
     def under(self, rows: DataFrame, box: Box) -> DataFrame:

@@ -96,9 +96,14 @@ def thinned_tiles(tiles: DataFrame) -> DataFrame:
     return marked.where("NOT _repeated").union(once).drop("_repeated")
 
 
-def distinct_tiles(tiles: DataFrame) -> DataFrame:
-    """Each sound tile once, with the neighbours of a 128 x 128 tile area in one partition."""
+def distinct_tiles(tiles: DataFrame, as_compressed: bool = False) -> DataFrame:
+    """Each sound tile once, with the neighbours of a 128 x 128 tile area in one partition.
+
+    With ``as_compressed`` they are shuffled, sorted and returned as ``compressed_tiles``.
+    """
     thinned = thinned_tiles(tiles)
+    if as_compressed:
+        thinned = compressed_tiles(thinned)
     areas = thinned.withColumns({"ax": F.shiftright("tx", 7), "ay": F.shiftright("ty", 7)})
     area = ["pid", "ax", "ay"]
     return areas.repartition(*area).dropDuplicates([*area, "ty", "tx"]).drop("ax", "ay")

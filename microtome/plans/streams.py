@@ -4,8 +4,8 @@ Each returns the final state of its output. No row is dropped for being late, th
 depend on how rows fall into batches, and a restart with the same ``out_dir`` loses and doubles
 nothing. To run a query without end, call it from ``microtome.streaming``.
 
-Jobs that cut patches first copy the tiles into ``tiles``, clustered and indexed by place, so that a
-batch reads only the files under its own points.
+Jobs that cut patches first copy the tiles into ``tiles``, compressed, and clustered and indexed by
+place, so that a batch reads only the files under its own points.
 """
 
 from pyspark.sql import DataFrame, SparkSession
