Bound the tiles that a task sorts in stream_segment_scoring

Symptom: stream_segment_scoring spilled while it wrote its copy of the tiles, and a task's share of them grew with the table.
Evidence: On 0.08 GB, a fixed 12 tasks each held their tiles in two sorts at once: up to 672 MB with 35 MB spilled, and still 35 MB a task in the same step once tiles were compressed.
Fix: Give the copy a task for about every 8,192 tiles and hold them once, in one sort that both drops repeats and orders the blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1274 -> 959 s, shuffle 3.52 -> 1.70 GB, spill 0.89 -> 0.00 GB, read 3.35 -> 3.43 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 1277 -> 105 MB; at 6 GB of input CPU 4814 -> 3618 s, shuffle 20.95 -> 10.07 GB, spill 16.69 -> 0.00 GB, read 16.31 -> 20.19 GB, longest task 11 -> 24 s, peak JVM execution memory of a task 2252 -> 138 MB; with hot keys, at 1 GB of input CPU 1278 -> 1045 s, shuffle 3.53 -> 1.70 GB, spill 0.94 -> 0.00 GB, read 3.38 -> 3.44 GB, longest task 9 -> 21 s, peak JVM execution memory of a task 1277 -> 105 MB.

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from microtome.functions.geometry import TILE, TILE_BYTES, Box, explode_squares, floor_div
+from microtome.functions.geometry import TILE, TILE_BYTES, Box, explode_squares
 from microtome.operators.file_index import FileIndex
-from microtome.operators.tiles import distinct_tiles, tile_signature
+from microtome.operators.grouping import task_count
+from microtome.operators.tiles import BLOCK_TILES, distinct_tiles, tile_block, tile_signature
 from microtome.sources.table import Table
 
 TILES_PER_FILE_SETTING = "spark.microtome.tilesPerFile"
 _TILES_PER_FILE = 2048
-_BLOCK_TILES = 32
+# 128 MB to sort, even if the pixels do not compress at all.
+_TILES_PER_TASK = 8192
 
 
 class IndexedTiles:
@@ -29,13 +31,12 @@ class IndexedTiles:
             rows_per_file=int(spark.conf.get(TILES_PER_FILE_SETTING, str(_TILES_PER_FILE))),
             made_from=tile_signature(tiles),
         )
-        block = {f"b{axis}": floor_div(f"t{axis}", _BLOCK_TILES) for axis in "yx"}
         if not self.table.exists():
-            distinct = distinct_tiles(tiles, as_compressed=True)
-            self.table.overwrite(distinct.sortWithinPartitions("pid", *block.values()))
-        self._index = FileIndex(self.table, pid=F.col("pid"), **block)
+            n_tasks = task_count(spark, tiles.count(), _TILES_PER_TASK)
+            self.table.overwrite(distinct_tiles(tiles, as_compressed=True, n_tasks=n_tasks))
+        self._index = FileIndex(self.table, pid=F.col("pid"), **tile_block())
 
     def under(self, rows: DataFrame, box: Box) -> DataFrame:
         """The tiles of those files that hold a block under one of the rows' boxes."""
-        blocks = explode_squares(rows, box, _BLOCK_TILES * TILE, ("bx", "by"))
+        blocks = explode_squares(rows, box, BLOCK_TILES * TILE, ("bx", "by"))
         return self.table.read_files(self._index.files_with(blocks))

@@ -24,6 +24,7 @@ from microtome.operators.running import running_totals
 from microtome.sources.signatures import signature, source_files
 
 TILE_KEY = ("pid", "tx", "ty")
+BLOCK_TILES = 32
 
 # A sound tile sets one bit at its own position and another at each of its four neighbours.
 _MARKS = "stack(5, 0, 0, 16, -1, 0, 1, 1, 0, 2, 0, -1, 4, 0, 1, 8) AS (dx, dy, mark)"
@@ -96,17 +97,29 @@ def thinned_tiles(tiles: DataFrame) -> DataFrame:
     return marked.where("NOT _repeated").union(once).drop("_repeated")
 
 
-def distinct_tiles(tiles: DataFrame, as_compressed: bool = False) -> DataFrame:
+def tile_block() -> dict[str, Column]:
+    """Row ``by`` and column ``bx`` of a tile's block, a square of ``BLOCK_TILES`` a side."""
+    return {f"b{axis}": floor_div(f"t{axis}", BLOCK_TILES) for axis in "yx"}
+
+
+def distinct_tiles(tiles: DataFrame, as_compressed: bool = False, n_tasks: int = 0) -> DataFrame:
     """Each sound tile once, with the neighbours of a 128 x 128 tile area in one partition.
 
-    With ``as_compressed`` they are shuffled, sorted and returned as ``compressed_tiles``.
+    An area comes block by block, from the same sort that finds the copies. With ``as_compressed``
+    the tiles are shuffled, sorted and returned as ``compressed_tiles``. ``n_tasks`` replaces the
+    session's number of shuffle partitions if it is larger.
     """
     thinned = thinned_tiles(tiles)
     if as_compressed:
         thinned = compressed_tiles(thinned)
+    (pixels,) = thinned.drop(*TILE_KEY).columns
     areas = thinned.withColumns({"ax": F.shiftright("tx", 7), "ay": F.shiftright("ty", 7)})
     area = ["pid", "ax", "ay"]
-    return areas.repartition(*area).dropDuplicates([*area, "ty", "tx"]).drop("ax", "ay")
+    needs_more = n_tasks > int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    areas = areas.repartition(n_tasks, *area) if needs_more else areas.repartition(*area)
+    place = [*area, "by", "bx", "ty", "tx"]
+    once = areas.withColumns(tile_block()).groupBy(*place).agg(F.first(pixels).alias(pixels))
+    return once.sortWithinPartitions(*place).select(*thinned.columns)
 
 
 def tiles_near(rows: DataFrame, box: Box, tiles: DataFrame, square: int = 8) -> DataFrame:

@@ -1,5 +1,7 @@
 """The streams' copy of the tiles: what it holds, and how little a task holds while writing it."""
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from microtome.sources.table import Table
 from tests.support.compare import assert_same
 from tests.support.expected import JOBS, expected
 from tests.support.labs import at, odd_tables, write_lab
+from tests.support.settings import configured
 
 GREY = b"x" * TILE_BYTES
 
@@ -45,6 +48,26 @@ def test_tiles_are_shuffled_and_sorted_compressed(spark, tmp_path, written, caps
     assert copy.agg(F.max(F.octet_length("pixels"))).first()[0] < TILE_BYTES / 100
 
 
+def test_one_sort_removes_copies_and_keeps_blocks_together(spark, tmp_path, written, capsys):
+    places = list(itertools.product("ab", range(-40, 200, 16), range(-40, 200, 16)))
+    indexed(spark, tmp_path, [(*place, GREY, at()) for place in places] * 2)
+    (copy,) = written
+    copy.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    blocks = [(row.pid, row.tx // 32, row.ty // 32) for row in copy.collect()]
+    assert len(blocks) == len(places)
+    assert len(list(itertools.groupby(blocks))) == len(set(blocks))
+
+
+@pytest.mark.parametrize("n_tiles", [500, 2000])
+def test_a_larger_slide_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch, written, n_tiles):
+    monkeypatch.setattr("microtome.operators.tile_index._TILES_PER_TASK", 50)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        indexed(spark, tmp_path, [("a", 64 * k, 0, GREY, at()) for k in range(n_tiles)])
+        sizes = [n for _, n in written[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_tiles and max(sizes) <= 2 * 50
+
+
 def test_the_copy_has_every_sound_tile_once(spark, tmp_path):
     # Made-up rows with null and negative keys, beside repeated and damaged tiles.
     places = [(None, 0, 0), ("edge", None, 0), ("edge", 0, None), ("edge", -1, -129)]
