Reuse what slide_zoom_series has already read

Symptom: slide_zoom_series read six times as many rows as its input has once a few slides had a damaged corner tile.
Evidence: On 157,454 tiles with 4 such slides, it scanned the tiles 6 times and the panels 9 times, 7 of them to find the same slides, and wrote all 32,577 panels twice.
Fix: Keep intermediate results: one pass over the keys gives corners and copy counts, doubtful slides are listed and read once, and only the files with their panels are rewritten.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1299 -> 1077 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.19 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 146 -> 146 MB; at 6 GB of input CPU 5927 -> 5708 s, shuffle 10.73 -> 10.74 GB, spill 0.00 -> 0.00 GB, read 21.85 -> 8.01 GB, longest task 52 -> 62 s, peak JVM execution memory of a task 247 -> 247 MB; with hot keys, at 1 GB of input CPU 1192 -> 1273 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.19 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 146 -> 146 MB.

@@ -82,13 +82,16 @@ def tile_signature(tiles: DataFrame) -> str:
     return signature(tiles)
 
 
-def thinned_tiles(tiles: DataFrame) -> DataFrame:
+def thinned_tiles(tiles: DataFrame, most_copies: int | None = None) -> DataFrame:
     """The sound tiles with a few copies of any one at most, so that they are fit for a shuffle.
 
     A count of the keys, which are a thousandth of the table, finds the tiles with many copies.
-    Only those are made distinct; a few copies are cheaper to send along than to remove.
+    Only those are made distinct; a few copies are cheaper to send along than to remove. A caller
+    that knows the ``most_copies`` of any tile is spared the count if they are few.
     """
     sound = sound_tiles(tiles)
+    if most_copies is not None and most_copies <= _HARMLESS_COPIES:
+        return sound
     repeated = tiles.groupBy(*TILE_KEY).count().where(F.col("count") > _HARMLESS_COPIES)
     if not repeated.count():
         return sound

@@ -37,9 +37,13 @@ def view_box(x: str, y: str, width: Column, height: Column) -> dict[str, Column]
 
 
 def read_panels(
-    views: DataFrame, key: Sequence[str], tiles: DataFrame, pyramid: DataFrame | None = None
+    views: DataFrame,
+    key: Sequence[str],
+    tiles: DataFrame,
+    pyramid: DataFrame | None = None,
+    most_copies: int | None = None,
 ) -> DataFrame:
-    """The parts of the views that are not black.
+    """The parts of the views that are not black. ``most_copies`` is as for ``thinned_tiles``.
 
     A panel has its view's ``key``, its ``column`` and ``row`` within the view, ``width``,
     ``height``, ``rgb``, its share of the view's ``STATISTICS``, and its first lit column and row.
@@ -53,7 +57,7 @@ def read_panels(
         f"least(`left` + width, (bx + 1) * {BLOCK}) - greatest(`left`, bx * {BLOCK}) AS width",
         f"least(top + height, (by + 1) * {BLOCK}) - greatest(top, by * {BLOCK}) AS height",
     )
-    traffic = bundle(windows, tiles, pyramid, mostly_empty=True)
+    traffic = bundle(windows, tiles, pyramid, mostly_empty=True, most_copies=most_copies)
     return measured_panels(traffic, _cut_panels, views.select(*key).schema)
 
 

@@ -106,12 +106,17 @@ def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Cut]:
 
 
 def bundle(
-    windows: DataFrame, tiles: DataFrame, pyramid: DataFrame | None, mostly_empty: bool = False
+    windows: DataFrame,
+    tiles: DataFrame,
+    pyramid: DataFrame | None,
+    mostly_empty: bool = False,
+    most_copies: int | None = None,
 ) -> DataFrame:
     """Bring the windows and their tiles together, in the order that ``unbundle`` reads.
 
     The tasks are sized by the pixels that the windows ask for. For large windows that are
     ``mostly_empty`` this says little, and Spark sizes them by the tiles that were found.
+    ``most_copies`` is as for ``thinned_tiles``.
     """
     windows, demand = _measure(windows)
     located = windows.select(
@@ -125,7 +130,7 @@ def bundle(
     grain = demand.grain(BLOCK // 4 if mostly_empty else TILE)
     squares = explode_squares(located, Box.from_columns(), grain, _SQUARE)
     in_use = slide_filter(windows)
-    tiles = thinned_tiles(tiles.where(in_use & demand.area(0)))
+    tiles = thinned_tiles(tiles.where(in_use & demand.area(0)), most_copies)
     if any(demand.levels) and pyramid is None:
         needed = _computed_tiles(tiles, squares, grain, demand)
     else:

@@ -6,14 +6,14 @@ not scanned count as black.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtome.functions.geometry import MAX_LEVEL, TILE, TILE_BYTES, each_index, level_scale
 from microtome.operators.grids import Segment
 from microtome.operators.joins import attach
 from microtome.operators.pyramid import PYRAMID_KEY, THUMBNAIL_FACTOR, pyramid, thumbnails
-from microtome.operators.tiles import sound_tiles
+from microtome.operators.tiles import TILE_KEY, sound_tiles
 from microtome.operators.views import (
     MAX_VIEW_SIDE,
     PANEL_BYTES,
@@ -25,8 +25,11 @@ from microtome.operators.views import (
 from microtome.operators.windows import slide_filter
 from microtome.plans.inputs import lab_slides, ready_segments
 from microtome.sources.lab import read_input
-from microtome.sources.table import Table
-from microtome.workspace import checkpoint, output_folder
+from microtome.sources.table import Table, source_file
+from microtome.workspace import checkpoint, output_folder, scratch_table
+
+# As many as one full view has, so that replacing a slide's panels rewrites few of the others.
+_PANELS_PER_FILE = 256
 
 
 def slide_thumbnails(
@@ -68,26 +71,34 @@ def slide_zoom_series(
     The pixels go to ``panels``. Returns each view's lit pixels, channel sums and first moments.
 
     Corners are taken from the tiles' keys, so pixels are read once. Only if a slide's views show
-    nothing in their first row or column of tiles are its corner tiles checked for damage.
+    nothing in their first row or column of tiles is it read once more, to be checked for damage
+    and cut again. That rewrites only the files which hold its panels.
     """
     folder, key = output_folder(spark, "slide_zoom_series", out_dir), ["pid", "zoom_level"]
     tiles, levels = lab_slides(spark, data_dir).only(pids).tiles, _pyramid(spark, pyramid_dir)
-    panels = Table(spark, f"{folder}/panels", row_bytes=PANEL_BYTES)
+    panels = Table(spark, f"{folder}/panels", row_bytes=PANEL_BYTES, rows_per_file=_PANELS_PER_FILE)
+    corners = _corners(tiles.groupBy(*TILE_KEY).count(), F.max("count").alias("copies"))
+    (most_copies,) = corners.agg(F.max("copies")).first()
 
     def series_of(corners: DataFrame) -> DataFrame:
         return corners.select("pid", each_index(F.lit(n_levels)).alias("zoom_level"), "x", "y")
 
-    def panels_of(corners: DataFrame) -> DataFrame:
+    def panels_of(corners: DataFrame, tiles: DataFrame) -> DataFrame:
         views = series_of(corners).withColumns(view_box("x", "y", F.lit(side), F.lit(side)))
-        return read_panels(views, key, tiles, levels)
+        return read_panels(views, key, tiles, levels, most_copies)
 
-    corners = _corners(tiles)
-    doubtful = _without_lit_border(corners, panels.overwrite(panels_of(corners)).read())
+    panels.overwrite(panels_of(corners, tiles))
+    doubtful = checkpoint(_without_lit_border(corners, panels.read()))
     if not doubtful.isEmpty():
-        checked = _corners(sound_tiles(tiles.where(slide_filter(doubtful))))
-        moved = checked.join(doubtful, "pid", "semi")
-        panels.overwrite(attach(panels.read(), doubtful, ["pid"], "anti").union(panels_of(moved)))
-        corners = corners.join(doubtful, "pid", "anti").union(moved)
+        names = doubtful.select("pid")
+        stale = [file for (file,) in doubtful.select(F.explode("files")).distinct().collect()]
+        other_panels = attach(panels.read_files(stale), names, ["pid"], "anti")
+        own_tiles = attach(tiles.where(slide_filter(names)), names, ["pid"], "semi")
+        with scratch_table(spark, row_bytes=TILE_BYTES) as scratch:
+            sound = scratch.overwrite(sound_tiles(own_tiles)).read()
+            moved = _corners(sound)
+            panels.replace_files(stale, other_panels.union(panels_of(moved, sound)))
+        corners = corners.drop("copies").join(names, "pid", "anti").union(moved)
     return summarize(series_of(corners), key, panels.read())
 
 
@@ -146,14 +157,19 @@ def _pyramid(spark: SparkSession, pyramid_dir: str | None) -> DataFrame | None:
     return Table(spark, pyramid_dir).read() if pyramid_dir else None
 
 
-def _corners(tiles: DataFrame) -> DataFrame:
+def _corners(tiles: DataFrame, *totals: Column) -> DataFrame:
     least = [(F.min(f"t{axis}") * TILE).alias(axis) for axis in "xy"]
-    return checkpoint(tiles.groupBy("pid").agg(*least))
+    return checkpoint(tiles.groupBy("pid").agg(*least, *totals))
 
 
 def _without_lit_border(corners: DataFrame, panels: DataFrame) -> DataFrame:
-    """The slides whose views prove no sound tile in the corner's column, or none in its row."""
+    """The slides whose views prove no sound tile in the corner's column, or none in its row.
+
+    Each comes with the ``files`` that hold its panels.
+    """
     firsts = [(F.col(f"first_lit_{n}") * level_scale() < TILE).alias(n) for n in ("column", "row")]
-    proofs = panels.select("pid", *firsts).union(corners.select("pid", F.lit(False), F.lit(False)))
-    proven = proofs.groupBy("pid").agg((F.bool_or("column") & F.bool_or("row")).alias("proven"))
-    return proven.where("NOT proven").select("pid")
+    unlit = corners.select("pid", F.lit(False), F.lit(False), F.lit(None))
+    proofs = panels.select("pid", *firsts, source_file().alias("file")).union(unlit)
+    proven = (F.bool_or("column") & F.bool_or("row")).alias("proven")
+    slides = proofs.groupBy("pid").agg(proven, F.collect_set("file").alias("files"))
+    return slides.where("NOT proven").select("pid", "files")

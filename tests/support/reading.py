@@ -22,6 +22,18 @@ def counting_pixels(tiles):
     return watched.withColumn("rgba", F.when(F.col("seen"), F.col("rgba"))).drop("seen"), counter
 
 
+def counting_rows(rows):
+    """The same rows, and a counter of the times that one was scanned, for whichever columns."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        counter.add(1)
+        return True
+
+    return rows.where(counted.asNondeterministic()()), counter
+
+
 @contextlib.contextmanager
 def files_read(table_name):
     """Within this context, the list grows by a DataFrame whenever single files are read."""
